@@ -1,7 +1,4 @@
-"""Euclidean distances between coordinate columns and centres held in array columns.
-
-The sums are written out term by term, which keeps them inside whole-stage code generation.
-"""
+"""Euclidean geometry between coordinate columns and points held in array columns."""
 
 from collections.abc import Sequence
 
@@ -17,13 +14,12 @@ def squared_distance(coordinates: Sequence[str], centre: str) -> Column:
     return F.expr(_squared_distance_sql(coordinates, centre))
 
 
-def centre_distances(coordinates: Sequence[str], centres: str, count: int) -> Column:
-    """The distances to the first ``count`` of ``centres``; null where there is no such centre.
+def centre_distances(coordinates: Sequence[str], centres: str) -> Column:
+    """The distance to each of ``centres``, to nine decimals so that noise in the last bits does not decide a tie.
 
-    They are rounded to nine decimals so that noise in the last bits does not decide a tie.
+    Written out centre by centre, the generated method grows too long for the JVM to compile and runs slower.
     """
-    squares = (_squared_distance_sql(coordinates, f"get({centres}, {index})") for index in range(max(count, 1)))
-    return F.expr(f"array({', '.join(f'rint(sqrt({square}) * 1e9) / 1e9' for square in squares)})")
+    return F.expr(f"transform({centres}, centre -> rint(sqrt({_squared_distance_sql(coordinates, 'centre')}) * 1e9) / 1e9)")
 
 
 def projection(coordinates: Sequence[str], origin: str, direction: str) -> Column:

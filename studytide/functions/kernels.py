@@ -47,6 +47,18 @@ def nearest(points: np.ndarray, others: np.ndarray, count: int = 1) -> tuple[np.
     return indexes, squares
 
 
+def cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The assignment step of k-means, as one vector that adds up across batches.
+
+    Per centre it holds the weight, the cost and the coordinate sums of the points nearest to it. Distances
+    are compared to nine decimals, and ties go to the earlier centre.
+    """
+    squares = squared_distances(centres, points)
+    cluster = np.rint(np.sqrt(squares) * 1e9).argmin(axis=0)
+    amounts = (1.0, squares[cluster, np.arange(len(points))], *points.T)
+    return np.column_stack([np.bincount(cluster, weights * amount, len(centres)) for amount in amounts]).ravel()
+
+
 def mixture_sums(points: np.ndarray, weights: np.ndarray, shares, means, covariances) -> np.ndarray:
     """The expectation step of a Gaussian mixture, as one vector that adds up across batches.
 

@@ -82,10 +82,10 @@ class Calendar:
                 slots.append(slot)
         return F.get(constant(by_day, "array<array<int>>"), F.datediff(day, F.lit(self.start)))
 
-    def scaffold(self) -> Column:
-        """A generator that repeats each row once per period, with the columns of ``Period``."""
+    def by_slot(self) -> Column:
+        """All periods as an array of structs with the fields of ``Period``, indexed by slot."""
         layout = "array<struct<slot:int,grain:string,period_start_date:date,period_end_date:date>>"
-        return F.inline(constant([period._asdict() for period in self.periods], layout))
+        return constant([period._asdict() for period in self.periods], layout)
 
     def _spans(self, grain: str) -> list[tuple[date, date]]:
         spans, day = [], self.start

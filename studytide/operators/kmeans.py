@@ -5,23 +5,24 @@ given centres. Here each of Lloyd's rounds is a single aggregation for all model
 one row per centre.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytide.columns import WEIGHT
+from studytide.functions import kernels
 from studytide.functions.geometry import centre_distances
-from studytide.functions.kernels import nearest
 from studytide.operators.joins import attach_summary
-from studytide.operators.points import Sample, importance_sample, weighted_mean
+from studytide.operators.points import Sample, importance_sample, sum_vectors
 from studytide.sources.frames import keyed_frame
 
 SEED_SAMPLE = 4096
-TOLERANCE = 1e-4  # a model has converged when no centre is farther than this from its points' mean
-MAX_ROUNDS = 200
+TOLERANCE = 2e-3  # a model has converged when no centre moves more than this share of a typical feature's deviation
+MAX_ROUNDS = 300
 
 _SEED_TRIALS = 3
 _RESOLUTION = 1e-9  # points closer than this are the same point
@@ -30,52 +31,64 @@ Centres = Mapping[tuple, np.ndarray]
 
 
 class Clustering(NamedTuple):
-    centres: np.ndarray
-    sizes: list[int]
-    cost: float  # weighted sum of squared distances to the own centre
-
+    """Centres, and what the points nearest to each add up to."""
 
-def with_nearest_centre(rows: DataFrame, coordinates: Sequence[str], count: int) -> DataFrame:
-    """Add ``cluster``, the index of the row's nearest among its ``centres``, and ``distance``. Ties go to the first."""
-    return (
-        rows.withColumn("_distances", centre_distances(coordinates, "centres", count))
-        .withColumn("distance", F.array_min("_distances"))
-        .withColumn("cluster", F.expr("int(array_position(_distances, distance)) - 1"))
-        .drop("_distances")
+    centres: np.ndarray
+    sizes: np.ndarray
+    costs: np.ndarray  # weighted sums of squared distances to the centre
+    means: np.ndarray  # a centre without points is its own mean
+
+    @classmethod
+    def from_sums(cls, centres: np.ndarray, sums: np.ndarray) -> "Clustering":
+        sums = sums.reshape(len(centres), -1)
+        means = np.divide(sums[:, 2:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
+        return cls(centres, sums[:, 0], sums[:, 1], means)
+
+    @property
+    def shift(self) -> float:
+        return float(np.linalg.norm(self.means - self.centres, axis=1).max())
+
+    @property
+    def deviation(self) -> float:
+        """The root of the points' mean variance per coordinate."""
+        middle = np.average(self.means, axis=0, weights=self.sizes)
+        between = self.sizes @ np.square(self.means - middle).sum(axis=1)
+        return float(np.sqrt((self.costs.sum() + between) / self.sizes.sum() / len(middle)))
+
+
+def with_nearest_centre(rows: DataFrame, coordinates: Sequence[str]) -> DataFrame:
+    """Swap each row's ``centres`` for ``cluster``, the index of the nearest, and ``distance``. Ties go to the first."""
+    kept = [name for name in rows.columns if name != "centres"]
+    return rows.select(*kept, centre_distances(coordinates, "centres").alias("_distances")).selectExpr(
+        *kept, "int(array_position(_distances, array_min(_distances))) - 1 as cluster", "array_min(_distances) as distance"
     )
 
 
 def assign(rows: DataFrame, groups: Sequence[str], coordinates: Sequence[str], centres: Centres) -> DataFrame:
-    """Give every row the ``cluster`` of its group's nearest centre, and the ``distance`` to it."""
+    """Add the ``cluster`` of the nearest centre in each row's group and its ``distance``; null without centres."""
     records = {key: {"centres": own.tolist()} for key, own in centres.items()}
-    attached = attach_summary(rows, keyed_frame(rows, groups, records, "centres array<array<double>>"), groups)
-    return with_nearest_centre(attached, coordinates, max(map(len, centres.values()), default=0)).drop("centres")
+    located = attach_summary(rows, keyed_frame(rows, groups, records, "centres array<array<double>>"), groups)
+    return with_nearest_centre(located, coordinates)
 
 
-def cluster_totals(
+def lloyd_round(
     points: DataFrame, groups: Sequence[str], coordinates: Sequence[str], centres: Centres
-) -> dict[tuple, dict[int, Row]]:
-    """One of Lloyd's rounds: the size, mean, cost and farthest point of every non-empty cluster."""
-    totals = (
-        assign(points, groups, coordinates, centres)
-        .where("cluster is not null")
-        .groupBy(*groups, "cluster")
-        .agg(
-            F.expr(f"sum({WEIGHT}) as size"),
-            F.expr(f"sum({WEIGHT} * distance * distance) as cost"),
-            F.expr("max(distance) as radius"),
-            weighted_mean(coordinates).alias("mean"),
-        )
-    )
-    found = {key: {} for key in centres}
-    for row in totals.collect():
-        found[tuple(row[: len(groups)])][row.cluster] = row
-    return found
+) -> dict[tuple, Clustering]:
+    """Assign all points to their nearest centres, for every model at once.
+
+    A model's key starts with its group; further parts tell apart several models of the same points.
+    """
+    groups, coordinates, models = list(groups), list(coordinates), list(centres.items())
 
+    def partial_sums(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        for group, members in kernels.by_group(batch, groups):
+            positions, weights = members[coordinates].to_numpy(), members[WEIGHT].to_numpy(float)
+            for number, (key, own) in enumerate(models):
+                if key[: len(groups)] == group:
+                    yield number, kernels.cluster_sums(positions, weights, own)
 
-def moved_centres(centres: np.ndarray, totals: Mapping[int, Row]) -> np.ndarray:
-    """Each centre at its points' mean; one without points stays."""
-    return np.array([totals[index].mean if index in totals else centre for index, centre in enumerate(centres)])
+    totals = sum_vectors(points.select(*groups, *coordinates, WEIGHT), partial_sums)
+    return {models[number][0]: Clustering.from_sums(models[number][1], sums) for number, sums in totals.items()}
 
 
 def converge(
@@ -86,17 +99,15 @@ def converge(
     for _ in range(MAX_ROUNDS):
         if not moving:
             break
-        rounds, moving = cluster_totals(points, groups, coordinates, moving), dict(moving)
-        for key, totals in rounds.items():
-            centres, used = moving.pop(key), sorted(totals)
-            sizes, cost = [totals[index].size for index in used], sum(row.cost for row in totals.values())
-            fitted[key] = Clustering(centres[used], sizes, cost)
-            moved = moved_centres(centres, totals)
-            if len(used) < len(centres) and max(row.radius for row in totals.values()) > 0:
-                moving[key] = np.vstack([moved[used], _farthest_point(points, groups, coordinates, key, centres)])
-                moving[key] = np.vstack([moving[key], np.delete(centres, used, axis=0)[1:]])
-            elif np.linalg.norm(moved - centres, axis=1).max() > TOLERANCE:
-                moving[key] = moved
+        found, moving = lloyd_round(points, groups, coordinates, moving), {}
+        for key, fit in found.items():
+            used = fit.sizes > 0
+            fitted[key] = Clustering(*(part[used] for part in fit))
+            if not used.all() and fit.costs.sum() > _RESOLUTION**2 * fit.sizes.sum():
+                moving[key] = fit.means
+                moving[key][used.argmin()] = _farthest_point(points, groups, coordinates, key, fit.means[used])
+            elif fit.shift > TOLERANCE * fit.deviation + _RESOLUTION:
+                moving[key] = fit.means
     return fitted
 
 
@@ -104,41 +115,41 @@ def _farthest_point(
     points: DataFrame, groups: Sequence[str], coordinates: Sequence[str], key: tuple, centres: np.ndarray
 ) -> list[float]:
     """Where a centre that lost all its points starts again."""
-    ranked = assign(points, groups, coordinates, {key: centres}).orderBy(F.desc("distance"), *coordinates)
+    ranked = assign(points, groups, coordinates, {key[: len(groups)]: centres}).orderBy(F.desc("distance"), *coordinates)
     return list(ranked.select(*coordinates).first())
 
 
 def seed_centres(sample: Sample, k: int, seed: int = 42) -> np.ndarray:
     """Starting centres: the best of a few k-means++ runs on a sample; fewer than k only for lack of points."""
     random = np.random.default_rng(seed)
-    trials = [_settle(sample, _plus_plus(sample, k, random)) for _ in range(_SEED_TRIALS)]
-    return min(trials, key=lambda trial: trial[0])[1]
+    trials = (_settled(sample, _plus_plus(sample, k, random)) for _ in range(_SEED_TRIALS))
+    return min(trials, key=lambda trial: trial.costs.sum()).means
 
 
 def _plus_plus(sample: Sample, k: int, random: np.random.Generator) -> np.ndarray:
-    centres, chances = [], sample.weights
+    centres, chances, squares = [], sample.weights, np.inf
     while len(centres) < k and chances.any():
         centres.append(random.choice(sample.points, p=chances / chances.sum()))
-        squares = nearest(sample.points, np.array(centres))[1][:, 0]
+        squares = np.minimum(squares, np.square(sample.points - centres[-1]).sum(axis=1))
         chances = sample.weights * np.where(squares > _RESOLUTION**2, squares, 0)
     return np.array(centres)
 
 
-def _settle(sample: Sample, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    masses = sample.points * sample.weights[:, None]
+def _settled(sample: Sample, centres: np.ndarray) -> Clustering:
     for _ in range(MAX_ROUNDS):
-        cluster = (np.square(centres).sum(axis=1) - 2 * sample.points @ centres.T).argmin(axis=1)
-        sizes = np.bincount(cluster, sample.weights, len(centres))[:, None]
-        sums = np.column_stack([np.bincount(cluster, axis, len(centres)) for axis in masses.T])
-        previous, centres = centres, np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(previous, centres):
+        fit = Clustering.from_sums(centres, kernels.cluster_sums(*sample, centres))
+        if fit.shift <= TOLERANCE * fit.deviation / 10:
             break
-    return float(sample.weights @ np.square(sample.points - centres[cluster]).sum(axis=1)), centres
+        centres = fit.means
+    return fit
 
 
 def fit_kmeans(
     points: DataFrame, groups: Sequence[str], coordinates: Sequence[str], k: int, seed: int = 42
 ) -> dict[tuple, Clustering]:
-    """A model with k centres for every group of weighted points; fewer only with fewer distinct points."""
+    """A model with k centres for every group of weighted points; fewer only with fewer distinct points.
+
+    The points are read many times, so they should come from a stored table.
+    """
     samples = importance_sample(points, groups, coordinates, SEED_SAMPLE, seed)
     return converge(points, groups, coordinates, {key: seed_centres(sample, k, seed) for key, sample in samples.items()})

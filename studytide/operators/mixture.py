@@ -10,12 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from studytide.columns import WEIGHT
 from studytide.functions import kernels
 from studytide.operators.kmeans import seed_centres
-from studytide.operators.points import Sample, importance_sample
+from studytide.operators.points import Sample, importance_sample, sum_vectors
 from studytide.sources.frames import local_frame
 
 VARIANCE_FLOOR = 1e-6
@@ -65,15 +64,12 @@ def _expectations(points: DataFrame, coordinates: list[str], mixtures: Mapping[i
     """``mixture_sums`` of every mixture over all points."""
     parameters = {k: tuple(mixture) for k, mixture in mixtures.items()}
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for k, mixture in parameters.items():
-                sums = kernels.mixture_sums(batch[coordinates].to_numpy(), batch[WEIGHT].to_numpy(float), *mixture)
-                yield pd.DataFrame({"k": k, "place": np.arange(len(sums)), "part": sums})
+    def partial_sums(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        positions, weights = batch[coordinates].to_numpy(), batch[WEIGHT].to_numpy(float)
+        for k, mixture in parameters.items():
+            yield k, kernels.mixture_sums(positions, weights, *mixture)
 
-    parts = points.select(*coordinates, WEIGHT).mapInPandas(partial_sums, "k int, place int, part double")
-    totals = parts.groupBy("k", "place").agg(F.sum("part").alias("total")).toArrow().to_pandas()
-    return {k: sums.sort_values("place")["total"].to_numpy() for k, sums in totals.groupby("k")}
+    return sum_vectors(points.select(*coordinates, WEIGHT), partial_sums)
 
 
 def mixture_sweep(points: DataFrame, coordinates: Sequence[str], sizes: Sequence[int]) -> DataFrame:

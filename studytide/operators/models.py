@@ -11,10 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studytide.columns import WEIGHT
 from studytide.functions.features import damped, suffixed, undamped
 from studytide.operators.joins import attach_summary
 from studytide.operators.kmeans import fit_kmeans, with_nearest_centre
-from studytide.operators.scaling import fit_standard, scaled_columns
+from studytide.operators.scaling import fit_standard, scale
+from studytide.sources.files import materialize
 from studytide.sources.frames import collect_small, keyed_frame, localize
 
 _MODEL_COLUMNS = """
@@ -33,17 +35,13 @@ def feature_statistics(points: DataFrame, groups: Sequence[str], features: Seque
     return localize(fit_standard(logged, groups, features), "models")
 
 
-def standardised(rows: DataFrame, statistics: DataFrame, groups: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Add the ``coordinates_of`` the features."""
-    attached = attach_summary(rows, statistics.select(*groups, "offsets", "spreads"), groups)
-    return _with_coordinates(attached, features).drop("offsets", "spreads")
-
-
-def _with_coordinates(rows: DataFrame, features: Sequence[str], damp: bool = True) -> DataFrame:
+def standardised(
+    rows: DataFrame, statistics: DataFrame, groups: Sequence[str], features: Sequence[str], damp: bool = True
+) -> DataFrame:
+    """Add the ``coordinates_of`` the features. A missing value takes the mean, which is 0 once standardised."""
     names = coordinates_of(features)
     values = rows.withColumns({name: damped(source) if damp else F.col(source) for name, source in zip(names, features)})
-    # A missing value takes the mean, which is 0 once standardised.
-    return values.withColumns({name: F.coalesce(z, F.lit(0.0)) for name, z in zip(names, scaled_columns(names))})
+    return scale(values, statistics, groups, names).fillna(0.0, names)
 
 
 def build_models(
@@ -71,8 +69,10 @@ def build_models(
 def train(points: DataFrame, groups: Sequence[str], features: Sequence[str], k: int) -> DataFrame:
     """One k-means model per group of weighted points."""
     statistics = feature_statistics(points, groups, features)
-    fitted = fit_kmeans(standardised(points, statistics, groups, features), groups, coordinates_of(features), k)
-    centres, sizes = {key: fit.centres for key, fit in fitted.items()}, {key: fit.sizes for key, fit in fitted.items()}
+    located = standardised(points, statistics, groups, features).select(*groups, *coordinates_of(features), WEIGHT)
+    fitted = fit_kmeans(materialize(located, "points"), groups, coordinates_of(features), k)
+    centres = {key: fit.centres for key, fit in fitted.items()}
+    sizes = {key: fit.sizes.astype(int).tolist() for key, fit in fitted.items()}
     return build_models(statistics, groups, features, centres, sizes)
 
 
@@ -83,10 +83,8 @@ def predict(
 
     Pass ``damp=False`` to compare the features with the centres as they are, without the logarithm.
     """
-    parameters = localize(models.select(*groups, "offsets", "spreads", "centres"), "models")
-    count = max((len(row.centres) for row in parameters.collect()), default=0)
-    prepared = _with_coordinates(attach_summary(rows, parameters, groups), features, damp)
-    nearest = with_nearest_centre(prepared, coordinates_of(features), count)
+    located = attach_summary(standardised(rows, models, groups, features, damp), models.select(*groups, "centres"), groups)
+    nearest = with_nearest_centre(located, coordinates_of(features))
     return nearest.selectExpr(*rows.columns, "cluster + 1 as centroid_id", "distance")
 
 

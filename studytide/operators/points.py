@@ -4,10 +4,11 @@ Engagement metrics are small counts and mostly zero, so billions of rows hold fa
 Models fitted to the weighted points equal those fitted to all rows, at a fraction of the cost per pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,26 @@ def weighted_mean(coordinates: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'sum({WEIGHT} * {name}) / sum({WEIGHT})' for name in coordinates)})")
 
 
+def sum_vectors(
+    points: DataFrame, partial_sums: Callable[[pd.DataFrame], Iterable[tuple[int, np.ndarray]]]
+) -> dict[int, np.ndarray]:
+    """Add up, number by number, the vectors that ``partial_sums`` makes of every batch of points."""
+
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {}
+        for batch in batches:
+            for number, sums in partial_sums(batch):
+                totals[number] = totals.get(number, 0) + sums
+        for number, sums in totals.items():
+            yield pd.DataFrame({"number": number, "place": np.arange(len(sums)), "part": sums})
+
+    parts = points.mapInPandas(per_task, "number int, place int, part double")
+    totals = {}
+    for number, _, total in sorted(parts.groupBy("number", "place").sum("part").collect()):
+        totals.setdefault(number, []).append(total)
+    return {number: np.array(sums) for number, sums in totals.items()}
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that depends only on the given values, so a retried task draws the same one."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

@@ -45,31 +45,29 @@ def fit_standard(points: DataFrame, groups: Sequence[str], features: Sequence[st
     )
 
 
-def scaled_columns(features: Sequence[str], keep_shift: bool = False) -> list[Column]:
-    """(x - offset) / spread for rows that carry their scaling.
+def _with_scaling(rows: DataFrame, scaling: DataFrame, groups: Sequence[str], count: int) -> DataFrame:
+    columns = (f"get({part}s, {axis}) as _{part}_{axis}" for part in ("offset", "spread") for axis in range(count))
+    return attach_summary(rows, scaling.selectExpr(*groups, *columns), groups)
 
-    A feature without spread becomes 0, or with ``keep_shift`` is divided by 1. Nulls stay null.
-    """
-    columns = []
-    for axis, name in enumerate(features):
-        shift, spread = f"({name} - get(offsets, {axis}))", f"get(spreads, {axis})"
-        columns.append(F.expr(f"if({spread} > 0, {shift} / {spread}, {shift if keep_shift else f'abs({shift}) * 0'})"))
-    return columns
+
+def _replaced(rows: DataFrame, attached: DataFrame, features: Sequence[str], template: str) -> DataFrame:
+    new = {x: template.format(x=x, offset=f"_offset_{axis}", spread=f"_spread_{axis}") for axis, x in enumerate(features)}
+    return attached.selectExpr(*(f"{new[name]} as {name}" if name in new else name for name in rows.columns))
 
 
 def scale(
     rows: DataFrame, scaling: DataFrame, groups: Sequence[str], features: Sequence[str], keep_shift: bool = False
 ) -> DataFrame:
-    """Replace the feature columns by their scaled values."""
-    attached = attach_summary(rows, scaling.select(*groups, "offsets", "spreads"), groups)
-    return attached.withColumns(dict(zip(features, scaled_columns(features, keep_shift)))).drop("offsets", "spreads")
+    """Replace each feature by (x - offset) / spread; nulls stay null.
+
+    A feature without spread becomes 0, or with ``keep_shift`` is divided by 1.
+    """
+    flat = "{x} - {offset}" if keep_shift else "if({x} is null, null, 0d)"
+    template = f"if({{spread}} > 0, ({{x}} - {{offset}}) / {{spread}}, {flat})"
+    return _replaced(rows, _with_scaling(rows, scaling, groups, len(features)), features, template)
 
 
 def unscale(rows: DataFrame, scaling: DataFrame, groups: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The inverse of ``scale``."""
-    restored = {
-        name: F.expr(f"{name} * coalesce(get(spreads, {axis}), 0) + get(offsets, {axis})")
-        for axis, name in enumerate(features)
-    }
-    attached = attach_summary(rows, scaling.select(*groups, "offsets", "spreads"), groups)
-    return attached.withColumns(restored).drop("offsets", "spreads")
+    template = "{x} * coalesce({spread}, 0) + {offset}"
+    return _replaced(rows, _with_scaling(rows, scaling, groups, len(features)), features, template)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studytide.functions.literals import constant
 from studytide.functions.periods import Calendar
 
 
@@ -36,7 +37,7 @@ def unpack_activity(series: DataFrame, calendar: Calendar) -> DataFrame:
     kept = [name for name in series.columns if name != "activity"]
     measures = series.schema["activity"].dataType.valueType.names
     return (
-        series.select("*", calendar.scaffold())
+        series.select("*", F.inline(calendar.by_slot()))
         .withColumn("activity", F.expr("try_element_at(activity, slot)"))
         .selectExpr(
             *kept,
@@ -46,3 +47,39 @@ def unpack_activity(series: DataFrame, calendar: Calendar) -> DataFrame:
             *(f"coalesce(activity.{name}, 0) as {name}" for name in measures),
         )
     )
+
+
+def activity_states(series: DataFrame, calendar: Calendar) -> DataFrame:
+    """Like ``unpack_activity``, but all silent periods of a series and grain share one row.
+
+    Each row has the ``slots`` that it stands for and their number, ``periods``. Work that depends only on
+    the measures is done on these rows, and ``repeat_per_period`` comes last.
+    """
+    kept = [name for name in series.columns if name != "activity"]
+    measures = series.schema["activity"].dataType.valueType.names
+    slots = {grain: [period.slot for period in calendar.periods_of(grain)] for grain in calendar.grains}
+    spans = [{"grain": grain, "first": own[0], "last": own[-1]} for grain, own in slots.items() if own]
+    active = "coalesce(filter(map_entries(activity), entry -> entry.key between first and last), array())"
+    return (
+        series.select("*", F.inline(constant(spans, "array<struct<grain:string,first:int,last:int>>")))
+        .withColumn("active", F.expr(active))
+        .withColumns({"silent": F.expr("last - first + 1 - size(active)"), "taken": F.col("active.key")})
+        .withColumn("entry", F.expr("explode(if(silent > 0, array_append(active, null), active))"))
+        .selectExpr(
+            *kept,
+            "grain",
+            "if(entry is null, array_except(sequence(first, last), taken), array(entry.key)) as slots",
+            "if(entry is null, silent, 1) as periods",
+            *(f"coalesce(entry.value.{name}, 0) as {name}" for name in measures),
+        )
+    )
+
+
+def repeat_per_period(states: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row per state and slot, with the period's dates."""
+    kept = [name for name in states.columns if name not in ("slots", "periods")]
+    return (
+        states.withColumn("slot", F.explode("slots"))
+        .withColumn("period", F.get(calendar.by_slot(), "slot"))
+        .select(*kept, "period.period_start_date", "period.period_end_date")
+    )

@@ -107,9 +107,14 @@ def engagement_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
 
 
 def unpack_series(series: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per series and period, with the completion rate. A series without assignments has no rate."""
+    """One row per series and period, with the completion rate."""
+    return with_rate(unpack_activity(series, calendar))
+
+
+def with_rate(rows: DataFrame) -> DataFrame:
+    """Add the completion rate. Rows without assignments, whose assigned count is still null, get none."""
     rate = F.expr(f"if({ASSIGNED} = 0, 0d, {SUBMITTED} / {ASSIGNED})")
-    return unpack_activity(series, calendar).withColumns({RATE: rate, ASSIGNED: F.coalesce(ASSIGNED, F.lit(0))})
+    return rows.withColumns({RATE: rate, ASSIGNED: F.coalesce(ASSIGNED, F.lit(0))})
 
 
 def dated_feed(replicas: Replicas, calendar: Calendar) -> DataFrame:

@@ -18,6 +18,7 @@ from studytide.plans.cube.classification import (
     learner_series,
     period_rows,
     ranked_centres,
+    states_to_write,
     training_points,
 )
 from studytide.plans.cube.config import CUBE_TABLE, DEFAULT_LABELS, DEFAULT_PARAMETERS
@@ -52,7 +53,8 @@ def replace_cube(
     cube: Cube, series: DataFrame, request: MetricRequest, models: DataFrame, mapping: DataFrame, run_date: date
 ) -> None:
     """Classify the learners' series with the given models and labels, and make the result the cube."""
-    cube.replace(cube_rows(classify(period_rows(series, request.calendar), models, mapping), run_date))
+    classified = classify(states_to_write(series, request.calendar), models, mapping)
+    cube.replace(cube_rows(classified, request.calendar, run_date))
 
 
 def train_rate_model(replicas: Replicas, request: MetricRequest, workspace: Workspace, k: int = 4) -> DataFrame:
@@ -98,10 +100,10 @@ def train_and_classify(
 
     def classify_level(level: str) -> DataFrame:
         models, centres = fitted[level]
-        rows = period_rows(series.where(F.col(LEVEL) == level), request.calendar)
-        classified = classify(rows, models, centres.select(*MODEL_KEY, "centroid_id", "engagement_score", CATEGORY))
-        draft.append(cube_rows(classified, run_date))
-        return classified
+        states = states_to_write(series.where(F.col(LEVEL) == level), request.calendar)
+        classified = classify(states, models, centres.select(*MODEL_KEY, "centroid_id", "engagement_score", CATEGORY))
+        draft.append(cube_rows(classified, request.calendar, run_date))
+        return period_rows(classified, request.calendar)
 
     fitted = dict(zip(request.levels, concurrently(spark, attempt(fit), request.levels)))
     classified = {level: attempt(classify_level)(level) for level in request.levels if level not in failures}

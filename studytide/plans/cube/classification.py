@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytide.columns import CATEGORY, CONTEXT_IDS, COUNTERS, GRAIN, LEVEL, METRICS, RATE, TENANT, UNDEFINED_CATEGORY
-from studytide.functions.literals import constant
+from studytide.columns import CATEGORY, CONTEXT_IDS, COUNTERS, GRAIN, LEVEL, METRICS, TENANT, UNDEFINED_CATEGORY
 from studytide.functions.periods import Calendar
 from studytide.operators import models as cluster_models
 from studytide.operators.joins import attach_summary
 from studytide.operators.points import collapse
+from studytide.operators.series import activity_states, repeat_per_period
 from studytide.plans.activity.hierarchy import with_copies
-from studytide.plans.activity.metrics import ASSIGNED, SUBMITTED, MetricRequest, engagement_series, unpack_series
+from studytide.plans.activity.metrics import ASSIGNED, SUBMITTED, MetricRequest, engagement_series, with_rate
 from studytide.sources.files import materialize
 from studytide.sources.frames import local_frame
 from studytide.sources.replicas import Replicas
@@ -42,28 +42,14 @@ def learner_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
     return materialize(with_copies(replicas, engagement_series(replicas, request), request.count_once), "series")
 
 
-def training_points(series: DataFrame, calendar: Calendar, features: Sequence[str] = METRICS) -> DataFrame:
-    """The weighted distinct ``features`` per level and grain, found without unpacking the series.
+def learner_states(series: DataFrame, calendar: Calendar) -> DataFrame:
+    """The metrics of each active period of a series, and once those of all its silent periods."""
+    return with_rate(activity_states(series, calendar)).withColumnRenamed("grain", GRAIN)
 
-    A series adds one point per active period, and a single point for all its silent periods together.
-    """
-    slots = {grain: [period.slot for period in calendar.periods_of(grain)] for grain in calendar.grains}
-    spans = [{GRAIN: grain, "first": own[0], "last": own[-1]} for grain, own in slots.items() if own]
-    active = "coalesce(map_values(map_filter(activity, (slot, sums) -> slot between first and last)), array())"
-    rows = (
-        series.select("*", F.inline(constant(spans, f"array<struct<{GRAIN}:string,first:int,last:int>>")))
-        .withColumn("active", F.expr(active))
-        .withColumn("silent", F.expr("last - first + 1 - size(active)"))
-        .withColumn("sums", F.expr("explode(if(silent > 0, array_append(active, null), active))"))
-        .selectExpr(
-            *MODEL_KEY,
-            "copies * if(sums is null, silent, 1) as repeats",
-            *(f"coalesce(sums.{name}, 0) as {name}" for name in (*COUNTERS, SUBMITTED)),
-            f"coalesce({ASSIGNED}, 0) as {ASSIGNED}",
-            f"if({ASSIGNED} = 0, 0d, coalesce(sums.{SUBMITTED}, 0) / {ASSIGNED}) as {RATE}",
-        )
-    )
-    return collapse(rows, [*MODEL_KEY, *features], "repeats")
+
+def training_points(series: DataFrame, calendar: Calendar, features: Sequence[str] = METRICS) -> DataFrame:
+    """The weighted distinct ``features`` per level and grain, found without listing the silent periods."""
+    return collapse(learner_states(series, calendar), [*MODEL_KEY, *features], "copies * periods")
 
 
 def ranked_centres(models: DataFrame, labels: Mapping[int, str]) -> DataFrame:
@@ -82,8 +68,8 @@ def ranked_centres(models: DataFrame, labels: Mapping[int, str]) -> DataFrame:
     )
 
 
-def period_rows(series: DataFrame, calendar: Calendar) -> DataFrame:
-    """The series unpacked under the cube's column names, in tasks of a sensible size.
+def states_to_write(series: DataFrame, calendar: Calendar) -> DataFrame:
+    """``learner_states`` in tasks that are sized by the number of cube rows they will become.
 
     Each task gets one range of tenants and nodes, so lookups can skip most files by their statistics.
     """
@@ -91,9 +77,7 @@ def period_rows(series: DataFrame, calendar: Calendar) -> DataFrame:
     cores = series.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
     order = [LEVEL, TENANT, *CONTEXT_IDS, "user_id"]
-    ranges = series.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    renamed = {"grain": GRAIN, "period_start_date": "data_inicio", "period_end_date": "data_fim"}
-    return unpack_series(ranges, calendar).withColumnsRenamed(renamed)
+    return learner_states(series.repartitionByRange(tasks, *order).sortWithinPartitions(*order), calendar)
 
 
 def classify(rows: DataFrame, models: DataFrame, mapping: DataFrame, groups: Sequence[str] = MODEL_KEY) -> DataFrame:
@@ -102,10 +86,14 @@ def classify(rows: DataFrame, models: DataFrame, mapping: DataFrame, groups: Seq
     return attach_summary(nearest, mapping, [*groups, "centroid_id"]).fillna(UNDEFINED_CATEGORY, [CATEGORY])
 
 
-def cube_rows(classified: DataFrame, run_date: date) -> DataFrame:
-    """The cube's 26 columns, each row repeated ``copies`` times."""
-    return (
-        classified.withColumn("_copy", F.expr("explode(sequence(1L, copies))"))
-        .withColumns({"conclusion_percent": F.try_divide(SUBMITTED, ASSIGNED), "data_classificacao": F.lit(run_date)})
-        .select(CUBE.names)
-    )
+def period_rows(states: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row per state and period, under the cube's names for the dates."""
+    dates = {"period_start_date": "data_inicio", "period_end_date": "data_fim"}
+    return repeat_per_period(states, calendar).withColumnsRenamed(dates)
+
+
+def cube_rows(classified: DataFrame, calendar: Calendar, run_date: date) -> DataFrame:
+    """The cube's 26 columns for classified states, each period's row repeated ``copies`` times."""
+    added = {"conclusion_percent": F.try_divide(SUBMITTED, ASSIGNED), "data_classificacao": F.lit(run_date)}
+    repeated = classified.withColumns(added).withColumn("_copy", F.expr("explode(sequence(1L, copies))"))
+    return period_rows(repeated, calendar).select(CUBE.names)

@@ -20,8 +20,8 @@ from studytide.plans.cube.classification import (
     classify,
     cube_rows,
     learner_series,
-    period_rows,
     ranked_centres,
+    states_to_write,
     training_points,
 )
 from studytide.plans.cube.config import Configuration, ConfigurationError
@@ -106,9 +106,10 @@ class CubeJobs:
         pending = [level for level in self.request.levels if not finished.includes(Load(level))]
         series = self._learners(pending[:max_levels])
         for level in pending[:max_levels]:
-            rows = period_rows(series.where(F.col(LEVEL) == level), self.request.calendar)
-            rows = rows.where(F.col(GRAIN).isin([job.grain for job in self.settings.jobs if job.level == level]))
-            draft.append(cube_rows(classify(rows, models, mapping), run_date), Load(level))
+            grains = [job.grain for job in self.settings.jobs if job.level == level]
+            calendar = self.request.calendar
+            states = states_to_write(series.where(F.col(LEVEL) == level), calendar).where(F.col(GRAIN).isin(grains))
+            draft.append(cube_rows(classify(states, models, mapping), calendar, run_date), Load(level))
         if pending[:max_levels] != pending:
             return False
         self.cube.table.publish(draft.table)

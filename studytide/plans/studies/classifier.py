@@ -115,5 +115,5 @@ def nearest_mean_confusion(training: DataFrame, testing: DataFrame) -> DataFrame
     means = damped_features(training, fill=True).withColumn(WEIGHT, F.lit(1)).groupBy(CATEGORY).agg(weighted_mean(FEATURES))
     centres = dict(sorted(collect_small(means, "categories")))
     points = damped_features(collapse(testing, [CATEGORY, *FEATURES]), fill=True)
-    nearest = kmeans.assign(points, (), FEATURES, {(): np.array(list(centres.values()))})
+    nearest = kmeans.assign(points, (), FEATURES, {(): np.array(list(centres.values()))} if centres else {})
     return confusion_matrix(nearest.withColumn("predicted", class_name("cluster", centres)), CATEGORY, "predicted", WEIGHT)

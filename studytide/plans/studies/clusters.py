@@ -21,17 +21,18 @@ _COORDINATES = cluster_models.coordinates_of(METRICS)
 
 def kmeans_sweep(points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
     """K-means for every k in ``counts`` that the points allow, with four measures of its quality."""
+    points = materialize(points.select(*FEATURES, WEIGHT), "points")
     sample = importance_sample(points, (), FEATURES, kmeans.SEED_SAMPLE).get(())
     seeds = {(k,): centres for k in counts if sample and len(centres := kmeans.seed_centres(sample, k)) == k}
-    per_k = points.withColumn("k", F.explode(F.lit([k for (k,) in seeds]).cast("array<int>")))
-    fitted = kmeans.converge(per_k, ["k"], FEATURES, seeds)
+    fitted = kmeans.converge(points, (), FEATURES, seeds)
 
+    per_k = points.withColumn("k", F.explode(F.lit([k for (k,) in fitted]).cast("array<int>")))
     centres = {key: fit.centres for key, fit in fitted.items()}
     assigned = materialize(kmeans.assign(per_k, ["k"], FEATURES, centres), "assigned")
     indices = dispersion_indices(assigned, ["k"], "cluster", FEATURES).drop("wcss")
     overall = F.expr("sum(points * silhouette) / sum(points) as silhouette")
     separation = silhouettes(assigned, ["k"], "cluster", FEATURES).groupBy("k").agg(overall)
-    records = {key: {"centres": fit.centres.tolist(), "wcss": fit.cost} for key, fit in fitted.items()}
+    records = {key: {"centres": fit.centres.tolist(), "wcss": fit.costs.sum()} for key, fit in fitted.items()}
     return (
         keyed_frame(per_k, ["k"], records, "centres array<array<double>>, wcss double")
         .join(indices, "k")
@@ -68,8 +69,8 @@ def refine_categories(rows: DataFrame, groups: Sequence[str], rounds: int = 10)
     points, _, names, centres = _category_centres(rows, groups)
     points = materialize(points.select(*groups, CATEGORY, *_COORDINATES, WEIGHT), "points")
     for _ in range(rounds):
-        totals, previous = kmeans.cluster_totals(points, groups, _COORDINATES, centres), centres
-        centres = {key: kmeans.moved_centres(own, totals[key]) for key, own in previous.items()}
+        fits, previous = kmeans.lloyd_round(points, groups, _COORDINATES, centres), centres
+        centres = {key: fit.means for key, fit in fits.items()}
         if all(np.array_equal(centres[key], previous[key]) for key in centres):
             break
 
