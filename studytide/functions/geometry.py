@@ -15,11 +15,9 @@ def squared_distance(coordinates: Sequence[str], centre: str) -> Column:
 
 
 def centre_distances(coordinates: Sequence[str], centres: str) -> Column:
-    """The distance to each of ``centres``, to nine decimals so that noise in the last bits does not decide a tie.
-
-    Written out centre by centre, the generated method grows too long for the JVM to compile and runs slower.
-    """
-    return F.expr(f"transform({centres}, centre -> rint(sqrt({_squared_distance_sql(coordinates, 'centre')}) * 1e9) / 1e9)")
+    """The distance to each of ``centres``, to nine decimals so that noise in the last bits does not decide a tie."""
+    square = _squared_distance_sql(coordinates, "centre")
+    return F.expr(f"transform({centres}, centre -> rint(sqrt({square}) * 1e9) / 1e9)")
 
 
 def projection(coordinates: Sequence[str], origin: str, direction: str) -> Column:

@@ -1,7 +1,7 @@
 """Array arithmetic that runs inside tasks, on one batch or cell of points at a time."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -76,5 +76,18 @@ def mixture_sums(points: np.ndarray, weights: np.ndarray, shares, means, covaria
     return np.concatenate([[weights @ (peak + np.log(density))], products.ravel()])
 
 
+def forest_vote(points: np.ndarray, forest: Mapping[str, np.ndarray], trees: int, depth: int) -> np.ndarray:
+    """The class with the largest summed share in the nodes that each point reaches in the first ``trees``."""
+    values, starts = points.ravel(), np.arange(len(points)) * points.shape[1]
+    votes = np.zeros((len(points), forest["shares"].shape[1]))
+    for root in forest["roots"][:trees]:
+        node = np.full(len(points), root)
+        for _ in range(depth):
+            goes_right = values[starts + forest["features"][node]] > forest["thresholds"][node]
+            node = forest["children"][2 * node + goes_right]
+        votes += forest["shares"][node]
+    return votes.argmax(axis=1)
+
+
 # Tasks receive these functions with their closures, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -59,7 +59,6 @@ def loadings(components: DataFrame, groups: Sequence[str], features: Sequence[st
         components.selectExpr("*", "posexplode(components) as (place, direction)")
         .selectExpr("*", "posexplode(direction) as (axis, loading)")
         .withColumn("feature", F.get(constant(list(features), "array<string>"), "axis"))
-        .selectExpr(
-            *groups, "place + 1 as component", "feature", "loading", "variance_ratios[place] as explained_variance_ratio"
-        )
+        .withColumn("explained_variance_ratio", F.get("variance_ratios", "place"))
+        .selectExpr(*groups, "place + 1 as component", "feature", "loading", "explained_variance_ratio")
     )

@@ -1,19 +1,33 @@
-"""Random forests tuned by a grid search on validation rows."""
+"""Random forests tuned by a grid search on validation rows.
 
-from collections.abc import Sequence
+Trees are independent and grow from the top, so the first trees of a forest, cut off at some depth, are
+themselves a forest of that size and depth. MLlib therefore grows only the largest forest per leaf size,
+and a single pass over the validation rows scores every setting of the grid.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytide.columns import WEIGHT
+from studytide.functions import kernels
 from studytide.operators.evaluation import class_code, class_name, classes_of
-from studytide.operators.points import collapse
-from studytide.operators.rules import nominal
-from studytide.session import concurrently
+from studytide.operators.points import collapse, sum_vectors
+from studytide.operators.trees import instances, tree_nodes
+from studytide.session import concurrently, task_count
+
+SEED = 42
+
+_TREES_PER_FIT = 25  # a forest is grown in blocks of trees that run side by side
+_POINTS_PER_TASK = 200_000  # every task shuffles a histogram per tree node, so tasks should not be small
 
 
 class ForestSetting(NamedTuple):
@@ -26,30 +40,41 @@ GRID = tuple(ForestSetting(*values) for values in product((50, 100), (5, 10, 15)
 
 
 class Forest(NamedTuple):
-    model: RandomForestClassificationModel
+    """``tree_nodes`` that are followed no deeper than the setting allows."""
+
+    nodes: DataFrame
+    setting: ForestSetting
     features: Sequence[str]
     classes: Sequence[str]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted`` class."""
-        scored = self.model.transform(_with_vector(rows, self.features))
-        return scored.select(*rows.columns, class_name("prediction", self.classes).alias("predicted"))
+        """Add the ``predicted`` class: the one with the largest mean share in the leaves that a row reaches."""
+        # The setting bounds the size of the broadcast, however many rows the trees were grown on.
+        trees = rows.sparkSession.sparkContext.broadcast(_as_arrays(self.nodes))
+        count, depth, _ = self.setting
+
+        @F.pandas_udf("int")
+        def vote(points: pd.DataFrame) -> pd.Series:
+            distinct, index = np.unique(points.to_numpy(float), axis=0, return_inverse=True)
+            return pd.Series(kernels.forest_vote(distinct, trees.value, count, depth)[index])
+
+        voted = rows.withColumn("_vote", vote(F.struct(*self.features)))
+        return voted.select(*rows.columns, class_name("_vote", self.classes).alias("predicted"))
 
 
 class GridSearch(NamedTuple):
     accuracies: dict[ForestSetting, float | None]
     training_rows: int
     validation_rows: int
-    chosen: ForestSetting
-    forest: Forest
-
-
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*(F.col(name).cast("double") for name in features))))
+    best: Forest
 
 
 def search_forests(
-    training: DataFrame, validation: DataFrame, label: str, features: Sequence[str], grid: Sequence[ForestSetting] = GRID
+    training: DataFrame,
+    validation: DataFrame,
+    label: str,
+    features: Sequence[str],
+    grid: Sequence[ForestSetting] = GRID,
 ) -> GridSearch:
     """Fit every setting to the training rows and keep the most accurate; ties go to the smallest setting."""
     spark = training.sparkSession
@@ -57,31 +82,76 @@ def search_forests(
     classes = classes_of(training, label)
     if not classes:
         raise ValueError("there are no labelled rows to train on")
-    training_rows, validation_rows = (points.groupBy().sum(WEIGHT).first()[0] or 0 for points in (training, validation))
-
+    points, training_rows = training.select(F.count("*"), F.sum(WEIGHT)).first()
+
+    nodes = _grow(training.coalesce(math.ceil(points / _POINTS_PER_TASK)), label, classes, features, grid)
+    validation_rows, hits = _score(validation.withColumn("code", class_code(label, classes)), features, nodes, grid)
+    accuracies = {setting: hits[setting] / validation_rows if validation_rows else None for setting in sorted(grid)}
+    chosen = max(sorted(grid), key=hits.get)
+    best = Forest(nodes[chosen.min_leaf_rows].where(F.col("tree") < chosen.trees), chosen, features, classes)
+    return GridSearch(accuracies, training_rows, validation_rows, best)
+
+
+def _grow(
+    points: DataFrame, label: str, classes: Sequence[str], features: Sequence[str], grid: Sequence[ForestSetting]
+) -> dict[int, DataFrame]:
+    """Per leaf size, the nodes of a forest as large and deep as any in the grid."""
+    spark = points.sparkSession
+    trees, depth, largest_leaf = map(max, zip(*grid))
     # Equal rows share a few weighted instances: enough that the leaf sizes still hold and that a
     # bootstrap draw thins a frequent point out instead of dropping it.
-    shares = f"least({WEIGHT}, {max(setting.min_leaf_rows for setting in grid)})"
-    instances = _with_vector(training, features).select(
-        "features",
-        class_code(label, classes).cast("double").alias("label", metadata=nominal(classes)),
-        F.expr(f"explode(array_repeat({WEIGHT} / {shares}, int({shares})))").alias(WEIGHT),
-    )
-
-    def fit(setting: ForestSetting) -> tuple[Forest, float | None]:
+    parts = F.least(F.col(WEIGHT), F.lit(largest_leaf)).cast("int")
+    divided = points.withColumn(WEIGHT, F.explode(F.array_repeat(F.col(WEIGHT) / parts, parts)))
+    rows = instances(divided, label, classes, features)
+
+    def fit(block: tuple[int, int]) -> DataFrame:
+        leaf_rows, first_tree = block
         estimator = RandomForestClassifier(
-            numTrees=setting.trees,
-            maxDepth=setting.max_depth,
-            minInstancesPerNode=setting.min_leaf_rows,
+            numTrees=min(_TREES_PER_FIT, trees - first_tree),
+            maxDepth=depth,
+            minInstancesPerNode=leaf_rows,
+            featureSubsetStrategy=str(math.isqrt(len(features))),
             weightCol=WEIGHT,
-            seed=42,
+            cacheNodeIds=True,
+            seed=SEED + first_tree * 1_000_003,  # MLlib adds partition numbers to it, so blocks lie far apart
         )
-        forest = Forest(estimator.fit(instances), features, classes)
-        accuracy = F.expr(f"sum(if(predicted = {label}, {WEIGHT}, 0)) / sum({WEIGHT})")
-        return forest, forest.predict(validation).select(accuracy).first()[0]
-
-    slowest_first = sorted(grid, key=lambda setting: -setting.trees * setting.max_depth)
-    fits = dict(zip(slowest_first, concurrently(spark, fit, slowest_first)))
-    accuracies = {setting: fits[setting][1] for setting in sorted(grid)}
-    chosen = max(accuracies, key=lambda setting: accuracies[setting] or 0.0)
-    return GridSearch(accuracies, training_rows, validation_rows, chosen, fits[chosen][0])
+        return tree_nodes(spark, estimator.fit(rows)).withColumn("tree", F.col("tree") + first_tree)
+
+    blocks = list(product(sorted({setting.min_leaf_rows for setting in grid}), range(0, trees, _TREES_PER_FIT)))
+    grown: dict[int, list[DataFrame]] = {}
+    for (leaf_rows, _), nodes in zip(blocks, concurrently(spark, fit, blocks)):
+        grown.setdefault(leaf_rows, []).append(nodes)
+    return {leaf_rows: reduce(DataFrame.unionByName, nodes) for leaf_rows, nodes in grown.items()}
+
+
+def _score(
+    points: DataFrame, features: Sequence[str], nodes: Mapping[int, DataFrame], grid: Sequence[ForestSetting]
+) -> tuple[int, dict[ForestSetting, int]]:
+    """The total weight of the points, and per setting the weight of those whose ``code`` it predicts."""
+    spark, features, settings = points.sparkSession, list(features), [tuple(setting) for setting in grid]
+    forests = spark.sparkContext.broadcast(dict(zip(nodes, concurrently(spark, _as_arrays, nodes.values()))))
+
+    def partial_sums(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        positions, codes, weights = batch[features].to_numpy(float), batch["code"].to_numpy(), batch[WEIGHT].to_numpy()
+        votes = [kernels.forest_vote(positions, forests.value[leaf], trees, depth) for trees, depth, leaf in settings]
+        yield 0, np.array([weights.sum(), *(weights[vote == codes].sum() for vote in votes)], dtype=float)
+
+    spread_out = points.select(*features, "code", WEIGHT).repartition(task_count(spark), *features)
+    total, *hits = sum_vectors(spread_out, partial_sums).get(0, np.zeros(len(grid) + 1)).astype(int).tolist()
+    forests.destroy()
+    return total, dict(zip(grid, hits))
+
+
+def _as_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
+    """All trees in the flat arrays that ``kernels.forest_vote`` walks; a leaf is its own child."""
+    table = nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    node, left, right = (table[name].to_numpy() for name in ("node", "left", "right"))
+    root = np.arange(len(node)) - node
+    weights = table["class_weights"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+    return {
+        "roots": np.unique(root),
+        "features": table["feature"].to_numpy().clip(min=0),
+        "thresholds": table["threshold"].fill_null(np.inf).to_numpy(),
+        "children": np.column_stack([root + np.where(child < 0, node, child) for child in (left, right)]).ravel(),
+        "shares": weights / weights.sum(axis=1, keepdims=True).clip(min=1e-300),
+    }

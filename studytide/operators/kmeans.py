@@ -60,15 +60,21 @@ def with_nearest_centre(rows: DataFrame, coordinates: Sequence[str]) -> DataFram
     """Swap each row's ``centres`` for ``cluster``, the index of the nearest, and ``distance``. Ties go to the first."""
     kept = [name for name in rows.columns if name != "centres"]
     return rows.select(*kept, centre_distances(coordinates, "centres").alias("_distances")).selectExpr(
-        *kept, "int(array_position(_distances, array_min(_distances))) - 1 as cluster", "array_min(_distances) as distance"
+        *kept,
+        "int(array_position(_distances, array_min(_distances))) - 1 as cluster",
+        "array_min(_distances) as distance",
     )
 
 
+def centre_table(like: DataFrame, groups: Sequence[str], centres: Centres) -> DataFrame:
+    """One row per group with its ``centres``, the group columns typed as in ``like``."""
+    records = {key: {"centres": own.tolist()} for key, own in centres.items()}
+    return keyed_frame(like, groups, records, "centres array<array<double>>")
+
+
 def assign(rows: DataFrame, groups: Sequence[str], coordinates: Sequence[str], centres: Centres) -> DataFrame:
     """Add the ``cluster`` of the nearest centre in each row's group and its ``distance``; null without centres."""
-    records = {key: {"centres": own.tolist()} for key, own in centres.items()}
-    located = attach_summary(rows, keyed_frame(rows, groups, records, "centres array<array<double>>"), groups)
-    return with_nearest_centre(located, coordinates)
+    return with_nearest_centre(attach_summary(rows, centre_table(rows, groups, centres), groups), coordinates)
 
 
 def lloyd_round(
@@ -115,8 +121,8 @@ def _farthest_point(
     points: DataFrame, groups: Sequence[str], coordinates: Sequence[str], key: tuple, centres: np.ndarray
 ) -> list[float]:
     """Where a centre that lost all its points starts again."""
-    ranked = assign(points, groups, coordinates, {key[: len(groups)]: centres}).orderBy(F.desc("distance"), *coordinates)
-    return list(ranked.select(*coordinates).first())
+    assigned = assign(points, groups, coordinates, {key[: len(groups)]: centres})
+    return list(assigned.orderBy(F.desc("distance"), *coordinates).select(*coordinates).first())
 
 
 def seed_centres(sample: Sample, k: int, seed: int = 42) -> np.ndarray:
@@ -152,4 +158,5 @@ def fit_kmeans(
     The points are read many times, so they should come from a stored table.
     """
     samples = importance_sample(points, groups, coordinates, SEED_SAMPLE, seed)
-    return converge(points, groups, coordinates, {key: seed_centres(sample, k, seed) for key, sample in samples.items()})
+    seeds = {key: seed_centres(sample, k, seed) for key, sample in samples.items()}
+    return converge(points, groups, coordinates, seeds)

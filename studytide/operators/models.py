@@ -19,7 +19,7 @@ from studytide.operators.scaling import fit_standard, scale
 from studytide.sources.files import materialize
 from studytide.sources.frames import collect_small, keyed_frame, localize
 
-_MODEL_COLUMNS = """
+MODEL_COLUMNS = """
     features array<string>, training_rows bigint, imputed_rows array<bigint>, fills array<double>,
     offsets array<double>, spreads array<double>, centres array<array<double>>, cluster_rows array<bigint>
 """
@@ -39,8 +39,8 @@ def standardised(
     rows: DataFrame, statistics: DataFrame, groups: Sequence[str], features: Sequence[str], damp: bool = True
 ) -> DataFrame:
     """Add the ``coordinates_of`` the features. A missing value takes the mean, which is 0 once standardised."""
-    names = coordinates_of(features)
-    values = rows.withColumns({name: damped(source) if damp else F.col(source) for name, source in zip(names, features)})
+    names, prepare = coordinates_of(features), damped if damp else F.col
+    values = rows.withColumns({name: prepare(source) for name, source in zip(names, features)})
     return scale(values, statistics, groups, names).fillna(0.0, names)
 
 
@@ -63,7 +63,7 @@ def build_models(
         for row in collect_small(statistics, "models")
         if (key := tuple(row[name] for name in groups)) in centres
     }
-    return keyed_frame(statistics, groups, records, _MODEL_COLUMNS)
+    return keyed_frame(statistics, groups, records, MODEL_COLUMNS)
 
 
 def train(points: DataFrame, groups: Sequence[str], features: Sequence[str], k: int) -> DataFrame:
@@ -83,7 +83,8 @@ def predict(
 
     Pass ``damp=False`` to compare the features with the centres as they are, without the logarithm.
     """
-    located = attach_summary(standardised(rows, models, groups, features, damp), models.select(*groups, "centres"), groups)
+    prepared = standardised(rows, models, groups, features, damp)
+    located = attach_summary(prepared, models.select(*groups, "centres"), groups)
     nearest = with_nearest_centre(located, coordinates_of(features))
     return nearest.selectExpr(*rows.columns, "cluster + 1 as centroid_id", "distance")
 
@@ -112,4 +113,5 @@ def centre_coordinates(models: DataFrame, groups: Sequence[str]) -> DataFrame:
 def centre_profiles(models: DataFrame, groups: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per model and centre, with a column per feature in original units."""
     values = (F.expr(f"max(if(feature = '{name}', original_value, null)) as {name}") for name in features)
-    return centre_coordinates(models, groups).groupBy(*groups, "training_rows", "centroid_id", "cluster_rows").agg(*values)
+    centres = centre_coordinates(models, groups).groupBy(*groups, "training_rows", "centroid_id", "cluster_rows")
+    return centres.agg(*values)

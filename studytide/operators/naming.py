@@ -23,7 +23,9 @@ EXTREME_LABELS = Vocabulary("Engajamento consistente", "não interagem", "Engaja
 ALERT_LABELS = Vocabulary(
     "Engajamento consistente", "Desempenho Crítico", "Engajamento excelente", "Alerta de Desengajamento"
 )
-RANK_SUM_LABELS = Vocabulary("Engajamento excelente", "Não interagem", "Engajamento consistente", "Desempenho crítico")
+RANK_SUM_LABELS = Vocabulary(
+    "Engajamento excelente", "Não interagem", "Engajamento consistente", "Desempenho crítico"
+)
 
 # Means are compared rounded, so that summation order does not decide a tie.
 _POSTS, _RATE = "round(posts_amount, 9)", f"round({RATE}, 9)"
@@ -38,7 +40,10 @@ def cluster_means(points: DataFrame, groups: Sequence[str], cluster: str, featur
 def name_by_extremes(
     means: DataFrame, groups: Sequence[str], cluster: str, names: Vocabulary = EXTREME_LABELS
 ) -> DataFrame:
-    """Add ``label``. Most posts is ``top`` and the lowest rate ``bottom``; of the next two the higher rate is ``upper``."""
+    """Add ``label``. The cluster with most posts is ``top`` and the one with the lowest rate ``bottom``.
+
+    Of the next two, the one with the higher rate is ``upper``.
+    """
     return _named(means, groups, cluster, f"-{_POSTS}", _RATE, _RATE, "_first > _second", names)
 
 
@@ -85,8 +90,7 @@ def _named(
             {"_top": _rank(groups, cluster, top_order) == 1, "_bottom": _rank(groups, cluster, bottom_order) == 1}
         )
         .withColumn("_seat", F.when(left, F.count_if(left).over(group.orderBy(cluster))))
-        .withColumns(
-            {name: F.expr(f"max(if(_seat = {seat}, {merit}, null))").over(group) for seat, name in ((1, "_first"), (2, "_second"))}
-        )
+        .withColumn("_first", F.expr(f"max(if(_seat = 1, {merit}, null))").over(group))
+        .withColumn("_second", F.expr(f"max(if(_seat = 2, {merit}, null))").over(group))
         .select(*means.columns, label.alias("label"))
     )

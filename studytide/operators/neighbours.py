@@ -53,8 +53,8 @@ def nearest_neighbours(
     found = _search(queries, candidates, groups, coordinates, carried, count)
     if pivots:
         found = materialize(found, "home")
-        visits = _visits(found.where("is_last"), groups, coordinates, pivots, count)
-        found = found.unionByName(_search(materialize(visits, "visits"), candidates, groups, coordinates, carried, count))
+        visits = materialize(_visits(found.where("is_last"), groups, coordinates, pivots, count), "visits")
+        found = found.unionByName(_search(visits, candidates, groups, coordinates, carried, count))
     ranked = F.slice(F.sort_array(F.collect_list(F.struct("square", *carried))), 1, count)
     return found.groupBy(point).agg(ranked.alias("neighbours"))
 
@@ -62,9 +62,8 @@ def nearest_neighbours(
 def _pivots(distinct: DataFrame, groups: Sequence[str], coordinates: list[str], cell_points: int) -> dict:
     """Sampled candidates of the groups that need more than one cell."""
     sizes = distinct.groupBy(*groups).agg(F.count("*").alias("_points"))
-    chosen = attach_summary(distinct, sizes, groups).where(
-        (F.col("_points") > cell_points) & (uniform(*coordinates) * F.greatest(F.lit(cell_points), F.sqrt("_points")) < 1)
-    )
+    is_drawn = uniform(*coordinates) * F.greatest(F.lit(cell_points), F.sqrt("_points")) < 1
+    chosen = attach_summary(distinct, sizes, groups).where((F.col("_points") > cell_points) & is_drawn)
     pivots = {}
     for row in sorted(collect_small(chosen.select(*groups, *coordinates), "pivots", _MAX_PIVOTS)):
         pivots.setdefault(tuple(row[: len(groups)]), []).append(row[len(groups) :])
@@ -85,7 +84,12 @@ def _in_cells(rows: DataFrame, groups: Sequence[str], coordinates: list[str], pi
 
 
 def _search(
-    queries: DataFrame, candidates: DataFrame, groups: Sequence[str], coordinates: list[str], carried: list[str], count: int
+    queries: DataFrame,
+    candidates: DataFrame,
+    groups: Sequence[str],
+    coordinates: list[str],
+    carried: list[str],
+    count: int,
 ) -> DataFrame:
     """Each query's nearest candidates within the cell that it is sent to."""
     asked = [*groups, *coordinates, "cell"]
@@ -110,22 +114,24 @@ def _visits(home: DataFrame, groups: Sequence[str], coordinates: list[str], pivo
     """The other cells whose border is no farther from a query than its last neighbour at home."""
     asked = [*groups, *coordinates, "cell"]
 
+    def cells_in_reach(queries: pd.DataFrame, centres: np.ndarray, squares: np.ndarray) -> pd.DataFrame:
+        rows, own = np.arange(len(queries)), queries["cell"].to_numpy()
+        bound = np.where(queries["found"] == count, queries["square"], np.finfo(float).max)
+        if len(centres) >= count:  # pivots are candidates too
+            bound = np.minimum(bound, np.partition(squares, count - 1, axis=1)[:, count - 1])
+        # The plane between the own pivot and another lies `excess / (2 * apart)` away from the query.
+        apart = np.sqrt(kernels.squared_distances(centres[own], centres))
+        excess = squares * (1 - _SLACK) - squares[rows, own][:, None]
+        near = excess <= 2 * apart * (np.sqrt(bound)[:, None] * (1 + _SLACK))
+        near[rows, own] = False
+        query, cell = near.nonzero()
+        return queries[asked].iloc[query].assign(cell=cell)
+
     def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, members in kernels.by_group(batch, groups):
-                if key not in pivots:
-                    continue
-                for block, squares in kernels.distance_blocks(members[coordinates].to_numpy(), pivots[key]):
-                    part = members.iloc[block]
-                    rows, own = np.arange(len(part)), part["cell"].to_numpy()
-                    bound = np.where(part["found"] == count, part["square"], np.finfo(float).max)
-                    if squares.shape[1] >= count:  # pivots are candidates too
-                        bound = np.minimum(bound, np.partition(squares, count - 1, axis=1)[:, count - 1])
-                    apart = np.sqrt(kernels.squared_distances(pivots[key][own], pivots[key]))
-                    beyond = squares * (1 - _SLACK) - squares[rows, own][:, None]
-                    near = beyond <= 2 * apart * (np.sqrt(bound)[:, None] * (1 + _SLACK))
-                    near[rows, own] = False
-                    query, cell = near.nonzero()
-                    yield part[asked].iloc[query].assign(cell=cell)
+                if key in pivots:
+                    for block, squares in kernels.distance_blocks(members[coordinates].to_numpy(), pivots[key]):
+                        yield cells_in_reach(members.iloc[block], pivots[key], squares)
 
     return home.mapInPandas(reach, home.select(asked).schema)

@@ -27,16 +27,16 @@ def column_profile(rows: DataFrame, group: str) -> DataFrame:
     """Per group and column: its type and the exact numbers of rows, non-null values and distinct values."""
     types = dict(rows.dtypes)
     slots = {kind: f"slot_{index}" for index, kind in enumerate(dict.fromkeys(types.values()))}
-    # One cell per column, with a slot for each data type so that values are compared uncast.
-    cells = (
-        f"struct('{name}' as column_name, '{kind}' as data_type, `{name}` is not null as filled, "
-        + ", ".join(f"{f'`{name}`' if other == kind else f'cast(null as {other})'} as {slot}" for other, slot in slots.items())
-        + ")"
-        for name, kind in types.items()
-    )
+
+    def cell(name: str) -> str:
+        """The column's value in the slot for its data type, so that values are compared uncast."""
+        about = f"'{name}' as column_name, '{types[name]}' as data_type, `{name}` is not null as filled"
+        values = {slot: f"cast(null as {kind})" for kind, slot in slots.items()} | {slots[types[name]]: f"`{name}`"}
+        return f"struct({about}, {', '.join(f'{value} as {slot}' for slot, value in values.items())})"
+
     key = [group, "column_name", "data_type"]
     return (
-        rows.selectExpr(group, f"inline(array({', '.join(cells)}))")
+        rows.selectExpr(group, f"inline(array({', '.join(map(cell, types))}))")
         .groupBy(*key, "filled", *slots.values())
         .count()
         .groupBy(key)
@@ -108,24 +108,25 @@ def approximate_percentiles(
     rows: DataFrame, groups: Sequence[str], features: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """Percentile estimates from a mergeable sketch, in a single pass."""
-    shares = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], _SKETCH_ACCURACY)
     return (
         feature_values(rows, groups, features)
         .where("value is not null")
         .groupBy(*groups, "feature")
-        .agg(F.count("*").alias("value_count"), F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("estimates"))
+        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
         .selectExpr("*", "posexplode(estimates) as (place, estimate)")
-        .selectExpr(*groups, "feature", f"array({', '.join(map(str, percents))})[place] as percent", "value_count", "estimate")
+        .select(*groups, "feature", F.get(F.lit(list(percents)), "place").alias("percent"), "value_count", "estimate")
     )
 
 
 def class_profiles(rows: DataFrame, groups: Sequence[str], label: str, features: Sequence[str]) -> DataFrame:
     """Each class's size, size rank and feature means, the means also scaled to 0..1 across the classes."""
+    by_size = Window.partitionBy(*groups).orderBy(F.desc("category_rows"), label)
     means = (
         rows.where(F.col(label).isNotNull())
         .groupBy(*groups, label)
         .agg(F.count("*").alias("category_rows"), *(F.avg(finite(name)).alias(name) for name in features))
-        .withColumn("size_rank", F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("category_rows"), label)))
+        .withColumn("size_rank", F.row_number().over(by_size))
         .unpivot([*groups, label, "category_rows", "size_rank"], list(features), "feature", "mean_value")
     )
     across = Window.partitionBy(*groups, "feature")
@@ -145,7 +146,8 @@ def class_profiles(rows: DataFrame, groups: Sequence[str], label: str, features:
 def class_correlations(rows: DataFrame, groups: Sequence[str], label: str, features: Sequence[str]) -> DataFrame:
     """The Pearson correlation of each feature with the class code; null where either is constant."""
     coded = rows.where(F.col(label).isNotNull()).withColumn("code", class_code(label, classes_of(rows, label)))
-    pairs = feature_values(coded, [*groups, "code"], features).withColumn("code", F.expr("if(value is null, null, code)"))
+    values = feature_values(coded, [*groups, "code"], features)
+    pairs = values.withColumn("code", F.expr("if(value is null, null, code)"))
     both_vary = "min(value) < max(value) and min(code) < max(code)"
     pearson = "try_divide(covar_pop(value, code), stddev_pop(value) * stddev_pop(code))"
     return pairs.groupBy(*groups, "feature").agg(

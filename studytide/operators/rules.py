@@ -1,98 +1,76 @@
 """Readable threshold rules that explain a labelling, from a shallow decision tree."""
 
-import math
-import re
-from collections import Counter
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrame, Row
 
 from studytide.columns import WEIGHT
-from studytide.operators.evaluation import class_code, classes_of
-from studytide.sources.frames import local_frame
+from studytide.operators.evaluation import classes_of
+from studytide.operators.trees import instances, tree_nodes
+from studytide.sources.frames import collect_small, local_frame
 
 DEPTH = 3
-_THRESHOLDS = 512  # candidate cuts per feature
 
-_BRANCH = re.compile(r"(?P<indent> +)(?:(?:If|Else) \(feature (?P<axis>\d+) (?P<side><=|>) (?P<cut>\S+)\)|Predict: .*)")
+_THRESHOLDS = 512  # candidate cuts per feature
 _LAYOUT = """
     leaf int, lower_bounds array<double>, upper_bounds array<double>, rule_text string,
     predicted string, leaf_rows bigint, correct_rows bigint
 """
 
-
-class Box(NamedTuple):
-    """A leaf's interval per feature: above the lower bound, up to and including the upper."""
-
-    lower: list[float]
-    upper: list[float]
-
-    def conditions(self, features: Sequence[str]) -> list[tuple[str, str, float]]:
-        sides = ((">", self.lower), ("<=", self.upper))
-        found = ((name, side, bounds[axis]) for axis, name in enumerate(features) for side, bounds in sides)
-        return [condition for condition in found if math.isfinite(condition[2])]
-
-    def holds(self, features: Sequence[str]) -> Column:
-        return F.expr(" and ".join(f"{name} {side} {cut!r}d" for name, side, cut in self.conditions(features)) or "true")
-
-    def describe(self, features: Sequence[str]) -> str:
-        return " and ".join(f"{name} {side} {cut!r}" for name, side, cut in self.conditions(features)) or "all rows"
-
-
-def _leaf_boxes(description: str, dimensions: int) -> list[Box]:
-    """The leaves of a tree, left to right, from MLlib's indented description of it."""
-    path, boxes = {}, []
-    for branch in filter(None, map(_BRANCH.fullmatch, description.splitlines())):
-        path = {indent: step for indent, step in path.items() if indent < len(branch["indent"])}
-        if branch["axis"]:
-            path[len(branch["indent"])] = int(branch["axis"]), branch["side"], float(branch["cut"])
-            continue
-        box = Box([-math.inf] * dimensions, [math.inf] * dimensions)
-        for axis, side, cut in path.values():  # a deeper cut on the same side is always the tighter one
-            (box.lower if side == ">" else box.upper)[axis] = cut
-        boxes.append(box)
-    return boxes
+Bounds = dict[int, float]  # by the index of the feature
 
 
 def explain_with_rules(points: DataFrame, label: str, features: Sequence[str], depth: int = DEPTH) -> DataFrame:
-    """One row per leaf of a Gini tree on weighted points: its bounds, its rule, its commonest label and its hits."""
-    classes = classes_of(points, label)
+    """One row per leaf of a Gini tree on weighted points: its bounds, its rule, its commonest label and its hits.
+
+    A leaf holds the points above its lower bounds and up to its upper bounds; a null bound is no limit.
+    """
+    spark, classes = points.sparkSession, classes_of(points, label)
     if not classes:
-        return local_frame(points.sparkSession, [], _LAYOUT)
-    instances = points.select(
-        array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features"),
-        class_code(label, classes).cast("double").alias("label", metadata=nominal(classes)),
-        F.col(WEIGHT).cast("double"),
+        return local_frame(spark, [], _LAYOUT)
+    single_tree = RandomForestClassifier(
+        numTrees=1,
+        bootstrap=False,
+        featureSubsetStrategy="all",
+        maxDepth=depth,
+        maxBins=_THRESHOLDS,
+        weightCol=WEIGHT,
+        seed=42,
     )
-    tree = DecisionTreeClassifier(maxDepth=depth, maxBins=_THRESHOLDS, weightCol=WEIGHT, seed=42).fit(instances)
-    boxes = _leaf_boxes(tree.toDebugString, len(features))
-
-    leaf = F.coalesce(*(F.when(box.holds(features), index) for index, box in enumerate(boxes)))
-    votes = [Counter() for _ in boxes]
-    for index, name, size in sorted(points.groupBy(leaf, label).sum(WEIGHT).collect()):
-        votes[index][name] = size
-    records = []
-    for box, counts in zip(boxes, votes):
-        predicted, hits = counts.most_common(1)[0]
-        lower, upper = ([cut if math.isfinite(cut) else None for cut in bounds] for bounds in box)
-        records.append(
-            {
-                "leaf": len(records) + 1,
-                "lower_bounds": lower,
-                "upper_bounds": upper,
-                "rule_text": box.describe(features),
-                "predicted": predicted,
-                "leaf_rows": counts.total(),
-                "correct_rows": hits,
-            }
-        )
-    return local_frame(points.sparkSession, records, _LAYOUT)
-
-
-def nominal(classes: Sequence[str]) -> dict:
-    """Label metadata that spares MLlib a pass to count the classes; it needs at least two."""
-    return {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    fitted = single_tree.fit(instances(points, label, classes, features))
+    nodes = {row.node: row for row in collect_small(tree_nodes(spark, fitted), "tree nodes")}
+    records = (
+        {
+            "leaf": number,
+            "lower_bounds": [lower.get(axis) for axis in range(len(features))],
+            "upper_bounds": [upper.get(axis) for axis in range(len(features))],
+            "rule_text": _rule_text(features, lower, upper),
+            "predicted": classes[np.argmax(leaf.class_weights)],
+            "leaf_rows": round(sum(leaf.class_weights)),
+            "correct_rows": round(max(leaf.class_weights)),
+        }
+        for number, (leaf, lower, upper) in enumerate(_leaves(nodes, nodes[0], {}, {}), 1)
+    )
+    return local_frame(spark, records, _LAYOUT)
+
+
+def _leaves(nodes: Mapping[int, Row], node: Row, lower: Bounds, upper: Bounds) -> Iterator[tuple[Row, Bounds, Bounds]]:
+    """The leaves below ``node`` from left to right, with the bounds of the path to each."""
+    if node.threshold is None:
+        yield node, lower, upper
+    else:
+        cut = {node.feature: node.threshold}
+        yield from _leaves(nodes, nodes[node.left], lower, upper | cut)
+        yield from _leaves(nodes, nodes[node.right], lower | cut, upper)
+
+
+def _rule_text(features: Sequence[str], lower: Bounds, upper: Bounds) -> str:
+    conditions = []
+    for axis, name in enumerate(features):
+        if axis in lower:
+            conditions.append(f"{name} > {lower[axis]!r}")
+        if axis in upper:
+            conditions.append(f"{name} <= {upper[axis]!r}")
+    return " and ".join(conditions) or "all rows"

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytide.functions.features import suffixed
 from studytide.functions.literals import constant
+from studytide.operators.evaluation import MAX_CLASSES
 from studytide.operators.joins import spread_join
 from studytide.operators.neighbours import nearest_neighbours
 from studytide.operators.points import uniform
 from studytide.operators.ranking import with_shuffled_position
+from studytide.session import run_together
 from studytide.sources.files import materialize
 from studytide.sources.frames import collect_small
 
@@ -34,46 +36,48 @@ def stratified_split(rows: DataFrame, label: str, key: str, seed: int = SEED) ->
     return ranked.selectExpr(*rows.columns, "_total as category_rows", f"{split} as split")
 
 
-def synthesize_minorities(rows: DataFrame, label: str, key: str, features: Sequence[str], seed: int = SEED) -> DataFrame:
+def synthesize_minorities(
+    rows: DataFrame, label: str, key: str, features: Sequence[str], seed: int = SEED
+) -> DataFrame:
     """The rows that top every class of two or more up to the largest (SMOTE; Chawla et al., 2002).
 
     Each lies a random ``gap`` of the way from a random row of the class to one of its five nearest others.
     Features are non-null doubles; distances divide each by its population deviation.
     """
     spark, axes = rows.sparkSession, suffixed(features, "at")
-    sizes = dict(collect_small(rows.groupBy(label).count(), "classes"))
+    sizes, spreads = run_together(
+        spark,
+        lambda: dict(collect_small(rows.groupBy(label).count(), "classes", MAX_CLASSES)),
+        rows.select(*(F.expr(f"if(min({x}) < max({x}), stddev_pop({x}), 1d)") for x in features)).first,
+    )
     largest = max(sizes.values(), default=0)
-    lacking = [{label: name, "size": size, "lacks": largest - size} for name, size in sizes.items() if 1 < size < largest]
+    minorities = {name: size for name, size in sizes.items() if 1 < size < largest}
 
-    spreads = rows.select(*(F.expr(f"if(min({x}) < max({x}), stddev_pop({x}), 1d)") for x in features)).first()
-    members = rows.where(F.col(label).isin([entry[label] for entry in lacking])).select(
-        label,
-        F.col(key).alias("id"),
-        *features,
-        *((F.col(name) / spread).alias(axis) for name, spread, axis in zip(features, spreads, axes)),
-    )
+    # Twelve digits, so that the order in which tasks add up a deviation cannot change a tie between neighbours.
+    scaled = ((F.col(x) / float(f"{spread:.12g}")).alias(axis) for x, spread, axis in zip(features, spreads, axes))
+    members = rows.where(F.col(label).isin(list(minorities))).select(label, F.col(key).alias("id"), *features, *scaled)
     members = materialize(with_shuffled_position(members, [label], ["id"], seed).drop("_total"), "minorities")
-    # One more than needed, since a row may be among its own nearest.
-    neighbours = nearest_neighbours(members, members.drop("_position"), [label], axes, NEIGHBOURS + 1)
 
-    def draw(purpose: str, choices: str | None = None):
-        value = uniform(F.lit(f"{purpose}:{seed}"), label, "sample_no")
-        return value if choices is None else F.floor(value * F.expr(choices))
+    def draw(purpose: str) -> Column:
+        return uniform(F.lit(f"{purpose}:{seed}"), label, "sample_no")
 
+    classes = [{label: name, "size": size} for name, size in minorities.items()]
     samples = (
-        spark.range(1, max((entry["lacks"] for entry in lacking), default=0) + 1)
-        .select(
-            F.col("id").alias("sample_no"),
-            F.inline(constant(lacking, f"array<struct<{label}:string,size:bigint,lacks:bigint>>")),
-        )
-        .where("sample_no <= lacks")
-        .select(label, "sample_no", (draw("base", "size") + 1).alias("_position"))
+        spark.range(1, largest + 1)
+        .select(F.col("id").alias("sample_no"), F.inline(constant(classes, f"array<struct<{label}:string,size:long>>")))
+        .where(F.col("sample_no") <= largest - F.col("size"))
+        .select(label, "sample_no", (F.floor(draw("base") * F.col("size")) + 1).alias("_position"))
+    )
+    based, neighbours = run_together(
+        spark,
+        lambda: materialize(spread_join(samples, members, [label, "_position"]), "bases"),
+        # One more than needed, since a row may be among its own nearest.
+        lambda: nearest_neighbours(members, members.drop("_position"), [label], axes, NEIGHBOURS + 1),
     )
-    based = materialize(spread_join(samples, members, [label, "_position"]), "bases")
     return (
         spread_join(based, neighbours, [label, *axes])
         .withColumn("neighbours", F.expr(f"slice(filter(neighbours, other -> other.id != id), 1, {NEIGHBOURS})"))
-        .withColumn("other", F.get("neighbours", draw("neighbour", "size(neighbours)").cast("int")))
+        .withColumn("other", F.get("neighbours", (draw("neighbour") * F.size("neighbours")).cast("int")))
         .withColumn("gap", draw("gap"))
         .selectExpr(
             label,
@@ -89,4 +93,5 @@ def synthesize_minorities(rows: DataFrame, label: str, key: str, features: Seque
 def balanced(rows: DataFrame, label: str, key: str, features: Sequence[str], seed: int = SEED) -> DataFrame:
     """The original rows plus the ``synthetic`` ones of ``synthesize_minorities``."""
     extra = synthesize_minorities(rows, label, key, features, seed).withColumn("synthetic", F.lit(True))
-    return extra.unionByName(rows.select(label, key, *features, F.lit(False).alias("synthetic")), allowMissingColumns=True)
+    originals = rows.select(label, key, *features, F.lit(False).alias("synthetic"))
+    return extra.unionByName(originals, allowMissingColumns=True)

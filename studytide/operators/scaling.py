@@ -4,7 +4,7 @@ A fitted scaling is a small DataFrame with the group columns and two arrays in f
 and ``spreads``. It can be stored, read back and applied to other rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,46 +13,51 @@ from studytide.columns import WEIGHT
 from studytide.operators.joins import attach_summary
 
 
-def _per_feature(template: str, features: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(template.format(x=name) for name in features)})")
+def _array(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
 
 
 def fit_min_max(rows: DataFrame, groups: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The scaling that maps each feature's extremes to 0 and 1."""
     return rows.groupBy(*groups).agg(
-        _per_feature("double(min({x}))", features).alias("offsets"),
-        _per_feature("double(max({x}) - min({x}))", features).alias("spreads"),
+        _array(f"double(min({x}))" for x in features).alias("offsets"),
+        _array(f"double(max({x}) - min({x}))" for x in features).alias("spreads"),
     )
 
 
 def fit_standard(points: DataFrame, groups: Sequence[str], features: Sequence[str], sample: bool = True) -> DataFrame:
     """The mean and the sample or population deviation of weighted points, with nulls taken as the mean.
 
-    Also gives the ``training_rows`` and each feature's ``imputed_rows``.
+    Also gives the ``training_rows`` and each feature's ``imputed_rows``. A constant feature is told by its
+    extremes, so rounding never gives it a deviation.
     """
-    total, known = f"sum({WEIGHT})", f"sum(if({{x}} is null, 0, {WEIGHT}))"
-    mean = f"coalesce(if(min({{x}}) = max({{x}}), min({{x}}), try_divide(sum({WEIGHT} * {{x}}), {known})), 0d)"
-    squares = f"if(min({{x}}) < max({{x}}), greatest(sum({WEIGHT} * {{x}} * {{x}}) - {known} * pow({mean}, 2), 0), 0)"
-    return (
-        points.groupBy(*groups)
-        .agg(
-            F.expr(f"{total} as training_rows"),
-            _per_feature(f"{total} - {known}", features).alias("imputed_rows"),
-            _per_feature(mean, features).alias("offsets"),
-            _per_feature(f"sqrt(try_divide({squares}, {total} - {int(sample)}))", features).alias("spreads"),
-        )
-        .where("training_rows > 0")
+    total = f"sum({WEIGHT})"
+    missing, means, deviations = [], [], []
+    for x in features:
+        known, varies = f"sum(if({x} is null, 0, {WEIGHT}))", f"min({x}) < max({x})"
+        mean = f"if({varies}, try_divide(sum({WEIGHT} * {x}), {known}), coalesce(min({x}), 0d))"
+        squares = f"if({varies}, greatest(sum({WEIGHT} * {x} * {x}) - {known} * pow({mean}, 2), 0), 0)"
+        missing.append(f"{total} - {known}")
+        means.append(mean)
+        deviations.append(f"sqrt(try_divide({squares}, {total} - {int(sample)}))")
+    fitted = points.groupBy(*groups).agg(
+        F.expr(total).alias("training_rows"),
+        _array(missing).alias("imputed_rows"),
+        _array(means).alias("offsets"),
+        _array(deviations).alias("spreads"),
     )
+    return fitted.where("training_rows > 0")
 
 
-def _with_scaling(rows: DataFrame, scaling: DataFrame, groups: Sequence[str], count: int) -> DataFrame:
-    columns = (f"get({part}s, {axis}) as _{part}_{axis}" for part in ("offset", "spread") for axis in range(count))
-    return attach_summary(rows, scaling.selectExpr(*groups, *columns), groups)
-
-
-def _replaced(rows: DataFrame, attached: DataFrame, features: Sequence[str], template: str) -> DataFrame:
-    new = {x: template.format(x=x, offset=f"_offset_{axis}", spread=f"_spread_{axis}") for axis, x in enumerate(features)}
-    return attached.selectExpr(*(f"{new[name]} as {name}" if name in new else name for name in rows.columns))
+def _rescaled(
+    rows: DataFrame, scaling: DataFrame, groups: Sequence[str], features: Sequence[str], formula: str
+) -> DataFrame:
+    """Replace each feature by a SQL ``formula`` of its value {x}, its {offset} and its {spread}."""
+    parameters, columns = [], {name: name for name in rows.columns}
+    for axis, name in enumerate(features):
+        parameters += [f"get(offsets, {axis}) as _offset_{axis}", f"get(spreads, {axis}) as _spread_{axis}"]
+        columns[name] = formula.format(x=name, offset=f"_offset_{axis}", spread=f"_spread_{axis}") + f" as {name}"
+    return attach_summary(rows, scaling.selectExpr(*groups, *parameters), groups).selectExpr(*columns.values())
 
 
 def scale(
@@ -63,11 +68,9 @@ def scale(
     A feature without spread becomes 0, or with ``keep_shift`` is divided by 1.
     """
     flat = "{x} - {offset}" if keep_shift else "if({x} is null, null, 0d)"
-    template = f"if({{spread}} > 0, ({{x}} - {{offset}}) / {{spread}}, {flat})"
-    return _replaced(rows, _with_scaling(rows, scaling, groups, len(features)), features, template)
+    return _rescaled(rows, scaling, groups, features, "if({spread} > 0, ({x} - {offset}) / {spread}, " + flat + ")")
 
 
 def unscale(rows: DataFrame, scaling: DataFrame, groups: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The inverse of ``scale``."""
-    template = "{x} * coalesce({spread}, 0) + {offset}"
-    return _replaced(rows, _with_scaling(rows, scaling, groups, len(features)), features, template)
+    return _rescaled(rows, scaling, groups, features, "{x} * coalesce({spread}, 0) + {offset}")

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,23 @@ from studytide.session import task_count
 _NEGLIGIBLE = 1e-12
 _SILHOUETTE_PIVOTS = 192
 
-_GAP = "sqrt(aggregate(zip_with({0}, {1}, (x, y) -> (x - y) * (x - y)), 0d, (total, part) -> total + part))"
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _square_between(point: Column, other: Column) -> Column:
+    return _total(F.zip_with(point, other, lambda x, y: (x - y) * (x - y)))
+
+
+def _likeness(cluster: Column, other: Column) -> Column:
+    """The scatter of two clusters over the distance of their centres; NaN, which tops any number, if there is none."""
+    gap = F.sqrt(_square_between(cluster.centre, other.centre))
+    return (
+        F.when(cluster.id == other.id, 0.0)
+        .when(gap < _NEGLIGIBLE, float("nan"))
+        .otherwise((cluster.scatter + other.scatter) / gap)
+    )
 
 
 def dispersion_indices(points: DataFrame, groups: Sequence[str], cluster: str, coordinates: Sequence[str]) -> DataFrame:
@@ -38,30 +54,21 @@ def dispersion_indices(points: DataFrame, groups: Sequence[str], cluster: str, c
             F.expr(f"sum({WEIGHT} * sqrt(square)) / sum({WEIGHT}) as scatter"),
         )
     )
-    between = f"aggregate(parts, 0d, (sum, a) -> sum + a.{WEIGHT} * pow({_GAP.format('a.centre', 'mean')}, 2))"
-    gap = _GAP.format("a.centre", "b.centre")
-    likeness = f"if(i = j, 0d, if({gap} < {_NEGLIGIBLE}, double('nan'), (a.scatter + b.scatter) / {gap}))"
-    worst = f"transform(parts, (a, i) -> array_max(transform(parts, (b, j) -> {likeness})))"
-    return (
-        clusters.groupBy(*groups)
-        .agg(
-            F.expr(f"sum({WEIGHT}) as points"),
-            F.expr("int(count(*)) as clusters"),
-            F.expr("sum(within) as wcss"),
-            F.expr(f"collect_list(struct({WEIGHT}, centre, scatter)) as parts"),
-            weighted_mean([f"centre[{axis}]" for axis in range(len(coordinates))]).alias("mean"),
-        )
-        .selectExpr(
-            *groups,
-            "points",
-            "clusters",
-            "wcss",
-            f"if(clusters > 1 and wcss >= {_NEGLIGIBLE}, {between} / (clusters - 1) * (points - clusters) / wcss, null)"
-            " as calinski_harabasz",
-            f"if(clusters > 1, nanvl(aggregate({worst}, 0d, (sum, x) -> sum + x) / clusters, null), null)"
-            " as davies_bouldin",
-        )
+    totals = clusters.groupBy(*groups).agg(
+        F.expr(f"sum({WEIGHT}) as points"),
+        F.expr("int(count(*)) as clusters"),
+        F.expr("sum(within) as wcss"),
+        F.expr(f"collect_list(struct({cluster} as id, {WEIGHT}, centre, scatter)) as parts"),
+        weighted_mean([f"centre[{axis}]" for axis in range(len(coordinates))]).alias("mean"),
     )
+    n, k, wcss = F.col("points"), F.col("clusters"), F.col("wcss")
+    between = _total(F.transform("parts", lambda part: part[WEIGHT] * _square_between(part.centre, F.col("mean"))))
+    worst = F.transform("parts", lambda part: F.array_max(F.transform("parts", lambda other: _likeness(part, other))))
+    indices = {
+        "calinski_harabasz": F.when((k > 1) & (wcss >= _NEGLIGIBLE), between / (k - 1) * (n - k) / wcss),
+        "davies_bouldin": F.when(k > 1, F.nanvl(_total(worst) / k, F.lit(None))),
+    }
+    return totals.withColumns(indices).drop("parts", "mean")
 
 
 def silhouettes(points: DataFrame, groups: Sequence[str], cluster: str, coordinates: Sequence[str]) -> DataFrame:

@@ -155,7 +155,7 @@ def social_facts(replicas: Replicas, request: MetricRequest) -> DataFrame:
 
 def first_submissions(results: DataFrame, calendar: Calendar) -> DataFrame:
     """Each user's earliest result per exercise among those created in the range; ties go to the lowest id."""
-    attempts = results.where(calendar.has_instant("created_at")).where("user_id is not null and exercise_id is not null")
+    attempts = results.where(calendar.has_instant("created_at")).dropna(subset=["user_id", "exercise_id"])
     return attempts.groupBy(*SUBMISSION_KEY).agg(
         F.min_by("id", F.struct("created_at", "id")).alias("result_id"),
         F.min("created_at").cast("date").alias("submitted_on"),

@@ -83,6 +83,11 @@ def silent_learner_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.silent_streaks(Replicas.from_folder(spark, data_dir), MetricRequest())
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's newly active learners are still active in the months that follow."""
+    return reports.retention_by_cohort(Replicas.from_folder(spark, data_dir), MetricRequest())
+
+
 def period_totals_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed totals per environment in all seven grains."""
     return reports.period_totals(Replicas.from_folder(spark, data_dir), Calendar(CUT_START, CUT_END, GRAINS))

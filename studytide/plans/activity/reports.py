@@ -94,6 +94,19 @@ def best_and_worst_spaces(replicas: Replicas, request: MetricRequest, places: in
     )
 
 
+def _active_slots(replicas: Replicas, request: MetricRequest) -> DataFrame:
+    """The series of each environment's learners, with the sorted slots in which they were ``active``."""
+    series = spread_join(
+        engagement_series(replicas, request),
+        learner_roles(replicas),
+        [TENANT, "user_id", "environment_id"],
+        census=enrolled_in(replicas, chains(replicas, "SPA")),
+    )
+    is_active = f"greatest({', '.join(f'period.{name}' for name in (*COUNTERS, SUBMITTED))}) > 0"
+    active = f"coalesce(sort_array(map_keys(map_filter(activity, (slot, period) -> {is_active}))), array())"
+    return series.withColumn("active", F.expr(active))
+
+
 def silent_streaks(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Each learner's longest and latest run of weeks without activity in a course.
 
@@ -103,32 +116,43 @@ def silent_streaks(replicas: Replicas, request: MetricRequest) -> DataFrame:
     weeks = request.calendar.periods
     if not weeks:
         raise ValueError("the date range is empty")
-    series = spread_join(
-        engagement_series(replicas, request),
-        learner_roles(replicas),
-        [TENANT, "user_id", "environment_id"],
-        census=enrolled_in(replicas, chains(replicas, "SPA")),
-    )
-    is_active = f"greatest({', '.join(f'week.{name}' for name in (*COUNTERS, SUBMITTED))}) > 0"
-    active = f"coalesce(sort_array(map_keys(map_filter(activity, (slot, week) -> {is_active}))), array())"
     return (
-        series.withColumn("active", F.expr(active))
+        _active_slots(replicas, request)
         .withColumn("after", F.expr("concat(array(-1), active)"))
         .withColumn("gaps", F.expr(f"zip_with(after, concat(active, array({len(weeks)})), (a, b) -> b - a - 1)"))
         .withColumn("longest", F.array_max("gaps"))
         .withColumn("first_week", F.expr("element_at(after, int(array_position(gaps, longest))) + 1"))
+        .withColumn("first_sunday", F.date_add(F.lit(weeks[0].period_start_date), 7 * F.col("first_week")))
         .selectExpr(
             TENANT,
             "user_id",
             "course_id",
             "size(active) as active_weeks",
             "longest as longest_silence",
-            f"if(longest > 0, date_add(date'{weeks[0].period_start_date}', 7 * first_week), null) as longest_silence_start",
+            "if(longest > 0, first_sunday, null) as longest_silence_start",
             "element_at(gaps, -1) as trailing_silence",
         )
     )
 
 
+def retention_by_cohort(replicas: Replicas, request: MetricRequest) -> DataFrame:
+    """Of the learners first active in an environment in some month, the share active in each month since."""
+    request = replace(request, by_user=True, level="ENV", grain="MONTH")
+    key = [TENANT, "environment_id", "cohort_month"]
+    facts = _active_slots(replicas, request).select(
+        *key[:-1],
+        F.get(request.calendar.by_slot(), F.get("active", 0)).period_start_date.alias("cohort_month"),
+        F.posexplode("active").alias("place", "slot"),
+    )
+    facts = facts.selectExpr("*", "1L as active_learners", "bigint(place = 0) as cohort_learners")
+    return (
+        unpack_activity(pack_activity(facts, key, ["active_learners"], ["cohort_learners"]), request.calendar)
+        .where("period_start_date >= cohort_month")
+        .selectExpr(*key, "period_start_date as month_start", "cohort_learners", "active_learners")
+        .withColumn("retention", F.col("active_learners") / F.col("cohort_learners"))
+    )
+
+
 def exercise_usage(replicas: Replicas) -> DataFrame:
     """Per environment: how many exercises it has, how many are used, by whom, and how often they are retried."""
     key = [TENANT, "environment_id"]

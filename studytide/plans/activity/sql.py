@@ -33,7 +33,8 @@ LEAVES = """(
     left join (select cliente, course_id, id as space_id, name as space_name from spaces) using (cliente, course_id)
     left join (select cliente, space_id, id as subject_id, name as subject_name from subjects) using (cliente, space_id)
     left join (
-        select cliente, subject_id, id as lecture_id, name as lecture_name, lectureable_type, lectureable_id as exercise_id
+        select cliente, subject_id, id as lecture_id, name as lecture_name, lectureable_type,
+            lectureable_id as exercise_id
         from lectures
     ) using (cliente, subject_id)
 )"""
@@ -95,6 +96,7 @@ def metric_rows(
     owner = "user_id, user_name" if by_user else "null::bigint as user_id, 'ALL USERS' as user_name"
     cut = ", ".join(f"if(depth >= {index // 2}, {name}, null) as {name}" for index, name in enumerate(CONTEXT))
     same_leaf = each(f"leaf.{{}} {'is not distinct from' if by_user else '='} comment.{{}}", CONTEXT_IDS, " and ")
+    depths = ", ".join(f"('{level}', {LEVELS.index(level)})" for level in levels)
     pair = "exercise_id" if by_user else "(student, exercise_id)"
     return f"""(
         with calendar as {days(start, end, grain)},
@@ -109,7 +111,8 @@ def metric_rows(
             join calendar on day = interaction_date
             join {LEARNER_ROLES} role on role.cliente = client
                 and role.user_id = comment.user_id and role.environment_id = comment.environment_id
-            join paths leaf on leaf.cliente = client and {same_leaf} {"and leaf.user_id = comment.user_id" if by_user else ""}
+            join paths leaf on leaf.cliente = client
+                and {same_leaf} {"and leaf.user_id = comment.user_id" if by_user else ""}
             union all by name
             select cliente, task.user_id as student, {owner}, {PATH}, period_start_date, period_end_date, exercise_id,
                 coalesce(day in (select day from calendar) and day between period_start_date and period_end_date, false)
@@ -121,10 +124,11 @@ def metric_rows(
         select cliente, user_id, user_name, period_start_date, period_end_date, {PATH}, nivel_agregacao, {COUNTER_SUMS},
             count(distinct {pair}) filter (student is not null) as assigned_exercises,
             count(distinct {pair}) filter (is_submitted) as submitted_exercises,
-            if(count(student) > 0, coalesce(submitted_exercises / nullif(assigned_exercises, 0), 0), null) as performance_rate
+            if(count(student) > 0, coalesce(submitted_exercises / nullif(assigned_exercises, 0), 0), null)
+                as performance_rate
         from (
             select * replace ({cut})
-            from events, (values {", ".join(f"('{level}', {LEVELS.index(level)})" for level in levels)}) t(nivel_agregacao, depth)
+            from events, (values {depths}) t(nivel_agregacao, depth)
         )
         group by cliente, user_id, user_name, period_start_date, period_end_date, {PATH}, nivel_agregacao
     )"""
@@ -178,7 +182,8 @@ ENGAGEMENT_COUNTED_ONCE = f"""
     from (select * exclude ({_SOCIAL}), period_start_date as month_start from {metric_rows("MONTH", ["SPA"])})
     semi join {LEARNER_ROLES} using (cliente, user_id, environment_id)
     left join (
-        select client as cliente, user_id, space_id, date_trunc('month', interaction_date)::date as month_start, {COUNTER_SUMS}
+        select client as cliente, user_id, space_id, date_trunc('month', interaction_date)::date as month_start,
+            {COUNTER_SUMS}
         from cubo_comentarios group by all
     ) using (cliente, user_id, space_id, month_start)
 """
@@ -199,14 +204,16 @@ PERFORMANCE_HEAD_AND_TAIL = f"""
         ) as position
         from {metric_rows("RANGE", ["SPA"], by_user=False)} where assigned_exercises > 0
     )
-    select cliente, side, if(side = 'head', position, spaces + 1 - position)::int as place, space_id, space_name, {_ACADEMIC}
+    select cliente, side, if(side = 'head', position, spaces + 1 - position)::int as place, space_id, space_name,
+        {_ACADEMIC}
     from ranked, (values ('head'), ('tail')) t(side) where place <= 5
 """
 
 SILENT_LEARNER_STREAKS = f"""
     with texts as (
         select cliente, user_id, course_id, min(period_start_date) as first_sunday,
-            string_agg(if(greatest({_SOCIAL}, submitted_exercises) > 0, 'x', '-'), '' order by period_start_date) as weeks
+            string_agg(if(greatest({_SOCIAL}, submitted_exercises) > 0, 'x', '-'), '' order by period_start_date)
+                as weeks
         from {metric_rows("WEEK", ["CRS"])} semi join {LEARNER_ROLES} using (cliente, user_id, environment_id)
         group by all
     )
@@ -218,6 +225,18 @@ SILENT_LEARNER_STREAKS = f"""
     from texts
 """
 
+COHORT_RETENTION = f"""
+    with months as (
+        select cliente, environment_id, period_start_date as month_start,
+            greatest({_SOCIAL}, submitted_exercises) > 0 as is_active,
+            min(if(is_active, month_start, null)) over (partition by cliente, environment_id, user_id) as cohort_month
+        from {metric_rows("MONTH", ["ENV"])} semi join {LEARNER_ROLES} using (cliente, user_id, environment_id)
+    )
+    select cliente, environment_id, cohort_month, month_start, count(*) as cohort_learners,
+        count(*) filter (is_active) as active_learners, active_learners / cohort_learners as retention
+    from months where month_start >= cohort_month group by cliente, environment_id, cohort_month, month_start
+"""
+
 PERIOD_TOTALS_ALL_GRAINS = " union all ".join(
     f"""
     select client, environment_id, '{grain}' as grain, period_start_date, period_end_date, {COUNTER_SUMS}
@@ -230,10 +249,13 @@ PERIOD_TOTALS_ALL_GRAINS = " union all ".join(
 )
 
 HIERARCHY_LEAF_PATHS = f"""
-    select cliente, {PATH}, {list(LEVELS)}[{each("({} is not null)::int", CONTEXT_IDS, " + ")}] as leaf_level from {LEAVES}
+    select cliente, {PATH}, {list(LEVELS)}[{each("({} is not null)::int", CONTEXT_IDS, " + ")}] as leaf_level
+    from {LEAVES}
 """
 
-USER_LEAF_PATHS = f"select cliente, user_id, user_name, {PATH}, count(*) as enrolment_rows from {USER_LEAVES} group by all"
+USER_LEAF_PATHS = f"""
+    select cliente, user_id, user_name, {PATH}, count(*) as enrolment_rows from {USER_LEAVES} group by all
+"""
 
 EXERCISE_ASSIGNMENTS = f"""
     select distinct cliente, user_id, {IDS}, exercise_id, result_id, day as submitted_on
@@ -246,30 +268,37 @@ EXERCISE_USAGE_BY_ENVIRONMENT = f"""
         count(distinct exercise_id) filter (tries > 0) as used_exercises, coalesce(sum(tries), 0)::bigint as attempts,
         count(distinct user_id) as submitters, count(*) filter (tries > 1) as retried_pairs,
         coalesce(max(tries), 0) as most_attempts
-    from (select distinct cliente, environment_id, if(lectureable_type = 'Exercise', exercise_id, null) as exercise_id from {LEAVES})
+    from (select distinct cliente, environment_id, if(lectureable_type = 'Exercise', exercise_id, null) as exercise_id
+        from {LEAVES})
     left join (
-        select cliente, exercise_id, user_id, count(distinct id) as tries from results where user_id is not null group by all
+        select cliente, exercise_id, user_id, count(distinct id) as tries from results where user_id is not null
+        group by all
     ) using (cliente, exercise_id)
     group by all
 """
 
 SUBJECT_TREE_ROLLUP = f"""
-    with recursive placed as (
-        select cliente, id, id as root_id, 0 as depth, [id] as lineage from subjects child
-        where not exists (from subjects parent where parent.cliente = child.cliente and parent.id = child.parent_id)
+    with recursive nodes as materialized (select distinct cliente, id, parent_id from subjects),
+    placed as (
+        select cliente, id, id as root_id, 0 as depth, [id] as lineage from nodes child
+        where not exists (from nodes parent where parent.cliente = child.cliente and parent.id = child.parent_id)
         union all
         select child.cliente, child.id, root_id, depth + 1, list_append(lineage, child.id)
-        from placed join subjects child on child.cliente = placed.cliente and child.parent_id = placed.id
+        from placed join nodes child on child.cliente = placed.cliente and child.parent_id = placed.id
     ),
     members as (
-        select cliente, id, unnest(coalesce(lineage, [id])) as subject_id from subjects left join placed using (cliente, id)
+        select cliente, id, unnest(coalesce(lineage, [id])) as subject_id from subjects
+        left join placed using (cliente, id)
     ),
     totals as (
-        select cliente, subject_id, count(*) as subtree_subjects, coalesce(sum(lectures), 0)::bigint as subtree_lectures,
+        select cliente, subject_id, count(*) as subtree_subjects,
+            coalesce(sum(lectures), 0)::bigint as subtree_lectures,
             coalesce(sum(comments), 0)::bigint as subtree_interactions
         from members
-        left join (select cliente, subject_id as id, count(*) as lectures from lectures group by 1, 2) using (cliente, id)
-        left join (select client as cliente, subject_id as id, sum({ALL_COUNTERS}) as comments from cubo_comentarios group by all)
+        left join (select cliente, subject_id as id, count(*) as lectures from lectures group by 1, 2)
+            using (cliente, id)
+        left join (select client as cliente, subject_id as id, sum({ALL_COUNTERS}) as comments from cubo_comentarios
+            group by all)
             using (cliente, id)
         group by all
     )
@@ -295,9 +324,11 @@ LEARNER_FILTER_FANOUT = f"""
 INTERACTION_LOSS_AUDIT = f"""
     with judged as (
         select *,
-            exists (from {LEARNER_ROLES} where cliente = client and user_id = f.user_id and environment_id = f.environment_id)
+            exists (from {LEARNER_ROLES}
+                where cliente = client and user_id = f.user_id and environment_id = f.environment_id)
                 as is_learner,
-            exists (from {LEAVES} where cliente = client and {each("{} is not distinct from f.{}", CONTEXT_IDS, " and ")})
+            exists (from {LEAVES} where cliente = client
+                and {each("{} is not distinct from f.{}", CONTEXT_IDS, " and ")})
                 as is_leaf,
             exists (
                 from user_space_associations a join users u on u.cliente = a.cliente and u.id = a.user_id
@@ -320,7 +351,8 @@ INTERACTION_LOSS_AUDIT = f"""
 # The true values that the sketches estimate.
 EXACT_ACTIVE_USERS = """
     select client, environment_id, grain,
-        case grain when 'MONTH' then date_trunc('month', interaction_date) when 'YEAR' then date_trunc('year', interaction_date)
+        case grain when 'MONTH' then date_trunc('month', interaction_date) when 'YEAR'
+            then date_trunc('year', interaction_date)
         end::date as period_start,
         count(*) as source_rows, count(distinct user_id) as active_users
     from cubo_comentarios, (values ('MONTH'), ('YEAR'), ('ALL')) t(grain)

@@ -1,15 +1,17 @@
 """Cube runs that take their settings as arguments instead of from the configuration tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytide.columns import CATEGORY, FEATURES, LEVEL, METRICS
+from studytide.columns import CATEGORY, FEATURES, LEVEL, METRICS, WEIGHT
 from studytide.operators import models as cluster_models
+from studytide.operators.joins import attach_summary
 from studytide.plans.activity.metrics import MetricRequest
 from studytide.plans.cube.classification import (
     MODEL_KEY,
@@ -22,8 +24,8 @@ from studytide.plans.cube.classification import (
     training_points,
 )
 from studytide.plans.cube.config import CUBE_TABLE, DEFAULT_LABELS, DEFAULT_PARAMETERS
-from studytide.plans.cube.store import Cube
-from studytide.session import concurrently, run_together
+from studytide.plans.cube.store import Cube, unsorted_writes
+from studytide.session import concurrently
 from studytide.sources.frames import local_frame, localize
 from studytide.sources.replicas import Replicas
 from studytide.sources.tables import Workspace
@@ -42,9 +44,9 @@ def label_mapping(models: DataFrame, labels: Sequence[str]) -> DataFrame:
     return places.selectExpr(*keys, "place + 1 as centroid_id", CATEGORY)
 
 
-def models_at_centres(series: DataFrame, request: MetricRequest, centres: Sequence[Sequence[float]]) -> DataFrame:
-    """Models with hand-set centres, in standard deviations from the mean of these very learners."""
-    statistics = cluster_models.feature_statistics(training_points(series, request.calendar), MODEL_KEY, METRICS)
+def models_at_centres(points: DataFrame, request: MetricRequest, centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Models with hand-set centres, in standard deviations from the mean of the weighted points."""
+    statistics = cluster_models.feature_statistics(points, MODEL_KEY, METRICS)
     keys = {(level, grain): centres for level in request.levels for grain in request.calendar.grains}
     return cluster_models.build_models(statistics, MODEL_KEY, METRICS, keys)
 
@@ -54,7 +56,24 @@ def replace_cube(
 ) -> None:
     """Classify the learners' series with the given models and labels, and make the result the cube."""
     classified = classify(states_to_write(series, request.calendar), models, mapping)
-    cube.replace(cube_rows(classified, request.calendar, run_date))
+    with unsorted_writes(series.sparkSession):
+        cube.replace(cube_rows(classified, request.calendar, run_date))
+
+
+def undamped_label_changes(points: DataFrame, models: DataFrame, mapping: DataFrame) -> DataFrame:
+    """How the rows behind weighted points would be labelled if their counts met the centres without the logarithm.
+
+    Gives the ``row_count`` of every pair of proper label and ``undamped_label``, and its ``share`` of the former.
+    """
+    undamped = cluster_models.predict(points, models, MODEL_KEY, METRICS, damp=False)
+    names = mapping.withColumnRenamed(CATEGORY, "undamped_label")
+    undamped = attach_summary(undamped, names, [*MODEL_KEY, "centroid_id"]).drop("centroid_id", "distance")
+    return (
+        classify(undamped, models, mapping)
+        .groupBy(*MODEL_KEY, CATEGORY, "undamped_label")
+        .agg(F.sum(WEIGHT).alias("row_count"))
+        .withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy(*MODEL_KEY, CATEGORY)))
+    )
 
 
 def train_rate_model(replicas: Replicas, request: MetricRequest, workspace: Workspace, k: int = 4) -> DataFrame:
@@ -63,59 +82,55 @@ def train_rate_model(replicas: Replicas, request: MetricRequest, workspace: Work
     return workspace.save("rate_models", cluster_models.train(points, MODEL_KEY, FEATURES, k).coalesce(1))
 
 
+class _LevelResult(NamedTuple):
+    models: DataFrame
+    centres: DataFrame
+    rows: DataFrame
+    draft: Cube
+
+
 def train_and_classify(
     replicas: Replicas,
     request: MetricRequest,
     workspace: Workspace,
     run_date: date,
-    labels: Mapping[int, str] = dict(enumerate(DEFAULT_LABELS, 1)),
+    labels: Sequence[str] = DEFAULT_LABELS,
     k: int = 4,
 ) -> DataFrame:
     """Train a model per level, label its centres and replace the cube; returns each classified row once.
 
     A level that fails is logged, noted in the ``level_report`` table and left out; the others go on.
     """
-    spark = workspace.spark
+    spark, calendar, cube = workspace.spark, request.calendar, default_cube(workspace)
     series = learner_series(replicas, request)
-    points = training_points(series, request.calendar)
-    cube = default_cube(workspace)
-    draft = Cube(cube.table.draft("train-and-classify"))
-    draft.table.clear()
+    points = training_points(series, calendar)
     failures: dict[str, Exception] = {}
 
-    def attempt(step):
-        def guarded(level: str):
-            try:
-                return step(level)
-            except Exception as error:
-                log.exception("skipping level %s", level)
-                failures[level] = error
-                return None
-
-        return guarded
-
-    def fit(level: str) -> tuple[DataFrame, DataFrame]:
-        models = cluster_models.train(points.where(F.col(LEVEL) == level), MODEL_KEY, METRICS, k)
-        return models, localize(ranked_centres(models, labels), "centres")
-
-    def classify_level(level: str) -> DataFrame:
-        models, centres = fitted[level]
-        states = states_to_write(series.where(F.col(LEVEL) == level), request.calendar)
-        classified = classify(states, models, centres.select(*MODEL_KEY, "centroid_id", "engagement_score", CATEGORY))
-        draft.append(cube_rows(classified, request.calendar, run_date))
-        return period_rows(classified, request.calendar)
-
-    fitted = dict(zip(request.levels, concurrently(spark, attempt(fit), request.levels)))
-    classified = {level: attempt(classify_level)(level) for level in request.levels if level not in failures}
-    report = [{LEVEL: level, "error": repr(failures[level]) if level in failures else None} for level in request.levels]
-    workspace.save("level_report", local_frame(spark, report, f"{LEVEL} string, error string").coalesce(1))
-    done = [level for level in request.levels if level not in failures]
+    def run_level(level: str) -> _LevelResult | None:
+        try:
+            models = cluster_models.train(points.where(F.col(LEVEL) == level), MODEL_KEY, METRICS, k)
+            centres = localize(ranked_centres(models, dict(enumerate(labels, 1))), "centres")
+            mapping = centres.select(*MODEL_KEY, "centroid_id", "engagement_score", CATEGORY)
+            classified = classify(states_to_write(series.where(F.col(LEVEL) == level), calendar), models, mapping)
+            draft = cube.draft(f"single-run-{level}")
+            draft.replace(cube_rows(classified, calendar, run_date))
+        except Exception as error:
+            log.exception("skipping level %s", level)
+            failures[level] = error
+            return None
+        return _LevelResult(models, centres, period_rows(classified, calendar), draft)
+
+    with unsorted_writes(spark):
+        done = [result for result in concurrently(spark, run_level, request.levels) if result]
     if not done:
         raise ExceptionGroup("every level failed; the cube is unchanged", list(failures.values()))
 
-    models, centres = (reduce(DataFrame.unionByName, parts) for parts in zip(*(fitted[level] for level in done)))
-    run_together(
-        spark, lambda: workspace.save("level_models", models.coalesce(1)), lambda: workspace.save("centres", centres.coalesce(1))
-    )
-    cube.table.publish(draft.table)
-    return reduce(DataFrame.unionByName, (classified[level] for level in done))
+    report = ({LEVEL: level, "error": repr(failures[level]) if level in failures else None} for level in request.levels)
+    outputs = {
+        "level_report": local_frame(spark, report, f"{LEVEL} string, error string"),
+        "level_models": reduce(DataFrame.unionByName, (result.models for result in done)),
+        "centres": reduce(DataFrame.unionByName, (result.centres for result in done)),
+    }
+    concurrently(spark, lambda name: workspace.save(name, outputs[name].coalesce(1)), outputs)
+    cube.publish(*(result.draft for result in done))
+    return reduce(DataFrame.unionByName, (result.rows for result in done))

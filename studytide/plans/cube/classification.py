@@ -59,10 +59,11 @@ def ranked_centres(models: DataFrame, labels: Mapping[int, str]) -> DataFrame:
         ({"ranking": ranking, CATEGORY: label} for ranking, label in labels.items()),
         f"ranking int, {CATEGORY} string",
     )
+    score = sum(weight * F.col(name) for name, weight in SCORE_WEIGHTS.items())
     by_score = Window.partitionBy(*MODEL_KEY).orderBy(F.round("engagement_score", 9).desc(), "centroid_id")
     return (
         cluster_models.centre_profiles(models, MODEL_KEY, METRICS)
-        .withColumn("engagement_score", F.expr(" + ".join(f"{weight}d * {name}" for name, weight in SCORE_WEIGHTS.items())))
+        .withColumn("engagement_score", score)
         .withColumn("ranking", F.row_number().over(by_score))
         .join(names, "ranking", "left")
     )

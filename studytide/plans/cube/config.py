@@ -99,6 +99,10 @@ def _parameter(rows: Sequence[Row], name: str, column: str, optional: bool = Fal
     return values[0]
 
 
+def _rows_of(table: Table) -> list[Row]:
+    return collect_small(table.read(), table.path)
+
+
 def _require_unique(values: Sequence, what: str) -> None:
     if len(set(values)) < len(values):
         raise ConfigurationError(f"{what} must be unique")
@@ -137,7 +141,7 @@ class Configuration:
     def load(self) -> Settings:
         """Read and check the tables."""
         tables = self.jobs, self.parameters, self.labels
-        job_rows, parameters, labels = concurrently(self.spark, lambda table: collect_small(table.read(), table.path), tables)
+        job_rows, parameters, labels = concurrently(self.spark, _rows_of, tables)
         jobs = tuple(sorted(Job(*row[: len(Job._fields)]) for row in job_rows if row.ativo))
         _require_unique([job[:2] for job in jobs], "the level and grain of active jobs")
         _require_unique([job.model_id for job in jobs], "model ids")
@@ -157,10 +161,13 @@ class Configuration:
         )
 
     def switch_level(self, level: str, active: bool) -> None:
+        """Turn the jobs of a level on or off."""
         self._update(self.jobs, F.col(LEVEL) == level, {"ativo": active})
 
     def change_grain(self, old: str, new: str) -> None:
-        self._update(self.jobs, F.col(GRAIN) == old, {GRAIN: new, "modelo_id": F.replace("modelo_id", F.lit(old), F.lit(new))})
+        """Move the jobs of one grain to another. They get new model ids, so the next refresh trains them."""
+        model_id = F.replace("modelo_id", F.lit(old), F.lit(new))
+        self._update(self.jobs, F.col(GRAIN) == old, {GRAIN: new, "modelo_id": model_id})
 
     def add_job(self, job: Job) -> None:
         self._insert(self.jobs, dict(zip(JOBS.names, (*job, True))))
@@ -171,7 +178,8 @@ class Configuration:
     def set_range(self, start: date, end: date) -> None:
         """Change both dates in one step, so that no run sees half of the new range."""
         name = F.col("parametro")
-        self._update(self.parameters, name.isin(START, END), {"valor_date": F.when(name == START, start).otherwise(end)})
+        day = F.when(name == START, start).otherwise(end)
+        self._update(self.parameters, name.isin(START, END), {"valor_date": day})
 
     def rename_label(self, ranking: int, label: str) -> None:
         self._update(self.labels, F.col("ranking") == ranking, {"label": label})
@@ -191,4 +199,5 @@ class Configuration:
         rows = table.read()
         if rows.where(condition).isEmpty():
             raise ConfigurationError(f"the edit matches no row of {table.path}")
-        table.replace(rows.withColumns({name: F.when(condition, new).otherwise(rows[name]) for name, new in values.items()}))
+        edited = {name: F.when(condition, value).otherwise(rows[name]) for name, value in values.items()}
+        table.replace(rows.withColumns(edited))

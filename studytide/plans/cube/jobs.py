@@ -1,6 +1,7 @@
 """The cube's recurring jobs: train, label and classify, all driven by the configuration tables."""
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -25,10 +26,13 @@ from studytide.plans.cube.classification import (
     training_points,
 )
 from studytide.plans.cube.config import Configuration, ConfigurationError
-from studytide.plans.cube.store import Cube
+from studytide.plans.cube.store import Cube, unsorted_writes
+from studytide.session import concurrently
 from studytide.sources.frames import local_frame, localize
 from studytide.sources.replicas import Replicas
-from studytide.sources.tables import Load, Workspace
+from studytide.sources.tables import Workspace
+
+log = logging.getLogger(__name__)
 
 
 class CubeJobs:
@@ -68,6 +72,7 @@ class CubeJobs:
         if self.models.exists():
             named = named.unionByName(self.models.read().join(self._job_keys, "modelo_id", "left_anti"))
         self.models.replace(named.coalesce(1))
+        log.info("stored the models of %d jobs in %s", len(self.settings.jobs), self.models.path)
 
     def active_models(self, version: int | None = None) -> DataFrame:
         """The stored models of the active jobs."""
@@ -90,43 +95,48 @@ class CubeJobs:
     def classify_cube(self, run_date: date, max_levels: int | None = None) -> bool:
         """Replace the cube with freshly classified rows; trains first only if a job has never been trained.
 
-        Levels are written one by one to a draft that is published when it is complete. A run that was stopped,
-        or limited by ``max_levels``, is continued by the next one with the same date, settings and labels.
-        Returns whether the new cube has been published.
+        Every level is written to a draft of its own, and the drafts are published together. A run that was
+        stopped, or limited by ``max_levels``, is continued by the next one with the same date, settings and
+        labels, which skips the finished levels. Returns whether the new cube has been published.
         """
         trained = self.mapping.version().properties.get("model_ids")
         if trained is None or any(job.model_id not in trained for job in self.settings.jobs):
             self.retrain()
         labelling = self.mapping.version()
-        models, mapping = self.active_models(labelling.properties["models_version"]), self.mapping.read(labelling.number)
+        models = self.active_models(labelling.properties["models_version"])
+        mapping = localize(self.mapping.read(labelling.number), "labels")
 
         identity = repr((self.cube.table.version().number, labelling.number, run_date, self.settings))
-        draft = Cube(self.cube.table.draft(hashlib.sha256(identity.encode()).hexdigest()[:16]))
-        finished = draft.table.version()
-        pending = [level for level in self.request.levels if not finished.includes(Load(level))]
-        series = self._learners(pending[:max_levels])
-        for level in pending[:max_levels]:
+        refresh = hashlib.sha256(identity.encode()).hexdigest()[:16]
+        drafts = {level: self.cube.draft(f"{refresh}-{level}") for level in self.request.levels}
+        pending = [level for level, draft in drafts.items() if not draft.table.exists()]
+        due, calendar = pending[:max_levels], self.request.calendar
+        series = self._learners(due)
+
+        def classify_level(level: str) -> None:
             grains = [job.grain for job in self.settings.jobs if job.level == level]
-            calendar = self.request.calendar
             states = states_to_write(series.where(F.col(LEVEL) == level), calendar).where(F.col(GRAIN).isin(grains))
-            draft.append(cube_rows(classify(states, models, mapping), calendar, run_date), Load(level))
-        if pending[:max_levels] != pending:
-            return False
-        self.cube.table.publish(draft.table)
-        return True
+            drafts[level].replace(cube_rows(classify(states, models, mapping), calendar, run_date))
+            log.info("level %s is finished", level)
+
+        with unsorted_writes(self.spark):
+            concurrently(self.spark, classify_level, due)
+        if due == pending:
+            self.cube.publish(*drafts.values())
+            log.info("published the cube of %s in %s", run_date, self.cube.table.path)
+        return due == pending
 
     def label_usage(self) -> DataFrame:
         """Per active job and label: the job's cube rows, posts and submissions, and the rows with that label."""
         labels = [{"ranking": ranking, "label": label} for ranking, label in self.settings.labels.items()]
-        counts = self.cube.read().groupBy(*MODEL_KEY, CATEGORY).agg(
-            F.expr("count(*) as rows"), F.expr("sum(posts_amount) as posts"), F.expr("sum(submitted_exercises) as submitted")
-        )
+        totals = {"rows": F.count("*"), "posts": F.sum("posts_amount"), "submitted": F.sum("submitted_exercises")}
+        categories = self.cube.read().groupBy(*MODEL_KEY, CATEGORY)
         return (
             self._job_keys.select(*MODEL_KEY, F.inline(constant(labels, "array<struct<ranking:int,label:string>>")))
-            .join(counts, list(MODEL_KEY), "left")
+            .join(categories.agg(*(total.alias(name) for name, total in totals.items())), list(MODEL_KEY), "left")
             .groupBy(*MODEL_KEY, "ranking", "label")
             .agg(
-                *(F.expr(f"coalesce(sum({name}), 0) as job_{name}") for name in ("rows", "posts", "submitted")),
+                *(F.expr(f"coalesce(sum({name}), 0) as job_{name}") for name in totals),
                 F.expr(f"sum(if({CATEGORY} = label, rows, 0)) as label_rows"),
             )
         )

@@ -8,14 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytide.columns import CATEGORY, CONTEXT_IDS, LEVEL, LEVELS, METRICS, TENANT
+from studytide.columns import CATEGORY, CONTEXT_IDS, LEVEL, METRICS, TENANT
 from studytide.operators.models import centre_coordinates
 from studytide.plans.activity.metrics import MetricRequest
 from studytide.plans.activity.reports import most_frequent
 from studytide.plans.cube import adhoc, store, trends
-from studytide.plans.cube.classification import MODEL_KEY, SCORE_WEIGHTS, learner_series
-from studytide.plans.cube.config import DEFAULT_LABELS, END, Configuration, jobs_for
+from studytide.plans.cube.classification import MODEL_KEY, SCORE_WEIGHTS, learner_series, training_points
+from studytide.plans.cube.config import DEFAULT_LABELS, Configuration
 from studytide.plans.cube.jobs import CubeJobs
+from studytide.sources.frames import localize
 from studytide.sources.replicas import Replicas, read_history, read_source
 from studytide.sources.tables import Workspace
 
@@ -32,10 +33,6 @@ def _configured_jobs(spark: SparkSession, data_dir: str) -> CubeJobs:
     return CubeJobs(workspace, Replicas.from_folder(spark, data_dir))
 
 
-def _metric_sums() -> list:
-    return [F.sum(name).alias(name) for name in METRICS]
-
-
 def train_engagement_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the ten configured models and list their stored centres and feature statistics."""
     jobs = _configured_jobs(spark, data_dir)
@@ -45,35 +42,20 @@ def train_engagement_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the configured models, regenerate the label mapping and list the labelled centres."""
-    return (
-        _configured_jobs(spark, data_dir)
-        .retrain()
-        .select(*MODEL_KEY, "ranking", CATEGORY, "training_rows", "centroid_id", "cluster_rows", *SCORE_WEIGHTS, "engagement_score")
-    )
+    centres = _configured_jobs(spark, data_dir).retrain()
+    cluster = ["training_rows", "centroid_id", "cluster_rows"]
+    return centres.select(*MODEL_KEY, "ranking", CATEGORY, *cluster, *SCORE_WEIGHTS, "engagement_score")
 
 
 def classify_engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily refresh and total the new cube per tenant, level, grain and period."""
     jobs = _configured_jobs(spark, data_dir)
     jobs.classify_cube(RUN_DATE)
-    by_rank = (F.count_if(F.col(CATEGORY) == label).alias(f"rank{rank}_rows") for rank, label in jobs.settings.labels.items())
+    labels = jobs.settings.labels
+    sums = (F.sum(name).alias(name) for name in METRICS)
+    by_rank = (F.count_if(F.col(CATEGORY) == labels[rank]).alias(f"rank{rank}_rows") for rank in labels)
     periods = jobs.cube.read().groupBy(TENANT, *MODEL_KEY, "data_inicio", "data_fim")
-    return periods.agg(F.count("*").alias("cube_rows"), *_metric_sums(), *by_rank)
-
-
-def cube_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen a monthly cube from one level and year to all, in two sittings, and total the result."""
-    workspace, replicas = Workspace.scratch(spark, "cube"), Replicas.from_folder(spark, data_dir)
-    configuration = Configuration(workspace).create(jobs_for(["ENV"], ["MONTH"]), parameters={END: date(2020, 12, 31)})
-    CubeJobs(workspace, replicas).classify_cube(date(2021, 1, 1))
-
-    configuration.create(jobs_for(LEVELS, ["MONTH"]))
-    CubeJobs(workspace, replicas).classify_cube(RUN_DATE, max_levels=2)
-    restarted = CubeJobs(workspace, replicas)
-    restarted.classify_cube(RUN_DATE)
-    counts = F.expr("count(*) as cube_rows"), F.expr("count(distinct user_id) as learners")
-    months = restarted.cube.read().groupBy(TENANT, LEVEL, "data_inicio")
-    return months.agg(*counts, F.count(CATEGORY).alias("labelled_rows"), *_metric_sums())
+    return periods.agg(F.count("*").alias("cube_rows"), *sums, *by_rank)
 
 
 def config_edit_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,18 +78,27 @@ def classify_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     request = MetricRequest(level="SPA", grain="MONTH")
     workspace = Workspace.scratch(spark, "cube")
     series = learner_series(Replicas.from_folder(spark, data_dir), request)
-    models = workspace.save("models", adhoc.models_at_centres(series, request, TEMPLATE_CENTRES))
+    models = adhoc.models_at_centres(training_points(series, request.calendar), request, TEMPLATE_CENTRES)
+    models = localize(workspace.save("models", models), "models")
     cube = adhoc.default_cube(workspace)
     adhoc.replace_cube(cube, series, request, models, adhoc.label_mapping(models, DEFAULT_LABELS), RUN_DATE)
     return cube.read()
 
 
+def undamped_scoring_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many monthly space rows change label if raw counts are scored against centres of damped counts."""
+    request = MetricRequest(level="SPA", grain="MONTH")
+    points = training_points(learner_series(Replicas.from_folder(spark, data_dir), request), request.calendar)
+    models = adhoc.models_at_centres(points, request, TEMPLATE_CENTRES)
+    return adhoc.undamped_label_changes(points, models, adhoc.label_mapping(models, DEFAULT_LABELS))
+
+
 def quarterly_train_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, label and classify all five levels by quarter in a single run."""
     replicas, workspace = Replicas.from_folder(spark, data_dir), Workspace.scratch(spark, "cube")
-    return adhoc.train_and_classify(replicas, MetricRequest(grain="QUARTER"), workspace, RUN_DATE).select(
-        TENANT, "user_id", *CONTEXT_IDS, LEVEL, "data_inicio", *METRICS, "copies", "centroid_id", "engagement_score", CATEGORY
-    )
+    rows = adhoc.train_and_classify(replicas, MetricRequest(grain="QUARTER"), workspace, RUN_DATE)
+    key = [TENANT, "user_id", *CONTEXT_IDS, LEVEL, "data_inicio"]
+    return rows.select(*key, *METRICS, "copies", "centroid_id", "engagement_score", CATEGORY)
 
 
 def mean_imputed_space_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +113,8 @@ def cube_lookup_course(spark: SparkSession, data_dir: str) -> DataFrame:
     cube = store.history_as_cube(read_history(spark, data_dir))
     requests = most_frequent(cube.where(F.col(LEVEL) == "CRS"), "course_id").toDF("tenant", "course")
     requests = requests.withColumn("grain", F.explode(F.lit(["MONTH", "WEEK"])))
-    return store.lookup_many(cube, requests, store.Lookup(requests.tenant, "CRS", requests.grain, course_id=requests.course))
+    request = store.Lookup(requests.tenant, "CRS", requests.grain, course_id=requests.course)
+    return store.lookup_many(cube, requests, request)
 
 
 def cube_lookup_space_half_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +123,8 @@ def cube_lookup_space_half_year(spark: SparkSession, data_dir: str) -> DataFrame
     half_year = {"start": date(2018, 7, 1), "end": date(2018, 12, 31)}
     any_tenant = store.lookup(cube, store.Lookup(F.col(TENANT), "SUB", "MONTH", **half_year))
     requests = most_frequent(any_tenant, "space_id").toDF("tenant", "space")
-    return store.lookup_many(cube, requests, store.Lookup(requests.tenant, "SUB", "MONTH", space_id=requests.space, **half_year))
+    request = store.Lookup(requests.tenant, "SUB", "MONTH", space_id=requests.space, **half_year)
+    return store.lookup_many(cube, requests, request)
 
 
 def cube_append_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the cube's jobs and reports compute, as plain DuckDB SQL. The tests hold the Spark jobs to it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from studytide.columns import CONTEXT_IDS, CONTEXT_NAMES, LEVELS, METRICS
 from studytide.plans.activity.sql import END, IDS, METRIC_LIST, START, each, learner_rows, most_frequent
@@ -25,20 +25,43 @@ def distances(point: str, centres: str) -> str:
     return f"list_transform({centres}, lambda centre: round(list_distance({point}, centre::double[]), 9))"
 
 
-_Z_SCORES = ", ".join(
-    f"if(min({x}) over () < max({x}) over (), ({x} - avg({x}) over ()) / stddev_samp({x}) over (), 0)"
-    for x in map(logged, METRICS)
-)
+_TEMPLATE_CENTRES = "[[2, 2, 2, 2, 0.5, 3], [0, 0, 0, 0, 0.5, 3], [2, 2, 2, 2, 0, 0], [0, 0, 0, 0, 0, 0]]"
 
-CLASSIFY_WITH_STORED_MODEL = f"""
-    with scored as (
-        select *, {distances("z", "[[2, 2, 2, 2, 0.5, 3], [0, 0, 0, 0, 0.5, 3], [2, 2, 2, 2, 0, 0], [0, 0, 0, 0, 0, 0]]")} as d
-        from (select *, [{_Z_SCORES}] as z from {cube_input("MONTH", ["SPA"])})
+
+def _standardised(values: Iterable[str]) -> str:
+    """One value per metric, in deviations from the mean of that metric's logarithm over all rows."""
+    scores = (
+        f"if(min({x}) over () < max({x}) over (), ({value} - avg({x}) over ()) / stddev_samp({x}) over (), 0)"
+        for value, x in zip(values, map(logged, METRICS))
+    )
+    return f"[{', '.join(scores)}]"
+
+
+_TEMPLATE_LABELLED = f"""(
+    select *, {LABELS}[list_position(d, list_min(d))] as categoria_engajamento,
+        {LABELS}[list_position(raw_d, list_min(raw_d))] as undamped_label
+    from (
+        select *, {distances("z", _TEMPLATE_CENTRES)} as d, {distances("raw_z", _TEMPLATE_CENTRES)} as raw_d
+        from (
+            select *, {_standardised(map(logged, METRICS))} as z, {_standardised(METRICS)} as raw_z
+            from {cube_input("MONTH", ["SPA"])}
+        )
     )
+)"""
+
+CLASSIFY_WITH_STORED_MODEL = f"""
     select cliente, user_id, {IDS}, nivel_agregacao, tipo_agregacao_data, user_name, {each("{}", CONTEXT_NAMES)},
         data_inicio, data_fim, {METRIC_LIST}, submitted_exercises / nullif(assigned_exercises, 0) as conclusion_percent,
-        {LABELS}[list_position(d, list_min(d))] as categoria_engajamento, date '2022-04-01' as data_classificacao
-    from scored
+        categoria_engajamento, date '2022-04-01' as data_classificacao
+    from {_TEMPLATE_LABELLED}
+"""
+
+UNDAMPED_SCORING_AUDIT = f"""
+    select *, row_count / sum(row_count) over (partition by categoria_engajamento) as share
+    from (
+        select nivel_agregacao, tipo_agregacao_data, categoria_engajamento, undamped_label, count(*) as row_count
+        from {_TEMPLATE_LABELLED} group by all
+    )
 """
 
 # The part of the daily refresh's summary that does not depend on the models.
@@ -47,12 +70,6 @@ CUBE_PERIOD_TOTALS = f"""
     from ({cube_input("WEEK")} union all {cube_input("MONTH")}) group by all
 """
 
-CUBE_REFRESH_RESTART = f"""
-    select cliente, nivel_agregacao, data_inicio, count(*) as cube_rows, count(distinct user_id) as learners,
-        count(*) as labelled_rows, {METRIC_SUMS}
-    from {cube_input("MONTH")} group by all
-"""
-
 
 def _busiest(condition: str, column: str, grains: str) -> str:
     return f"""
@@ -65,7 +82,8 @@ def _busiest(condition: str, column: str, grains: str) -> str:
 CUBE_LOOKUP_COURSE = _busiest("nivel_agregacao = 'CRS'", "course_id", "'MONTH', 'WEEK'")
 
 CUBE_LOOKUP_SPACE_HALF_YEAR = _busiest(
-    "nivel_agregacao = 'SUB' and tipo_agregacao_data = 'MONTH' and data_inicio >= '2018-07-01' and data_fim <= '2018-12-31'",
+    "nivel_agregacao = 'SUB' and tipo_agregacao_data = 'MONTH'"
+    " and data_inicio >= '2018-07-01' and data_fim <= '2018-12-31'",
     "space_id",
     "'MONTH'",
 )
@@ -90,10 +108,12 @@ CATEGORY_TRANSITION_MATRIX = f"""
     moves as (
         select a.nivel_agregacao, a.tipo_agregacao_data, a.categoria_engajamento as from_category,
             b.categoria_engajamento as to_category, count(*) as transitions
-        from periods a join periods b on {each("a.{} is not distinct from b.{}", _SERIES, " and ")} and b.data_inicio = a.data_fim + 1
+        from periods a join periods b on {each("a.{} is not distinct from b.{}", _SERIES, " and ")}
+            and b.data_inicio = a.data_fim + 1
         group by all
     )
-    select *, transitions / sum(transitions) over (partition by nivel_agregacao, tipo_agregacao_data, from_category) as share
+    select *, transitions / sum(transitions) over (partition by nivel_agregacao, tipo_agregacao_data, from_category)
+        as share
     from moves
 """
 
@@ -104,9 +124,11 @@ COURSE_CATEGORY_TREND = """
         from engagement_history where nivel_agregacao = 'CRS' and course_id is not null order by row_id
     ),
     mix as (
-        select cliente, course_id, course_name, tipo_agregacao_data, data_inicio, categoria_engajamento, count(*) as learners,
+        select cliente, course_id, course_name, tipo_agregacao_data, data_inicio, categoria_engajamento,
+            count(*) as learners,
             sum(submitted_exercises) / nullif(sum(assigned_exercises), 0) as conclusion_percent
-        from once left join (select cliente, id as course_id, name as course_name from courses) using (cliente, course_id)
+        from once left join (select cliente, id as course_id, name as course_name from courses)
+            using (cliente, course_id)
         group by all
     )
     select * exclude (conclusion_percent),

@@ -1,15 +1,16 @@
 """The stored cube: writing it, checking a load and looking rows up."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytide.columns import CONTEXT_IDS, CONTEXT_NAMES, GRAIN, LEVEL, NODE_TABLES, RATE, TENANT
+from studytide.columns import CATEGORY, CONTEXT_IDS, CONTEXT_NAMES, GRAIN, LEVEL, NODE_TABLES, RATE, TENANT
 from studytide.functions.periods import period_start
 from studytide.operators.joins import spread_join
-from studytide.session import setting, task_count
+from studytide.session import run_together, setting, task_count
 from studytide.sources.replicas import Replicas
 from studytide.sources.schemas import CUBE, DATE, check_schema, declare
 from studytide.sources.tables import Load, Table, Workspace
@@ -22,6 +23,12 @@ _PARTITIONS = (LEVEL, GRAIN, _QUARTER)
 _STORED = declare(**{field.name: field.dataType for field in CUBE}, **{_QUARTER: DATE})
 _OPEN_FILES = 32
 
+# No lookup filters on a name, and keeping statistics of each would take a quarter of the time of a write.
+_WRITE_OPTIONS = {
+    "parquet.size.statistics.enabled": "false",
+    **{f"parquet.column.statistics.enabled#{name}": "false" for name in ("user_name", *CONTEXT_NAMES, CATEGORY)},
+}
+
 
 class LoadCheckError(RuntimeError):
     """The rows stored for a run date are not the rows that were sent."""
@@ -71,11 +78,21 @@ def lookup_many(rows: DataFrame, requests: DataFrame, request: Lookup) -> DataFr
 
 @dataclass(frozen=True)
 class Cube:
+    """The table of classified rows: one per learner, node and period."""
+
     table: Table
 
     @classmethod
     def at(cls, workspace: Workspace, name: str) -> "Cube":
-        return cls(workspace.table(name, _STORED, _PARTITIONS))
+        return cls(Table(workspace.spark, workspace.path(name), _STORED, _PARTITIONS, _WRITE_OPTIONS))
+
+    def draft(self, name: str) -> "Cube":
+        """A cube on the side, which readers of this one do not see until it is published."""
+        return Cube(self.table.draft(name))
+
+    def publish(self, *drafts: "Cube") -> None:
+        """Replace all rows by those of the drafts, in one step."""
+        self.table.publish(*(draft.table for draft in drafts))
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The 26 columns, optionally of the periods within two dates; other quarters' files are not opened."""
@@ -87,38 +104,59 @@ class Cube:
         return rows.drop(_QUARTER)
 
     def lookup(self, request: Lookup) -> DataFrame:
+        """The rows that match a request; only the files of its level, grain and quarters are read."""
         return lookup(self.read(request.start, request.end), request)
 
+    def register_lookup(self, name: str) -> None:
+        """Offer the cube as it is now to the session's SQL users, as a table function with a lookup's arguments."""
+        self.table.read().createOrReplaceTempView(f"{name}_rows")
+        ids = ", ".join(f"p_{column} bigint default null" for column in CONTEXT_IDS)
+        in_scope = " and ".join(f"(p_{column} is null or {column} = p_{column})" for column in CONTEXT_IDS)
+        self.table.spark.sql(
+            f"""
+            create or replace temporary function {name}(
+                p_tenant string, p_level string, p_grain string, {ids},
+                p_start date default null, p_end date default null
+            )
+            returns table
+            return select {", ".join(CUBE.names)} from {name}_rows
+            where {TENANT} = p_tenant and {LEVEL} = p_level and {GRAIN} = p_grain and {in_scope}
+                and (p_start is null or data_inicio >= p_start and {_QUARTER} >= trunc(p_start, 'quarter'))
+                and (p_end is null or data_fim <= p_end and {_QUARTER} <= p_end)
+            """
+        )
+
     def replace(self, rows: DataFrame) -> None:
-        with self._unsorted_writes():
-            self.table.replace(self._stored(rows))
+        """Make rows that have exactly the cube's columns and types its whole content."""
+        self.table.replace(self._stored(rows))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows that have exactly the cube's columns and types; any other batch is refused."""
-        with self._unsorted_writes():
-            self.table.append(self._stored(rows), load)
+        self.table.append(self._stored(rows), load)
 
     def append_run(self, rows: DataFrame, run_date: date) -> None:
         """Append one run's rows once, and publish them only if the stored rows of that date equal the rows sent."""
         load = Load(f"run of {run_date}")
         if self.table.has_applied(load):
             return
-        trial = Cube(self.table.draft(f"run-{run_date}"))
-        trial.table.publish(self.table)
+        trial = self.draft(f"run-{run_date}")
+        trial.publish(self)
         trial.append(clustered(rows), load)
         stored, sent = trial.read().where(F.col(RUN_DATE) == run_date), rows.select(CUBE.names)
         digest = F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct(*CUBE.names))).cast("decimal(38,0)"))
-        if stored.select(*digest).first() != sent.select(*digest).first():
+        found, wanted = run_together(self.table.spark, stored.select(*digest).first, sent.select(*digest).first)
+        if found != wanted:
             raise LoadCheckError(f"the rows stored for {run_date} differ from the rows sent")
-        self.table.publish(trial.table)
+        self.publish(trial)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         check_schema(rows.schema, CUBE, "cube rows")
         return rows.withColumn(_QUARTER, period_start("data_inicio", "QUARTER"))
 
-    def _unsorted_writes(self):
-        """Keep a file open per partition, which spares sorting the widest and longest table there is."""
-        return setting(self.table.spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """A block in which a task keeps a file open per partition, which spares sorting the rows it writes."""
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
 
 
 def clustered(rows: DataFrame) -> DataFrame:

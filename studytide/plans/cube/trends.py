@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytide.columns import CATEGORY, CONTEXT_IDS, GRAIN, LEVEL, METRICS, TENANT, UNDEFINED_CATEGORY
 from studytide.functions.features import damped
 from studytide.functions.periods import period_start
 from studytide.operators.profiling import feature_values
+from studytide.plans.activity.metrics import ASSIGNED, SUBMITTED
 
 
 def category_transitions(history: DataFrame) -> DataFrame:
@@ -21,23 +22,25 @@ def category_transitions(history: DataFrame) -> DataFrame:
     )
     leaving = periods.selectExpr("series", "date_add(data_fim, 1) as data_inicio", f"{CATEGORY} as from_category")
     arriving = periods.selectExpr("series", "data_inicio", f"{CATEGORY} as to_category")
+    same_origin = Window.partitionBy(LEVEL, GRAIN, "from_category")
     return (
         leaving.join(arriving, ["series", "data_inicio"])
         .selectExpr(f"series.{LEVEL}", f"series.{GRAIN}", "from_category", "to_category")
         .groupBy(LEVEL, GRAIN, "from_category", "to_category")
         .agg(F.count("*").alias("transitions"))
-        .withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy(LEVEL, GRAIN, "from_category")))
+        .withColumn("share", F.col("transitions") / F.sum("transitions").over(same_origin))
     )
 
 
 def course_trend(history: DataFrame, courses: DataFrame) -> DataFrame:
     """Per course and period, each category's learners, their share and their completion. Repeats count once."""
-    period = [TENANT, "course_id", GRAIN, "data_inicio"]
+    course = [TENANT, "course_id"]
+    period = [*course, GRAIN, "data_inicio"]
     learners = (
         history.where(f"{LEVEL} = 'CRS' and course_id is not null")
         .fillna(UNDEFINED_CATEGORY, [CATEGORY])
         .groupBy(*period, "user_id")
-        .agg(*(F.min_by(name, "row_id").alias(name) for name in (CATEGORY, "assigned_exercises", "submitted_exercises")))
+        .agg(*(F.min_by(name, "row_id").alias(name) for name in (CATEGORY, ASSIGNED, SUBMITTED)))
     )
     return (
         learners.groupBy(*period, CATEGORY)
@@ -46,8 +49,8 @@ def course_trend(history: DataFrame, courses: DataFrame) -> DataFrame:
             F.expr("try_divide(sum(submitted_exercises), sum(assigned_exercises)) as conclusion_percent"),
         )
         .withColumn("share", F.col("learners") / F.sum("learners").over(Window.partitionBy(period)))
-        .join(courses.selectExpr(TENANT, "id as course_id", "name as course_name"), [TENANT, "course_id"], "left")
-        .select(TENANT, "course_id", "course_name", GRAIN, "data_inicio", CATEGORY, "learners", "share", "conclusion_percent")
+        .join(courses.selectExpr(TENANT, "id as course_id", "name as course_name"), course, "left")
+        .select(*course, "course_name", GRAIN, "data_inicio", CATEGORY, "learners", "share", "conclusion_percent")
     )
 
 
@@ -66,7 +69,7 @@ def feature_drift(history: DataFrame, baseline_until: date) -> DataFrame:
         )
     )
 
-    def of_baseline(column: str):
+    def of_baseline(column: str) -> Column:
         return F.expr(f"max(if(quarter_start is null, {column}, null))").over(Window.partitionBy(key))
 
     shift = """
@@ -74,10 +77,9 @@ def feature_drift(history: DataFrame, baseline_until: date) -> DataFrame:
             if(abs(quarter_mean - baseline_mean) < 1e-12, 0d, (quarter_mean - baseline_mean) / baseline_stddev)
         end as shift
     """
+    baseline = {"baseline_mean": of_baseline("quarter_mean"), "baseline_stddev": of_baseline("deviation")}
     return (
-        spans.withColumns({"baseline_mean": of_baseline("quarter_mean"), "baseline_stddev": of_baseline("deviation")})
+        spans.withColumns(baseline)
         .where("quarter_start is not null")
-        .selectExpr(
-            LEVEL, GRAIN, "quarter_start", "feature", "quarter_rows", "quarter_mean", "baseline_mean", "baseline_stddev", shift
-        )
+        .selectExpr(LEVEL, GRAIN, "quarter_start", "feature", "quarter_rows", "quarter_mean", *baseline, shift)
     )

@@ -47,3 +47,9 @@ def build_comment_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counters = threads.comment_counters(Replicas.from_folder(spark, data_dir))
     return Workspace.scratch(spark, "counters").save("comment_counters", counters)
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the comment feed and the raw posts disagree, per space and month."""
+    replicas = Replicas.from_folder(spark, data_dir)
+    return threads.reconcile_counters(replicas["cubo_comentarios"], threads.comment_counters(replicas))

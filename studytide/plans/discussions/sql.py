@@ -1,6 +1,6 @@
 """What the discussion reports compute, as plain DuckDB SQL. The tests hold the Spark jobs to it."""
 
-from studytide.plans.activity.sql import IDS, LEAVES
+from studytide.plans.activity.sql import ALL_COUNTERS, IDS, LEAVES
 
 _POSTS = "(select distinct * exclude (text) from statuses)"
 
@@ -39,7 +39,8 @@ ANSWERED_POSTS_BY_ENVIRONMENT = _threads(
 )
 
 USER_WALL_POSTS = f"""
-    select cliente, count(*) filter (on_wall) as posts, count(*) filter (on_wall and user_id = statusable_id) as own_wall_posts
+    select cliente, count(*) filter (on_wall) as posts,
+        count(*) filter (on_wall and user_id = statusable_id) as own_wall_posts
     from (select *, type = 'Activity' and statusable_type = 'User' as on_wall from {_POSTS}) group by all
 """
 
@@ -66,14 +67,17 @@ HELP_RESPONSE_TIMES = f"""
 THREAD_ROOTS = f"""
     with recursive posts as {_POSTS},
     threads as (
-        select cliente, id, user_id, id as root_id, type as root_type, in_response_to_id is not null as orphaned, 0 as depth
+        select cliente, id, user_id, id as root_id, type as root_type, in_response_to_id is not null as orphaned,
+            0 as depth
         from posts child
-        where not exists (from posts parent where parent.cliente = child.cliente and parent.id = child.in_response_to_id)
+        where not exists (from posts parent
+            where parent.cliente = child.cliente and parent.id = child.in_response_to_id)
         union all
         select child.cliente, child.id, child.user_id, root_id, root_type, orphaned, depth + 1
         from threads join posts child on child.cliente = threads.cliente and child.in_response_to_id = threads.id
     )
-    select cliente, root_id, root_type, orphaned, count(*) - 1 as replies, count(*) filter (depth = 1) as direct_replies,
+    select cliente, root_id, root_type, orphaned, count(*) - 1 as replies,
+        count(*) filter (depth = 1) as direct_replies,
         max(depth) as max_depth, count(distinct user_id) as participants
     from threads group by all
 """
@@ -85,7 +89,8 @@ BUILD_COMMENT_COUNTERS = f"""
         union all
         select reply.cliente, reply.user_id, reply.created_at, parent.statusable_type, parent.statusable_id,
             'reply to ' || parent.type
-        from {_POSTS} reply join {_POSTS} parent on parent.cliente = reply.cliente and parent.id = reply.in_response_to_id
+        from {_POSTS} reply join {_POSTS} parent on parent.cliente = reply.cliente
+            and parent.id = reply.in_response_to_id
         where parent.type in ('Activity', 'Answer', 'Help')
     )
     select cliente as client, user_id, {IDS}, created_at::date as interaction_date,
@@ -97,3 +102,19 @@ BUILD_COMMENT_COUNTERS = f"""
     where user_id is not null and created_at is not null
     group by all
 """
+
+
+def _monthly_interactions(counters: str) -> str:
+    return f"""(
+        select client, space_id, date_trunc('month', interaction_date)::date as month_start,
+            sum({ALL_COUNTERS})::bigint as total
+        from {counters} where space_id is not null and interaction_date is not null group by all
+    )"""
+
+
+FEED_RECONCILIATION = f"""
+    select client, space_id, month_start, coalesce(feed.total, 0) as feed_interactions,
+        coalesce(posts.total, 0) as post_interactions, feed_interactions - post_interactions as difference
+    from {_monthly_interactions("cubo_comentarios")} feed
+    full join {_monthly_interactions(f"({BUILD_COMMENT_COUNTERS})")} posts using (client, space_id, month_start)
+"""

@@ -89,8 +89,9 @@ def _thread_report(counts: DataFrame, is_help: bool) -> DataFrame:
 def personal_wall_posts(statuses: DataFrame) -> DataFrame:
     """Per tenant, the posts on personal walls and those that authors put on their own."""
     on_wall = "type = 'Activity' and statusable_type = 'User'"
+    on_own_wall = f"{on_wall} and user_id = statusable_id"
     # All other statuses collapse to one row per tenant before the shuffle.
-    posts = statuses.selectExpr(TENANT, f"if({on_wall}, id, null) as id", f"{on_wall} and user_id = statusable_id as own")
+    posts = statuses.selectExpr(TENANT, f"if({on_wall}, id, null) as id", f"{on_own_wall} as own")
     return posts.distinct().groupBy(TENANT).agg(F.expr("count(id) as posts"), F.expr("count_if(own) as own_wall_posts"))
 
 
@@ -113,7 +114,8 @@ def help_waits(replicas: Replicas) -> DataFrame:
         F.expr("count(value) as answered"),
         F.expr(f"count_if(value <= {SECONDS_PER_DAY}) as answered_within_day"),
     )
-    return counts.join(exact_quantiles(value_counts(waits, key), key, {"median_wait": 0.5, "p90_wait": 0.9}), key, "left")
+    quantiles = exact_quantiles(value_counts(waits, key), key, {"median_wait": 0.5, "p90_wait": 0.9})
+    return counts.join(quantiles, key, "left")
 
 
 def thread_shapes(statuses: DataFrame) -> DataFrame:
@@ -167,3 +169,17 @@ def comment_counters(replicas: Replicas) -> DataFrame:
     walls = _walls(replicas, "Space").unionByName(_walls(replicas, "Lecture"), allowMissingColumns=True)
     located = spread_join(daily, walls.select(TENANT, *WALL, *CONTEXT_IDS), [TENANT, *WALL], census=parents)
     return located.selectExpr(f"{TENANT} as {FEED_TENANT}", "user_id", *CONTEXT_IDS, "interaction_date", *COUNTERS)
+
+
+def reconcile_counters(feed: DataFrame, derived: DataFrame) -> DataFrame:
+    """Per space and month: the interactions in the feed, those ``derived`` from the posts, and their difference."""
+    key, total = [FEED_TENANT, "space_id"], " + ".join(f"coalesce({name}, 0)" for name in COUNTERS)
+    both = feed.selectExpr(*key, "interaction_date", f"{total} as fed", "0L as posted").unionByName(
+        derived.selectExpr(*key, "interaction_date", "0L as fed", f"{total} as posted")
+    )
+    return (
+        both.where("space_id is not null and interaction_date is not null")
+        .groupBy(*key, F.trunc("interaction_date", "month").alias("month_start"))
+        .agg(F.sum("fed").alias("feed_interactions"), F.sum("posted").alias("post_interactions"))
+        .withColumn("difference", F.col("feed_interactions") - F.col("post_interactions"))
+    )

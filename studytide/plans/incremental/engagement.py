@@ -67,7 +67,8 @@ class SpaceEngagement:
         submissions = (
             assigned_pairs(arrivals, self.request)
             .join(self.firsts.moves(arrivals["results"]), list(SUBMISSION_KEY))
-            .select(TENANT, "user_id", "node", F.explode(calendar.slots("day")).alias("slot"), F.col("change").alias(SUBMITTED))
+            .withColumn("slot", F.explode(calendar.slots("day")))
+            .select(TENANT, "user_id", "node", "slot", F.col("change").alias(SUBMITTED))
         )
         starts = constant([period.period_start_date for period in calendar.periods], "array<date>")
         return (
@@ -84,5 +85,7 @@ def _updated(rows: DataFrame) -> DataFrame:
     """Stored rows plus their changes. A rate that was null, for want of exercises, stays null."""
     rate = f"case when max({RATE}) is not null then coalesce(try_divide(sum({SUBMITTED}), sum({ASSIGNED})), 0) end"
     return rows.groupBy(*_KEY).agg(
-        *(F.sum(name).alias(name) for name in METRICS), F.expr(rate).alias(RATE), F.max("changed_by").alias("changed_by")
+        *(F.sum(name).alias(name) for name in METRICS),
+        F.expr(rate).alias(RATE),
+        F.max("changed_by").alias("changed_by"),
     )

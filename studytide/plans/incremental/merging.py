@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytide.sources.files import materialize
+from studytide.sources.files import materialize, scratch_scope
 from studytide.sources.frames import collect_small
 from studytide.sources.tables import Load, Table
 
@@ -17,7 +17,9 @@ _BUCKETS = 8
 REPLAY_CUTS = (date(2021, 1, 1), date(2021, 7, 1))
 
 
-def split_by_arrival(rows: DataFrame, cuts: Sequence[date] = REPLAY_CUTS, arrival: str = "synced_at") -> list[DataFrame]:
+def split_by_arrival(
+    rows: DataFrame, cuts: Sequence[date] = REPLAY_CUTS, arrival: str = "synced_at"
+) -> list[DataFrame]:
     """The rows that arrived before the first cut, between the cuts, and after the last."""
     bounds = [F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts]
     after = [F.lit(True), *(F.col(arrival) >= bound for bound in bounds)]
@@ -40,11 +42,12 @@ def merge(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataF
     if stored.includes(load):
         return
     partition, touched = table.partition_by[0], []
-    if stored.folders:
-        changes = materialize(changes, "changes")
-        touched = [row[0] for row in collect_small(changes.select(partition).distinct(), "partitions")]
-        changes = table.read().where(F.col(partition).isin(touched)).unionByName(changes)
-    table.replace_partitions(combine(changes).hint("rebalance", partition), touched, load)
+    with scratch_scope(table.spark):
+        if stored.folders:
+            changes = materialize(changes, "changes")
+            touched = [row[0] for row in collect_small(changes.select(partition).distinct(), "partitions")]
+            changes = table.read().where(F.col(partition).isin(touched)).unionByName(changes)
+        table.replace_partitions(combine(changes).hint("rebalance", partition), touched, load)
 
 
 def summed(key: Sequence[str], amounts: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

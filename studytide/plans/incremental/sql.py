@@ -13,7 +13,8 @@ FIRST_SUBMISSION_MERGE = f"""
 MONTHLY_COUNTER_MERGE = f"""
     select client, user_id, space_id, date_trunc('month', interaction_date)::date as month_start, {COUNTER_SUMS},
         count(*) as source_rows, min(number) as first_load, max(number) as last_load
-    from (select *, 1 + (synced_at >= '2021-01-01')::int + (synced_at >= '2021-07-01')::int as number from cubo_comentarios)
+    from (select *, 1 + (synced_at >= '2021-01-01')::int + (synced_at >= '2021-07-01')::int as number
+        from cubo_comentarios)
     where interaction_date is not null
     group by all
 """

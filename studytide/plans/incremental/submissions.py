@@ -30,7 +30,8 @@ class FirstSubmissions:
         self.calendar = calendar
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(*SUBMISSION_KEY, "result_id", "date(created_at) as submitted_on", "attempts")
+        stored = self.table.read()
+        return stored.selectExpr(*SUBMISSION_KEY, "result_id", "date(created_at) as submitted_on", "attempts")
 
     def apply(self, results: DataFrame, load: Load) -> None:
         """Merge a load. Copies of a result share their delivery time, so they always fall in the same load."""

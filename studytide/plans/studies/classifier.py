@@ -5,7 +5,6 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from studytide.columns import CATEGORY, FEATURES, WEIGHT
 from studytide.operators import kmeans
 from studytide.operators.evaluation import class_name, classification_report, confusion_matrix
 from studytide.operators.forest import GRID, Forest, ForestSetting, GridSearch, search_forests
-from studytide.operators.points import collapse, weighted_mean
+from studytide.operators.points import weighted_mean
 from studytide.operators.sampling import balanced, stratified_split
 from studytide.plans.studies.preparation import Standardiser, damped_features
 from studytide.session import run_together
@@ -29,7 +28,6 @@ class Classifier(NamedTuple):
 
     preparation: Standardiser
     forest: Forest
-    setting: ForestSetting
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows with the five raw features."""
@@ -38,27 +36,29 @@ class Classifier(NamedTuple):
         return scored.withColumns({name: F.col(f"_raw.{name}") for name in FEATURES}).drop("_raw")
 
     def save(self, workspace: Workspace) -> None:
-        """Store the forest in a new folder, then publish the row that points to it."""
+        """Store the trees in a new folder, then publish the row that points to them."""
         table = workspace.table(_MODEL_TABLE)
         folder = table.new_attachment()
-        self.forest.model.save(f"{table.path}/{folder}")
-        settings = {name: F.lit(value) for name, value in self.setting._asdict().items()}
-        described = {**settings, "classes": F.lit(list(self.forest.classes)), "forest": F.lit(folder)}
-        table.replace(self.preparation.to_frame().withColumns(described))
+        self.forest.nodes.write.parquet(f"{table.path}/{folder}")
+        described = {**self.forest.setting._asdict(), "classes": list(self.forest.classes), "nodes": folder}
+        columns = {name: F.lit(value) for name, value in described.items()}
+        table.replace(self.preparation.to_frame().withColumns(columns))
 
     @classmethod
     def load(cls, workspace: Workspace) -> "Classifier":
+        """The classifier that was saved to a workspace last."""
         table = workspace.table(_MODEL_TABLE)
         stored = table.read()
         row = stored.first()
-        forest = Forest(RandomForestClassificationModel.load(f"{table.path}/{row.forest}"), FEATURES, row.classes)
-        return cls(Standardiser.from_frame(stored), forest, ForestSetting(*(row[name] for name in ForestSetting._fields)))
+        nodes = workspace.spark.read.parquet(f"{table.path}/{row.nodes}")
+        setting = ForestSetting(*(row[name] for name in ForestSetting._fields))
+        return cls(Standardiser.from_frame(stored), Forest(nodes, setting, FEATURES, row.classes))
 
 
 def _grid_report(workspace: Workspace, search: GridSearch) -> DataFrame:
     counts = {"training_rows": search.training_rows, "validation_rows": search.validation_rows}
     records = (
-        {**setting._asdict(), **counts, "validation_accuracy": accuracy, "chosen": setting == search.chosen}
+        {**setting._asdict(), **counts, "validation_accuracy": accuracy, "chosen": setting == search.best.setting}
         for setting, accuracy in search.accuracies.items()
     )
     layout = """
@@ -73,8 +73,8 @@ def tune_forest(
 ) -> DataFrame:
     """Compare forests on the validation rows; store the best and its predictions, and return the comparison."""
     preparation = Standardiser.fit(training)
-    search = search_forests(preparation.transform(training), preparation.transform(validation), CATEGORY, FEATURES, grid)
-    classifier = Classifier(preparation, search.forest, search.chosen)
+    search = search_forests(*map(preparation.transform, (training, validation)), CATEGORY, FEATURES, grid)
+    classifier = Classifier(preparation, search.best)
     return run_together(
         workspace.spark,
         partial(_grid_report, workspace, search),
@@ -83,7 +83,9 @@ def tune_forest(
     )[0]
 
 
-def train_classifier(rows: DataFrame, key: str, workspace: Workspace, grid: Sequence[ForestSetting] = GRID) -> DataFrame:
+def train_classifier(
+    rows: DataFrame, key: str, workspace: Workspace, grid: Sequence[ForestSetting] = GRID
+) -> DataFrame:
     """Split, prepare, balance, tune and test; returns every row with its ``split`` and ``predicted`` category.
 
     Only the training rows are fitted to and balanced, and only the validation rows choose the forest. The
@@ -97,11 +99,12 @@ def train_classifier(rows: DataFrame, key: str, workspace: Workspace, grid: Sequ
     preparation = Standardiser.fit(training)
     topped_up = balanced(preparation.transform(training), CATEGORY, key, FEATURES)
     search = search_forests(topped_up, preparation.transform(validation), CATEGORY, FEATURES, grid)
-    classifier = Classifier(preparation, search.forest, search.chosen)
+    classifier = Classifier(preparation, search.best)
 
     def score_and_test() -> DataFrame:
         scored = workspace.save("predictions", classifier.predict(rows))
-        matrix = workspace.save("confusion_matrix", confusion_matrix(scored.where("split = 'test'"), CATEGORY, "predicted"))
+        tested = scored.where("split = 'test'")
+        matrix = workspace.save("confusion_matrix", confusion_matrix(tested, CATEGORY, "predicted"))
         workspace.save("test_report", classification_report(matrix, CATEGORY))
         return scored
 
@@ -112,8 +115,9 @@ def train_classifier(rows: DataFrame, key: str, workspace: Workspace, grid: Sequ
 
 def nearest_mean_confusion(training: DataFrame, testing: DataFrame) -> DataFrame:
     """The confusion matrix of the baseline that predicts the category with the nearest mean of damped features."""
-    means = damped_features(training, fill=True).withColumn(WEIGHT, F.lit(1)).groupBy(CATEGORY).agg(weighted_mean(FEATURES))
-    centres = dict(sorted(collect_small(means, "categories")))
-    points = damped_features(collapse(testing, [CATEGORY, *FEATURES]), fill=True)
-    nearest = kmeans.assign(points, (), FEATURES, {(): np.array(list(centres.values()))} if centres else {})
-    return confusion_matrix(nearest.withColumn("predicted", class_name("cluster", centres)), CATEGORY, "predicted", WEIGHT)
+    categories = damped_features(training, fill=True).withColumn(WEIGHT, F.lit(1)).groupBy(CATEGORY)
+    means = dict(sorted(collect_small(categories.agg(weighted_mean(FEATURES)), "categories")))
+    points = damped_features(testing.groupBy(CATEGORY, *FEATURES).agg(F.count("*").alias(WEIGHT)), fill=True)
+    nearest = kmeans.assign(points, (), FEATURES, {(): np.array(list(means.values()))} if means else {})
+    predicted = nearest.withColumn("predicted", class_name("cluster", list(means)))
+    return confusion_matrix(predicted, CATEGORY, "predicted", WEIGHT)

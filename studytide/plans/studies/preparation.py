@@ -60,7 +60,7 @@ class Standardiser(NamedTuple):
 
 
 def _filled(rows: DataFrame, rate: float) -> DataFrame:
-    return with_finite_rate(rows).withColumns({name: F.col(name).cast("double") for name in FEATURES}).fillna(rate, [RATE])
+    return rows.withColumns({name: finite(name) for name in FEATURES}).fillna(rate, [RATE])
 
 
 def median_filled(rows: DataFrame) -> DataFrame:

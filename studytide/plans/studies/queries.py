@@ -9,7 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytide.columns import CATEGORY, CONTEXT_IDS, COUNTERS, FEATURES, GRAIN, LEVEL, RATE, TENANT, UNDEFINED_CATEGORY, WEIGHT
+from studytide.columns import (
+    CATEGORY,
+    CONTEXT_IDS,
+    COUNTERS,
+    FEATURES,
+    GRAIN,
+    LEVEL,
+    RATE,
+    TENANT,
+    UNDEFINED_CATEGORY,
+    WEIGHT,
+)
 from studytide.functions.features import suffixed
 from studytide.functions.periods import WHOLE_RANGE
 from studytide.operators import components, imputation, naming, profiling, sampling, validity
@@ -24,6 +35,7 @@ from studytide.plans.activity.metrics import MetricRequest
 from studytide.plans.cube.queries import RUN_DATE
 from studytide.plans.studies import classifier, clusters, preparation
 from studytide.plans.studies.segments import FILLED_RATE, ROW_KEY, Study, segment
+from studytide.sources.files import materialize
 from studytide.sources.frames import localize
 from studytide.sources.replicas import Replicas, read_history
 from studytide.sources.tables import Workspace
@@ -167,15 +179,17 @@ def _category_means(rows: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, named: DataFrame, labels: list[str]) -> DataFrame:
     """Store the rows with their clusters' new labels, and return the clusters."""
     named, key = localize(named, "clusters"), [*_BY_MODEL, CATEGORY]
-    Workspace.scratch(rows.sparkSession, "labels").save("relabelled", attach_summary(rows, named.select(*key, *labels), key))
+    relabelled = attach_summary(rows, named.select(*key, *labels), key)
+    Workspace.scratch(rows.sparkSession, "labels").save("relabelled", relabelled)
     return named.withColumnsRenamed({"posts_amount": "mean_posts", RATE: "mean_rate"})
 
 
 def rule_labels_by_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename the stored categories by most posts and lowest completion, in both label sets."""
     rows = _labelled(spark, data_dir)
-    named = naming.name_by_extremes(_category_means(rows), _BY_MODEL, CATEGORY).withColumn("alert_label", F.col("label"))
-    named = named.replace(dict(zip(naming.EXTREME_LABELS, naming.ALERT_LABELS)), subset=["alert_label"])
+    named = naming.name_by_extremes(_category_means(rows), _BY_MODEL, CATEGORY)
+    as_alerts = dict(zip(naming.EXTREME_LABELS, naming.ALERT_LABELS))
+    named = named.withColumn("alert_label", F.col("label")).replace(as_alerts, subset=["alert_label"])
     return _relabel(rows, named, ["label", "alert_label"])
 
 
@@ -192,7 +206,8 @@ def refine_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled rows 60/20/20 within each category, and store each set in a folder of its own."""
-    rows = sampling.stratified_split(read_history(spark, data_dir).select("row_id", CATEGORY, *FEATURES), CATEGORY, "row_id")
+    history = read_history(spark, data_dir).select("row_id", CATEGORY, *FEATURES)
+    rows = sampling.stratified_split(history, CATEGORY, "row_id")
     return Workspace.scratch(spark, "split").save("sets", rows, partition_by=["split"]).drop(*FEATURES)
 
 
@@ -240,7 +255,8 @@ def environment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_level_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly segments of learners at each of the three upper levels, on damped features."""
-    return _segments(spark, data_dir, UPPER_LEVELS, [LEVEL, "user_id", *CONTEXT_IDS[:3], "period_start_date", "copies"], ())
+    keys = [LEVEL, "user_id", *CONTEXT_IDS[:3], "period_start_date", "copies"]
+    return _segments(spark, data_dir, UPPER_LEVELS, keys, scores=())
 
 
 def segment_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,5 +268,6 @@ def segment_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark, "segments")
     segments = segment(Replicas.from_folder(spark, data_dir), QUARTERLY_SPACES, workspace, RUN_DATE)
     shown = [TENANT, "user_id", "space_id", "period_start_date", *FEATURES, "cluster_id", CATEGORY]
-    rows = with_shuffled_position(segments.fillna(UNDEFINED_CATEGORY, [CATEGORY]), (), ROW_KEY).selectExpr("_position as row_id", *shown)
+    numbered = with_shuffled_position(segments.fillna(UNDEFINED_CATEGORY, [CATEGORY]), (), ROW_KEY)
+    rows = materialize(numbered.selectExpr("_position as row_id", *shown), "numbered")
     return classifier.train_classifier(rows, "row_id", workspace).select(*shown, "split", "predicted")

@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from studytide.plans.activity.hierarchy import with_copies
 from studytide.plans.activity.metrics import MetricRequest, engagement_series, unpack_series
 from studytide.session import concurrently, run_together
 from studytide.sources.files import materialize
-from studytide.sources.frames import keyed_frame, localize
+from studytide.sources.frames import localize
 from studytide.sources.replicas import Replicas
 from studytide.sources.tables import Workspace
 
@@ -44,6 +45,26 @@ class Study:
     clusters: int = 4
 
 
+class _Projection(NamedTuple):
+    """What each level learns before it is clustered: its features' extremes and its principal components."""
+
+    study: Study
+    extremes: DataFrame
+    axes: DataFrame
+
+    @classmethod
+    def fit(cls, points: DataFrame, study: Study) -> "_Projection":
+        unscaled = _unscaled(points, study)
+        extremes = localize(fit_min_max(unscaled, _LEVEL, _SCALED), "levels")
+        scaled = scale(unscaled, extremes, _LEVEL, _SCALED)
+        return cls(study, extremes, components.fit_components(scaled, _LEVEL, _SCALED))
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the scaled features and the two component scores."""
+        scaled = scale(_unscaled(rows, self.study), self.extremes, _LEVEL, _SCALED)
+        return components.with_scores(scaled, self.axes, _LEVEL, _SCALED)
+
+
 def segment(replicas: Replicas, study: Study, workspace: Workspace, run_date: date) -> DataFrame:
     """Run a study and return its labelled rows as stored in ``segments``.
 
@@ -52,41 +73,36 @@ def segment(replicas: Replicas, study: Study, workspace: Workspace, run_date: da
     """
     rows = _filled_rows(replicas, study)
     points = collapse(rows, [LEVEL, *_INPUTS], "copies")
+    projection = _Projection.fit(points, study)
+    points = materialize(projection.locate(points), "points")
 
-    extremes = localize(fit_min_max(_unscaled(points, study), _LEVEL, _SCALED), "levels")
-    axes = components.fit_components(scale(_unscaled(points, study), extremes, _LEVEL, _SCALED), _LEVEL, _SCALED)
     coordinates = components.SCORES if study.on_components else _SCALED
+    centres = {key: fit.centres for key, fit in kmeans.fit_kmeans(points, _LEVEL, coordinates, study.clusters).items()}
+    clustered = kmeans.assign(points, _LEVEL, coordinates, centres).fillna(0.0, [FILLED_RATE])
 
-    def located(frame: DataFrame) -> DataFrame:
-        return components.with_scores(scale(_unscaled(frame, study), extremes, _LEVEL, _SCALED), axes, _LEVEL, _SCALED)
+    def label_rows() -> DataFrame:
+        profiles = localize(_named_profiles(clustered, study).withColumnRenamed("cluster", "cluster_id"), "clusters")
+        workspace.save("segment_profiles", profiles.coalesce(1))
+        assigned = kmeans.assign(projection.locate(rows), _LEVEL, coordinates, centres)
+        assigned = assigned.selectExpr(*rows.columns, *components.SCORES, "cluster as cluster_id")
+        labelled = attach_summary(assigned, profiles.select(LEVEL, "cluster_id", CATEGORY), [LEVEL, "cluster_id"])
+        return workspace.save("segments", labelled.withColumn("data_classificacao", F.lit(run_date)))
 
-    points = materialize(located(points), "points")
-    fitted = kmeans.fit_kmeans(points, _LEVEL, coordinates, study.clusters)
-    centres = {key: fit.centres for key, fit in fitted.items()}
-    clustered = kmeans.assign(points, _LEVEL, coordinates, centres).fillna(0.0, [FILLED_RATE])
-    profiles = localize(_named_profiles(clustered, study), "clusters")
-
-    labels = profiles.select(LEVEL, "cluster", CATEGORY)
-    labelled = attach_summary(kmeans.assign(located(rows), _LEVEL, coordinates, centres), labels, [LEVEL, "cluster"])
-    labelled = labelled.select(
-        *rows.columns, *components.SCORES, F.col("cluster").alias("cluster_id"), CATEGORY, F.lit(run_date).alias("data_classificacao")
-    )
-    records = {key: {"centres": own.tolist()} for key, own in centres.items()}
-    models = extremes.join(axes, LEVEL, "left").join(keyed_frame(points, _LEVEL, records, "centres array<array<double>>"), LEVEL)
-    return run_together(
-        workspace.spark,
-        partial(workspace.save, "segments", labelled),
-        partial(workspace.save, "segment_models", models.coalesce(1)),
-        partial(workspace.save, "segment_profiles", profiles.withColumnRenamed("cluster", "cluster_id").coalesce(1)),
-        partial(workspace.save, "segment_loadings", components.loadings(axes, _LEVEL, FEATURES).coalesce(1)),
-        lambda: workspace.save("segment_rules", _rules(clustered, study).coalesce(1)),
-    )[0]
+    def store_models() -> None:
+        models = projection.extremes.join(projection.axes, LEVEL, "left")
+        workspace.save("segment_models", models.join(kmeans.centre_table(points, _LEVEL, centres), LEVEL).coalesce(1))
+        workspace.save("segment_loadings", components.loadings(projection.axes, _LEVEL, FEATURES).coalesce(1))
+
+    def store_rules() -> None:
+        workspace.save("segment_rules", _rules(clustered, study).coalesce(1))
+
+    return run_together(workspace.spark, label_rows, store_models, store_rules)[0]
 
 
 def _filled_rows(replicas: Replicas, study: Study) -> DataFrame:
     """The study's rows with their weight and a rate borrowed from the most similar rows where they have none."""
     series = engagement_series(replicas, study.request)
-    series = with_copies(replicas, series) if study.learners_only else series.withColumn("copies", F.lit(1).cast("long"))
+    series = with_copies(replicas, series) if study.learners_only else series.selectExpr("*", "1L as copies")
     rows = materialize(unpack_series(series, study.request.calendar).select(*ROW_KEY, "copies", *FEATURES), "rows")
     filled = fill_from_neighbours(rows, _LEVEL, COUNTERS, RATE, F.xxhash64(*ROW_KEY), copies="copies")
     return filled.withColumnRenamed("filled", FILLED_RATE).drop("donors")

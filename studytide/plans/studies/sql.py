@@ -14,7 +14,8 @@ FINITE_HISTORY = f"""(
 )"""
 
 _VALUES = f"(from {FINITE_HISTORY} unpivot include nulls (value for feature in ({each('{}', FEATURES)})))"
-_LOGGED = f"(select * replace ({each('if({} is null, null, ' + logged('{}') + ') as {}', FEATURES)}) from {FINITE_HISTORY})"
+_LOG_OR_NULL = "if({} is null, null, " + logged("{}") + ") as {}"
+_LOGGED = f"(select * replace ({each(_LOG_OR_NULL, FEATURES)}) from {FINITE_HISTORY})"
 _LOGGED_OR_ZERO = f"(select * replace (coalesce(performance_rate, 0) as performance_rate) from {_LOGGED})"
 
 
@@ -53,7 +54,8 @@ FEATURE_HISTOGRAMS = f"""
         select nivel_agregacao, feature, least(floor(50 * (value - lo) / (hi - lo)), 49)::int as bin, count(*) as n
         from {_VALUES} join ranges using (nivel_agregacao, feature) where value is not null group by all
     )
-    select nivel_agregacao, feature, bin, lo + bin * (hi - lo) / 50 as bin_low, lo + (bin + 1) * (hi - lo) / 50 as bin_high,
+    select nivel_agregacao, feature, bin, lo + bin * (hi - lo) / 50 as bin_low,
+        lo + (bin + 1) * (hi - lo) / 50 as bin_high,
         coalesce(n, 0) as value_count
     from (select *, unnest(range(50))::int as bin from ranges) left join binned using (nivel_agregacao, feature, bin)
 """
@@ -65,7 +67,8 @@ FEATURE_BOX_STATS = f"""
             using (nivel_agregacao, feature)
         where value is not null
     )
-    select nivel_agregacao, feature, q1, q2, q3, least(q1, min(value) filter (not is_low and not is_high)) as whisker_low,
+    select nivel_agregacao, feature, q1, q2, q3,
+        least(q1, min(value) filter (not is_low and not is_high)) as whisker_low,
         greatest(q3, max(value) filter (not is_low and not is_high)) as whisker_high,
         count(*) filter (is_low) as outliers_low, count(*) filter (is_high) as outliers_high
     from fenced group by nivel_agregacao, feature, q1, q2, q3
@@ -86,7 +89,8 @@ CATEGORY_PROFILES = f"""
 
 FEATURE_CATEGORY_CORRELATION = f"""
     select nivel_agregacao, feature, count(value) as pair_count,
-        if(count(distinct value) > 1 and count(distinct code) filter (value is not null) > 1, corr(value, code), null) as correlation
+        if(count(distinct value) > 1 and count(distinct code) filter (value is not null) > 1, corr(value, code), null)
+            as correlation
     from (
         select *, dense_rank() over (order by categoria_engajamento) - 1 as code
         from {_VALUES} where categoria_engajamento is not null
@@ -115,19 +119,22 @@ NEIGHBOUR_IMPUTATION = f"""
 """
 
 LOG_MINMAX_SCALING = f"""
-    select row_id, nivel_agregacao, {each(_unit("partition by nivel_agregacao") + " as {}_scaled", FEATURES)} from {_LOGGED}
+    select row_id, nivel_agregacao, {each(_unit("partition by nivel_agregacao") + " as {}_scaled", FEATURES)}
+    from {_LOGGED}
 """
 
 _ON_TRAINING = "filter (is_training) over ()"
 _Z_SCORE = (
-    f"({{}} - avg({{}}) {_ON_TRAINING}) / if(min({{}}) {_ON_TRAINING} = max({{}}) {_ON_TRAINING}, 1, stddev_pop({{}}) {_ON_TRAINING})"
+    f"({{}} - avg({{}}) {_ON_TRAINING})"
+    f" / if(min({{}}) {_ON_TRAINING} = max({{}}) {_ON_TRAINING}, 1, stddev_pop({{}}) {_ON_TRAINING})"
 )
 
 MEDIAN_IMPUTE_STANDARDISE = f"""
     with marked as (select *, data_inicio < '2018-07-01' as is_training from {FINITE_HISTORY}),
     filled as (
         select * replace (
-            coalesce(performance_rate, (select median(performance_rate) from marked where is_training), 0) as performance_rate
+            coalesce(performance_rate, (select median(performance_rate) from marked where is_training), 0)
+                as performance_rate
         ) from marked
     )
     select row_id, is_training, {each(_Z_SCORE + " as {}_z", FEATURES)} from filled
@@ -141,7 +148,8 @@ CLUSTER_VALIDITY_INDICES = f"""
         from {UNIT_POINTS} where categoria_engajamento is not null
     ),
     clusters as (
-        select {_CLUSTER}, any_value(centre) as centre, count(*) as size, sum(list_distance(point, centre) ** 2) as within,
+        select {_CLUSTER}, any_value(centre) as centre, count(*) as size,
+            sum(list_distance(point, centre) ** 2) as within,
             sum(list_distance(centre, middle) ** 2) as between_sum, avg(list_distance(point, centre)) as scatter
         from located group by all
     ),
@@ -159,7 +167,8 @@ CLUSTER_VALIDITY_INDICES = f"""
 """
 
 _CATEGORY_MEANS = f"""(
-    select {_CLUSTER}, count(*) as cluster_rows, avg(posts_amount) as mean_posts, avg(coalesce(performance_rate, 0)) as mean_rate
+    select {_CLUSTER}, count(*) as cluster_rows, avg(posts_amount) as mean_posts,
+        avg(coalesce(performance_rate, 0)) as mean_rate
     from {FINITE_HISTORY} where categoria_engajamento is not null group by all
 )"""
 
@@ -169,14 +178,16 @@ def _place(order: str) -> str:
 
 
 def _with_labels(clusters: str, top: str, bottom: str, first_is_upper: str, names: tuple[str, str, str, str]) -> str:
-    """``first_is_upper`` compares ``rest[1]`` and ``rest[2]``, the first two clusters that are neither top nor bottom."""
+    """``first_is_upper`` compares ``rest[1]`` and ``rest[2]``, the first two clusters left."""
     return f"""(
         select * exclude (is_top, is_bottom, rest), case
             when is_bottom then '{names[1]}'
             when is_top then '{names[0]}'
             when len(rest) < 2 then null
-            when categoria_engajamento = rest[1].categoria_engajamento then if({first_is_upper}, '{names[2]}', '{names[3]}')
-            when categoria_engajamento = rest[2].categoria_engajamento then if({first_is_upper}, '{names[3]}', '{names[2]}')
+            when categoria_engajamento = rest[1].categoria_engajamento
+                then if({first_is_upper}, '{names[2]}', '{names[3]}')
+            when categoria_engajamento = rest[2].categoria_engajamento
+                then if({first_is_upper}, '{names[3]}', '{names[2]}')
         end as label
         from (
             select *, list(marked order by categoria_engajamento) filter (not is_top and not is_bottom)
@@ -196,7 +207,8 @@ _BY_EXTREMES = _with_labels(
 
 RULE_LABELS_BY_EXTREMES = f"""
     select *, case label
-        when 'não interagem' then 'Desempenho Crítico' when 'Desempenho crítico' then 'Alerta de Desengajamento' else label
+        when 'não interagem' then 'Desempenho Crítico' when 'Desempenho crítico' then 'Alerta de Desengajamento'
+            else label
     end as alert_label
     from {_BY_EXTREMES}
 """

@@ -113,7 +113,9 @@ FRIENDSHIPS = Entity(
     {"user_id": "users", "friend_id": "users"},
     rules=_short("status"),
 )
-GRADEBOOKS = Entity("gradebooks", {"structure_type": TEXT, "structure_id": LONG, **_AUDITED}, rules=_short("structure_type"))
+GRADEBOOKS = Entity(
+    "gradebooks", {"structure_type": TEXT, "structure_id": LONG, **_AUDITED}, rules=_short("structure_type")
+)
 GRADE_GROUPS = Entity(
     "grade_groups",
     {

@@ -52,7 +52,8 @@ def ingest(data_dir: str, workspace: Workspace) -> DataFrame:
         parts["loaded"] = workspace.save(f"checked/{table}", passing.distinct() if table in REDELIVERED else passing)
         if needed:
             reason = F.concat_ws(", ", *(F.when(F.isnull(name), f"{name} is null") for name in needed))
-            parts["quarantined"] = workspace.save(f"quarantine/{table}", rows.where(unusable).withColumn("reason", reason))
+            set_aside = rows.where(unusable).withColumn("reason", reason)
+            parts["quarantined"] = workspace.save(f"quarantine/{table}", set_aside)
         tenant = TENANT if TENANT in rows.columns else FEED_TENANT
         tagged = (
             part.selectExpr(f"'{table}' as source_table", f"{tenant} as {TENANT}", f"'{stage}' as stage")

@@ -33,8 +33,11 @@ def audit_references(replicas: Replicas) -> DataFrame:
         cells = ", ".join(f"'{table}.{column}', '{target}', {column}" for column, target in REFERENCES[table].items())
         return rows.selectExpr(TENANT, f"stack({len(REFERENCES[table])}, {cells}) as (reference, target, id)")
 
+    def ids_of(table: str) -> DataFrame:
+        return replicas[table].selectExpr("id", f"'{table}' as target", TENANT)
+
     targets = sorted({target for columns in REFERENCES.values() for target in columns.values()})
-    ids = reduce(DataFrame.unionByName, (replicas[name].selectExpr("id", f"'{name}' as target", TENANT) for name in targets))
+    ids = reduce(DataFrame.unionByName, map(ids_of, targets))
     key = ["id", "target"]
     # All three inputs are reduced to one row per id and tenant before they meet, so no value is hot.
     values = reduce(DataFrame.unionByName, map(uses, REFERENCES)).groupBy(*key, TENANT, "reference").count()

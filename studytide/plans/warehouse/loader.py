@@ -30,6 +30,8 @@ def origin_of(foreign_key: str) -> str:
 
 
 class Warehouse:
+    """The warehouse tables of a workspace, and the rows that the last load of each rejected."""
+
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
 
@@ -63,7 +65,8 @@ class Warehouse:
 
         counts = Observation()
         tallies = (F.expr(f"count_if(action = '{action}') as {action}") for action in ("inserted", "updated"))
-        rows = materialize(rows.withColumn("action", _action(entity)).drop("_stored").observe(counts, *tallies), "checked")
+        rows = rows.withColumn("action", _action(entity)).drop("_stored")
+        rows = materialize(rows.observe(counts, *tallies), "checked")
         rejected = rows.where(F.col("outcome") != LOADED).drop(KEY, "action", *entity.foreign_keys)
         run_together(
             table.spark,
@@ -92,17 +95,18 @@ def _checked(entity: Entity, staged: DataFrame) -> DataFrame:
     unknown = set(staged.columns) - set(entity.schema.names)
     if unknown:
         raise SchemaError(f"{entity.name} has no column {', '.join(sorted(unknown))}")
-    omitted = {field.name: F.lit(None).cast(field.dataType) for field in entity.schema if field.name not in staged.columns}
-    values, faults = [], [f"when {name} is null then 'bad_{name}'" for name in _IDENTITY]
+    omitted = [field for field in entity.schema if field.name not in staged.columns]
+    complete = staged.withColumns({field.name: F.lit(None).cast(field.dataType) for field in omitted})
+
+    values, faults = [], {name: f"{name} is null" for name in _IDENTITY}
     for name, kind in entity.attributes.items():
         typed = f"try_cast({name} as {kind.simpleString()})"
-        default = entity.defaults.get(name)
-        values.append(F.expr(f"{typed if default is None else f'coalesce({typed}, {default})'} as {name}"))
-        faults.append(f"when {name} is not null and {typed} is null or not ({entity.rules.get(name, 'true')}) then 'bad_{name}'")
+        values.append(f"coalesce({typed}, {entity.defaults.get(name, 'null')}) as {name}")
+        faults[name] = f"{name} is not null and {typed} is null or not ({entity.rules.get(name, 'true')})"
     for name, target in entity.foreign_keys.items():
-        values.append(F.col(name).cast(ENTITIES[target].origin_type).alias(origin_of(name)))
-    outcome = F.expr(f"case {' '.join(faults)} else '{LOADED}' end as outcome")
-    return staged.withColumns(omitted).select(*_IDENTITY, *values, outcome)
+        values.append(f"cast({name} as {ENTITIES[target].origin_type.simpleString()}) as {origin_of(name)}")
+    verdicts = " ".join(f"when {fault} then 'bad_{name}'" for name, fault in faults.items())
+    return complete.selectExpr(*_IDENTITY, *values, f"case {verdicts} else '{LOADED}' end as outcome")
 
 
 def _resolved(rows: DataFrame, column: str, targets: DataFrame, staged: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def load_hierarchy(warehouse: Warehouse, replicas: Replicas) -> DataFrame:
 
 
 def upsert_users(warehouse: Warehouse, users: DataFrame) -> DataFrame:
-    """Merge a snapshot of users, their names split at the first space; returns them as stored, with the action taken."""
+    """Merge a snapshot of users, their names split at the first space; returns the stored rows and actions."""
     first = "substring_index(trim(name), ' ', 1)"
     parts = {"first_name": first, "last_name": f"trim(substring(trim(name), length({first}) + 1))"}
     names = {column: F.expr(f"nullif(left({part}, {MAX_TEXT}), '')") for column, part in parts.items()}
@@ -69,7 +69,7 @@ def load_interactions(warehouse: Warehouse, replicas: Replicas) -> DataFrame:
     warehouse.check_foreign_keys(entities.INTERACTIONS)
 
     def state(column: str) -> str:
-        return f"case when {origin_of(column)} is null then 'none' when {column} is null then 'missing' else 'found' end"
+        return f"if({origin_of(column)} is null, 'none', if({column} is null, 'missing', 'found'))"
 
     return checked.selectExpr(
         TENANT,
@@ -91,16 +91,16 @@ def load_gradebooks(warehouse: Warehouse, users: DataFrame, staged: Mapping[str,
 
     Returns the ``row_count`` per table, tenant and outcome.
     """
-    spark, loaded = users.sparkSession, (*entities.GRADING, entities.FRIENDSHIPS)
-
-    def load(*chain: entities.Entity) -> list[DataFrame]:
-        return [
-            warehouse.load(entity, staged[entity.name]).select(F.lit(entity.name).alias("warehouse_table"), TENANT, "outcome")
-            for entity in chain
-        ]
-
-    _, structure = run_together(spark, lambda: upsert_users(warehouse, users), lambda: load(*loaded[:3]))
-    of_users = concurrently(spark, load, loaded[3:])
-    concurrently(spark, warehouse.check_foreign_keys, loaded)
-    outcomes = reduce(DataFrame.unionByName, sum(of_users, structure))
+    spark = users.sparkSession
+    structure = entities.GRADEBOOKS, entities.GRADE_GROUPS, entities.ASSIGNMENTS
+    of_users = entities.SUBMISSIONS, entities.FRIENDSHIPS
+
+    def load(entity: entities.Entity) -> DataFrame:
+        checked = warehouse.load(entity, staged[entity.name])
+        return checked.select(F.lit(entity.name).alias("warehouse_table"), TENANT, "outcome")
+
+    _, reports = run_together(spark, lambda: upsert_users(warehouse, users), lambda: list(map(load, structure)))
+    reports += concurrently(spark, load, of_users)
+    concurrently(spark, warehouse.check_foreign_keys, (*structure, *of_users))
+    outcomes = reduce(DataFrame.unionByName, reports)
     return outcomes.groupBy(outcomes.columns).agg(F.count("*").alias("row_count"))

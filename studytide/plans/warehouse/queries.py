@@ -22,9 +22,11 @@ def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_hierarchy_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all tenants' hierarchies, and list each node's outcome and keys."""
-    return loads.load_hierarchy(Warehouse(Workspace.scratch(spark, "warehouse")), Replicas.from_folder(spark, data_dir))
+    warehouse = Warehouse(Workspace.scratch(spark, "warehouse"))
+    return loads.load_hierarchy(warehouse, Replicas.from_folder(spark, data_dir))
 
 
 def warehouse_interaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all posts into the interaction fact, and list each one's keys."""
-    return loads.load_interactions(Warehouse(Workspace.scratch(spark, "warehouse")), Replicas.from_folder(spark, data_dir))
+    warehouse = Warehouse(Workspace.scratch(spark, "warehouse"))
+    return loads.load_interactions(warehouse, Replicas.from_folder(spark, data_dir))

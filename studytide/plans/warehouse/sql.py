@@ -15,7 +15,8 @@ def _ingested(table: str) -> str:
     return f"""
         select '{table}' as source_table, {_tenant(table)} as cliente, count(*) as rows_read,
             count(*) filter (not ({usable})) as rows_quarantined,
-            count(*) filter ({usable}) - count({"distinct t" if table in REDELIVERED else "*"}) filter ({usable}) as copies_dropped,
+            count(*) filter ({usable}) - count({"distinct t" if table in REDELIVERED else "*"}) filter ({usable})
+                as copies_dropped,
             count({"distinct t" if table in REDELIVERED else "*"}) filter ({usable}) as rows_loaded
         from {table} t group by 2
     """
@@ -25,7 +26,8 @@ REPLICA_INGEST = " union all ".join(map(_ingested, REPLICAS))
 
 REFERENCE_INTEGRITY_AUDIT = " union all ".join(
     f"""
-    select '{table}.{column}' as reference, cliente, count(*) as total_rows, count(*) filter (value is null) as null_rows,
+    select '{table}.{column}' as reference, cliente, count(*) as total_rows,
+        count(*) filter (value is null) as null_rows,
         count(*) filter (value is not null and not is_own) as dangling_rows,
         count(*) filter (is_known and not is_own) as other_tenant_rows
     from (
@@ -42,7 +44,10 @@ REFERENCE_INTEGRITY_AUDIT = " union all ".join(
 
 def _outcomes(depth: int) -> str:
     parent = f"t.{CONTEXT_IDS[depth - 1]}" if depth else "null::bigint"
-    is_loaded = f"from {NODE_TABLES[depth - 1]}_out p where p.cliente = t.cliente and p.id_origem = {parent} and p.outcome = 'loaded'"
+    is_loaded = f"""
+        from {NODE_TABLES[depth - 1]}_out p
+        where p.cliente = t.cliente and p.id_origem = {parent} and p.outcome = 'loaded'
+    """
     return f"""
         {NODE_TABLES[depth]}_out as (
             select '{NODE_TABLES[depth]}' as source_table, cliente, id as id_origem, case
@@ -61,9 +66,11 @@ HIERARCHY_OUTCOMES = f"""
 """
 
 INTERACTION_STATES = """
-    select distinct s.cliente, s.id as id_origem, s.type as interaction_type, s.statusable_type as struct_interaction_type,
+    select distinct s.cliente, s.id as id_origem, s.type as interaction_type,
+        s.statusable_type as struct_interaction_type,
         s.statusable_id as struct_interaction_id,
-        case when s.in_response_to_id is null then 'none' when parent.id is null then 'missing' else 'found' end as parent_state,
+        case when s.in_response_to_id is null then 'none' when parent.id is null then 'missing'
+            else 'found' end as parent_state,
         case when s.user_id is null then 'none' when author.id is null then 'missing' else 'found' end as author_state,
         parent.id as parent_origem, author.id as author_origem
     from statuses s

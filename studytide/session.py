@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -46,11 +47,11 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.set(key, previous)
 
 
-def concurrently(spark: SparkSession, action: Callable, items: Iterable, threads: int = 8) -> list:
+def concurrently(spark: SparkSession, action: Callable, items: Iterable, threads: int = 12) -> list:
     """Run ``action`` on every item with the Spark jobs overlapping; results keep the items' order."""
     with ThreadPoolExecutor(threads) as pool:
-        # Wrapped per item, so that each gets its own copy of the caller's job group and tags.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Wrapped per item, so that each gets its own copy of the caller's job group and scratch scope.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 
 

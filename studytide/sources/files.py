@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -20,7 +25,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/studytide/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/studytide/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    in_scope = _scratch_in_scope.get()
+    if in_scope is not None:
+        in_scope.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside a block when it ends; no DataFrame may read them afterwards."""
+    made: list[str] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for path in made:
+            system, folder = _locate(spark, path)
+            system.delete(folder, True)
 
 
 def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
@@ -40,15 +63,18 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_class(path)
-        self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.spark, self.path = spark, path
+        self._system, self._root = _locate(spark, path)
 
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder does not exist."""
@@ -58,16 +84,15 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._path_class(self._root, name))
+        stream = self._system.open(self._root.suffix(f"/{name}"))
         try:
-            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Add a file that readers see either whole or not at all; an existing file is never replaced."""
-        pending = self._path_class(self._root, f"_{uuid.uuid4().hex}")
-        target = self._path_class(self._root, name)
+        pending, target = self._root.suffix(f"/_{uuid.uuid4().hex}"), self._root.suffix(f"/{name}")
         stream = self._system.create(pending, False)
         try:
             stream.write(bytearray(text.encode()))

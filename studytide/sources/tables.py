@@ -49,6 +49,7 @@ class Table:
     path: str
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict)
     branch: str = "main"
 
     def draft(self, name: str) -> "Table":
@@ -81,8 +82,7 @@ class Table:
 
     def replace(self, rows: DataFrame, load: Load | None = None, properties: Mapping | None = None) -> None:
         """Make ``rows`` the whole content."""
-        current = self.version()
-        self._write(current, rows, [], load, properties)
+        self._write(self.version(), rows, [], load, properties)
 
     def append(self, rows: DataFrame, load: Load | None = None, properties: Mapping | None = None) -> None:
         """Add ``rows``; the files of earlier rows are not touched."""
@@ -99,13 +99,29 @@ class Table:
         """An unused path, relative to the table, for files that its rows point to."""
         return f"attachments/{uuid.uuid4().hex}"
 
-    def clear(self) -> None:
-        """Make the table empty."""
-        self._commit(Version(number=self.version().number + 1))
+    def publish(self, *drafts: "Table") -> None:
+        """Make the combined content of the drafts this table's content, without moving any data."""
+        combined = Version(number=self.version().number + 1)
+        for part in (draft.version() for draft in drafts):
+            combined = Version(
+                number=combined.number,
+                schema=part.schema or combined.schema,
+                folders=combined.folders + part.folders,
+                loads=combined.loads | part.loads,
+                properties=combined.properties | part.properties,
+            )
+        self._commit(combined)
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that none of the newest versions reads, for a retention policy to expire.
 
-    def publish(self, draft: "Table") -> None:
-        """Make the content of a draft this table's content, without moving any data."""
-        self._commit(replace(draft.version(), number=self.version().number + 1))
+        Those of unpublished drafts are among them, so ask only after the table's last job has finished.
+        """
+        newest = self.version().number
+        kept = (self.version(number) for number in range(max(newest - keep_versions, 0) + 1, newest + 1))
+        used = {folder.partition("/")[0] for version in kept for folder in version.folders}
+        data = Folder(self.spark, f"{self.path}/data")
+        return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
     def _write(
         self, current: Version, rows: DataFrame, kept: list[str], load: Load | None, properties: Mapping | None
@@ -116,7 +132,7 @@ class Table:
         if schema is not None:
             rows = self._conformed(rows, schema)
         folder = f"write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
+        rows.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         written = [folder]
         if self.partition_by:
             written = [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/data/{folder}").names()]

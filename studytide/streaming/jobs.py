@@ -5,6 +5,8 @@ tables that record each micro-batch in the same commit as its rows: a batch that
 stop changes nothing.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,7 +20,7 @@ from studytide.plans.activity.metrics import counter_sums
 from studytide.plans.cube.classification import classify
 from studytide.plans.incremental.merging import BUCKET, bucket_of, merge, summed
 from studytide.plans.incremental.submissions import FirstSubmissions
-from studytide.sources.files import materialize
+from studytide.sources.files import materialize, scratch_scope
 from studytide.sources.replicas import Replicas
 from studytide.sources.schemas import SOURCES
 from studytide.sources.tables import Load, Workspace
@@ -28,7 +30,7 @@ def _source_schema(table: str, *without: str) -> StructType:
     return StructType([field for field in SOURCES[table] if field.name not in without])
 
 
-class _MergingJob:
+class _MergingJob(ABC):
     """A job that folds each micro-batch into stored tables."""
 
     name: str
@@ -41,11 +43,13 @@ class _MergingJob:
         return stream.writeStream.foreachBatch(self._on_batch).option("checkpointLocation", checkpoint)
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        # Stored first, so that the stream's own plan runs once and the merges use the workspace's session.
-        self.apply(materialize(batch, "batch", self.workspace.spark), Load(self.name, number))
+        with scratch_scope(self.workspace.spark):
+            # Stored first, so that the stream's own plan runs once and the merges use the workspace's session.
+            self.apply(materialize(batch, "batch", self.workspace.spark), Load(self.name, number))
 
+    @abstractmethod
     def apply(self, rows: DataFrame, load: Load) -> None:
-        raise NotImplementedError
+        """Fold in the rows of one micro-batch, unless its load has been applied before."""
 
 
 class WeeklyInteractions(_MergingJob):
@@ -159,11 +163,12 @@ class RowClassifier:
         self.workspace, self.model, self.mapping = workspace, model, mapping
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        options = {"path": self.workspace.path(self.name), "checkpointLocation": self.workspace.path(f"checkpoints/{self.name}")}
-        return self._labelled(stream).writeStream.format("parquet").options(**options)
+        path, checkpoint = self.workspace.path(self.name), self.workspace.path(f"checkpoints/{self.name}")
+        return self._labelled(stream).writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
 
     def read(self) -> DataFrame:
-        schema = StructType([*self.schema, *StructType.fromDDL("centroid_id int, distance double, predicted_label string")])
+        added = StructType.fromDDL("centroid_id int, distance double, predicted_label string")
+        schema = StructType([*self.schema, *added])
         return self.workspace.spark.read.schema(schema).parquet(self.workspace.path(self.name))
 
     def _labelled(self, rows: DataFrame) -> DataFrame:

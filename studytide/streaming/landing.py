@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from studytide.session import setting, task_count
 
+# State that never expires must not have to fit in the executors' memory.
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -22,13 +25,17 @@ class Landing:
         rows.select(self.schema.names).write.mode("append").parquet(self.path)
 
     def stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", max_files_per_batch)
+        return reader.parquet(self.path)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume a stream from its checkpoint, process everything that has landed, and stop."""
     # Streams cannot coalesce their shuffles at run time, and fix the partition count at their first start.
-    with setting(spark, "spark.sql.shuffle.partitions", task_count(spark)):
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", task_count(spark)),
+        setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK),
+    ):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -36,7 +43,9 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def backfill(landing: Landing, deliveries: Iterable[DataFrame], writer: Callable[[DataFrame], DataStreamWriter]) -> None:
+def backfill(
+    landing: Landing, deliveries: Iterable[DataFrame], writer: Callable[[DataFrame], DataStreamWriter]
+) -> None:
     """Land the deliveries one after the other, and restart the stream for each."""
     for rows in deliveries:
         landing.deliver(rows)

@@ -8,7 +8,8 @@ from studytide.streaming.queries import STREAM_MODEL
 STREAM_WEEKLY_INTERACTIONS = f"""
     select client, space_id, interaction_date - dayofweek(interaction_date)::int as week_start, {COUNTER_SUMS},
         count(*) as source_rows
-    from (select *, client as cliente from cubo_comentarios) semi join {LEARNER_ROLES} using (cliente, user_id, environment_id)
+    from (select *, client as cliente from cubo_comentarios)
+    semi join {LEARNER_ROLES} using (cliente, user_id, environment_id)
     where space_id is not null and interaction_date is not null
     group by all
 """
@@ -22,9 +23,11 @@ STREAM_FIRST_SUBMISSIONS = """
 
 STREAM_HELP_REPLIES = """
     select request.cliente, request.id as request_id, request.statusable_type, request.statusable_id,
-        count(distinct reply.id) as replies, first(reply.id order by reply.created_at nulls last, reply.id) as first_reply_id,
+        count(distinct reply.id) as replies,
+        first(reply.id order by reply.created_at nulls last, reply.id) as first_reply_id,
         count(reply.id) = 0 as is_open
-    from statuses request left join statuses reply on reply.cliente = request.cliente and reply.in_response_to_id = request.id
+    from statuses request left join statuses reply on reply.cliente = request.cliente
+        and reply.in_response_to_id = request.id
     where request.type = 'Help'
     group by all
 """
@@ -35,6 +38,7 @@ _POINT = ", ".join(
 )
 
 STREAM_CLASSIFY_ROWS = f"""
-    select row_id, list_position(d, list_min(d)) as centroid_id, list_min(d) as distance, {LABELS}[centroid_id] as predicted_label
+    select row_id, list_position(d, list_min(d)) as centroid_id, list_min(d) as distance,
+        {LABELS}[centroid_id] as predicted_label
     from (select row_id, {distances(f"[{_POINT}]", str(STREAM_MODEL["centres"]))} as d from engagement_history)
 """

@@ -28,12 +28,15 @@ BORDER_DAYS = [
     + [(2021, 1, 1), (2021, 5, 15), (2021, 5, 16), (2021, 11, 10), (2021, 11, 11), (2021, 12, 31), (2022, 1, 1)]
 ]
 CATEGORIES = ("silent", "diligent", "talkative", "thriving")
+SUBJECT_CYCLES = {-1: None, 12: 13, 13: 12, 14: 14, 15: 13}
+SIGN_UPS = (None, datetime(2017, 12, 31, 23, 59), datetime(2016, 5, 1), datetime(2018, 1, 1))
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Write every source table; those that are not given are empty, and omitted columns null."""
     for name, schema in SOURCES.items():
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema)), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema))
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -57,6 +60,9 @@ class _Maker:
         seconds = self.random.choice([0, 86_399.999999, self.random.uniform(0, 86_399)])
         return datetime.combine(self.day(), datetime.min.time()) + timedelta(seconds=seconds)
 
+    def count(self, mean: float) -> int:
+        return int(self.random.expovariate(1 / mean)) - (self.random.random() < 0.02)
+
     def add(self, table: str, repeat: float = 0.0, **row) -> dict:
         self.tables[table] += [row] * (2 if self.random.random() < repeat else 1)
         return row
@@ -65,7 +71,8 @@ class _Maker:
         rows = {}
         for key in range(-1, count - 1):
             name = self.random.choice([*NAMES, *NAMES[:4] * 4, LONG_NAME])
-            rows[key] = self.add(table, **{"cliente": tenant, "id": key, "name": name} | {c: f(key) for c, f in columns.items()})
+            made = {column: make(key) for column, make in columns.items()}
+            rows[key] = self.add(table, **{"cliente": tenant, "id": key, "name": name} | made)
         return rows
 
     def tenant(self, tenant: str, size: int) -> None:
@@ -78,7 +85,7 @@ class _Maker:
             tenant,
             5 * size,
             space_id=lambda _: ref(list(spaces)[:-1]),
-            parent_id=lambda key: {-1: None, 12: 13, 13: 12, 14: 14, 15: 13}.get(key, key - 1 if key < 12 else ref([0, 3])),
+            parent_id=lambda key: SUBJECT_CYCLES.get(key, key - 1 if key < 12 else ref([0, 3])),
         )
         lectures = self.nodes(
             "lectures",
@@ -92,12 +99,13 @@ class _Maker:
             "users",
             tenant,
             3 * size + 2,
-            created_at=lambda _: pick([None, datetime(2017, 12, 31, 23, 59), datetime(2016, 5, 1), datetime(2018, 1, 1)]),
+            created_at=lambda _: pick(SIGN_UPS),
             removed=lambda _: pick([None, False, True]),
             login_count=lambda _: pick([None, 0, 7]),
         )
         for _ in range(10 * size):
-            self.add("user_space_associations", 0.2, cliente=tenant, user_id=ref(list(users)), space_id=ref(list(spaces)))
+            user, space = ref(list(users)), ref(list(spaces))
+            self.add("user_space_associations", 0.2, cliente=tenant, user_id=user, space_id=space)
             role = pick(["member"] * 4 + ["teacher", "tutor", "environment_admin", "Teacher", "tutor ", None])
             self.add(
                 "user_environment_associations",
@@ -171,7 +179,7 @@ class _Maker:
             "tipo_agregacao_data": grain,
             "data_inicio": start,
             "data_fim": end,
-            **{name: int(self.random.expovariate(0.25 if social else 2.5)) - (self.random.random() < 0.02) for name in COUNTERS},
+            **{name: self.count(4 if social else 0.4) for name in COUNTERS},
             "assigned_exercises": assigned,
             "submitted_exercises": submitted,
             "performance_rate": rate,
@@ -188,9 +196,9 @@ class _Maker:
             category = pick([*CATEGORIES, "silent", "silent", "silent", "diligent"])
             self.history_row(pick(LEVELS[1:4]), pick(["WEEK", "MONTH", "MONTH", "QUARTER"]), self.maybe(category))
         # A level of one constant, rateless point; one of a single row; and one with more categories than labels.
-        constant = {**dict.fromkeys(COUNTERS, 3), "assigned_exercises": 0, "submitted_exercises": 0, "performance_rate": None}
+        constant = {**dict.fromkeys(COUNTERS, 3), "assigned_exercises": 0, "submitted_exercises": 0}
         for category in ("silent", "silent", "diligent", None):
-            self.history_row("ENV", "MONTH", category, **constant)
+            self.history_row("ENV", "MONTH", category, performance_rate=None, **constant)
         self.history_row("odd/level", "WEEK", "Silent", performance_rate=-0.5)
         for category in (*CATEGORIES, "", "silent ", "silent "):
             self.history_row("LEC", "MONTH", category)

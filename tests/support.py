@@ -1,15 +1,21 @@
-"""Running SQL on a folder of source tables, and comparing results."""
+"""Running SQL on a folder of source tables, comparing results, and brute-force versions of the geometry."""
 
+import io
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from studytide.sources.replicas import source_path
 from studytide.sources.schemas import SOURCES
+from studytide.sources.tables import Table
 
 
 def run_sql(data_dir: str, sql: str, **extra: DataFrame | pa.Table) -> pa.Table:
@@ -26,12 +32,16 @@ def as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
-def sorted_rows(rows: DataFrame | pa.Table, columns: Sequence[str] | None = None) -> list[tuple]:
+def as_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    return as_arrow(rows).to_pandas()
+
+
+def sorted_rows(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, ordered by their exact columns first so that rounding cannot reorder them."""
     table = as_arrow(rows)
-    table = table.select(columns or table.column_names)
-    fields = sorted((field for field in table.schema if not pa.types.is_nested(field.type)), key=lambda f: pa.types.is_floating(f.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in fields])
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    flat.sort(key=lambda field: pa.types.is_floating(field.type))
+    ordered = table.sort_by([(field.name, "ascending") for field in flat])
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
 
 
@@ -44,14 +54,72 @@ def _same(left, right) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order, doubles up to rounding."""
     actual, expected = as_arrow(actual), as_arrow(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema.names == expected.schema.names, (actual.schema, expected.schema)
+    assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
+    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for found, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         if found != wanted and not all(map(_same, found, wanted)):
             pytest.fail(f"columns {actual.column_names}\nfound  {found}\nwanted {wanted}")
 
 
-def stated_queries(queries, statements) -> list:
-    """Test parameters for every query function that has a SQL statement of the same name."""
-    names = [name for name in vars(queries) if not name.startswith("_") and name.islower() and hasattr(statements, name.upper())]
-    return [pytest.param(getattr(queries, name), getattr(statements, name.upper()), id=name) for name in names]
+def assert_covers(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+    """``assert_same_rows`` on just the columns of ``expected``."""
+    assert_same_rows(as_arrow(actual).select(expected.column_names), expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def stopped_at_commit(place: str) -> Iterator[None]:
+    """Expect a block to die just before it commits to a table whose ``<path>@<branch>`` ends with ``place``."""
+    commit = Table._commit
+
+    def commit_or_stop(table: Table, version) -> None:
+        if f"{table.path}@{table.branch}".endswith(place):
+            raise RuntimeError("stopped by the test")
+        commit(table, version)
+
+    with patch.object(Table, "_commit", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def distances(points, others) -> np.ndarray:
+    return np.linalg.norm(np.asarray(points, float)[:, None] - np.asarray(others, float)[None], axis=2)
+
+
+def group_means(points: np.ndarray, groups: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    weights = np.ones(len(points)) if weights is None else weights
+    return np.array([np.average(points[groups == g], axis=0, weights=weights[groups == g]) for g in np.unique(groups)])
+
+
+def share_nearest_own_mean(points, clusters, weights) -> float:
+    points, clusters, weights = np.asarray(points, float), np.asarray(clusters), np.asarray(weights)
+    nearest = np.unique(clusters)[distances(points, group_means(points, clusters, weights)).argmin(axis=1)]
+    return np.average(nearest == clusters, weights=weights)
+
+
+def exact_silhouettes(points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+    scores = []
+    for row, own in zip(distances(points, points), clusters):
+        mates = clusters == own
+        inside = row[mates].sum() / max(mates.sum() - 1, 1)
+        outside = min(row[clusters == other].mean() for other in set(clusters) - {own})
+        scores.append((outside - inside) / max(inside, outside) if mates.sum() > 1 and max(inside, outside) else 0.0)
+    return np.array(scores)
+
+
+def standardise(values: np.ndarray) -> np.ndarray:
+    """Z-scores by the sample deviation; a constant column becomes 0."""
+    varies = np.ptp(values, axis=0) > 0
+    scores = np.zeros(values.shape)
+    if varies.any():
+        scores[:, varies] = (values - values.mean(axis=0))[:, varies] / values[:, varies].std(axis=0, ddof=1)
+    return scores
+
+
+def damp(values) -> np.ndarray:
+    return np.log1p(np.asarray(values, float).clip(min=0))
