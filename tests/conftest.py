@@ -16,6 +16,8 @@ from tests.awkward import awkward_tables, write_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # On a few rows, the JVM's optimising compiler and concurrent collector cost more than they save.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that no result depends on it.
