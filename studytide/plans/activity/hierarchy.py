@@ -14,6 +14,10 @@ from studytide.functions.literals import constant
 from studytide.operators.joins import spread_join
 from studytide.sources.replicas import Replicas
 
+# What identifies a path cut to a level within its tenant: the id and depth of its last node, and the level's
+# depth. Unlike the five context ids these are never null, and they are cheaper to hash and to sort.
+NODE_KEY = ("node_id", "node_depth", "level_depth")
+
 _SCOPE_COLUMNS = (TENANT, *CONTEXT_IDS)
 
 
@@ -102,6 +106,12 @@ def learner_roles(replicas: Replicas, per_environment: bool = True) -> DataFrame
     return roles.groupBy(keys).agg(F.count("*").alias("role_rows"))
 
 
+def learner_enrolments(replicas: Replicas) -> DataFrame:
+    """The ``enrolments`` of users who are learners in the space's environment, with their ``role_rows`` there."""
+    spaces = chains(replicas, "SPA").select(TENANT, *CONTEXT_IDS[:3])
+    return spread_join(enrolled_in(replicas, spaces), learner_roles(replicas), [TENANT, "user_id", "environment_id"])
+
+
 def with_copies(replicas: Replicas, rows: DataFrame, count_once: bool = False) -> DataFrame:
     """Keep the rows of learners and add ``copies``, the weight they have in models and the cube.
 
@@ -117,13 +127,20 @@ def leaf_key() -> Column:
     return F.struct(*CONTEXT_IDS).alias("leaf")
 
 
-def cut_to_levels(paths: DataFrame, levels: Sequence[str], keep: Sequence[str], names: bool = False) -> DataFrame:
-    """Repeat each path once per level as a ``node``: the level and the ids, null below that level."""
-    cuts = [{LEVEL: level, "depth": depth} for depth, level in enumerate(LEVELS) if level in levels]
-
-    def cut(columns: Sequence[str]) -> list[str]:
-        return [f"if(depth >= {depth}, {column}, null) as {column}" for depth, column in enumerate(columns)]
-
-    return paths.select("*", F.inline(constant(cuts, f"array<struct<{LEVEL}:string,depth:int>>"))).selectExpr(
-        *keep, f"struct({LEVEL}, {', '.join(cut(CONTEXT_IDS))}) as node", *(cut(CONTEXT_NAMES) if names else [])
+def cut_to_levels(paths: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Repeat each path once per level, with its ids and names null below that level, and add the ``NODE_KEY``."""
+    cuts = [{LEVEL: level, "level_depth": depth} for depth, level in enumerate(LEVELS) if level in levels]
+    depths = {name: depth for names in (CONTEXT_IDS, CONTEXT_NAMES) for depth, name in enumerate(names)}
+    cut = (
+        f"if(level_depth >= {depths[name]}, {name}, null) as {name}" if name in depths else name
+        for name in paths.columns
+    )
+    return (
+        paths.select("*", F.inline(constant(cuts, f"array<struct<{LEVEL}:string,level_depth:int>>")))
+        .selectExpr(*cut, LEVEL, "level_depth")
+        .selectExpr(
+            "*",
+            f"coalesce({', '.join(reversed(CONTEXT_IDS))}) as node_id",
+            f"{' + '.join(f'int({name} is not null)' for name in CONTEXT_IDS[1:])} as node_depth",
+        )
     )

@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytide.columns import (
     CONTEXT,
     CONTEXT_IDS,
-    CONTEXT_NAMES,
     COUNTERS,
     FEED_TENANT,
     GRAIN,
@@ -29,6 +28,7 @@ from studytide.functions.periods import Calendar
 from studytide.operators.joins import spread_join
 from studytide.operators.series import pack_activity, unpack_activity
 from studytide.plans.activity.hierarchy import (
+    NODE_KEY,
     Scope,
     ScopeTable,
     chains,
@@ -37,6 +37,7 @@ from studytide.plans.activity.hierarchy import (
     exercise_lectures,
     leaf_key,
     leaf_paths,
+    learner_enrolments,
     learner_roles,
 )
 from studytide.session import task_count
@@ -47,7 +48,7 @@ DEFAULT_START, DEFAULT_END = date(2020, 1, 1), date(2021, 12, 31)
 
 ALL_USERS = "ALL USERS"
 ASSIGNED, SUBMITTED = "assigned_exercises", "submitted_exercises"
-SUBMISSION_KEY = (TENANT, "user_id", "exercise_id")
+SUBMISSION_KEY = ("user_id", "exercise_id", TENANT)
 
 
 @dataclass(frozen=True)
@@ -76,22 +77,22 @@ class MetricRequest:
         return Calendar(self.start, self.end, [self.grain] if single else self.grain)
 
     @property
-    def owner(self) -> list[str]:
-        """The columns that say whose activity a row holds."""
-        return ["user_id", TENANT] if self.by_user else [TENANT]
+    def series_key(self) -> list[str]:
+        """The columns that say whose activity in which node a row holds, the most selective first."""
+        return [*(["user_id"] if self.by_user else []), *NODE_KEY, TENANT]
 
 
 def interactions(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Learners' posts, replies, help requests and help replies, with a row for every node and period."""
-    activity = pack_activity(social_facts(replicas, request), [*request.owner, "node"], COUNTERS)
-    return _report(unpack_activity(_series(replicas, request, activity, "left"), request.calendar), request, COUNTERS)
+    series = _series(replicas, request, social_facts(replicas, request), COUNTERS)
+    return _report(unpack_activity(series, request.calendar), request, COUNTERS)
 
 
 def performance(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Assigned and submitted exercises and their ratio, for every period of the nodes with assignments."""
-    activity = pack_activity(academic_facts(replicas, request), [*request.owner, "node"], [SUBMITTED], [ASSIGNED])
-    rows = unpack_series(_series(replicas, request, activity, "inner"), request.calendar)
-    return _report(rows, request, (ASSIGNED, SUBMITTED, RATE))
+    facts, paths = academic_facts(replicas, request), exercise_lectures(replicas)
+    series = _series(replicas, request, facts, [SUBMITTED], [ASSIGNED], paths)
+    return _report(unpack_series(series, request.calendar), request, (ASSIGNED, SUBMITTED, RATE))
 
 
 def engagement(replicas: Replicas, request: MetricRequest) -> DataFrame:
@@ -102,8 +103,7 @@ def engagement(replicas: Replicas, request: MetricRequest) -> DataFrame:
 def engagement_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """``engagement`` in its compact form: one row per owner and node, with an ``activity`` map by slot."""
     facts = social_facts(replicas, request).unionByName(academic_facts(replicas, request), allowMissingColumns=True)
-    activity = pack_activity(facts, [*request.owner, "node"], (*COUNTERS, SUBMITTED), [ASSIGNED])
-    return _series(replicas, request, activity, "left")
+    return _series(replicas, request, facts, (*COUNTERS, SUBMITTED), [ASSIGNED])
 
 
 def unpack_series(series: DataFrame, calendar: Calendar) -> DataFrame:
@@ -130,27 +130,35 @@ def counter_sums(factor: str = "1") -> list[Column]:
 
 
 def social_facts(replicas: Replicas, request: MetricRequest) -> DataFrame:
-    """Counters per owner, node and slot, from the feed rows whose context is an existing leaf path."""
+    """Counters per series and slot, from learners' feed rows whose context is an existing leaf path."""
     feed = request.scope.restrict(dated_feed(replicas, request.calendar))
-    roles, role_key = learner_roles(replicas), [TENANT, "user_id", "environment_id"]
-    if request.by_user:
-        leaves = enrolled_in(replicas, request.scope.restrict(leaf_paths(replicas, reaching="SPA")))
-        leaves = spread_join(leaves, roles, role_key, census=enrolled_in(replicas, chains(replicas, "SPA")))
-        factor = "1" if request.count_once else "enrolment_rows * role_rows"
-        sums = feed.groupBy(*request.owner, leaf_key(), "slot").agg(*counter_sums())
-    else:
-        leaves, factor = request.scope.restrict(chains(replicas, "LEC")), "1"
-        by_author = feed.where("lecture_id is not null").groupBy(TENANT, "user_id", *CONTEXT_IDS, "slot")
-        sums = (
-            spread_join(by_author.agg(*counter_sums()), roles, role_key, census=feed)
-            .groupBy(TENANT, leaf_key(), "slot")
-            .agg(*counter_sums("1" if request.count_once else "role_rows"))
-        )
+    on_leaves = _own_comments if request.by_user else _all_comments
+    facts = cut_to_levels(on_leaves(replicas, request, feed), request.levels)
+    return facts.select(*request.series_key, "slot", *COUNTERS)
+
+
+def _own_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame) -> DataFrame:
+    """Counters per learner, slot and leaf path of the spaces that the learner is enrolled in."""
+    factor = "1" if request.count_once else "enrolment_rows * role_rows"
+    learners = learner_enrolments(replicas).selectExpr("user_id", TENANT, "space_id", f"{factor} as factor")
+    leaves = request.scope.restrict(leaf_paths(replicas, reaching="SPA")).select(TENANT, "space_id", leaf_key())
+    contexts = spread_join(learners, leaves, [TENANT, "space_id"], census=replicas["user_space_associations"])
+    sums = feed.groupBy("user_id", TENANT, *CONTEXT_IDS, "slot").agg(*counter_sums())
     # Either side has at most one row per key and slot, so this join has no hot key.
-    matched = sums.join(
-        leaves.select(*request.owner, leaf_key(), F.expr(f"{factor} as factor")), [*request.owner, "leaf"]
-    ).selectExpr(*request.owner, "leaf.*", "slot", *(f"{name} * factor as {name}" for name in COUNTERS))
-    return cut_to_levels(matched, request.levels, keep=[*request.owner, "slot", *COUNTERS])
+    matched = sums.select("*", leaf_key()).join(contexts.drop("space_id"), ["user_id", TENANT, "leaf"])
+    return matched.withColumns({name: F.expr(f"{name} * factor") for name in COUNTERS})
+
+
+def _all_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame) -> DataFrame:
+    """Counters per slot and lecture, from all learners of its environment, enrolled or not."""
+    lecture = [*reversed(CONTEXT_IDS), TENANT]
+    by_author = feed.where("lecture_id is not null").groupBy("user_id", *lecture, "slot").agg(*counter_sums())
+    return (
+        spread_join(by_author, learner_roles(replicas), [TENANT, "user_id", "environment_id"], census=feed)
+        .groupBy(*lecture, "slot")
+        .agg(*counter_sums("1" if request.count_once else "role_rows"))
+        .join(request.scope.restrict(chains(replicas, "LEC")).select(lecture), lecture)
+    )
 
 
 def first_submissions(results: DataFrame, calendar: Calendar) -> DataFrame:
@@ -167,44 +175,68 @@ def assignments(replicas: Replicas, scope: Scope | ScopeTable = Scope()) -> Data
     return enrolled_in(replicas, scope.restrict(exercise_lectures(replicas)))
 
 
-def assigned_pairs(replicas: Replicas, request: MetricRequest) -> DataFrame:
-    """The distinct (user, exercise) pairs under each node, partitioned for a join on the pair."""
-    pairs = cut_to_levels(assignments(replicas, request.scope), request.levels, keep=SUBMISSION_KEY)
-    return pairs.repartition(*SUBMISSION_KEY).distinct()
+def assigned_pairs(replicas: Replicas, request: MetricRequest, outcomes: DataFrame, how: str) -> DataFrame:
+    """The distinct (user, exercise) pairs under each node, joined to ``outcomes`` on the pair.
+
+    An exercise may serve several of a user's lectures. With those in path order, a lecture brings the pair
+    to just the nodes that it does not share with the lecture before, so the levels need no shuffle each.
+    """
+    pairs = assignments(replicas, request.scope).select(*SUBMISSION_KEY, *CONTEXT_IDS)
+    in_path_order = Window.partitionBy(*SUBMISSION_KEY).orderBy(*CONTEXT_IDS)
+    shared = " + ".join(f"int({name} <=> before.{name})" for name in CONTEXT_IDS)
+    pairs = pairs.withColumn("before", F.lag(leaf_key()).over(in_path_order))
+    pairs = pairs.selectExpr(*SUBMISSION_KEY, *CONTEXT_IDS, f"{shared} as shared_levels")
+    under_nodes = cut_to_levels(pairs.join(outcomes, list(SUBMISSION_KEY), how), request.levels)
+    return under_nodes.where("level_depth >= shared_levels")
 
 
 def academic_facts(replicas: Replicas, request: MetricRequest) -> DataFrame:
-    """Per owner and node, a slotless fact for each assigned pair and a dated one for each submitted pair.
+    """Per series, a slotless fact for each assigned pair and a dated one for each submitted pair.
 
     A lecture without an exercise id counts as assigned for all users together, but not per user.
     """
     firsts = first_submissions(request.scope.restrict(replicas["results"]), request.calendar)
-    pairs = assigned_pairs(replicas, request).join(firsts.drop("result_id"), list(SUBMISSION_KEY), "left")
-    slots = F.concat(F.array(F.lit(None).cast("int")), F.coalesce(request.calendar.slots("submitted_on"), F.array()))
+    firsts = firsts.select(*SUBMISSION_KEY, request.calendar.slots("submitted_on").alias("slots"))
+    pairs = assigned_pairs(replicas, request, firsts, "left")
     countable = "exercise_id is not null" if request.by_user else "true"
-    return pairs.withColumn("slot", F.explode(slots)).selectExpr(
-        *request.owner,
-        "node",
+    return pairs.withColumn("slot", F.expr("explode(array_append(coalesce(slots, array()), int(null)))")).selectExpr(
+        *request.series_key,
         "slot",
         f"bigint(slot is null and {countable}) as {ASSIGNED}",
         f"bigint(slot is not null) as {SUBMITTED}",
     )
 
 
-def _series(replicas: Replicas, request: MetricRequest, activity: DataFrame, how: str) -> DataFrame:
-    """Put names and packed ``activity`` on every node that the request's owners have."""
-    leaves = request.scope.restrict(leaf_paths(replicas, reaching="SPA" if request.by_user else "ENV"))
+VARIANT = "window"
+
+
+def _series(replicas, request, facts, per_period, overall=(), paths=None):
+    if paths is None:
+        paths = leaf_paths(replicas, reaching="SPA" if request.by_user else "ENV")
+    paths = request.scope.restrict(paths).select(TENANT, *CONTEXT)
+    key = request.series_key
     if request.by_user:
-        nodes = cut_to_levels(leaves, request.levels, keep=[TENANT, "space_id"], names=True).distinct()
-        nodes = enrolled_in(replicas, nodes).drop("space_id", "enrolment_rows")
+        nodes = cut_to_levels(paths.withColumn("_space", F.col("space_id")), request.levels).distinct()
+        nodes = nodes.withColumnRenamed("space_id", "_own").withColumnRenamed("_space", "space_id")
+        nodes = enrolled_in(replicas, nodes).drop("space_id", "enrolment_rows").withColumnRenamed("_own", "space_id")
     else:
-        nodes = cut_to_levels(leaves, request.levels, keep=[TENANT], names=True).distinct()
-    key = [*request.owner, "node"]
-    # The periods are unpacked in the stage that starts here, so its width is set explicitly.
-    nodes = nodes.repartition(task_count(nodes.sparkSession), *key).distinct()
-    user = ["user_id", "user_name"] if request.by_user else ["bigint(null) as user_id", f"'{ALL_USERS}' as user_name"]
-    measures = [name for name in activity.columns if name not in key]
-    return nodes.join(activity, key, how).selectExpr(TENANT, *user, "node.*", *CONTEXT_NAMES, *measures)
+        nodes = cut_to_levels(paths, request.levels).distinct().selectExpr("*", "bigint(null) as user_id", f"'{ALL_USERS}' as user_name")
+    about = [c for c in nodes.columns if c not in key]
+    n = task_count(nodes.sparkSession)
+    if VARIANT == "join":
+        return nodes.repartition(n, *key).distinct().join(pack_activity(facts, key, per_period, overall), key, "left").drop(*NODE_KEY)
+    sums = facts.groupBy(*key, "slot").agg(
+        *(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in per_period),
+        *(F.expr(f"sum({name}) as {name}") for name in overall),
+    ).selectExpr(*key, f"if(slot is null, null, struct(slot, struct({', '.join(per_period)}))) as entry", *overall)
+    rows = nodes.select(*key, F.struct(*about).alias("about")).unionByName(sums, allowMissingColumns=True)
+    if VARIANT == "group":
+        rows = rows.groupBy(key).agg(F.expr("any_value(about, true) as about"), F.expr("map_from_entries(collect_list(entry)) as activity"), *(F.sum(x).alias(x) for x in overall))
+        return rows.select(*key, "about.*", "activity", *overall).drop(*NODE_KEY)
+    w = Window.partitionBy(key).orderBy(F.isnull("about"))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.repartition(n, *key).select(*key, "about", F.collect_list("entry").over(whole).alias("entries"), *(F.sum(x).over(whole).alias(x) for x in overall), F.lag(F.lit(1)).over(w).alias("dup"))
+    return rows.where("dup is null").select(*key, "about.*", F.map_from_entries("entries").alias("activity"), *overall).drop(*NODE_KEY)
 
 
 def _report(rows: DataFrame, request: MetricRequest, measures: Sequence[str]) -> DataFrame:
