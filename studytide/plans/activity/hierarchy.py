@@ -94,9 +94,11 @@ def enrolments(replicas: Replicas) -> DataFrame:
     return spread_join(counted, users, [TENANT, "user_id"], census=source)
 
 
-def enrolled_in(replicas: Replicas, paths: DataFrame) -> DataFrame:
-    """Give every enrolled user the ``paths`` of their space. A mass class is spread over many tasks."""
-    return spread_join(enrolments(replicas), paths, [TENANT, "space_id"], census=replicas["user_space_associations"])
+def enrolled_in(replicas: Replicas, paths: DataFrame, space: str = "space_id") -> DataFrame:
+    """Give every enrolled user the ``paths`` whose ``space`` is theirs. A mass class is spread over many tasks."""
+    members = enrolments(replicas).withColumnRenamed("space_id", space)
+    census = replicas["user_space_associations"].withColumnRenamed("space_id", space)
+    return spread_join(members, paths, [TENANT, space], census=census)
 
 
 def learner_roles(replicas: Replicas, per_environment: bool = True) -> DataFrame:

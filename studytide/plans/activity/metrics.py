@@ -84,14 +84,15 @@ class MetricRequest:
 
 def interactions(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Learners' posts, replies, help requests and help replies, with a row for every node and period."""
-    series = _series(replicas, request, social_facts(replicas, request), COUNTERS)
+    activity = pack_activity(social_facts(replicas, request), request.series_key, COUNTERS)
+    series = _series(replicas, request, _leaves(replicas, request), activity)
     return _report(unpack_activity(series, request.calendar), request, COUNTERS)
 
 
 def performance(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Assigned and submitted exercises and their ratio, for every period of the nodes with assignments."""
-    facts, paths = academic_facts(replicas, request), exercise_lectures(replicas)
-    series = _series(replicas, request, facts, [SUBMITTED], [ASSIGNED], paths)
+    activity = pack_activity(academic_facts(replicas, request), request.series_key, [SUBMITTED], [ASSIGNED])
+    series = _series(replicas, request, exercise_lectures(replicas), activity)
     return _report(unpack_series(series, request.calendar), request, (ASSIGNED, SUBMITTED, RATE))
 
 
@@ -103,7 +104,8 @@ def engagement(replicas: Replicas, request: MetricRequest) -> DataFrame:
 def engagement_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """``engagement`` in its compact form: one row per owner and node, with an ``activity`` map by slot."""
     facts = social_facts(replicas, request).unionByName(academic_facts(replicas, request), allowMissingColumns=True)
-    return _series(replicas, request, facts, (*COUNTERS, SUBMITTED), [ASSIGNED])
+    activity = pack_activity(facts, request.series_key, (*COUNTERS, SUBMITTED), [ASSIGNED])
+    return _series(replicas, request, _leaves(replicas, request), activity)
 
 
 def unpack_series(series: DataFrame, calendar: Calendar) -> DataFrame:
@@ -141,7 +143,7 @@ def _own_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame) -
     """Counters per learner, slot and leaf path of the spaces that the learner is enrolled in."""
     factor = "1" if request.count_once else "enrolment_rows * role_rows"
     learners = learner_enrolments(replicas).selectExpr("user_id", TENANT, "space_id", f"{factor} as factor")
-    leaves = request.scope.restrict(leaf_paths(replicas, reaching="SPA")).select(TENANT, "space_id", leaf_key())
+    leaves = request.scope.restrict(_leaves(replicas, request)).select(TENANT, "space_id", leaf_key())
     contexts = spread_join(learners, leaves, [TENANT, "space_id"], census=replicas["user_space_associations"])
     sums = feed.groupBy("user_id", TENANT, *CONTEXT_IDS, "slot").agg(*counter_sums())
     # Either side has at most one row per key and slot, so this join has no hot key.
@@ -207,36 +209,23 @@ def academic_facts(replicas: Replicas, request: MetricRequest) -> DataFrame:
     )
 
 
-VARIANT = "window"
-
-
-def _series(replicas, request, facts, per_period, overall=(), paths=None):
-    if paths is None:
-        paths = leaf_paths(replicas, reaching="SPA" if request.by_user else "ENV")
-    paths = request.scope.restrict(paths).select(TENANT, *CONTEXT)
-    key = request.series_key
+def _series(replicas: Replicas, request: MetricRequest, paths: DataFrame, activity: DataFrame) -> DataFrame:
+    """Put names and packed ``activity`` on every node along ``paths`` that the request's owners have."""
+    paths, key = request.scope.restrict(paths).select(TENANT, *CONTEXT), request.series_key
     if request.by_user:
-        nodes = cut_to_levels(paths.withColumn("_space", F.col("space_id")), request.levels).distinct()
-        nodes = nodes.withColumnRenamed("space_id", "_own").withColumnRenamed("_space", "space_id")
-        nodes = enrolled_in(replicas, nodes).drop("space_id", "enrolment_rows").withColumnRenamed("_own", "space_id")
+        nodes = cut_to_levels(paths.withColumn("class_id", F.col("space_id")), request.levels).distinct()
+        nodes = enrolled_in(replicas, nodes, "class_id").drop("class_id", "enrolment_rows")
     else:
-        nodes = cut_to_levels(paths, request.levels).distinct().selectExpr("*", "bigint(null) as user_id", f"'{ALL_USERS}' as user_name")
-    about = [c for c in nodes.columns if c not in key]
-    n = task_count(nodes.sparkSession)
-    if VARIANT == "join":
-        return nodes.repartition(n, *key).distinct().join(pack_activity(facts, key, per_period, overall), key, "left").drop(*NODE_KEY)
-    sums = facts.groupBy(*key, "slot").agg(
-        *(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in per_period),
-        *(F.expr(f"sum({name}) as {name}") for name in overall),
-    ).selectExpr(*key, f"if(slot is null, null, struct(slot, struct({', '.join(per_period)}))) as entry", *overall)
-    rows = nodes.select(*key, F.struct(*about).alias("about")).unionByName(sums, allowMissingColumns=True)
-    if VARIANT == "group":
-        rows = rows.groupBy(key).agg(F.expr("any_value(about, true) as about"), F.expr("map_from_entries(collect_list(entry)) as activity"), *(F.sum(x).alias(x) for x in overall))
-        return rows.select(*key, "about.*", "activity", *overall).drop(*NODE_KEY)
-    w = Window.partitionBy(key).orderBy(F.isnull("about"))
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.repartition(n, *key).select(*key, "about", F.collect_list("entry").over(whole).alias("entries"), *(F.sum(x).over(whole).alias(x) for x in overall), F.lag(F.lit(1)).over(w).alias("dup"))
-    return rows.where("dup is null").select(*key, "about.*", F.map_from_entries("entries").alias("activity"), *overall).drop(*NODE_KEY)
+        everyone = {"user_id": F.lit(None).cast("long"), "user_name": F.lit(ALL_USERS)}
+        nodes = cut_to_levels(paths, request.levels).distinct().withColumns(everyone)
+    # The periods are unpacked in the stage that starts here, so its width is set explicitly.
+    nodes = nodes.repartition(task_count(nodes.sparkSession), *key).distinct()
+    return nodes.join(activity, key, "left").drop(*NODE_KEY)
+
+
+def _leaves(replicas: Replicas, request: MetricRequest) -> DataFrame:
+    """The paths that have rows: all of them, or per user those with a space to be enrolled in."""
+    return leaf_paths(replicas, reaching="SPA" if request.by_user else "ENV")
 
 
 def _report(rows: DataFrame, request: MetricRequest, measures: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from studytide.functions.periods import WHOLE_RANGE, Calendar
 from studytide.operators.joins import spread_join
 from studytide.operators.ranking import with_global_position
 from studytide.operators.series import pack_activity, unpack_activity
-from studytide.plans.activity.hierarchy import chains, enrolled_in, exercise_lectures, learner_roles
+from studytide.plans.activity.hierarchy import chains, enrolled_in, exercise_lectures, learner_enrolments, learner_roles
 from studytide.plans.activity.metrics import (
     ASSIGNED,
     SUBMISSION_KEY,
@@ -52,10 +52,9 @@ def learner_space_activity(replicas: Replicas, request: MetricRequest) -> DataFr
     """
     request = replace(request, by_user=True, level="SPA")
     key = ["user_id", TENANT, "space_id"]
-    members = enrolled_in(replicas, request.scope.restrict(chains(replicas, "SPA")))
-    learners = spread_join(members, learner_roles(replicas), [TENANT, "user_id", "environment_id"]).select(key)
+    learners = request.scope.restrict(learner_enrolments(replicas)).select(key)
     social = request.scope.restrict(dated_feed(replicas, request.calendar)).select(*key, "slot", *COUNTERS)
-    academic = academic_facts(replicas, request).withColumn("space_id", F.col("node.space_id")).drop("node")
+    academic = academic_facts(replicas, request).withColumnRenamed("node_id", "space_id")
     facts = social.unionByName(academic, allowMissingColumns=True)
     series = learners.repartition(task_count(learners.sparkSession), *key).join(
         pack_activity(facts, key, (*COUNTERS, SUBMITTED), [ASSIGNED]), key, "left"

@@ -65,16 +65,15 @@ class SpaceEngagement:
     def _changes(self, arrivals: Replicas) -> DataFrame:
         calendar = self.request.calendar
         submissions = (
-            assigned_pairs(arrivals, self.request)
-            .join(self.firsts.moves(arrivals["results"]), list(SUBMISSION_KEY))
+            assigned_pairs(arrivals, self.request, self.firsts.moves(arrivals["results"]), "inner")
             .withColumn("slot", F.explode(calendar.slots("day")))
-            .select(TENANT, "user_id", "node", "slot", F.col("change").alias(SUBMITTED))
+            .select(*self.request.series_key, "slot", F.col("change").alias(SUBMITTED))
         )
         starts = constant([period.period_start_date for period in calendar.periods], "array<date>")
         return (
             social_facts(arrivals, self.request)
             .unionByName(submissions, allowMissingColumns=True)
-            .withColumns({"space_id": F.col("node.space_id"), _PERIOD: F.get(starts, "slot")})
+            .withColumns({"space_id": F.col("node_id"), _PERIOD: F.get(starts, "slot")})
             .groupBy(*_KEY)
             .agg(*counter_sums(), F.expr(f"coalesce(sum({SUBMITTED}), 0) as {SUBMITTED}"))
             .where(" or ".join(f"{name} != 0" for name in _MOVING))

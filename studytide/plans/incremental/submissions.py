@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studytide.columns import TENANT
 from studytide.functions.periods import Calendar
 from studytide.plans.activity.metrics import SUBMISSION_KEY
 from studytide.plans.incremental.merging import BUCKET, bucket_of, merge
@@ -30,8 +31,8 @@ class FirstSubmissions:
         self.calendar = calendar
 
     def read(self) -> DataFrame:
-        stored = self.table.read()
-        return stored.selectExpr(*SUBMISSION_KEY, "result_id", "date(created_at) as submitted_on", "attempts")
+        stored = self.table.read().withColumn("submitted_on", F.col("created_at").cast("date"))
+        return stored.select(TENANT, "user_id", "exercise_id", "result_id", "submitted_on", "attempts")
 
     def apply(self, results: DataFrame, load: Load) -> None:
         """Merge a load. Copies of a result share their delivery time, so they always fall in the same load."""
