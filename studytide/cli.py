@@ -1,114 +1,116 @@
-"""Run the recurring engagement jobs from the command line or from a scheduler."""
+"""Run the engagement jobs from the command line or from a scheduler."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from studytide import commands
 from studytide.columns import CONTEXT_IDS, LEVELS
 from studytide.functions.periods import GRAINS
-from studytide.plans.activity import metrics
-from studytide.plans.activity.hierarchy import Scope
-from studytide.plans.cube.config import END, START, TENANT_FILTER, Configuration, jobs_for
-from studytide.plans.cube.jobs import CubeJobs
-from studytide.plans.cube.store import Cube, Lookup, load_summary
-from studytide.plans.warehouse import loads
-from studytide.plans.warehouse.ingest import ingest
-from studytide.plans.warehouse.loader import Warehouse
+from studytide.plans.activity.metrics import DEFAULT_END, DEFAULT_START
 from studytide.session import build_session
 from studytide.sources.files import scratch_scope
-from studytide.sources.replicas import Replicas
 from studytide.sources.tables import Workspace
 
-_METRICS = {"interactions": metrics.interactions, "performance": metrics.performance, "engagement": metrics.engagement}
 _SHOWN_ROWS = 60
 
+_AddCommand = Callable[..., ArgumentParser]
 
-def _replicas(workspace: Workspace, options: Namespace) -> Replicas:
-    return Replicas.from_folder(workspace.spark, options.sources)
 
+def _add_range(command: ArgumentParser, start: date | None = None, end: date | None = None) -> None:
+    command.add_argument("--start", type=date.fromisoformat, default=start, help="first day (default: %(default)s)")
+    command.add_argument("--end", type=date.fromisoformat, default=end, help="last day (default: %(default)s)")
 
-def _node_ids(options: Namespace) -> dict[str, int | None]:
-    return {name: getattr(options, name) for name in CONTEXT_IDS}
 
+def _add_run_date(command: ArgumentParser) -> None:
+    today = datetime.now(UTC).date()
+    command.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today in UTC")
 
-def _configure(workspace: Workspace, options: Namespace) -> DataFrame:
-    """Write the job, parameter and label tables that steer training and classification."""
-    parameters = {START: options.start, END: options.end, TENANT_FILTER: options.tenant}
-    return Configuration(workspace).create(jobs_for(options.level, options.grain), parameters=parameters).jobs.read()
 
+def _add_node_ids(command: ArgumentParser) -> None:
+    for name in CONTEXT_IDS:
+        command.add_argument(f"--{name.replace('_', '-')}", type=int, metavar="ID")
 
-def _retrain(workspace: Workspace, options: Namespace) -> DataFrame:
-    """Train a model per active job and name its clusters. Run this when learners' behaviour has drifted."""
-    return CubeJobs(workspace, _replicas(workspace, options)).retrain()
 
+def _add_coverage(command: ArgumentParser, grains: Sequence[str]) -> None:
+    command.add_argument("--tenant", help="default: all tenants together")
+    command.add_argument("--level", nargs="+", choices=LEVELS, default=LEVELS)
+    command.add_argument("--grain", nargs="+", choices=GRAINS, default=grains)
+    _add_range(command, DEFAULT_START, DEFAULT_END)
 
-def _classify(workspace: Workspace, options: Namespace) -> DataFrame:
-    """Replace the cube with freshly labelled rows. Run this daily; with the same run date it resumes a stopped run."""
-    jobs = CubeJobs(workspace, _replicas(workspace, options))
-    jobs.classify_cube(options.run_date)
-    return load_summary(jobs.cube.read(), options.run_date).drop("appended")
 
+def _add_request(command: ArgumentParser) -> None:
+    command.add_argument("--count-once", action="store_true", help="let repeated enrolments and roles inflate nothing")
+    _add_coverage(command, ("MONTH",))
+    _add_node_ids(command)
 
-def _lookup(workspace: Workspace, options: Namespace) -> DataFrame:
-    """Fetch the cube rows of one tenant, level and grain."""
-    dates = {"start": options.start, "end": options.end}
-    request = Lookup(options.tenant, options.level, options.grain, **_node_ids(options), **dates)
-    return Cube.at(workspace, Configuration(workspace).load().cube_table).lookup(request)
 
+def _add_cube_commands(add: _AddCommand) -> None:
+    _add_coverage(add(commands.configure, reads_sources=False), ("WEEK", "MONTH"))
 
-def _measure(workspace: Workspace, options: Namespace) -> DataFrame:
-    """Compute gap-free social metrics, academic metrics or both, straight from the sources."""
-    request = metrics.MetricRequest(
-        options.start,
-        options.end,
-        by_user=not options.all_users,
-        scope=Scope(options.tenant, **_node_ids(options)),
-        level=options.level,
-        grain=options.grain,
-        count_once=options.count_once,
-    )
-    return _METRICS[options.metrics](_replicas(workspace, options), request)
+    edit = add(commands.edit, reads_sources=False)
+    for switch in ("--switch-on", "--switch-off"):
+        edit.add_argument(switch, nargs="+", choices=LEVELS, default=[])
+    edit.add_argument("--change-grain", nargs=2, choices=GRAINS, metavar=("OLD", "NEW"))
+    edit.add_argument("--range", nargs=2, type=date.fromisoformat, metavar=("START", "END"))
+    for change in ("--rename-label", "--add-label"):
+        edit.add_argument(change, nargs=2, action="append", default=[], metavar=("RANKING", "LABEL"))
 
+    add(commands.retrain)
+    add(commands.relabel)
+    _add_run_date(add(commands.classify))
 
-def _ingest(workspace: Workspace, options: Namespace) -> DataFrame:
-    """Publish checked copies of the sources and set unusable rows aside."""
-    return ingest(options.sources, workspace)
+    lookup = add(commands.lookup, reads_sources=False)
+    lookup.add_argument("--tenant", required=True)
+    lookup.add_argument("--level", required=True, choices=LEVELS)
+    lookup.add_argument("--grain", required=True, choices=GRAINS)
+    _add_node_ids(lookup)
+    _add_range(lookup)
 
 
-def _load_warehouse(workspace: Workspace, options: Namespace) -> DataFrame:
-    """Merge the hierarchy, the users and the posts of all tenants into the shared warehouse."""
-    warehouse, replicas = Warehouse(workspace), _replicas(workspace, options)
-    nodes = loads.load_hierarchy(warehouse, replicas)
-    loads.load_interactions(warehouse, replicas)
-    return nodes.groupBy("source_table", "outcome").count()
+def _add_analysis_commands(add: _AddCommand) -> None:
+    measure = add(commands.measure)
+    measure.add_argument("metrics", choices=commands.METRICS)
+    measure.add_argument("--all-users", action="store_true", help="one row for all users together")
+    _add_request(measure)
 
+    segment = add(commands.segment)
+    segment.add_argument("study", choices=commands.STUDIES)
+    _add_run_date(segment)
 
-def _add_range(command: ArgumentParser, start: date | None = None, end: date | None = None) -> None:
-    command.add_argument("--start", type=date.fromisoformat, default=start, help="first day (default: %(default)s)")
-    command.add_argument("--end", type=date.fromisoformat, default=end, help="last day (default: %(default)s)")
+    add(commands.train_classifier)
+    predict = add(commands.predict)
+    predict.set_defaults(all_users=False)
+    _add_request(predict)
 
+    report = add(commands.report)
+    report.add_argument("name", choices=commands.REPORTS, metavar="name", help="one of the reports below")
+    report.formatter_class = RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name:32}{query.__doc__.splitlines()[0]}" for name, query in commands.REPORTS.items())
 
-def _add_node_ids(command: ArgumentParser) -> None:
-    for name in CONTEXT_IDS:
-        command.add_argument(f"--{name.replace('_', '-')}", type=int, metavar="ID")
 
+def _add_loading_commands(add: _AddCommand) -> None:
+    add(commands.ingest)
+    add(commands.load_warehouse)
 
-def _add_coverage(command: ArgumentParser, grains: Sequence[str]) -> None:
-    command.add_argument("--tenant", help="default: all tenants together")
-    command.add_argument("--level", nargs="+", choices=LEVELS, default=LEVELS)
-    command.add_argument("--grain", nargs="+", choices=GRAINS, default=grains)
-    _add_range(command, metrics.DEFAULT_START, metrics.DEFAULT_END)
+    merge = add(commands.merge)
+    merge.add_argument("table", choices=("monthly-counters", "first-submissions"))
+    merge.add_argument("--load", type=int, required=True, help="number of the load that --sources holds")
+
+    stream = add(commands.stream)
+    stream.add_argument("name", choices=commands.STREAMS)
+    stream.add_argument("--landing", required=True, help="folder in which the job's Parquet files arrive")
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="studytide", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, job: Callable[[Workspace, Namespace], DataFrame], reads_sources: bool = True) -> ArgumentParser:
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+    def add(job: Callable[[Workspace, Namespace], DataFrame], reads_sources: bool = True) -> ArgumentParser:
+        command = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--workspace", required=True, help="folder of the settings, models and results")
         command.add_argument("--save-as", metavar="TABLE", help="store the whole result in the workspace")
@@ -116,28 +118,9 @@ def _parser() -> ArgumentParser:
             command.add_argument("--sources", required=True, help="folder that holds <table>.parquet for each source")
         return command
 
-    _add_coverage(add("configure", _configure, reads_sources=False), ("WEEK", "MONTH"))
-    add("retrain", _retrain)
-    add("classify", _classify).add_argument(
-        "--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today in UTC"
-    )
-
-    lookup = add("lookup", _lookup, reads_sources=False)
-    lookup.add_argument("--tenant", required=True)
-    lookup.add_argument("--level", required=True, choices=LEVELS)
-    lookup.add_argument("--grain", required=True, choices=GRAINS)
-    _add_node_ids(lookup)
-    _add_range(lookup)
-
-    measure = add("measure", _measure)
-    measure.add_argument("metrics", choices=_METRICS)
-    measure.add_argument("--all-users", action="store_true", help="one row for all users together")
-    measure.add_argument("--count-once", action="store_true", help="let repeated enrolments and roles inflate nothing")
-    _add_coverage(measure, ("MONTH",))
-    _add_node_ids(measure)
-
-    add("ingest", _ingest)
-    add("load-warehouse", _load_warehouse)
+    _add_cube_commands(add)
+    _add_analysis_commands(add)
+    _add_loading_commands(add)
     return parser
 
 

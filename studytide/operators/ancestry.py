@@ -1,4 +1,4 @@
-"""Roots and subtree totals of parent-pointer forests, in a number of rounds logarithmic in their depth."""
+"""Roots and subtree totals of parent-pointer forests, in a number of passes logarithmic in their depth."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -11,43 +11,59 @@ from studytide.operators.joins import spread_join
 from studytide.sources.files import materialize
 
 
-def find_roots(nodes: DataFrame) -> tuple[DataFrame, int]:
-    """The ``root_id`` and ``depth`` of every node (tenant, id, parent_id), and the greatest depth.
+def find_roots(nodes: DataFrame, carried: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Every node (tenant, id, parent_id) with its ``carried`` columns, ``root_id`` and ``depth``; and the top depth.
 
     A root has a null parent or one that names no node. Nodes in or leading into a cycle reach no root
-    and are left out. Each round doubles the distance that a node's pointer spans.
+    and are left out. Each pass doubles the distance that a node's pointer spans, and reads only the nodes
+    that were still open, so a few deep threads do not make the whole table move again.
     """
-    ids = nodes.select(TENANT, F.col("id").alias("parent_id"), F.lit(True).alias("has_parent"))
-    step = spread_join(nodes.select(TENANT, "id", "parent_id"), ids, [TENANT, "parent_id"], "left").selectExpr(
-        TENANT,
-        "id",
-        "if(has_parent, parent_id, id) as ancestor",
-        "if(has_parent, 1, 0) as depth",
-        "has_parent is null as rooted",
-    )
-    settled, max_depth = [], 0
+    own = [TENANT, "id", *carried]
+    settled = [nodes.where("parent_id is null").selectExpr(*own, "id as root_id", "0 as depth")]
+    step, max_depth = _to_parents(nodes, own), 0
     while True:
         progress = Observation()
         counts = F.expr("count_if(not rooted) as open"), F.expr("max(if(rooted, depth, null)) as deepest")
         state = materialize(step.observe(progress, *counts), "ancestors")
-        settled.append(state.where("rooted"))
+        settled.append(state.where("rooted").selectExpr(*own, "ancestor as root_id", "depth"))
         deepest = progress.get["deepest"]
         max_depth = max(max_depth, deepest or 0)
-        # Depths have no gaps, so after a round that settles nothing only cycles are left.
+        # Depths have no gaps, so after a pass that settles nothing only cycles are left.
         if deepest is None or progress.get["open"] == 0:
-            break
-        known = reduce(DataFrame.unionByName, settled[:-1], state).toDF(TENANT, "ancestor", "next", "steps", "done")
-        step = spread_join(state.where("not rooted"), known, [TENANT, "ancestor"]).selectExpr(
-            TENANT, "id", "next as ancestor", "depth + steps as depth", "done as rooted"
-        )
-    rooted = reduce(DataFrame.unionByName, settled)
-    return rooted.selectExpr(TENANT, "id", "ancestor as root_id", "depth"), max_depth
+            return reduce(DataFrame.unionByName, settled), max_depth
+        step = _jumped(state, own)
+
+
+def _to_parents(nodes: DataFrame, own: list[str]) -> DataFrame:
+    """The first pointers: a node's ``ancestor`` is its parent, or the node itself if that parent is gone."""
+    children = nodes.where("parent_id is not null").selectExpr(*own, "parent_id as via")
+    parents = nodes.selectExpr(TENANT, "id as via", "parent_id is null as is_top")
+    return spread_join(children, parents, ["via", TENANT], "left").selectExpr(
+        *own,
+        "if(is_top is null, id, via) as ancestor",
+        "int(is_top is not null) as depth",
+        "coalesce(is_top, true) as rooted",
+        "bigint(null) as via",
+        "int(null) as steps",
+    )
+
+
+def _jumped(state: DataFrame, own: list[str]) -> DataFrame:
+    """Move each open node's pointer on by the ``steps`` that its ancestor, ``via``, points ahead.
+
+    An ancestor is either in ``state`` or was settled earlier, in which case a node has just jumped via it.
+    """
+    just_used = state.where("rooted and via is not null").select(TENANT, "via", "ancestor", "steps", "rooted")
+    pointers = state.select(TENANT, "id", "ancestor", "depth", "rooted").union(just_used.distinct())
+    waiting = state.where("not rooted").selectExpr(*own, "ancestor as via", "depth")
+    jumps = spread_join(waiting, pointers.toDF(*just_used.columns), ["via", TENANT])
+    return jumps.selectExpr(*own, "ancestor", "depth + steps as depth", "rooted", "via", "steps")
 
 
 def subtree_totals(nodes: DataFrame, amounts: Sequence[str], max_depth: int) -> DataFrame:
     """Sum ``amounts`` over each node's subtree in a forest (tenant, id, parent_id) without cycles.
 
-    After round r a node holds the total of its descendants fewer than 2^r steps away and points to its
+    After pass r a node holds the total of its descendants fewer than 2^r steps away and points to its
     2^r-th ancestor. No (ancestor, descendant) pairs are listed, so a long chain costs n log n, not n².
     """
     state = nodes.select(TENANT, "id", "parent_id", *amounts)

@@ -1,20 +1,48 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StringType
 
+from studytide.session import task_count
 from studytide.sources.files import source_bytes
 from studytide.sources.frames import collect_small, collect_up_to, local_frame
 
 # Session settings: inputs below the first are joined plainly; a key gets one task per so many rows.
 MIN_BYTES_SETTING = "spark.studytide.skew.minInputBytes"
 SLICE_ROWS_SETTING = "spark.studytide.skew.rowsPerSlice"
-_MIN_BYTES, _SLICE_ROWS = 32 * 2**20, 200_000
+_DEFAULTS = {MIN_BYTES_SETTING: 32 * 2**20, SLICE_ROWS_SETTING: 200_000}
 
 _HOT_KEYS = 10_000  # only the heaviest keys are split, which bounds the broadcast; the rest join as usual
+_FAN_OUT = 32  # a join that multiplies its rows is salted from inputs this many times smaller
+_SLICES_PER_TASK = 4  # enough for the slices of one key to fall evenly on the tasks
+
+
+def _configured(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
+def _hot_keys(census: DataFrame, on: list[str], slices: Column) -> DataFrame:
+    """The keys for which the aggregate ``slices`` is above 1, with that number."""
+    counted = census.groupBy(on).agg(slices.alias("_slices")).where("_slices > 1")
+    return F.broadcast(counted.orderBy(F.desc("_slices"), *on).limit(_HOT_KEYS))
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, on: list[str], name: str) -> DataFrame:
+    """Put each row in one slice of its key. Rows with a null key match nothing, so they may go anywhere."""
+    # Text stays out of the hash, so that names which no one asks for are never read.
+    draw = F.xxhash64(*on, *(f.name for f in rows.schema if not isinstance(f.dataType, MapType | StringType)))
+    keyless = F.expr(" or ".join(f"{column} is null" for column in on))
+    own_slice = F.when(keyless, draw).otherwise(F.pmod(draw, F.coalesce("_slices", F.lit(1))))
+    return rows.join(hot, on, "left").withColumn(name, own_slice).drop("_slices")
+
+
+def _repeated(rows: DataFrame, hot: DataFrame, on: list[str], name: str) -> DataFrame:
+    """Put each row in every slice of its key."""
+    return rows.join(hot, on, "left").withColumn(name, F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))"))
 
 
 def salt_hot_keys(
@@ -26,24 +54,12 @@ def salt_hot_keys(
     dimension rows of those keys are repeated. ``census`` is a table in which the keys can be counted more
     cheaply than in ``rows``, such as the source that ``rows`` is derived from.
     """
-    on, conf = list(on), rows.sparkSession.conf
-    if source_bytes(rows) < int(conf.get(MIN_BYTES_SETTING, str(_MIN_BYTES))):
+    on = list(on)
+    if source_bytes(rows) < _configured(rows, MIN_BYTES_SETTING):
         return rows, dimension, on
-
-    slice_rows = int(conf.get(SLICE_ROWS_SETTING, str(_SLICE_ROWS)))
-    hot = F.broadcast(
-        (rows if census is None else census)
-        .groupBy(on)
-        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *on)
-        .limit(_HOT_KEYS)
-    )
-    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    slices = F.coalesce("_slices", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("_slice", F.pmod(F.xxhash64(*hashable), slices))
-    repeated = dimension.join(hot, on, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop("_slices"), repeated, [*on, "_slice"]
+    slices = F.ceil(F.count("*") / _configured(rows, SLICE_ROWS_SETTING))
+    hot = _hot_keys(rows if census is None else census, on, slices)
+    return _dealt(rows, hot, on, "_slice"), _repeated(dimension, hot, on, "_slice"), [*on, "_slice"]
 
 
 def spread_join(
@@ -59,6 +75,23 @@ def spread_join(
     return joined.drop("_slice", "_slices", "_matched")
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], census: DataFrame | None = None) -> DataFrame:
+    """An inner join with many rows per key on both sides, so that its output is far larger than its input.
+
+    A frequent key is cut into a grid, slices of its left rows against slices of its right rows. The width
+    of the stage is set explicitly, because Spark would size it by the input. ``census`` stands for ``left``.
+    """
+    on, tasks, grid = list(on), task_count(left.sparkSession), []
+    if (source_bytes(left) + source_bytes(right)) * _FAN_OUT >= _configured(left, MIN_BYTES_SETTING):
+        edge, grid = math.isqrt(_configured(left, SLICE_ROWS_SETTING)), ["_row", "_column"]
+        slices = F.least(F.ceil(F.count("*") / edge), F.lit(tasks * _SLICES_PER_TASK))
+        hot_left, hot_right = _hot_keys(left if census is None else census, on, slices), _hot_keys(right, on, slices)
+        left = _repeated(_dealt(left, hot_left, on, "_row"), hot_right, on, "_column").drop("_slices")
+        right = _repeated(_dealt(right, hot_right, on, "_column"), hot_left, on, "_row").drop("_slices")
+    left, right = (side.repartition(tasks, *on, *grid) for side in (left, right))
+    return left.join(right.hint("merge"), on + grid).drop(*grid)
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join per-group statistics to their rows: broadcast if they are few, else by a salted join.
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from studytide.functions import kernels
 from studytide.operators.joins import attach_summary, salt_hot_keys
 from studytide.operators.points import uniform
+from studytide.session import task_count
 from studytide.sources.files import materialize
 from studytide.sources.frames import collect_small
 
@@ -107,7 +108,9 @@ def _search(
     schema = StructType([*queries.select(asked).schema, *candidates.select(carried).schema])
     schema.add("square", "double").add("found", "long").add("is_last", "boolean")
     queries, candidates, key = salt_hot_keys(queries, candidates, [*groups, "cell"])
-    return queries.groupBy(key).cogroup(candidates.groupBy(key)).applyInPandas(search_cell, schema)
+    # A search costs far more than its input suggests, so adaptive execution must not merge these tasks.
+    asking, offered = (side.repartition(task_count(side.sparkSession), *key) for side in (queries, candidates))
+    return asking.groupBy(key).cogroup(offered.groupBy(key)).applyInPandas(search_cell, schema)
 
 
 def _visits(home: DataFrame, groups: Sequence[str], coordinates: list[str], pivots: dict, count: int) -> DataFrame:

@@ -7,11 +7,19 @@ majority, come into being in the final projection.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytide.functions.literals import constant
 from studytide.functions.periods import Calendar
+from studytide.session import task_count
+
+
+def _entries(facts: DataFrame, key: Sequence[str], per_period: Sequence[str], overall: Sequence[str]) -> DataFrame:
+    """The facts summed per key and slot, the ``per_period`` sums as one map ``entry``."""
+    sums = ", ".join(f"coalesce(sum({name}), 0) as {name}" for name in per_period)
+    entry = F.expr(f"if(slot is null, null, struct(slot, struct({sums}))) as entry")
+    return facts.groupBy(*key, "slot").agg(entry, *(F.sum(name).alias(name) for name in overall)).drop("slot")
 
 
 def pack_activity(
@@ -21,14 +29,28 @@ def pack_activity(
 
     The ``overall`` columns are summed over all facts, including those with a null slot.
     """
-    sums = facts.groupBy(*key, "slot").agg(
-        *(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in per_period),
-        *(F.expr(f"sum({name}) as {name}") for name in overall),
-    )
-    entry = f"if(slot is null, null, struct(slot, struct({', '.join(per_period)})))"
-    return sums.groupBy(*key).agg(
-        F.expr(f"map_from_entries(collect_list({entry})) as activity"),
-        *(F.expr(f"sum({name}) as {name}") for name in overall),
+    activity = F.expr("map_from_entries(collect_list(entry)) as activity")
+    entries = _entries(facts, key, per_period, overall)
+    return entries.groupBy(*key).agg(activity, *(F.sum(name).alias(name) for name in overall))
+
+
+def with_activity(
+    holders: DataFrame, facts: DataFrame, key: Sequence[str], per_period: Sequence[str], overall: Sequence[str] = ()
+) -> DataFrame:
+    """The ``holders``, which are unique by key, with their facts packed as by ``pack_activity``.
+
+    One sort stands in for both the grouping and the left join. A window holds at most one row per slot.
+    """
+    entries = _entries(facts, key, per_period, overall)
+    rows = holders.withColumn("is_holder", F.lit(True)).unionByName(entries, allowMissingColumns=True)
+    same_key = Window.partitionBy(*key)
+    packed = {"activity": F.collect_list("entry"), **{name: F.sum(name) for name in overall}}
+    return (
+        # The periods are unpacked in the stage that starts here, so its width is set explicitly.
+        rows.repartition(task_count(rows.sparkSession), *key)
+        .withColumns({name: total.over(same_key) for name, total in packed.items()})
+        .where("is_holder")
+        .select(*holders.columns, F.map_from_entries("activity").alias("activity"), *overall)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studytide.columns import CONTEXT_IDS, COUNTERS, FEED_TENANT, TENANT
 from studytide.functions.periods import Calendar
 from studytide.operators.joins import spread_join
-from studytide.plans.activity.hierarchy import chains, enrolled_in, enrolments, leaf_key, leaf_paths, learner_roles
+from studytide.plans.activity.hierarchy import chains, enrolments, leaf_key, leaf_paths, learner_roles, members_of
 from studytide.sources.replicas import Replicas
 
 _OUTCOME = """
@@ -22,7 +22,7 @@ _OUTCOME = """
 def learner_filter_effects(replicas: Replicas) -> DataFrame:
     """Per environment, the members that the tenant-wide learner filter drops, repeats or lets in from elsewhere."""
     key = [TENANT, "user_id", "environment_id"]
-    members = enrolled_in(replicas, chains(replicas, "SPA")).select(key).distinct()
+    members = members_of(replicas, chains(replicas, "SPA")).select(key).distinct()
     anywhere = learner_roles(replicas, per_environment=False).withColumnRenamed("role_rows", "copies")
     return (
         members.join(learner_roles(replicas), key, "left")

@@ -9,9 +9,9 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytide.columns import CONTEXT_IDS, CONTEXT_NAMES, LEVEL, LEVELS, NODE_TABLES, STAFF_ROLES, TENANT
+from studytide.columns import CONTEXT, CONTEXT_IDS, CONTEXT_NAMES, LEVEL, LEVELS, NODE_TABLES, STAFF_ROLES, TENANT
 from studytide.functions.literals import constant
-from studytide.operators.joins import spread_join
+from studytide.operators.joins import fan_out_join, spread_join
 from studytide.sources.replicas import Replicas
 
 # What identifies a path cut to a level within its tenant: the id and depth of its last node, and the level's
@@ -19,6 +19,7 @@ from studytide.sources.replicas import Replicas
 NODE_KEY = ("node_id", "node_depth", "level_depth")
 
 _SCOPE_COLUMNS = (TENANT, *CONTEXT_IDS)
+_DOWN_TO_SPACE = LEVELS[:3]
 
 
 @dataclass(frozen=True)
@@ -94,11 +95,14 @@ def enrolments(replicas: Replicas) -> DataFrame:
     return spread_join(counted, users, [TENANT, "user_id"], census=source)
 
 
-def enrolled_in(replicas: Replicas, paths: DataFrame, space: str = "space_id") -> DataFrame:
-    """Give every enrolled user the ``paths`` whose ``space`` is theirs. A mass class is spread over many tasks."""
-    members = enrolments(replicas).withColumnRenamed("space_id", space)
-    census = replicas["user_space_associations"].withColumnRenamed("space_id", space)
-    return spread_join(members, paths, [TENANT, space], census=census)
+def members_of(replicas: Replicas, spaces: DataFrame) -> DataFrame:
+    """The ``enrolments`` in ``spaces``, a table with one row per space, with that table's columns."""
+    return spread_join(enrolments(replicas), spaces, [TENANT, "space_id"], census=replicas["user_space_associations"])
+
+
+def enrolled_in(replicas: Replicas, paths: DataFrame) -> DataFrame:
+    """Give every enrolled user the ``paths`` of their space. A mass class is spread over many tasks."""
+    return fan_out_join(enrolments(replicas), paths, ["space_id", TENANT], replicas["user_space_associations"])
 
 
 def learner_roles(replicas: Replicas, per_environment: bool = True) -> DataFrame:
@@ -111,7 +115,7 @@ def learner_roles(replicas: Replicas, per_environment: bool = True) -> DataFrame
 def learner_enrolments(replicas: Replicas) -> DataFrame:
     """The ``enrolments`` of users who are learners in the space's environment, with their ``role_rows`` there."""
     spaces = chains(replicas, "SPA").select(TENANT, *CONTEXT_IDS[:3])
-    return spread_join(enrolled_in(replicas, spaces), learner_roles(replicas), [TENANT, "user_id", "environment_id"])
+    return spread_join(members_of(replicas, spaces), learner_roles(replicas), [TENANT, "user_id", "environment_id"])
 
 
 def with_copies(replicas: Replicas, rows: DataFrame, count_once: bool = False) -> DataFrame:
@@ -146,3 +150,20 @@ def cut_to_levels(paths: DataFrame, levels: Sequence[str]) -> DataFrame:
             f"{' + '.join(f'int({name} is not null)' for name in CONTEXT_IDS[1:])} as node_depth",
         )
     )
+
+
+def user_nodes(replicas: Replicas, paths: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """One row per enrolled user and distinct cut of their spaces' ``paths`` to one of the levels."""
+    upper = [level for level in levels if level in _DOWN_TO_SPACE]
+    lower = [level for level in levels if level not in _DOWN_TO_SPACE]
+
+    def down_to_space() -> DataFrame:
+        spaces = cut_to_levels(paths, ["SPA"]).select(TENANT, *CONTEXT).distinct()
+        return cut_to_levels(members_of(replicas, spaces).drop("enrolment_rows"), upper).distinct()
+
+    def within_space() -> DataFrame:
+        return enrolled_in(replicas, cut_to_levels(paths, lower).distinct()).drop("enrolment_rows")
+
+    if upper and lower:
+        return down_to_space().unionByName(within_space())
+    return down_to_space() if upper else within_space()

@@ -26,7 +26,7 @@ from studytide.columns import (
 )
 from studytide.functions.periods import Calendar
 from studytide.operators.joins import spread_join
-from studytide.operators.series import pack_activity, unpack_activity
+from studytide.operators.series import unpack_activity, with_activity
 from studytide.plans.activity.hierarchy import (
     NODE_KEY,
     Scope,
@@ -39,8 +39,8 @@ from studytide.plans.activity.hierarchy import (
     leaf_paths,
     learner_enrolments,
     learner_roles,
+    user_nodes,
 )
-from studytide.session import task_count
 from studytide.sources.replicas import Replicas
 
 # The range that reports cover unless they are given another.
@@ -84,16 +84,17 @@ class MetricRequest:
 
 def interactions(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Learners' posts, replies, help requests and help replies, with a row for every node and period."""
-    activity = pack_activity(social_facts(replicas, request), request.series_key, COUNTERS)
-    series = _series(replicas, request, _leaves(replicas, request), activity)
+    holders = _holders(replicas, request, _leaves(replicas, request))
+    series = with_activity(holders, social_facts(replicas, request), request.series_key, COUNTERS)
     return _report(unpack_activity(series, request.calendar), request, COUNTERS)
 
 
 def performance(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Assigned and submitted exercises and their ratio, for every period of the nodes with assignments."""
-    activity = pack_activity(academic_facts(replicas, request), request.series_key, [SUBMITTED], [ASSIGNED])
-    series = _series(replicas, request, exercise_lectures(replicas), activity)
-    return _report(unpack_series(series, request.calendar), request, (ASSIGNED, SUBMITTED, RATE))
+    holders = _holders(replicas, request, exercise_lectures(replicas))
+    series = with_activity(holders, academic_facts(replicas, request), request.series_key, [SUBMITTED], [ASSIGNED])
+    rows = unpack_series(series.where(F.col(ASSIGNED).isNotNull()), request.calendar)
+    return _report(rows, request, (ASSIGNED, SUBMITTED, RATE))
 
 
 def engagement(replicas: Replicas, request: MetricRequest) -> DataFrame:
@@ -104,8 +105,8 @@ def engagement(replicas: Replicas, request: MetricRequest) -> DataFrame:
 def engagement_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """``engagement`` in its compact form: one row per owner and node, with an ``activity`` map by slot."""
     facts = social_facts(replicas, request).unionByName(academic_facts(replicas, request), allowMissingColumns=True)
-    activity = pack_activity(facts, request.series_key, (*COUNTERS, SUBMITTED), [ASSIGNED])
-    return _series(replicas, request, _leaves(replicas, request), activity)
+    holders = _holders(replicas, request, _leaves(replicas, request))
+    return with_activity(holders, facts, request.series_key, (*COUNTERS, SUBMITTED), [ASSIGNED]).drop(*NODE_KEY)
 
 
 def unpack_series(series: DataFrame, calendar: Calendar) -> DataFrame:
@@ -143,11 +144,10 @@ def _own_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame) -
     """Counters per learner, slot and leaf path of the spaces that the learner is enrolled in."""
     factor = "1" if request.count_once else "enrolment_rows * role_rows"
     learners = learner_enrolments(replicas).selectExpr("user_id", TENANT, "space_id", f"{factor} as factor")
-    leaves = request.scope.restrict(_leaves(replicas, request)).select(TENANT, "space_id", leaf_key())
-    contexts = spread_join(learners, leaves, [TENANT, "space_id"], census=replicas["user_space_associations"])
+    leaves = request.scope.restrict(_leaves(replicas, request)).select(TENANT, leaf_key())
     sums = feed.groupBy("user_id", TENANT, *CONTEXT_IDS, "slot").agg(*counter_sums())
-    # Either side has at most one row per key and slot, so this join has no hot key.
-    matched = sums.select("*", leaf_key()).join(contexts.drop("space_id"), ["user_id", TENANT, "leaf"])
+    on_leaves = spread_join(sums.select("*", leaf_key()), leaves, [TENANT, "leaf"], census=feed.select("*", leaf_key()))
+    matched = spread_join(on_leaves.drop("leaf"), learners, ["user_id", TENANT, "space_id"], census=feed)
     return matched.withColumns({name: F.expr(f"{name} * factor") for name in COUNTERS})
 
 
@@ -209,18 +209,13 @@ def academic_facts(replicas: Replicas, request: MetricRequest) -> DataFrame:
     )
 
 
-def _series(replicas: Replicas, request: MetricRequest, paths: DataFrame, activity: DataFrame) -> DataFrame:
-    """Put names and packed ``activity`` on every node along ``paths`` that the request's owners have."""
-    paths, key = request.scope.restrict(paths).select(TENANT, *CONTEXT), request.series_key
+def _holders(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> DataFrame:
+    """The owner, ids and names of every series along ``paths``."""
+    paths = request.scope.restrict(paths).select(TENANT, *CONTEXT)
     if request.by_user:
-        nodes = cut_to_levels(paths.withColumn("class_id", F.col("space_id")), request.levels).distinct()
-        nodes = enrolled_in(replicas, nodes, "class_id").drop("class_id", "enrolment_rows")
-    else:
-        everyone = {"user_id": F.lit(None).cast("long"), "user_name": F.lit(ALL_USERS)}
-        nodes = cut_to_levels(paths, request.levels).distinct().withColumns(everyone)
-    # The periods are unpacked in the stage that starts here, so its width is set explicitly.
-    nodes = nodes.repartition(task_count(nodes.sparkSession), *key).distinct()
-    return nodes.join(activity, key, "left").drop(*NODE_KEY)
+        return user_nodes(replicas, paths, request.levels)
+    everyone = {"user_id": F.lit(None).cast("long"), "user_name": F.lit(ALL_USERS)}
+    return cut_to_levels(paths, request.levels).distinct().withColumns(everyone)
 
 
 def _leaves(replicas: Replicas, request: MetricRequest) -> DataFrame:

@@ -9,8 +9,8 @@ from studytide.columns import CONTEXT_IDS, COUNTERS, FEED_TENANT, METRICS, RATE,
 from studytide.functions.periods import WHOLE_RANGE, Calendar
 from studytide.operators.joins import spread_join
 from studytide.operators.ranking import with_global_position
-from studytide.operators.series import pack_activity, unpack_activity
-from studytide.plans.activity.hierarchy import chains, enrolled_in, exercise_lectures, learner_enrolments, learner_roles
+from studytide.operators.series import pack_activity, unpack_activity, with_activity
+from studytide.plans.activity.hierarchy import chains, exercise_lectures, learner_enrolments, learner_roles, members_of
 from studytide.plans.activity.metrics import (
     ASSIGNED,
     SUBMISSION_KEY,
@@ -23,7 +23,6 @@ from studytide.plans.activity.metrics import (
     first_submissions,
     performance,
 )
-from studytide.session import task_count
 from studytide.sources.replicas import Replicas
 from studytide.sources.tables import Table
 
@@ -56,9 +55,7 @@ def learner_space_activity(replicas: Replicas, request: MetricRequest) -> DataFr
     social = request.scope.restrict(dated_feed(replicas, request.calendar)).select(*key, "slot", *COUNTERS)
     academic = academic_facts(replicas, request).withColumnRenamed("node_id", "space_id")
     facts = social.unionByName(academic, allowMissingColumns=True)
-    series = learners.repartition(task_count(learners.sparkSession), *key).join(
-        pack_activity(facts, key, (*COUNTERS, SUBMITTED), [ASSIGNED]), key, "left"
-    )
+    series = with_activity(learners, facts, key, (*COUNTERS, SUBMITTED), [ASSIGNED])
     return (
         unpack_activity(series.fillna(0, [ASSIGNED]), request.calendar)
         .withColumn(RATE, F.try_divide(SUBMITTED, ASSIGNED))
@@ -99,7 +96,7 @@ def _active_slots(replicas: Replicas, request: MetricRequest) -> DataFrame:
         engagement_series(replicas, request),
         learner_roles(replicas),
         [TENANT, "user_id", "environment_id"],
-        census=enrolled_in(replicas, chains(replicas, "SPA")),
+        census=members_of(replicas, chains(replicas, "SPA")),
     )
     is_active = f"greatest({', '.join(f'period.{name}' for name in (*COUNTERS, SUBMITTED))}) > 0"
     active = f"coalesce(sort_array(map_keys(map_filter(activity, (slot, period) -> {is_active}))), array())"

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytide.columns import CATEGORY, CONTEXT_IDS, CONTEXT_NAMES, GRAIN, LEVEL, NODE_TABLES, RATE, TENANT
+from studytide.columns import CONTEXT_IDS, CONTEXT_NAMES, GRAIN, LEVEL, NODE_TABLES, RATE, TENANT
 from studytide.functions.periods import period_start
 from studytide.operators.joins import spread_join
 from studytide.session import run_together, setting, task_count
@@ -23,10 +23,11 @@ _PARTITIONS = (LEVEL, GRAIN, _QUARTER)
 _STORED = declare(**{field.name: field.dataType for field in CUBE}, **{_QUARTER: DATE})
 _OPEN_FILES = 32
 
-# No lookup filters on a name, and keeping statistics of each would take a quarter of the time of a write.
+# Statistics slow a write down, so they are kept only for the columns that readers filter on.
+_FILTERED = (TENANT, *CONTEXT_IDS, "data_inicio", "data_fim", RUN_DATE)
 _WRITE_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
-    **{f"parquet.column.statistics.enabled#{name}": "false" for name in ("user_name", *CONTEXT_NAMES, CATEGORY)},
+    **{f"parquet.column.statistics.enabled#{name}": "false" for name in CUBE.names if name not in _FILTERED},
 }
 
 

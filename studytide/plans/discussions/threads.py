@@ -124,17 +124,12 @@ def thread_shapes(statuses: DataFrame) -> DataFrame:
     A reply whose parent is gone opens a thread of its own and is marked ``orphaned``.
     """
     posts = materialize(distinct_statuses(statuses, PARENT, "type", "user_id"), "posts")
-    roots, _ = find_roots(posts.withColumnRenamed(PARENT, "parent_id"))
-    shapes = (
-        posts.select(TENANT, "id", "user_id")
-        .join(roots, [TENANT, "id"])
-        .groupBy(TENANT, "root_id")
-        .agg(
-            F.expr("count_if(depth > 0) as replies"),
-            F.expr("count_if(depth = 1) as direct_replies"),
-            F.expr("max(depth) as max_depth"),
-            F.expr("count(distinct user_id) as participants"),
-        )
+    members, _ = find_roots(posts.withColumnRenamed(PARENT, "parent_id"), carried=["user_id"])
+    shapes = members.groupBy(TENANT, "root_id").agg(
+        F.expr("count_if(depth > 0) as replies"),
+        F.expr("count_if(depth = 1) as direct_replies"),
+        F.expr("max(depth) as max_depth"),
+        F.expr("count(distinct user_id) as participants"),
     )
     openings = posts.selectExpr(TENANT, "id as root_id", "type as root_type", f"{PARENT} is not null as orphaned")
     return openings.join(shapes, [TENANT, "root_id"])

@@ -9,7 +9,6 @@ from studytide.columns import COUNTERS, METRICS, RATE, TENANT
 from studytide.functions.literals import constant
 from studytide.plans.activity.metrics import (
     ASSIGNED,
-    SUBMISSION_KEY,
     SUBMITTED,
     MetricRequest,
     assigned_pairs,
@@ -32,13 +31,14 @@ class SpaceEngagement:
     """Engagement per user, space and period, stored by period.
 
     Counters add up, and a late attempt moves one submission between two periods, so a refresh needs only
-    the new rows and the stored first submissions. After enrolments or the hierarchy change, build anew.
+    the new rows and the stored first submissions. After enrolments or the hierarchy change, build anew
+    in another workspace.
     """
 
     def __init__(self, workspace: Workspace, request: MetricRequest):
         self.request = replace(request, by_user=True, level="SPA")
         self.table = workspace.table("space_engagement", partition_by=[_PERIOD])
-        self.firsts = FirstSubmissions(workspace, self.request.calendar)
+        self.firsts = FirstSubmissions(workspace, self.request.calendar, "state/space_engagement/first_submissions")
 
     def build(self, replicas: Replicas) -> None:
         """Write the first table of a workspace from all the activity in ``replicas``."""

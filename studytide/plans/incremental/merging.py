@@ -1,17 +1,18 @@
-"""Folding a load into a partitioned table, exactly once."""
+"""Folding a load into a stored table exactly once, without rewriting more of it than the load is worth."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytide.sources.files import materialize, scratch_scope
+from studytide.sources.files import materialize, scratch_scope, source_bytes
 from studytide.sources.frames import collect_small
 from studytide.sources.tables import Load, Table
 
-BUCKET = "bucket"
-_BUCKETS = 8
+# A keyed table is rewritten once its appended loads have made it this much larger, or are this many.
+_MAX_GROWTH, _MAX_PARTS = 1.25, 32
 
 # The days on which a replay of a whole table starts its second and third load.
 REPLAY_CUTS = (date(2021, 1, 1), date(2021, 7, 1))
@@ -27,11 +28,6 @@ def split_by_arrival(
     return [rows.where(lower & upper) for lower, upper in zip(after, before)]
 
 
-def bucket_of(*key: str) -> Column:
-    """A partition value for tables without a date in their key, so that a small load leaves files alone."""
-    return F.pmod(F.xxhash64(*key), F.lit(_BUCKETS)).cast("int").alias(BUCKET)
-
-
 def merge(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load) -> None:
     """Rewrite the partitions that ``changes`` touch; all others keep their files.
 
@@ -50,6 +46,35 @@ def merge(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataF
         table.replace_partitions(combine(changes).hint("rebalance", partition), touched, load)
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """An unpartitioned table of one row per key, in which any load may touch any key.
+
+    ``combine`` reduces rows to one per key. Small loads are appended and combined by the reader; the table
+    is rewritten only when they add up to a good part of it, so that a micro-batch does not cost a rewrite.
+    """
+
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        version = self.table.version()
+        rows = self.table.read(version.number or None)
+        return self.combine(rows) if len(version.folders) > 1 else rows
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows of the given keys. If these are few, the table is scanned but not shuffled."""
+        return self.combine(self.table.read().join(keys, keys.columns, "left_semi"))
+
+    def upsert(self, rows: DataFrame, load: Load) -> None:
+        """Insert new keys and update known ones, unless the load has been applied before."""
+        self.table.append(self.combine(rows), load)
+        version, stored = self.table.version(), self.table.read()
+        last_rewrite = self.table.read(version.number - len(version.folders) + 1)
+        if len(version.folders) > _MAX_PARTS or source_bytes(stored) > _MAX_GROWTH * source_bytes(last_rewrite):
+            self.table.replace(self.combine(stored))
+
+
 def summed(key: Sequence[str], amounts: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A ``combine`` step that adds up ``amounts`` per key."""
     return lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in amounts))

@@ -6,17 +6,15 @@ from pyspark.sql import functions as F
 from studytide.columns import TENANT
 from studytide.functions.periods import Calendar
 from studytide.plans.activity.metrics import SUBMISSION_KEY
-from studytide.plans.incremental.merging import BUCKET, bucket_of, merge
-from studytide.sources.schemas import CLOCK, INT, LONG, TEXT, declare
+from studytide.plans.incremental.merging import KeyedTable
+from studytide.sources.schemas import CLOCK, LONG, TEXT, declare
 from studytide.sources.tables import Load, Workspace
 
-_SCHEMA = declare(
-    cliente=TEXT, user_id=LONG, exercise_id=LONG, result_id=LONG, created_at=CLOCK, attempts=LONG, bucket=INT
-)
+_SCHEMA = declare(cliente=TEXT, user_id=LONG, exercise_id=LONG, result_id=LONG, created_at=CLOCK, attempts=LONG)
 
 
 def _earliest(attempts: DataFrame) -> DataFrame:
-    return attempts.groupBy(*SUBMISSION_KEY, BUCKET).agg(
+    return attempts.groupBy(*SUBMISSION_KEY).agg(
         F.min_by("result_id", F.struct("created_at", "result_id")).alias("result_id"),
         F.min("created_at").alias("created_at"),
         F.sum("attempts").alias("attempts"),
@@ -24,34 +22,36 @@ def _earliest(attempts: DataFrame) -> DataFrame:
 
 
 class FirstSubmissions:
-    """The stored first attempts, optionally among only the results created in a calendar's range."""
+    """The stored first attempts, optionally among only the results created in a calendar's range.
 
-    def __init__(self, workspace: Workspace, calendar: Calendar | None = None):
-        self.table = workspace.table("first_submissions", _SCHEMA, [BUCKET])
+    A job that counts ``moves`` needs a table of its own ``name``, or it would miss the loads of other jobs.
+    """
+
+    def __init__(self, workspace: Workspace, calendar: Calendar | None = None, name: str = "first_submissions"):
+        self.stored = KeyedTable(workspace.table(name, _SCHEMA), _earliest)
         self.calendar = calendar
 
     def read(self) -> DataFrame:
-        stored = self.table.read().withColumn("submitted_on", F.col("created_at").cast("date"))
-        return stored.select(TENANT, "user_id", "exercise_id", "result_id", "submitted_on", "attempts")
+        firsts = self.stored.read().withColumn("submitted_on", F.col("created_at").cast("date"))
+        return firsts.select(TENANT, "user_id", "exercise_id", "result_id", "submitted_on", "attempts")
 
     def apply(self, results: DataFrame, load: Load) -> None:
         """Merge a load. Copies of a result share their delivery time, so they always fall in the same load."""
-        merge(self.table, self._of_load(results), _earliest, load)
+        self.stored.upsert(self._attempts(results).distinct(), load)
 
     def moves(self, results: DataFrame) -> DataFrame:
         """What merging a load would change: ``change`` is +1 on a new first day and -1 on the day it replaces."""
-        arrived = self._of_load(results).selectExpr(*SUBMISSION_KEY, "date(created_at) as new_day")
-        known = self.read().select(*SUBMISSION_KEY, F.col("submitted_on").alias("old_day"))
+        arrived = _earliest(self._attempts(results)).selectExpr(*SUBMISSION_KEY, "date(created_at) as new_day")
+        known = self.stored.matching(arrived.select(*SUBMISSION_KEY))
         return (
-            arrived.join(known, list(SUBMISSION_KEY), "left")
+            arrived.join(known.selectExpr(*SUBMISSION_KEY, "date(created_at) as old_day"), list(SUBMISSION_KEY), "left")
             .where("old_day is null or new_day < old_day")
             .selectExpr(*SUBMISSION_KEY, "stack(2, new_day, 1L, old_day, -1L) as (day, change)")
             .where("day is not null")
         )
 
-    def _of_load(self, results: DataFrame) -> DataFrame:
+    def _attempts(self, results: DataFrame) -> DataFrame:
         usable = results.dropna(subset=["user_id", "exercise_id", "created_at"])
         if self.calendar is not None:
             usable = usable.where(self.calendar.has_instant("created_at"))
-        attempts = usable.select(*SUBMISSION_KEY, F.col("id").alias("result_id"), "created_at").distinct()
-        return _earliest(attempts.select("*", F.lit(1).alias("attempts"), bucket_of(*SUBMISSION_KEY)))
+        return usable.selectExpr(*SUBMISSION_KEY, "id as result_id", "created_at", "1L as attempts")

@@ -11,6 +11,7 @@ from studytide.operators import kmeans
 from studytide.operators import models as cluster_models
 from studytide.operators.points import collapse, importance_sample, weighted_mean
 from studytide.operators.validity import dispersion_indices, silhouettes
+from studytide.session import run_together
 from studytide.sources.files import materialize
 from studytide.sources.frames import collect_small, keyed_frame, local_frame
 
@@ -19,25 +20,36 @@ CLUSTER_COUNTS = range(2, 11)
 _COORDINATES = cluster_models.coordinates_of(METRICS)
 
 
-def kmeans_sweep(points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
-    """K-means for every k in ``counts`` that the points allow, with four measures of its quality."""
-    points = materialize(points.select(*FEATURES, WEIGHT), "points")
-    sample = importance_sample(points, (), FEATURES, kmeans.SEED_SAMPLE).get(())
-    seeds = {(k,): centres for k in counts if sample and len(centres := kmeans.seed_centres(sample, k)) == k}
-    fitted = kmeans.converge(points, (), FEATURES, seeds)
-
-    per_k = points.withColumn("k", F.explode(F.lit([k for (k,) in fitted]).cast("array<int>")))
-    centres = {key: fit.centres for key, fit in fitted.items()}
-    assigned = materialize(kmeans.assign(per_k, ["k"], FEATURES, centres), "assigned")
-    indices = dispersion_indices(assigned, ["k"], "cluster", FEATURES).drop("wcss")
-    overall = F.expr("sum(points * silhouette) / sum(points) as silhouette")
-    separation = silhouettes(assigned, ["k"], "cluster", FEATURES).groupBy("k").agg(overall)
+def kmeans_sweep(
+    points: DataFrame,
+    groups: Sequence[str] = (),
+    coordinates: Sequence[str] = FEATURES,
+    counts: Sequence[int] = CLUSTER_COUNTS,
+) -> DataFrame:
+    """K-means for every group and every k in ``counts`` that its points allow, with four measures of its quality."""
+    points, model = materialize(points.select(*groups, *coordinates, WEIGHT), "points"), [*groups, "k"]
+    seeds = {
+        (*group, k): centres
+        for group, sample in importance_sample(points, groups, coordinates, kmeans.SEED_SAMPLE).items()
+        for k in counts
+        if len(centres := kmeans.seed_centres(sample, k)) == k
+    }
+    fitted = kmeans.converge(points, groups, coordinates, seeds)
+
+    per_k = points.withColumn("k", F.explode(F.lit(list(counts))))
+    assigned = kmeans.assign(per_k, model, coordinates, {key: fit.centres for key, fit in fitted.items()})
+    assigned = materialize(assigned.where("cluster is not null"), "assigned")
+    indices, separation = run_together(
+        points.sparkSession,
+        lambda: dispersion_indices(assigned, model, "cluster", coordinates).drop("wcss"),
+        lambda: silhouettes(assigned, model, "cluster", coordinates),
+    )
     records = {key: {"centres": fit.centres.tolist(), "wcss": fit.costs.sum()} for key, fit in fitted.items()}
     return (
-        keyed_frame(per_k, ["k"], records, "centres array<array<double>>, wcss double")
-        .join(indices, "k")
-        .join(separation, "k")
-        .select("k", "points", "centres", "wcss", "calinski_harabasz", "davies_bouldin", "silhouette")
+        keyed_frame(per_k, model, records, "centres array<array<double>>, wcss double")
+        .join(indices, model)
+        .join(separation.groupBy(model).agg(F.expr("sum(points * silhouette) / sum(points) as silhouette")), model)
+        .select(*model, "points", "centres", "wcss", "calinski_harabasz", "davies_bouldin", "silhouette")
     )
 
 

@@ -34,7 +34,7 @@ from studytide.operators.scaling import fit_min_max, scale
 from studytide.plans.activity.metrics import MetricRequest
 from studytide.plans.cube.queries import RUN_DATE
 from studytide.plans.studies import classifier, clusters, preparation
-from studytide.plans.studies.segments import FILLED_RATE, ROW_KEY, Study, segment
+from studytide.plans.studies.segments import FILLED_RATE, ROW_KEY, Study, segment, sweep_cluster_counts
 from studytide.sources.files import materialize
 from studytide.sources.frames import localize
 from studytide.sources.replicas import Replicas, read_history
@@ -259,6 +259,11 @@ def per_level_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segments(spark, data_dir, UPPER_LEVELS, keys, scores=())
 
 
+def per_level_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many segments the current activity supports at each of the three upper levels."""
+    return sweep_cluster_counts(Replicas.from_folder(spark, data_dir), UPPER_LEVELS)
+
+
 def segment_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment learners per space and quarter, then train a forest that gives new rows the same labels.
 

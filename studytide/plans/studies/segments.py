@@ -1,6 +1,6 @@
 """Segmentation studies: fill, scale, project, cluster, and name the clusters by rule."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -19,6 +19,7 @@ from studytide.operators.rules import explain_with_rules
 from studytide.operators.scaling import fit_min_max, scale
 from studytide.plans.activity.hierarchy import with_copies
 from studytide.plans.activity.metrics import MetricRequest, engagement_series, unpack_series
+from studytide.plans.studies.clusters import kmeans_sweep
 from studytide.session import concurrently, run_together
 from studytide.sources.files import materialize
 from studytide.sources.frames import localize
@@ -44,6 +45,11 @@ class Study:
     on_components: bool = True  # cluster in the plane of the first two principal components
     clusters: int = 4
 
+    @property
+    def coordinates(self) -> Sequence[str]:
+        """The columns in which the study looks for clusters."""
+        return components.SCORES if self.on_components else _SCALED
+
 
 class _Projection(NamedTuple):
     """What each level learns before it is clustered: its features' extremes and its principal components."""
@@ -76,7 +82,7 @@ def segment(replicas: Replicas, study: Study, workspace: Workspace, run_date: da
     projection = _Projection.fit(points, study)
     points = materialize(projection.locate(points), "points")
 
-    coordinates = components.SCORES if study.on_components else _SCALED
+    coordinates = study.coordinates
     centres = {key: fit.centres for key, fit in kmeans.fit_kmeans(points, _LEVEL, coordinates, study.clusters).items()}
     clustered = kmeans.assign(points, _LEVEL, coordinates, centres).fillna(0.0, [FILLED_RATE])
 
@@ -99,6 +105,12 @@ def segment(replicas: Replicas, study: Study, workspace: Workspace, run_date: da
     return run_together(workspace.spark, label_rows, store_models, store_rules)[0]
 
 
+def sweep_cluster_counts(replicas: Replicas, study: Study) -> DataFrame:
+    """Per level, how well two to ten clusters fit the study's prepared rows: the evidence for its ``clusters``."""
+    points = collapse(_filled_rows(replicas, study), [LEVEL, *_INPUTS], "copies")
+    return kmeans_sweep(_Projection.fit(points, study).locate(points), _LEVEL, study.coordinates)
+
+
 def _filled_rows(replicas: Replicas, study: Study) -> DataFrame:
     """The study's rows with their weight and a rate borrowed from the most similar rows where they have none."""
     series = engagement_series(replicas, study.request)

@@ -50,18 +50,18 @@ class Warehouse:
         """
         table = self.table(entity)
         last_key = table.version().properties.get(_LAST_KEY, 0)
-        rows = _checked(entity, staged)
+        rows = census = _checked(entity, staged)
         for column, parent in entity.parents.items():
-            rows = _resolved(rows, column, self.table(ENTITIES[parent]).read(), staged)
+            rows = _resolved(rows, column, self.table(ENTITIES[parent]).read(), census)
             is_orphan = f"outcome = '{LOADED}' and {origin_of(column)} is not null and {column} is null"
             rows = rows.withColumn("outcome", F.expr(f"if({is_orphan}, 'bad_parent', outcome)"))
         rows = _keyed(entity, rows, table.read(), last_key)
         if entity.name in entity.links.values():
-            rows = materialize(rows, "keyed")
+            rows = census = materialize(rows, "keyed")
         own_keys = rows.where(f"{KEY} is not null and _stored is null").select(KEY, *_IDENTITY)
         for column, target in entity.links.items():
             keys = self.table(ENTITIES[target]).read().select(KEY, *_IDENTITY)
-            rows = _resolved(rows, column, keys.unionByName(own_keys) if target == entity.name else keys, staged)
+            rows = _resolved(rows, column, keys.unionByName(own_keys) if target == entity.name else keys, census)
 
         counts = Observation()
         tallies = (F.expr(f"count_if(action = '{action}') as {action}") for action in ("inserted", "updated"))
@@ -109,11 +109,10 @@ def _checked(entity: Entity, staged: DataFrame) -> DataFrame:
     return complete.selectExpr(*_IDENTITY, *values, f"case {verdicts} else '{LOADED}' end as outcome")
 
 
-def _resolved(rows: DataFrame, column: str, targets: DataFrame, staged: DataFrame) -> DataFrame:
+def _resolved(rows: DataFrame, column: str, targets: DataFrame, census: DataFrame) -> DataFrame:
     """Add the foreign key ``column``: the key of the target that the source id names within the tenant."""
     source_id = origin_of(column)
     keys = targets.selectExpr(TENANT, f"{ORIGIN} as {source_id}", f"{KEY} as {column}")
-    census = staged.withColumnRenamed(column, source_id) if column in staged.columns else None
     return spread_join(rows, keys, [TENANT, source_id], "left", census)
 
 

@@ -18,7 +18,7 @@ from studytide.operators.joins import spread_join
 from studytide.plans.activity.hierarchy import learner_roles
 from studytide.plans.activity.metrics import counter_sums
 from studytide.plans.cube.classification import classify
-from studytide.plans.incremental.merging import BUCKET, bucket_of, merge, summed
+from studytide.plans.incremental.merging import KeyedTable, merge, summed
 from studytide.plans.incremental.submissions import FirstSubmissions
 from studytide.sources.files import materialize, scratch_scope
 from studytide.sources.replicas import Replicas
@@ -86,7 +86,7 @@ class MonthlyFirstSubmissions(_MergingJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.firsts = FirstSubmissions(workspace)
+        self.firsts = FirstSubmissions(workspace, name=f"state/{self.name}/first_submissions")
         self.table = workspace.table(self.name, partition_by=["quarter"])
 
     def apply(self, rows: DataFrame, load: Load) -> None:
@@ -118,7 +118,7 @@ class HelpRequests(_MergingJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.table = workspace.table(self.name, partition_by=[BUCKET])
+        self.stored = KeyedTable(workspace.table(self.name), self._tallied)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         relevant = stream.where("type = 'Help' or in_response_to_id is not null")
@@ -134,17 +134,16 @@ class HelpRequests(_MergingJob):
             "1L as replies",
             "struct(created_at is null as undated, created_at, id) as first_reply",
         )
-        events = requests.unionByName(replies, allowMissingColumns=True).select("*", bucket_of(TENANT, "request_id"))
-        merge(self.table, self._tallied(events), self._tallied, load)
+        self.stored.upsert(requests.unionByName(replies, allowMissingColumns=True), load)
 
     @staticmethod
     def _tallied(events: DataFrame) -> DataFrame:
-        return events.groupBy("request_id", TENANT, BUCKET).agg(
+        return events.groupBy("request_id", TENANT).agg(
             F.max("wall").alias("wall"), F.sum("replies").alias("replies"), F.min("first_reply").alias("first_reply")
         )
 
     def read(self) -> DataFrame:
-        requests = self.table.read().where("wall is not null")
+        requests = self.stored.read().where("wall is not null")
         return requests.selectExpr(
             TENANT, "request_id", "wall.*", "replies", "first_reply.id as first_reply_id", "replies = 0 as is_open"
         )

@@ -1,10 +1,14 @@
 import pytest
 
 from studytide.cli import main
+from studytide.columns import CATEGORY
 from studytide.plans.activity.sql import metric_rows
+from studytide.plans.cube.config import Configuration, Job
 from studytide.plans.cube.sql import cube_input
+from studytide.plans.discussions.sql import USER_WALL_POSTS
 from studytide.session import setting
-from tests.support import assert_covers, assert_same_rows, run_sql
+from studytide.streaming.sql import STREAM_FIRST_SUBMISSIONS
+from tests.support import as_pandas, assert_covers, assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -27,6 +31,30 @@ def test_configure_classify_and_look_up(run, workspace, awkward_dir, capsys):
     assert_covers(workspace.table("found").read(), run_sql(awkward_dir, expected))
 
 
+def test_edits_reach_the_settings_and_a_relabel_needs_no_training(run, workspace, awkward_dir):
+    run("configure --level ENV CRS --grain WEEK")
+    run("edit --switch-off CRS --change-grain WEEK YEAR --range 2020-01-01 2020-12-31 --add-label 5 fifth")
+    settings = Configuration(workspace).load()
+    assert (settings.jobs, settings.end.year) == ((Job.of("ENV", "YEAR"),), 2020)
+    run(f"retrain --sources {awkward_dir}")
+    run("edit --rename-label 1 best")
+    run(f"relabel --sources {awkward_dir}")
+    assert {"best", "fifth"} < set(as_pandas(workspace.table(settings.mapping_table).read())[CATEGORY])
+    assert workspace.table("models").version().number == 1
+
+
+def test_a_merge_and_a_stream_of_the_same_results_share_a_workspace(run, workspace, replicas, awkward_dir, tmp_path):
+    replicas["results"].write.parquet(str(tmp_path / "landing"))
+    run(f"merge first-submissions --load 1 --sources {awkward_dir}")
+    run(f"stream first-submissions --landing {tmp_path / 'landing'} --sources {awkward_dir} --save-as counts")
+    assert_same_rows(workspace.table("counts").read(), run_sql(awkward_dir, STREAM_FIRST_SUBMISSIONS))
+
+
+def test_a_report_by_name(run, workspace, awkward_dir):
+    run(f"report user_wall_posts --sources {awkward_dir} --save-as walls")
+    assert_same_rows(workspace.table("walls").read(), run_sql(awkward_dir, USER_WALL_POSTS))
+
+
 def test_measure(run, workspace, awkward_dir):
     run(f"measure engagement --sources {awkward_dir} --all-users --level ENV --grain SEMESTER --save-as totals")
     expected = run_sql(awkward_dir, f"from {metric_rows('SEMESTER', ['ENV'], by_user=False)}")

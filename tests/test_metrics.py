@@ -9,7 +9,7 @@ from studytide.columns import CONTEXT_IDS, GRAIN, RATE
 from studytide.functions.periods import GRAINS
 from studytide.plans.activity import queries, reach, sql
 from studytide.plans.activity.hierarchy import Scope
-from studytide.plans.activity.metrics import ASSIGNED, SUBMITTED, MetricRequest, engagement
+from studytide.plans.activity.metrics import ASSIGNED, SUBMITTED, MetricRequest, engagement, performance
 from studytide.plans.discussions.threads import comment_counters
 from studytide.session import setting
 from studytide.sources.replicas import Replicas
@@ -66,6 +66,11 @@ def test_for_all_users_visitors_post_and_staff_are_assigned(one_class):
     assert measured(one_class, by_user=False) == [(None, 101, 2, 1)]
 
 
+def test_exercises_of_a_class_without_members_are_assigned_to_no_one(one_class):
+    deserted = one_class.replace(user_space_associations=one_class["user_space_associations"].where("user_id < 0"))
+    assert performance(deserted, replace(MARCH, by_user=False)).isEmpty()
+
+
 def test_the_first_submission_is_the_first_within_the_range(one_class):
     assert measured(one_class, start=date(2020, 2, 1))[0] == (LEARNER, 2, 1, 0)
 

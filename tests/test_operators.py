@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytide.operators.ancestry import find_roots, subtree_totals
-from studytide.operators.joins import salt_hot_keys, spread_join
+from studytide.operators.joins import fan_out_join, salt_hot_keys, spread_join
 from studytide.operators.neighbours import nearest_neighbours
 from studytide.operators.quantiles import exact_quantiles, value_counts
 from studytide.operators.ranking import with_global_position, with_shuffled_position
 from studytide.sources.frames import local_frame
-from tests.support import assert_same_rows, sorted_rows
+from tests.support import as_pandas, assert_same_rows, sorted_rows
 
 
 @pytest.fixture
@@ -34,6 +34,19 @@ def test_only_hot_keys_are_split(spark, salted, skewed):
     assert dimension.count() == 89 + 10
 
 
+def test_rows_without_a_key_do_not_gather_in_one_task(spark, salted, skewed):
+    rows, _, keys = salt_hot_keys(skewed, spark.range(90).toDF("key"), ["key"])
+    assert rows.where("key is null").select(keys).distinct().count() == 5
+
+
+def test_a_key_that_is_hot_on_both_sides_fans_out_over_all_tasks(spark, salted, skewed):
+    other = skewed.withColumnRenamed("id", "other")
+    joined = fan_out_join(skewed, other, ["key"])
+    assert_same_rows(joined, skewed.join(other, "key"))
+    tasks = as_pandas(joined.withColumn("task", F.spark_partition_id())).query("key == 0").task
+    assert tasks.value_counts(normalize=True).max() < 0.5
+
+
 def test_global_positions_follow_the_order(spark):
     rows = spark.range(500).selectExpr("id", "id * 7919 % 13 as key").repartition(5)
     ranked = sorted_rows(with_global_position(rows, [F.desc("key"), "id"], "position"))
@@ -73,6 +86,22 @@ def test_a_long_chain_beside_cycles_is_rooted_and_summed(spark):
     assert sorted_rows(totals) == [("t", node, sum(range(node, 33))) for node in range(33)]
 
 
+def test_the_roots_of_a_random_forest_equal_a_walk_up_from_every_node(spark):
+    draw = random.Random(8)
+    parents = {node: draw.choices([node - draw.randint(1, 3), None, -9], [60, 1, 1])[0] for node in range(600)}
+
+    def walk(node: int) -> tuple[int, int]:
+        depth = 0
+        while parents[node] in parents:
+            node, depth = parents[node], depth + 1
+        return node, depth
+
+    nodes = spark.createDataFrame([("t", *link) for link in parents.items()], "cliente string, id long, parent_id long")
+    roots, max_depth = find_roots(nodes, carried=["parent_id"])
+    assert sorted_rows(roots) == [("t", node, parent, *walk(node)) for node, parent in parents.items()]
+    assert max_depth == max(walk(node)[1] for node in parents) > 32
+
+
 @pytest.mark.parametrize("cell_points", [4, 10_000])
 def test_neighbours_equal_a_search_of_all_pairs(spark, salted, cell_points):
     draw = random.Random(3)

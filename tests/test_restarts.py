@@ -8,7 +8,7 @@ from studytide.plans.activity.metrics import MetricRequest
 from studytide.plans.incremental import sql as incremental_sql
 from studytide.plans.incremental.counters import MonthlyCounters
 from studytide.plans.incremental.engagement import SpaceEngagement
-from studytide.plans.incremental.merging import REPLAY_CUTS, split_by_arrival
+from studytide.plans.incremental.merging import REPLAY_CUTS, KeyedTable, split_by_arrival, summed
 from studytide.plans.incremental.submissions import FirstSubmissions
 from studytide.sources.frames import local_frame
 from studytide.sources.schemas import SOURCES
@@ -33,6 +33,24 @@ def test_a_late_earlier_attempt_replaces_the_stored_one_once(spark, workspace):
     assert sorted_rows(firsts.read()) == [("t", 1, 2, 2, date(2020, 3, 1), 2)]
 
 
+def test_a_small_load_is_appended_and_a_large_one_rewrites_the_table(spark, workspace):
+    def ones(count: int):
+        return spark.range(count).selectExpr("xxhash64(id) as key", "1L as total")
+
+    totals = KeyedTable(workspace.table("totals"), summed(["key"], ["total"]))
+    totals.upsert(ones(5000), Load("first"))
+    first_files = set(totals.table.read().inputFiles())
+    for _ in range(2):
+        totals.upsert(ones(2), Load("small"))
+    assert first_files < set(totals.table.read().inputFiles())
+    assert sorted_rows(totals.read().groupBy("total").count()) == [(1, 4998), (2, 2)]
+    assert sorted_rows(totals.matching(ones(3).select("key")).select("total")) == [(1,), (2,), (2,)]
+
+    totals.upsert(ones(6000), Load("large"))
+    assert first_files.isdisjoint(totals.table.read().inputFiles())
+    assert sorted_rows(totals.table.read().groupBy("total").count()) == [(1, 1000), (2, 4998), (3, 2)]
+
+
 def test_a_repeated_load_adds_once_and_leaves_other_months_alone(spark, workspace):
     def feed(*days: date | None):
         rows = ({"client": "t", "interaction_date": day, "posts_amount": 2} for day in days)

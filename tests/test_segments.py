@@ -9,7 +9,7 @@ from studytide.operators import naming
 from studytide.plans.activity.sql import learner_rows, metric_rows
 from studytide.plans.studies import queries
 from studytide.plans.studies.segments import FILLED_RATE, ROW_KEY, segment
-from tests.support import as_pandas, assert_covers, damp, distances, run_sql, share_nearest_own_mean
+from tests.support import as_pandas, assert_covers, damp, distances, exact_silhouettes, run_sql, share_nearest_own_mean
 
 
 def assert_filled_from_nearest(rows: pd.DataFrame) -> None:
@@ -57,6 +57,19 @@ def test_a_study(replicas, awkward_dir, workspace, study, source):
     assert workspace.table("segment_loadings").read().count() == 10 * len(study.request.levels)
 
 
+def test_the_sweep_measures_each_level_on_its_own_rows(spark, replicas, awkward_dir, workspace):
+    rows = as_pandas(segment(replicas, queries.UPPER_LEVELS, workspace, queries.RUN_DATE))
+    rows = rows.loc[rows.index.repeat(rows.copies)]
+    sweep = queries.per_level_cluster_sweep(spark, awkward_dir).collect()
+    assert sorted(fit[:2] for fit in sweep) == [(level, k) for level in ("CRS", "ENV", "SPA") for k in range(2, 11)]
+    for fit in sweep:
+        values = damp(rows.loc[rows[LEVEL] == fit[LEVEL], [*COUNTERS, FILLED_RATE]])
+        points = (values - values.min(axis=0)) / np.ptp(values, axis=0)
+        apart = distances(points, fit.centres)
+        assert (fit.points, fit.wcss) == (len(points), pytest.approx(np.square(apart.min(axis=1)).sum()))
+        assert fit.silhouette == pytest.approx(exact_silhouettes(points, apart.argmin(axis=1)).mean(), abs=0.005)
+
+
 def test_a_cluster_with_most_posts_and_the_lowest_rate_leaves_one_cluster_unnamed(spark):
     clusters = [(0, 9.0, 0.1), (1, 1.0, 0.4), (2, 2.0, 0.8), (3, 3.0, 0.9)]
     means = spark.createDataFrame(clusters, ["cluster", "posts_amount", RATE])

@@ -10,7 +10,7 @@ from studytide.plans.warehouse.ingest import ingest, ingested
 from studytide.plans.warehouse.loader import IntegrityError, Warehouse
 from studytide.sources.schemas import SchemaError
 from tests.awkward import write_tables
-from tests.support import as_pandas, assert_covers, assert_same_rows, run_sql, sorted_rows
+from tests.support import as_pandas, assert_covers, run_sql, sorted_rows
 
 
 @pytest.fixture
