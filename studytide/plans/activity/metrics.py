@@ -31,16 +31,15 @@ from studytide.plans.activity.hierarchy import (
     NODE_KEY,
     Scope,
     ScopeTable,
-    chains,
     cut_to_levels,
     enrolled_in,
-    exercise_lectures,
     leaf_key,
     leaf_paths,
     learner_enrolments,
     learner_roles,
     user_nodes,
 )
+from studytide.sources.files import materialize
 from studytide.sources.replicas import Replicas
 
 # The range that reports cover unless they are given another.
@@ -84,15 +83,17 @@ class MetricRequest:
 
 def interactions(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Learners' posts, replies, help requests and help replies, with a row for every node and period."""
-    holders = _holders(replicas, request, _leaves(replicas, request))
-    series = with_activity(holders, social_facts(replicas, request), request.series_key, COUNTERS)
+    paths = requested_paths(replicas, request)
+    facts = social_facts(replicas, request, paths)
+    series = with_activity(_holders(replicas, request, paths), facts, request.series_key, COUNTERS)
     return _report(unpack_activity(series, request.calendar), request, COUNTERS)
 
 
 def performance(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Assigned and submitted exercises and their ratio, for every period of the nodes with assignments."""
-    holders = _holders(replicas, request, exercise_lectures(replicas))
-    series = with_activity(holders, academic_facts(replicas, request), request.series_key, [SUBMITTED], [ASSIGNED])
+    paths = requested_paths(replicas, request).where("is_exercise")
+    facts = academic_facts(replicas, request, paths)
+    series = with_activity(_holders(replicas, request, paths), facts, request.series_key, [SUBMITTED], [ASSIGNED])
     rows = unpack_series(series.where(F.col(ASSIGNED).isNotNull()), request.calendar)
     return _report(rows, request, (ASSIGNED, SUBMITTED, RATE))
 
@@ -104,11 +105,18 @@ def engagement(replicas: Replicas, request: MetricRequest) -> DataFrame:
 
 def engagement_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """``engagement`` in its compact form: one row per owner and node, with an ``activity`` map by slot."""
-    facts = social_facts(replicas, request).unionByName(academic_facts(replicas, request), allowMissingColumns=True)
-    holders = _holders(replicas, request, _leaves(replicas, request))
+    paths = requested_paths(replicas, request)
+    social, academic = social_facts(replicas, request, paths), academic_facts(replicas, request, paths)
+    holders, facts = _holders(replicas, request, paths), social.unionByName(academic, allowMissingColumns=True)
     return with_activity(holders, facts, request.series_key, (*COUNTERS, SUBMITTED), [ASSIGNED]).drop(*NODE_KEY)
 
 
+def requested_paths(replicas: Replicas, request: MetricRequest) -> DataFrame:
+    """The leaf paths in the request's scope, per user only those with a space. Stored, as every step reads them."""
+    paths = leaf_paths(replicas, reaching="SPA" if request.by_user else "ENV")
+    return materialize(request.scope.restrict(paths), "paths")
+
+
 def unpack_series(series: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per series and period, with the completion rate."""
     return with_rate(unpack_activity(series, calendar))
@@ -132,26 +140,26 @@ def counter_sums(factor: str = "1") -> list[Column]:
     return [F.expr(f"coalesce(sum({name} * {factor}), 0) as {name}") for name in COUNTERS]
 
 
-def social_facts(replicas: Replicas, request: MetricRequest) -> DataFrame:
-    """Counters per series and slot, from learners' feed rows whose context is an existing leaf path."""
+def social_facts(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> DataFrame:
+    """Counters per series and slot, from learners' feed rows whose context is one of the leaf ``paths``."""
     feed = request.scope.restrict(dated_feed(replicas, request.calendar))
     on_leaves = _own_comments if request.by_user else _all_comments
-    facts = cut_to_levels(on_leaves(replicas, request, feed), request.levels)
+    facts = cut_to_levels(on_leaves(replicas, request, feed, paths), request.levels)
     return facts.select(*request.series_key, "slot", *COUNTERS)
 
 
-def _own_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame) -> DataFrame:
+def _own_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame, paths: DataFrame) -> DataFrame:
     """Counters per learner, slot and leaf path of the spaces that the learner is enrolled in."""
     factor = "1" if request.count_once else "enrolment_rows * role_rows"
     learners = learner_enrolments(replicas).selectExpr("user_id", TENANT, "space_id", f"{factor} as factor")
-    leaves = request.scope.restrict(_leaves(replicas, request)).select(TENANT, leaf_key())
+    leaves = paths.select(TENANT, leaf_key())
     sums = feed.groupBy("user_id", TENANT, *CONTEXT_IDS, "slot").agg(*counter_sums())
     on_leaves = spread_join(sums.select("*", leaf_key()), leaves, [TENANT, "leaf"], census=feed.select("*", leaf_key()))
     matched = spread_join(on_leaves.drop("leaf"), learners, ["user_id", TENANT, "space_id"], census=feed)
     return matched.withColumns({name: F.expr(f"{name} * factor") for name in COUNTERS})
 
 
-def _all_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame) -> DataFrame:
+def _all_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame, paths: DataFrame) -> DataFrame:
     """Counters per slot and lecture, from all learners of its environment, enrolled or not."""
     lecture = [*reversed(CONTEXT_IDS), TENANT]
     by_author = feed.where("lecture_id is not null").groupBy("user_id", *lecture, "slot").agg(*counter_sums())
@@ -159,7 +167,7 @@ def _all_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame) -
         spread_join(by_author, learner_roles(replicas), [TENANT, "user_id", "environment_id"], census=feed)
         .groupBy(*lecture, "slot")
         .agg(*counter_sums("1" if request.count_once else "role_rows"))
-        .join(request.scope.restrict(chains(replicas, "LEC")).select(lecture), lecture)
+        .join(paths.select(lecture), lecture)
     )
 
 
@@ -172,18 +180,15 @@ def first_submissions(results: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def assignments(replicas: Replicas, scope: Scope | ScopeTable = Scope()) -> DataFrame:
-    """Every exercise lecture paired with every user enrolled in its space, staff included."""
-    return enrolled_in(replicas, scope.restrict(exercise_lectures(replicas)))
-
-
-def assigned_pairs(replicas: Replicas, request: MetricRequest, outcomes: DataFrame, how: str) -> DataFrame:
-    """The distinct (user, exercise) pairs under each node, joined to ``outcomes`` on the pair.
+def assigned_pairs(
+    replicas: Replicas, request: MetricRequest, paths: DataFrame, outcomes: DataFrame, how: str
+) -> DataFrame:
+    """The distinct (user, exercise) pairs under each node of ``paths``, joined to ``outcomes`` on the pair.
 
     An exercise may serve several of a user's lectures. With those in path order, a lecture brings the pair
     to just the nodes that it does not share with the lecture before, so the levels need no shuffle each.
     """
-    pairs = assignments(replicas, request.scope).select(*SUBMISSION_KEY, *CONTEXT_IDS)
+    pairs = enrolled_in(replicas, paths.where("is_exercise")).select(*SUBMISSION_KEY, *CONTEXT_IDS)
     in_path_order = Window.partitionBy(*SUBMISSION_KEY).orderBy(*CONTEXT_IDS)
     shared = " + ".join(f"int({name} <=> before.{name})" for name in CONTEXT_IDS)
     pairs = pairs.withColumn("before", F.lag(leaf_key()).over(in_path_order))
@@ -192,14 +197,14 @@ def assigned_pairs(replicas: Replicas, request: MetricRequest, outcomes: DataFra
     return under_nodes.where("level_depth >= shared_levels")
 
 
-def academic_facts(replicas: Replicas, request: MetricRequest) -> DataFrame:
+def academic_facts(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> DataFrame:
     """Per series, a slotless fact for each assigned pair and a dated one for each submitted pair.
 
     A lecture without an exercise id counts as assigned for all users together, but not per user.
     """
     firsts = first_submissions(request.scope.restrict(replicas["results"]), request.calendar)
     firsts = firsts.select(*SUBMISSION_KEY, request.calendar.slots("submitted_on").alias("slots"))
-    pairs = assigned_pairs(replicas, request, firsts, "left")
+    pairs = assigned_pairs(replicas, request, paths, firsts, "left")
     countable = "exercise_id is not null" if request.by_user else "true"
     return pairs.withColumn("slot", F.expr("explode(array_append(coalesce(slots, array()), int(null)))")).selectExpr(
         *request.series_key,
@@ -211,18 +216,13 @@ def academic_facts(replicas: Replicas, request: MetricRequest) -> DataFrame:
 
 def _holders(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> DataFrame:
     """The owner, ids and names of every series along ``paths``."""
-    paths = request.scope.restrict(paths).select(TENANT, *CONTEXT)
+    paths = paths.select(TENANT, *CONTEXT)
     if request.by_user:
         return user_nodes(replicas, paths, request.levels)
     everyone = {"user_id": F.lit(None).cast("long"), "user_name": F.lit(ALL_USERS)}
     return cut_to_levels(paths, request.levels).distinct().withColumns(everyone)
 
 
-def _leaves(replicas: Replicas, request: MetricRequest) -> DataFrame:
-    """The paths that have rows: all of them, or per user those with a space to be enrolled in."""
-    return leaf_paths(replicas, reaching="SPA" if request.by_user else "ENV")
-
-
 def _report(rows: DataFrame, request: MetricRequest, measures: Sequence[str]) -> DataFrame:
     """The published column order. The grain is shown only when a request has several."""
     grain = [f"grain as {GRAIN}"] if len(request.calendar.grains) > 1 else []

@@ -10,14 +10,20 @@ from studytide.functions.periods import WHOLE_RANGE, Calendar
 from studytide.operators.joins import spread_join
 from studytide.operators.ranking import with_global_position
 from studytide.operators.series import pack_activity, unpack_activity, with_activity
-from studytide.plans.activity.hierarchy import chains, exercise_lectures, learner_enrolments, learner_roles, members_of
+from studytide.plans.activity.hierarchy import (
+    chains,
+    enrolled_in,
+    exercise_lectures,
+    learner_enrolments,
+    learner_roles,
+    members_of,
+)
 from studytide.plans.activity.metrics import (
     ASSIGNED,
     SUBMISSION_KEY,
     SUBMITTED,
     MetricRequest,
     academic_facts,
-    assignments,
     dated_feed,
     engagement_series,
     first_submissions,
@@ -28,9 +34,9 @@ from studytide.sources.tables import Table
 
 
 def assignment_status(replicas: Replicas, calendar: Calendar) -> DataFrame:
-    """Every assignment with the user's first submission of its exercise in the range, if there is one."""
+    """Every exercise lecture for everyone enrolled in its space, with their first submission in the range, if any."""
     return (
-        assignments(replicas)
+        enrolled_in(replicas, exercise_lectures(replicas))
         .join(first_submissions(replicas["results"], calendar), list(SUBMISSION_KEY), "left")
         .select(TENANT, "user_id", *CONTEXT_IDS, "exercise_id", "result_id", "submitted_on")
     )
@@ -53,7 +59,8 @@ def learner_space_activity(replicas: Replicas, request: MetricRequest) -> DataFr
     key = ["user_id", TENANT, "space_id"]
     learners = request.scope.restrict(learner_enrolments(replicas)).select(key)
     social = request.scope.restrict(dated_feed(replicas, request.calendar)).select(*key, "slot", *COUNTERS)
-    academic = academic_facts(replicas, request).withColumnRenamed("node_id", "space_id")
+    exercises = request.scope.restrict(exercise_lectures(replicas))
+    academic = academic_facts(replicas, request, exercises).withColumnRenamed("node_id", "space_id")
     facts = social.unionByName(academic, allowMissingColumns=True)
     series = with_activity(learners, facts, key, (*COUNTERS, SUBMITTED), [ASSIGNED])
     return (

@@ -14,6 +14,7 @@ from studytide.plans.activity.metrics import (
     assigned_pairs,
     counter_sums,
     engagement,
+    requested_paths,
     social_facts,
 )
 from studytide.plans.incremental.merging import merge
@@ -63,15 +64,15 @@ class SpaceEngagement:
         self.firsts.apply(arrivals["results"], load)
 
     def _changes(self, arrivals: Replicas) -> DataFrame:
-        calendar = self.request.calendar
+        calendar, paths = self.request.calendar, requested_paths(arrivals, self.request)
         submissions = (
-            assigned_pairs(arrivals, self.request, self.firsts.moves(arrivals["results"]), "inner")
+            assigned_pairs(arrivals, self.request, paths, self.firsts.moves(arrivals["results"]), "inner")
             .withColumn("slot", F.explode(calendar.slots("day")))
             .select(*self.request.series_key, "slot", F.col("change").alias(SUBMITTED))
         )
         starts = constant([period.period_start_date for period in calendar.periods], "array<date>")
         return (
-            social_facts(arrivals, self.request)
+            social_facts(arrivals, self.request, paths)
             .unionByName(submissions, allowMissingColumns=True)
             .withColumns({"space_id": F.col("node_id"), _PERIOD: F.get(starts, "slot")})
             .groupBy(*_KEY)
