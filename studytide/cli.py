@@ -75,6 +75,7 @@ def _add_analysis_commands(add: _AddCommand) -> None:
     measure = add(commands.measure)
     measure.add_argument("metrics", choices=commands.METRICS)
     measure.add_argument("--all-users", action="store_true", help="one row for all users together")
+    measure.add_argument("--sorted", action="store_true", help="in presentation order, at the cost of a full sort")
     _add_request(measure)
 
     segment = add(commands.segment)
@@ -98,7 +99,7 @@ def _add_loading_commands(add: _AddCommand) -> None:
 
     merge = add(commands.merge)
     merge.add_argument("table", choices=("monthly-counters", "first-submissions"))
-    merge.add_argument("--load", type=int, required=True, help="number of the load that --sources holds")
+    merge.add_argument("--load", type=int, required=True, help="number of the load in --sources: one span of synced_at")
 
     stream = add(commands.stream)
     stream.add_argument("name", choices=commands.STREAMS)

@@ -10,6 +10,7 @@ from studytide.columns import CATEGORY, CONTEXT_IDS, FEATURES
 from studytide.plans.activity import metrics
 from studytide.plans.activity import queries as activity_reports
 from studytide.plans.activity.hierarchy import Scope
+from studytide.plans.activity.reports import presentation_order
 from studytide.plans.cube import queries as cube_reports
 from studytide.plans.cube.config import END, START, TENANT_FILTER, Configuration, jobs_for
 from studytide.plans.cube.jobs import CubeJobs
@@ -130,7 +131,8 @@ def lookup(workspace: Workspace, options: Namespace) -> DataFrame:
 
 def measure(workspace: Workspace, options: Namespace) -> DataFrame:
     """Compute gap-free social metrics, academic metrics or both, straight from the sources."""
-    return METRICS[options.metrics](_replicas(workspace, options), _request(options))
+    rows = METRICS[options.metrics](_replicas(workspace, options), _request(options))
+    return rows.orderBy(presentation_order(rows)) if options.sorted else rows
 
 
 def segment(workspace: Workspace, options: Namespace) -> DataFrame:

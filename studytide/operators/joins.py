@@ -92,6 +92,14 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], census: D
     return left.join(right.hint("merge"), on + grid).drop(*grid)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    """A copy of ``rows`` that is marked for broadcast, or None if they turn out to be too many."""
+    found = collect_up_to(rows)
+    if found is None:
+        return None
+    return F.broadcast(local_frame(rows.sparkSession, (row.asDict(True) for row in found), rows.schema))
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join per-group statistics to their rows: broadcast if they are few, else by a salted join.
 
@@ -100,8 +108,5 @@ def attach_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> Da
     if not on:
         values = next(iter(collect_small(summary, "table-wide statistics", limit=1)), None)
         return rows.withColumns({f.name: F.lit(values and values[f.name]).cast(f.dataType) for f in summary.schema})
-    found = collect_up_to(summary)
-    if found is None:
-        return spread_join(rows, summary, on, "left")
-    local = local_frame(rows.sparkSession, (row.asDict(True) for row in found), summary.schema)
-    return rows.join(F.broadcast(local), list(on), "left")
+    small = broadcast_if_small(summary)
+    return spread_join(rows, summary, on, "left") if small is None else rows.join(small, list(on), "left")

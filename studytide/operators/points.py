@@ -17,7 +17,6 @@ from studytide.functions.geometry import squared_distance
 from studytide.functions.kernels import by_group
 from studytide.operators.joins import attach_summary
 from studytide.sources.files import materialize
-from studytide.sources.frames import localize
 
 _MAX_SAMPLE_ROWS = 5_000_000
 
@@ -77,7 +76,7 @@ def importance_sample(
         weighted_mean(coordinates).alias("_mean"),
     )
     chosen = (
-        attach_summary(points, localize(totals, "groups to sample"), groups)
+        attach_summary(points, totals.where("_points > 0"), groups)
         .withColumn("_away", squared_distance(coordinates, "_mean"))
         .withColumn("_chance", F.expr(f"least(1, {size} * (1 / _points + {WEIGHT} * (1 / _weight + _away / _spread)))"))
         .where(uniform(F.lit(seed), *coordinates) < F.col("_chance"))

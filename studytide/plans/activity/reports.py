@@ -2,10 +2,10 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytide.columns import CONTEXT_IDS, COUNTERS, FEED_TENANT, METRICS, RATE, TENANT
+from studytide.columns import CONTEXT_IDS, COUNTERS, FEED_TENANT, GRAIN, LEVEL, METRICS, RATE, TENANT
 from studytide.functions.periods import WHOLE_RANGE, Calendar
 from studytide.operators.joins import spread_join
 from studytide.operators.ranking import with_global_position
@@ -70,18 +70,20 @@ def learner_space_activity(replicas: Replicas, request: MetricRequest) -> DataFr
     )
 
 
-def export_in_presentation_order(rows: DataFrame, target: Table) -> DataFrame:
-    """Number per-user rows by name, period, posts and rate, and write them as files in that order."""
-    order = [
-        F.asc_nulls_first("user_name"),
-        "period_start_date",
-        F.desc("posts_amount"),
-        F.desc_nulls_last(RATE),
-        TENANT,
-        "user_id",
-        *(name for name in CONTEXT_IDS if name in rows.columns),
+def presentation_order(rows: DataFrame) -> list[Column | str]:
+    """How metric rows are shown: by name, period, posts and rate, or the best rate first if they have no posts."""
+    leading = [F.asc_nulls_first("user_name"), "period_start_date", F.desc("posts_amount")]
+    identity = [TENANT, "user_id", *CONTEXT_IDS, LEVEL, GRAIN, "period_start_date"]
+    return [
+        *(leading if "posts_amount" in rows.columns else []),
+        *([F.desc_nulls_last(RATE)] if RATE in rows.columns else []),
+        *(name for name in identity if name in rows.columns),
     ]
-    target.replace(with_global_position(rows, order, "report_position"))
+
+
+def export_in_presentation_order(rows: DataFrame, target: Table) -> DataFrame:
+    """Number metric rows in their ``presentation_order``, and write them as files in that order."""
+    target.replace(with_global_position(rows, presentation_order(rows), "report_position"))
     return target.read()
 
 

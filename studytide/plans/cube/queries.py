@@ -113,7 +113,7 @@ def cube_lookup_course(spark: SparkSession, data_dir: str) -> DataFrame:
     cube = store.history_as_cube(read_history(spark, data_dir))
     requests = most_frequent(cube.where(F.col(LEVEL) == "CRS"), "course_id").toDF("tenant", "course")
     requests = requests.withColumn("grain", F.explode(F.lit(["MONTH", "WEEK"])))
-    request = store.Lookup(requests.tenant, "CRS", requests.grain, course_id=requests.course)
+    request = store.Lookup(F.col("tenant"), "CRS", F.col("grain"), course_id=F.col("course"))
     return store.lookup_many(cube, requests, request)
 
 
@@ -123,7 +123,7 @@ def cube_lookup_space_half_year(spark: SparkSession, data_dir: str) -> DataFrame
     half_year = {"start": date(2018, 7, 1), "end": date(2018, 12, 31)}
     any_tenant = store.lookup(cube, store.Lookup(F.col(TENANT), "SUB", "MONTH", **half_year))
     requests = most_frequent(any_tenant, "space_id").toDF("tenant", "space")
-    request = store.Lookup(requests.tenant, "SUB", "MONTH", space_id=requests.space, **half_year)
+    request = store.Lookup(F.col("tenant"), "SUB", "MONTH", space_id=F.col("space"), **half_year)
     return store.lookup_many(cube, requests, request)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from studytide.columns import CONTEXT_IDS, CONTEXT_NAMES, GRAIN, LEVEL, NODE_TABLES, RATE, TENANT
 from studytide.functions.periods import period_start
-from studytide.operators.joins import spread_join
-from studytide.session import run_together, setting, task_count
+from studytide.operators.joins import broadcast_if_small, spread_join
+from studytide.session import run_together, setting
 from studytide.sources.replicas import Replicas
 from studytide.sources.schemas import CUBE, DATE, check_schema, declare
 from studytide.sources.tables import Load, Table, Workspace
@@ -73,8 +73,9 @@ def lookup(rows: DataFrame, request: Lookup) -> DataFrame:
 
 
 def lookup_many(rows: DataFrame, requests: DataFrame, request: Lookup) -> DataFrame:
-    """The cube rows that match any row of ``requests``, to whose columns ``request`` refers."""
-    return rows.join(requests, request.condition(), "left_semi")
+    """The cube rows that match any row of ``requests``, to whose columns ``request`` refers by name."""
+    small = broadcast_if_small(requests)
+    return rows.join(requests if small is None else small, request.condition(), "left_semi")
 
 
 @dataclass(frozen=True)
@@ -161,9 +162,10 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
 
 
 def clustered(rows: DataFrame) -> DataFrame:
-    """Cube rows in evenly sized ranges that each touch few partitions and few tenants."""
-    order = [LEVEL, GRAIN, period_start("data_inicio", "QUARTER"), TENANT, *CONTEXT_IDS, "user_id", "data_inicio"]
-    return rows.repartitionByRange(task_count(rows.sparkSession), *order).sortWithinPartitions(*order)
+    """Cube rows in evenly sized tasks that each touch few partitions and few tenants, however many are equal."""
+    together = [*_PARTITIONS, TENANT]
+    balanced = rows.withColumn(_QUARTER, period_start("data_inicio", "QUARTER")).hint("rebalance", *together)
+    return balanced.sortWithinPartitions(*together, *CONTEXT_IDS, "user_id", "data_inicio").drop(_QUARTER)
 
 
 def history_as_cube(history: DataFrame) -> DataFrame:

@@ -24,6 +24,14 @@ SECONDS_PER_DAY = 86_400
 # The walls that belong to a hierarchy node: that node's level and id column.
 _WALL_NODES = {"Space": ("SPA", "space_id"), "Lecture": ("LEC", "lecture_id")}
 
+# What each counter counts; for a reply, ``type`` is that of its parent.
+_COUNTED = {
+    "posts_amount": f"{PARENT} is null and type != 'Help'",
+    "post_replies_amount": f"{PARENT} is not null and type != 'Help'",
+    "help_requests_amount": f"{PARENT} is null and type = 'Help'",
+    "help_request_replies_amount": f"{PARENT} is not null and type = 'Help'",
+}
+
 
 def distinct_statuses(statuses: DataFrame, *columns: str) -> DataFrame:
     """One row per status with its tenant, id and the given columns."""
@@ -141,29 +149,30 @@ def comment_counters(replicas: Replicas) -> DataFrame:
     An opening post counts by its own type and wall, a reply by those of its parent.
     """
     statuses = replicas["statuses"].withColumn("interaction_date", F.col("created_at").cast("date"))
-    author_day = ["user_id", "interaction_date"]
-    countable = statuses.dropna(subset=["user_id", "created_at"])
-    on_node_wall = F.col("statusable_type").isin(*_WALL_NODES)
-
-    openings = countable.where(F.col(PARENT).isNull() & on_node_wall & F.col("type").isin("Activity", "Help"))
-    openings = distinct_statuses(openings, *author_day, *WALL, "type").withColumn("is_reply", F.lit(False))
-    replies = countable.where(F.col(PARENT).isNotNull())
-    parents = statuses.where(on_node_wall & F.col("type").isin("Activity", "Answer", "Help"))
+    author_day, place = ["user_id", "interaction_date"], [*CONTEXT_IDS, "type"]
+
+    walls = _walls(replicas, "Space").unionByName(_walls(replicas, "Lecture"), allowMissingColumns=True)
+    posts = statuses.where(F.col("statusable_type").isin(*_WALL_NODES)).where("type in ('Activity', 'Answer', 'Help')")
+    located = spread_join(
+        distinct_statuses(posts, *author_day, *WALL, PARENT, "type"),
+        walls.select(TENANT, *WALL, *CONTEXT_IDS),
+        [TENANT, *WALL],
+        census=posts,
+    )
+    openings = located.where(f"{PARENT} is null and type != 'Answer'").drop(*WALL)
+    answers = statuses.where(F.col(PARENT).isNotNull())
     replies = spread_join(
-        distinct_statuses(replies, *author_day, PARENT),
-        distinct_statuses(parents, *WALL, "type").withColumnRenamed("id", PARENT),
+        distinct_statuses(answers, *author_day, PARENT),
+        located.select(TENANT, F.col("id").alias(PARENT), *place),
         [TENANT, PARENT],
-        census=replies,
+        census=answers,
     )
-    kinds = [f"{reply} and type {is_help} 'Help'" for is_help in ("!=", "=") for reply in ("not is_reply", "is_reply")]
-    daily = (
-        openings.unionByName(replies.drop(PARENT).withColumn("is_reply", F.lit(True)))
-        .groupBy(TENANT, *author_day, *WALL)
-        .agg(*(F.expr(f"count_if({kind}) as {name}") for kind, name in zip(kinds, COUNTERS)))
+    return (
+        openings.unionByName(replies)
+        .where("user_id is not null and interaction_date is not null")
+        .groupBy(F.col(TENANT).alias(FEED_TENANT), "user_id", *CONTEXT_IDS, "interaction_date")
+        .agg(*(F.expr(f"count_if({condition}) as {name}") for name, condition in _COUNTED.items()))
     )
-    walls = _walls(replicas, "Space").unionByName(_walls(replicas, "Lecture"), allowMissingColumns=True)
-    located = spread_join(daily, walls.select(TENANT, *WALL, *CONTEXT_IDS), [TENANT, *WALL], census=parents)
-    return located.selectExpr(f"{TENANT} as {FEED_TENANT}", "user_id", *CONTEXT_IDS, "interaction_date", *COUNTERS)
 
 
 def reconcile_counters(feed: DataFrame, derived: DataFrame) -> DataFrame:

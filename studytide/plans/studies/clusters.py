@@ -1,6 +1,7 @@
 """Choosing the number of clusters, and models that start from existing categories."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from studytide.operators import kmeans
 from studytide.operators import models as cluster_models
 from studytide.operators.points import collapse, importance_sample, weighted_mean
 from studytide.operators.validity import dispersion_indices, silhouettes
-from studytide.session import run_together
+from studytide.session import run_together, task_count
 from studytide.sources.files import materialize
 from studytide.sources.frames import collect_small, keyed_frame, local_frame
 
@@ -36,7 +37,8 @@ def kmeans_sweep(
     }
     fitted = kmeans.converge(points, groups, coordinates, seeds)
 
-    per_k = points.withColumn("k", F.explode(F.lit(list(counts))))
+    spread_out = points.repartition(task_count(points.sparkSession), *coordinates)
+    per_k = spread_out.withColumn("k", F.explode(F.lit(list(counts))))
     assigned = kmeans.assign(per_k, model, coordinates, {key: fit.centres for key, fit in fitted.items()})
     assigned = materialize(assigned.where("cluster is not null"), "assigned")
     indices, separation = run_together(
@@ -53,8 +55,15 @@ def kmeans_sweep(
     )
 
 
-def _category_centres(rows: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, DataFrame, dict, dict]:
-    """Standardised points, their statistics, and per group its categories in order and their mean points."""
+class CategoryCentres(NamedTuple):
+    points: DataFrame  # weighted and standardised
+    statistics: DataFrame  # that standardisation
+    names: dict[tuple, list[str]]  # per group, its categories in code point order
+    centres: dict[tuple, np.ndarray]  # and their mean points
+
+
+def category_centres(rows: DataFrame, groups: Sequence[str]) -> CategoryCentres:
+    """Where the stored categories lie among the damped and standardised metrics of their group."""
     raw = collapse(rows, [*groups, CATEGORY, *METRICS])
     statistics = cluster_models.feature_statistics(raw, groups, METRICS)
     points = cluster_models.standardised(raw, statistics, groups, METRICS)
@@ -63,13 +72,7 @@ def _category_centres(rows: DataFrame, groups: Sequence[str]) -> tuple[DataFrame
     for *key, category, mean in sorted(collect_small(means, "categories")):
         names.setdefault(tuple(key), []).append(category)
         centres.setdefault(tuple(key), []).append(mean)
-    return points, statistics, names, {key: np.array(own) for key, own in centres.items()}
-
-
-def category_models(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Models whose centres are the means of the stored categories, numbered in code point order."""
-    _, statistics, _, centres = _category_centres(rows, groups)
-    return cluster_models.build_models(statistics, groups, METRICS, centres)
+    return CategoryCentres(points, statistics, names, {key: np.array(own) for key, own in centres.items()})
 
 
 def refine_categories(rows: DataFrame, groups: Sequence[str], rounds: int = 10) -> DataFrame:
@@ -78,7 +81,7 @@ def refine_categories(rows: DataFrame, groups: Sequence[str], rounds: int = 10)
     Gives each final centre in standardised coordinates, the rows assigned to it in the last round, and
     the ``kept_rows`` among them that already had its category.
     """
-    points, _, names, centres = _category_centres(rows, groups)
+    points, _, names, centres = category_centres(rows, groups)
     points = materialize(points.select(*groups, CATEGORY, *_COORDINATES, WEIGHT), "points")
     for _ in range(rounds):
         fits, previous = kmeans.lloyd_round(points, groups, _COORDINATES, centres), centres

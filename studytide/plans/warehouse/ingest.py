@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytide.columns import FEED_TENANT, TENANT
-from studytide.session import concurrently
+from studytide.session import concurrently, setting
 from studytide.sources.replicas import Replicas, read_source, source_path
 from studytide.sources.schemas import REPLICAS, check_schema
 from studytide.sources.tables import Workspace
@@ -61,7 +61,8 @@ def ingest(data_dir: str, workspace: Workspace) -> DataFrame:
         )
         return reduce(DataFrame.unionByName, tagged)
 
-    concurrently(spark, check, REPLICAS)
+    with setting(spark, "spark.sql.parquet.inferTimestampNTZ.enabled", True):
+        concurrently(spark, check, REPLICAS)
     return (
         reduce(DataFrame.unionByName, concurrently(spark, publish, reversed(REPLICAS)))
         .groupBy("source_table", TENANT)

@@ -61,6 +61,13 @@ def test_measure(run, workspace, awkward_dir):
     assert_same_rows(workspace.table("totals").read(), expected)
 
 
+def test_sorted_performance_starts_with_the_best_rate(run, workspace, awkward_dir):
+    run(f"measure performance --sources {awkward_dir} --level ENV --grain YEAR --sorted --save-as rates")
+    files = sorted(workspace.table("rates").read().inputFiles())
+    rates = [row.performance_rate for name in files for row in workspace.spark.read.parquet(name).collect()]
+    assert rates == sorted(rates, reverse=True) and rates[0] > rates[-1]
+
+
 def test_an_unknown_level_is_refused(run):
     with pytest.raises(SystemExit):
         run("configure --level WORLD")

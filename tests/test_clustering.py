@@ -78,6 +78,11 @@ def test_mixtures_report_their_true_likelihood_and_beat_a_single_gaussian(spark,
         assert row.bic == pytest.approx(row.free_parameters * np.log(len(points)) - 2 * row.log_likelihood)
 
 
+@pytest.mark.parametrize("sweep", [queries.cluster_count_sweep, queries.mixture_bic_sweep])
+def test_a_sweep_over_no_rows_has_no_rows(spark, empty_dir, sweep):
+    assert sweep(spark, empty_dir).isEmpty()
+
+
 def test_category_silhouettes(spark, awkward_dir, unit_rows):
     found = {row[:2]: row[2:] for row in queries.category_silhouette(spark, awkward_dir).collect()}
     expected = {}

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytide.operators.ancestry import find_roots, subtree_totals
-from studytide.operators.joins import fan_out_join, salt_hot_keys, spread_join
+from studytide.operators.joins import attach_summary, broadcast_if_small, fan_out_join, salt_hot_keys, spread_join
 from studytide.operators.neighbours import nearest_neighbours
 from studytide.operators.quantiles import exact_quantiles, value_counts
 from studytide.operators.ranking import with_global_position, with_shuffled_position
-from studytide.sources.frames import local_frame
+from studytide.sources.frames import SMALL_ROWS, local_frame
 from tests.support import as_pandas, assert_same_rows, sorted_rows
 
 
@@ -47,6 +47,12 @@ def test_a_key_that_is_hot_on_both_sides_fans_out_over_all_tasks(spark, salted,
     assert tasks.value_counts(normalize=True).max() < 0.5
 
 
+def test_a_summary_too_large_to_broadcast_is_still_attached(spark, skewed):
+    summary = spark.range(SMALL_ROWS + 1).selectExpr("id as key", "2 * id as twice")
+    assert broadcast_if_small(summary) is None
+    assert_same_rows(attach_summary(skewed, summary, ["key"]), skewed.selectExpr("key", "id", "2 * key as twice"))
+
+
 def test_global_positions_follow_the_order(spark):
     rows = spark.range(500).selectExpr("id", "id * 7919 % 13 as key").repartition(5)
     ranked = sorted_rows(with_global_position(rows, [F.desc("key"), "id"], "position"))
