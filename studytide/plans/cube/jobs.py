@@ -56,6 +56,7 @@ class CubeJobs:
             grain=sorted({job.grain for job in settings.jobs}),
             count_once=settings.count_once,
         )
+        self._model_ids = {job.model_id for job in settings.jobs}
         self._series: dict[tuple[str, ...], DataFrame] = {}
 
     def train_models(self) -> None:
@@ -71,7 +72,8 @@ class CubeJobs:
         named = self._job_keys.join(models, list(MODEL_KEY))
         if self.models.exists():
             named = named.unionByName(self.models.read().join(self._job_keys, "modelo_id", "left_anti"))
-        self.models.replace(named.coalesce(1))
+        trained = {*self.models.version().properties.get("model_ids", ()), *self._model_ids}
+        self.models.replace(named.coalesce(1), properties={"model_ids": sorted(trained)})
         log.info("stored the models of %d jobs in %s", len(self.settings.jobs), self.models.path)
 
     def active_models(self, version: int | None = None) -> DataFrame:
@@ -80,10 +82,11 @@ class CubeJobs:
 
     def generate_labels(self) -> DataFrame:
         """Rank the stored models' centres, replace the label mapping, and return the labelled centres."""
-        version = self.models.version().number
-        centres = ranked_centres(self.active_models(version), self.settings.labels).where(F.col(CATEGORY).isNotNull())
-        centres = localize(centres, "centres")
-        origin = {"models_version": version, "model_ids": [job.model_id for job in self.settings.jobs]}
+        stored = self.models.version()
+        centres = ranked_centres(self.active_models(stored.number), self.settings.labels)
+        centres = localize(centres.where(F.col(CATEGORY).isNotNull()), "centres")
+        labelled = sorted(self._model_ids.intersection(stored.properties["model_ids"]))
+        origin = {"models_version": stored.number, "model_ids": labelled}
         self.mapping.replace(centres.select(MAPPING.names).coalesce(1), properties=origin)
         return centres
 
@@ -100,7 +103,7 @@ class CubeJobs:
         labels, which skips the finished levels. Returns whether the new cube has been published.
         """
         trained = self.mapping.version().properties.get("model_ids")
-        if trained is None or any(job.model_id not in trained for job in self.settings.jobs):
+        if trained is None or not self._model_ids.issubset(trained):
             self.retrain()
         labelling = self.mapping.version()
         models = self.active_models(labelling.properties["models_version"])
@@ -111,7 +114,7 @@ class CubeJobs:
         drafts = {level: self.cube.draft(f"{refresh}-{level}") for level in self.request.levels}
         pending = [level for level, draft in drafts.items() if not draft.table.exists()]
         due, calendar = pending[:max_levels], self.request.calendar
-        series = self._learners(due)
+        series = self._learners(due) if due else None
 
         def classify_level(level: str) -> None:
             grains = [job.grain for job in self.settings.jobs if job.level == level]

@@ -59,7 +59,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         version = self.table.version()
-        rows = self.table.read(version.number or None)
+        rows = self.table.read(version.number)
         return self.combine(rows) if len(version.folders) > 1 else rows
 
     def matching(self, keys: DataFrame) -> DataFrame:

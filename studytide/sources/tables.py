@@ -58,6 +58,8 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The version with the given number, by default the newest."""
+        if number == 0:
+            return Version()
         versions = self._versions()
         names = versions.names() if number is None else [_version_file(number)]
         return Version(**json.loads(versions.read_text(names[-1]))) if names else Version()

@@ -1,7 +1,7 @@
 import pytest
 
 from studytide.cli import main
-from studytide.columns import CATEGORY
+from studytide.columns import CATEGORY, LEVEL, UNDEFINED_CATEGORY
 from studytide.plans.activity.sql import metric_rows
 from studytide.plans.cube.config import Configuration, Job
 from studytide.plans.cube.sql import cube_input
@@ -31,7 +31,7 @@ def test_configure_classify_and_look_up(run, workspace, awkward_dir, capsys):
     assert_covers(workspace.table("found").read(), run_sql(awkward_dir, expected))
 
 
-def test_edits_reach_the_settings_and_a_relabel_needs_no_training(run, workspace, awkward_dir):
+def test_a_renamed_label_needs_no_training_but_a_new_level_gets_one(run, workspace, awkward_dir):
     run("configure --level ENV CRS --grain WEEK")
     run("edit --switch-off CRS --change-grain WEEK YEAR --range 2020-01-01 2020-12-31 --add-label 5 fifth")
     settings = Configuration(workspace).load()
@@ -42,6 +42,12 @@ def test_edits_reach_the_settings_and_a_relabel_needs_no_training(run, workspace
     assert {"best", "fifth"} < set(as_pandas(workspace.table(settings.mapping_table).read())[CATEGORY])
     assert workspace.table("models").version().number == 1
 
+    run("edit --switch-on CRS")
+    run(f"relabel --sources {awkward_dir}")
+    run(f"classify --sources {awkward_dir}")
+    cube = as_pandas(workspace.table(settings.cube_table).read())
+    assert set(cube[LEVEL]) == {"ENV", "CRS"} and UNDEFINED_CATEGORY not in set(cube[CATEGORY])
+
 
 def test_a_merge_and_a_stream_of_the_same_results_share_a_workspace(run, workspace, replicas, awkward_dir, tmp_path):
     replicas["results"].write.parquet(str(tmp_path / "landing"))
