@@ -1,11 +1,15 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A census of a large input finds its hot keys before the join is planned. It runs once, and its result is a
+constant of the plan; where it finds none, the join is a plain one.
+"""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from studytide.session import task_count
 from studytide.sources.files import source_bytes
@@ -17,6 +21,7 @@ SLICE_ROWS_SETTING = "spark.studytide.skew.rowsPerSlice"
 _DEFAULTS = {MIN_BYTES_SETTING: 32 * 2**20, SLICE_ROWS_SETTING: 200_000}
 
 _HOT_KEYS = 10_000  # only the heaviest keys are split, which bounds the broadcast; the rest join as usual
+_SAMPLED_PER_SLICE = 200  # the census reads a sample that shows a full slice as this many rows
 _FAN_OUT = 32  # a join that multiplies its rows is salted from inputs this many times smaller
 _SLICES_PER_TASK = 4  # enough for the slices of one key to fall evenly on the tasks
 
@@ -25,16 +30,33 @@ def _configured(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _hot_keys(census: DataFrame, on: list[str], slices: Column) -> DataFrame:
-    """The keys for which the aggregate ``slices`` is above 1, with that number."""
-    counted = census.groupBy(on).agg(slices.alias("_slices")).where("_slices > 1")
-    return F.broadcast(counted.orderBy(F.desc("_slices"), *on).limit(_HOT_KEYS))
+def _needs_census(rows: DataFrame, dimension: DataFrame | None) -> bool:
+    """No key can hurt if the rows are few, or if Spark can broadcast the ``dimension`` to them."""
+    broadcast_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    is_large = source_bytes(rows) >= _configured(rows, MIN_BYTES_SETTING)
+    return is_large and (dimension is None or source_bytes(dimension) > broadcast_limit)
+
+
+def _heaviest(keys: DataFrame, on: list[str], slices: Column) -> DataFrame | None:
+    """The keys that fill more than one slice, with their number of ``_slices``; None if there is none."""
+    counted = keys.select(*on, slices.alias("_slices")).where("_slices > 1")
+    found = counted.orderBy(F.desc("_slices"), *on).limit(_HOT_KEYS).collect()
+    if not found:
+        return None
+    return F.broadcast(local_frame(keys.sparkSession, (row.asDict(True) for row in found), counted.schema))
+
+
+def _hot_keys(census: DataFrame, on: list[str], slice_rows: int, max_slices: int = 2**31 - 1) -> DataFrame | None:
+    share = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
+    counts = census.select(on).sample(share, seed=0).groupBy(on).agg(F.count("*").alias("_rows"))
+    return _heaviest(counts, on, F.least(F.ceil(F.col("_rows") / (share * slice_rows)), F.lit(max_slices)))
 
 
 def _dealt(rows: DataFrame, hot: DataFrame, on: list[str], name: str) -> DataFrame:
     """Put each row in one slice of its key. Rows with a null key match nothing, so they may go anywhere."""
-    # Text stays out of the hash, so that names which no one asks for are never read.
-    draw = F.xxhash64(*on, *(f.name for f in rows.schema if not isinstance(f.dataType, MapType | StringType)))
+    # Text and collections stay out of the hash, so that those which no one asks for are never read.
+    light = (field.name for field in rows.schema if not isinstance(field.dataType, ArrayType | MapType | StringType))
+    draw = F.xxhash64(*on, *light)
     keyless = F.expr(" or ".join(f"{column} is null" for column in on))
     own_slice = F.when(keyless, draw).otherwise(F.pmod(draw, F.coalesce("_slices", F.lit(1))))
     return rows.join(hot, on, "left").withColumn(name, own_slice).drop("_slices")
@@ -45,49 +67,71 @@ def _repeated(rows: DataFrame, hot: DataFrame, on: list[str], name: str) -> Data
     return rows.join(hot, on, "left").withColumn(name, F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))"))
 
 
-def salt_hot_keys(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], census: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides ready to be matched, and the columns to match them on.
+def _salted_join(rows: DataFrame, dimension: DataFrame, on: list[str], how: str, hot: DataFrame | None) -> DataFrame:
+    if hot is None:
+        return rows.join(dimension, on, how)
+    salted = _dealt(rows, hot, on, "_slice").withColumn("_matched", F.lit(True))
+    joined = salted.join(_repeated(dimension, hot, on, "_slice"), [*on, "_slice"], how)
+    if how == "right":
+        joined = joined.where("_matched or _slices is null")  # an empty slice does not make its key childless
+    return joined.drop("_slice", "_slices", "_matched")
+
+
+def salt_hot_keys(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides ready to be grouped together, and the columns to group them on.
 
     Each key that is frequent in ``rows`` is cut into slices in proportion to its row count, and only the
-    dimension rows of those keys are repeated. ``census`` is a table in which the keys can be counted more
-    cheaply than in ``rows``, such as the source that ``rows`` is derived from.
+    dimension rows of those keys are repeated.
     """
     on = list(on)
-    if source_bytes(rows) < _configured(rows, MIN_BYTES_SETTING):
+    hot = _hot_keys(rows, on, _configured(rows, SLICE_ROWS_SETTING)) if _needs_census(rows, None) else None
+    if hot is None:
         return rows, dimension, on
-    slices = F.ceil(F.count("*") / _configured(rows, SLICE_ROWS_SETTING))
-    hot = _hot_keys(rows if census is None else census, on, slices)
     return _dealt(rows, hot, on, "_slice"), _repeated(dimension, hot, on, "_slice"), [*on, "_slice"]
 
 
 def spread_join(
     rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", census: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left or right join of ``rows`` to ``dimension`` with the hot keys salted."""
-    salted, repeated, keys = salt_hot_keys(rows, dimension, on, None if how == "right" else census)
-    if "_slice" not in keys:
-        return rows.join(dimension, keys, how)
-    joined = salted.withColumn("_matched", F.lit(True)).join(repeated, keys, how)
-    if how == "right":
-        joined = joined.where("_matched or _slices is null")  # an empty slice does not make its key childless
-    return joined.drop("_slice", "_slices", "_matched")
+    """An inner, left, right, semi or anti join of ``rows`` to ``dimension`` with the hot keys salted.
 
+    ``census`` is a table in which the keys can be counted more cheaply than in ``rows``, such as the source
+    that ``rows`` is derived from.
+    """
+    on, hot, keeps_dimension = list(on), None, how == "right"
+    if _needs_census(rows, None if keeps_dimension else dimension):
+        counted = rows if census is None or keeps_dimension else census
+        hot = _hot_keys(counted, on, _configured(rows, SLICE_ROWS_SETTING))
+    return _salted_join(rows, dimension, on, how, hot)
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], census: DataFrame | None = None) -> DataFrame:
+
+def counted_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], count: str, how: str = "inner") -> DataFrame:
+    """``spread_join`` to a stored summary whose column ``count`` tells each key's rows, which spares the census."""
+    on, hot = list(on), None
+    if _needs_census(rows, summary):
+        hot = _heaviest(summary, on, F.ceil(F.col(count) / _configured(rows, SLICE_ROWS_SETTING)))
+    return _salted_join(rows, summary.drop(count), on, how, hot)
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], census: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """An inner join with many rows per key on both sides, so that its output is far larger than its input.
 
-    A frequent key is cut into a grid, slices of its left rows against slices of its right rows. The width
-    of the stage is set explicitly, because Spark would size it by the input. ``census`` stands for ``left``.
+    A frequent key is cut into a grid, slices of its left rows against slices of its right rows. The stage
+    has ``tasks`` partitions, because Spark would size it by the input. ``census`` stands for ``left``.
     """
-    on, tasks, grid = list(on), task_count(left.sparkSession), []
+    on, tasks, grid = list(on), tasks or task_count(left.sparkSession), []
     if (source_bytes(left) + source_bytes(right)) * _FAN_OUT >= _configured(left, MIN_BYTES_SETTING):
-        edge, grid = math.isqrt(_configured(left, SLICE_ROWS_SETTING)), ["_row", "_column"]
-        slices = F.least(F.ceil(F.count("*") / edge), F.lit(tasks * _SLICES_PER_TASK))
-        hot_left, hot_right = _hot_keys(left if census is None else census, on, slices), _hot_keys(right, on, slices)
-        left = _repeated(_dealt(left, hot_left, on, "_row"), hot_right, on, "_column").drop("_slices")
-        right = _repeated(_dealt(right, hot_right, on, "_column"), hot_left, on, "_row").drop("_slices")
+        limits = math.isqrt(_configured(left, SLICE_ROWS_SETTING)), tasks * _SLICES_PER_TASK
+        hot_left, hot_right = _hot_keys(left if census is None else census, on, *limits), _hot_keys(right, on, *limits)
+        if hot_left is not None:
+            left, right = _dealt(left, hot_left, on, "_row"), _repeated(right, hot_left, on, "_row").drop("_slices")
+            grid.append("_row")
+        if hot_right is not None:
+            right = _dealt(right, hot_right, on, "_column")
+            left = _repeated(left, hot_right, on, "_column").drop("_slices")
+            grid.append("_column")
     left, right = (side.repartition(tasks, *on, *grid) for side in (left, right))
     return left.join(right.hint("merge"), on + grid).drop(*grid)
 

@@ -1,5 +1,6 @@
 """Building a Spark session and running independent jobs on it."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -33,6 +34,11 @@ def task_count(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, amount: float, least: float, most: float) -> int:
+    """Tasks for an ``amount`` of work: one per core if each gets ``least``, and more if any would exceed ``most``."""
+    return max(1, min(spark.sparkContext.defaultParallelism, int(amount // least)), math.ceil(amount / most))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Give a SQL setting another value for the length of a block."""

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
 
@@ -57,6 +58,13 @@ def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, name: str, counted: str = "true") -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows for which ``counted`` holds, taken while they are written."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.expr(f"count_if({counted}) as rows")), name)
+    return stored, seen.get["rows"]
+
+
 def source_bytes(rows: DataFrame) -> int:
     """Total size of the inputs that ``rows`` is computed from, as known to the planner."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -57,5 +57,9 @@ def workspace(spark, tmp_path) -> Workspace:
 @pytest.fixture
 def salted(spark) -> Iterator[None]:
     """Treat every key with more than three rows as hot, as far larger inputs would be."""
-    with setting(spark, MIN_BYTES_SETTING, 0), setting(spark, SLICE_ROWS_SETTING, 3):
+    with (
+        setting(spark, MIN_BYTES_SETTING, 0),
+        setting(spark, SLICE_ROWS_SETTING, 3),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
         yield
