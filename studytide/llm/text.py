@@ -64,14 +64,25 @@ def is_letter(data: np.ndarray) -> np.ndarray:
     return letters
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of all bytes of each span, taken eight at a time, and the first eight as a number."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    heads = eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = scramble(heads + lengths.view(np.uint64) * GOLDEN)
+    longer = np.flatnonzero(lengths > 8)
+    more = (lengths[longer] - 1) // 8
+    owner, skipped = np.repeat(longer, more), 8 * spans(np.ones_like(more), more)
+    tails = eights[starts[owner] + skipped] & _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
+    np.add.at(hashes, owner, scramble(tails - skipped.view(np.uint64) * GOLDEN))
+    return hashes, heads
+
+
 class Texts:
     """Some texts as one run of bytes, each text followed by a line feed."""
 
     def __init__(self, texts: pa.Array):
-        ended = utf8_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
-        padded = np.concatenate([ended.values, np.zeros(8, np.uint8)])
-        self.bytes, self.data = ended, ended.values
-        self._eights = np.ndarray(len(ended.values) + 1, "<u8", padded, strides=(1,))
+        self.bytes = utf8_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
+        self.data = self.bytes.values
 
     def count(self, marked: np.ndarray) -> np.ndarray:
         """The number of marked bytes in each text."""
@@ -101,18 +112,8 @@ class Texts:
         return edges[::2].copy(), edges[1::2].copy()
 
     def hashed(self, starts: np.ndarray, ends: np.ndarray) -> Lists:
-        """A hash of all bytes of each span, taken eight at a time, listed by text."""
-        lengths = ends - starts
-        hashes = scramble(self._first_eight(starts, lengths) + lengths.view(np.uint64) * GOLDEN)
-        longer = np.flatnonzero(lengths > 8)
-        more = (lengths[longer] - 1) // 8
-        owner, skipped = np.repeat(longer, more), 8 * spans(np.ones_like(more), more)
-        tails = self._first_eight(starts[owner] + skipped, lengths[owner] - skipped)
-        np.add.at(hashes, owner, scramble(tails - skipped.view(np.uint64) * GOLDEN))
-        return Lists(hashes, np.searchsorted(starts, self.bytes.bounds))
-
-    def _first_eight(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return self._eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        """The hashes of ascending spans, listed by text."""
+        return Lists(span_hashes(self.data, starts, ends - starts)[0], np.searchsorted(starts, self.bytes.bounds))
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -38,8 +38,7 @@ ENTRY = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4"),
 _MANIFEST = "manifest.json"
 _XXH64_SEED = 42  # the seed of Spark's xxhash64
 _LEAST_SHARD_BYTES = 2**21
-_ENCODE_BYTES = 2**23
-_READ_TOKENS = 2**21
+_READ_TOKENS = 2**19
 
 
 @dataclass(frozen=True)
@@ -178,7 +177,7 @@ def _write_shards(docs: DataFrame, store: TokenStore, definition: str) -> DataFr
         with publish(store.shard_file(shard)) as stream:
             for batch in batches:
                 sizes = []
-                for ids in map(encoder.encode, chunks(batch["text"], _ENCODE_BYTES)):
+                for ids in map(encoder.encode, chunks(batch["text"])):
                     stream.write(np.insert(ids.values.astype(store.id_type), ids.bounds[1:], store.end_id))
                     sizes.append(ids.sizes + 1)
                 bounds = written + running_total(np.concatenate(sizes))

@@ -6,15 +6,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from studytide.llm.arrays import Lists, running_total
-from studytide.llm.text import among, between, chunks, is_space, utf8_bytes
+from studytide.llm.arrays import Lists, running_total, spans
+from studytide.llm.text import among, between, chunks, is_space, span_hashes, utf8_bytes
 
-_MARKS = ".,!?;:"
-_MEMO_BYTES = 2**24  # beyond this the remembered words are forgotten
-_PIECES_AT_ONCE, _BYTES_PER_CALL = 2**16, 2**15
+_MARKS = ".,!?;:#$%&*"
+_PIECES_AT_ONCE, _BYTES_PER_CALL = 2**17, 2**13
+_MEMO_WORDS, _MEMO_IDS = 2**21, 2**23  # beyond either, the remembered words are forgotten
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
@@ -28,23 +27,64 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
     return plain and tokenizer.normalizer is None and not spanning and not getattr(tokenizer.model, "dropout", None)
 
 
-def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut where white space or a mark follows a word, and the number of pieces of each."""
-    encoded = utf8_bytes(texts)
+def _pieces(encoded: Lists) -> np.ndarray:
+    """The borders that cut the bytes of some texts where white space or a mark follows a word."""
     data = encoded.values
-    space = is_space(data)
     # The bytes that end a character which is surely no white space; all other spaces start with C2 or E1 to E3.
     solid = data > ord(" ")
     solid[1:] &= data[:-1] != 0xC2
     solid[2:] &= ~between(data[:-2], "\xe1", "\xe3")
-    letter = between(data | 0x20, "a", "z")
+    # Those that surely end a letter: A to Z, and À to ÿ without the signs for multiplication and division.
+    ascii_letter = between(data | 0x20, "a", "z")
+    letter = ascii_letter.copy()
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (solid[:-1] & space[1:]) | (letter[:-1] & among(data[1:], _MARKS))
-    cut[2:-1] |= solid[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
+    cut[1:-1] = (solid[:-1] & is_space(data[1:])) | (letter[:-1] & among(data[1:], _MARKS))
+    cut[2:-1] |= solid[:-2] & (data[1:-1] == ord("\n")) & ascii_letter[2:]
     cut[encoded.bounds] = True
-    edges = np.flatnonzero(cut)
-    pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-    return pieces, np.diff(np.searchsorted(edges, encoded.bounds))
+    return np.flatnonzero(cut)
+
+
+class _Memo:
+    """The ids of the words seen so far, in a hash table. A word is known by its hash and its first eight bytes."""
+
+    def __init__(self):
+        self.count = 1  # entry 0 stands for no word
+        self._entries = np.zeros(2 * _MEMO_WORDS, np.int32)
+        self._hashes, self._heads = np.zeros((2, _MEMO_WORDS + _PIECES_AT_ONCE), np.uint64)
+        self.bounds, self.ids = np.zeros(len(self._hashes) + 1, np.int64), np.zeros(_MEMO_IDS, np.uint32)
+
+    def is_full(self) -> bool:
+        return self.count > _MEMO_WORDS or self.bounds[self.count] > _MEMO_IDS
+
+    def find(self, hashes: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """Each word's entry, or 0."""
+        slots = self._first_slots(hashes)
+        found = self._entries[slots].astype(np.intp)
+        pending = np.flatnonzero((found > 0) & ((self._hashes[found] != hashes) | (self._heads[found] != heads)))
+        while len(pending):
+            slots[pending] = (slots[pending] + 1) % len(self._entries)
+            found[pending] = met = self._entries[slots[pending]]
+            is_other = (self._hashes[met] != hashes[pending]) | (self._heads[met] != heads[pending])
+            pending = pending[(met > 0) & is_other]
+        return found
+
+    def add(self, hashes: np.ndarray, heads: np.ndarray, ids: Lists) -> None:
+        entries, filled = self.count + np.arange(len(ids)), self.bounds[self.count]
+        self._hashes[entries], self._heads[entries], self.bounds[entries + 1] = hashes, heads, filled + ids.bounds[1:]
+        self.count += len(ids)
+        if filled + len(ids.values) > len(self.ids):
+            self.ids = np.resize(self.ids, filled + len(ids.values))
+        self.ids[filled : filled + len(ids.values)] = ids.values
+        slots = self._first_slots(hashes)
+        while len(entries):
+            free = self._entries[slots] == 0
+            self._entries[slots[free]] = entries[free]
+            unplaced = self._entries[slots] != entries
+            entries, slots = entries[unplaced], (slots[unplaced] + 1) % len(self._entries)
+
+    def _first_slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & (len(self._entries) - 1)).view(np.int64)
 
 
 class Encoder:
@@ -55,33 +95,37 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_words(self._tokenizer)
-        self._forget()
+        self._memo = _Memo() if _splits_at_words(self._tokenizer) else None
 
     def encode(self, texts: pa.Array) -> Lists:
         """The ids of each of some texts without nulls."""
-        if not self._by_word:
+        if self._memo is None:
             return self._encode_each(texts)
-        if self._words.nbytes > _MEMO_BYTES:
-            self._forget()
-        pieces, counts = zip(*map(_pieces, chunks(texts)))
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, *pieces]))
-        self._words, fresh = coded.dictionary, self._encode_each(coded.dictionary[known:])
-        sizes = np.concatenate([self._ids.sizes, fresh.sizes])
-        self._ids = Lists(np.concatenate([self._ids.values, fresh.values]), running_total(sizes))
-
-        words = Lists(coded.indices.to_numpy()[known:], running_total(np.concatenate(counts)))
-        parts = np.array_split(words.values, len(words.values) // _PIECES_AT_ONCE + 1)
-        ids = np.concatenate([self._ids.take(part).values for part in parts])
-        return Lists(ids, running_total(words.fold(sizes[words.values])))
+        encoded = utf8_bytes(texts)
+        edges = _pieces(encoded)
+        parts = (edges[first : first + _PIECES_AT_ONCE + 1] for first in range(0, len(edges), _PIECES_AT_ONCE))
+        ids, sizes = zip(*(self._encode_words(encoded.values[part[0] : part[-1]], part - part[0]) for part in parts))
+        return Lists(np.concatenate(ids), running_total(np.concatenate(sizes))[np.searchsorted(edges, encoded.bounds)])
+
+    def _encode_words(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the edges, end to end, and how many each word has."""
+        if self._memo.is_full():
+            self._memo = _Memo()
+        memo, (hashes, heads) = self._memo, span_hashes(data, edges[:-1], np.diff(edges))
+        words = pa.LargeStringArray.from_buffers(len(hashes), pa.py_buffer(edges), pa.py_buffer(data))
+        entries = memo.find(hashes, heads)
+        while len(unknown := np.flatnonzero(entries == 0)):
+            new = unknown[np.unique(hashes[unknown], return_index=True)[1]]
+            memo.add(hashes[new], heads[new], self._encode_each(words.take(new)))
+            entries[unknown] = memo.find(hashes[unknown], heads[unknown])
+        starts = memo.bounds[entries]
+        sizes = memo.bounds[entries + 1] - starts
+        return memo.ids[spans(starts, sizes)], sizes
 
     def _encode_each(self, texts: pa.Array) -> Lists:
         id_list, encoded = pa.list_(pa.uint32()), []
         for some in chunks(texts, _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
+            strings = some.to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             encoded.append(pa.array([encoding.ids for encoding in encodings], id_list))
         return Lists.from_arrow(pa.chunked_array(encoded, id_list))
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), Lists(np.empty(0, np.uint32), np.zeros(1, np.int64))

@@ -30,7 +30,8 @@ def plain_ids(tokenizer_file: str, texts: list[str | None], end_id: int) -> list
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_equals_encoding_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2000)
+    for limit, value in {"_MEMO_WORDS": 128, "_MEMO_IDS": 600, "_PIECES_AT_ONCE": 16}.items():
+        monkeypatch.setattr(tokenizing, limit, value)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text()
     encoder, tokenizer = tokenizing.Encoder(definition), Tokenizer.from_str(definition)
 
