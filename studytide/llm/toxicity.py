@@ -5,7 +5,7 @@ In training those probabilities come from models that have not seen the document
 far the earlier ones can be trusted on new text, not on their own training data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from studytide.sources.files import materialize
 _TERM_BITS = 22
 _STEM_BYTES = (4, 6)  # a word also counts under these first bytes of its own, which its other forms share
 _TERMS_AT_ONCE = 2**21
+_LEAST_ODDS = 2  # a term must raise the odds of a category by this factor, which leaves out the everyday words
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,10 @@ def _held(terms: Lists, vocabulary: Vocabulary) -> Lists:
     return Lists(places, terms.bounds).keep(places >= 0).distinct()
 
 
+def _union(vocabularies: Iterable[Vocabulary]) -> Vocabulary:
+    return Vocabulary(np.unique(np.concatenate([vocabulary.hashes for vocabulary in vocabularies])))
+
+
 def _context(lengths: np.ndarray, earlier: Sequence[np.ndarray]) -> np.ndarray:
     return np.column_stack([np.ones(len(lengths)), lengths, *earlier])
 
@@ -79,7 +84,7 @@ class Chain:
 
     def __init__(self, categories: Sequence[str], links: Sequence[_Link]):
         self.categories, self.links = categories, links
-        self._any = Vocabulary(np.unique(np.concatenate([link.vocabulary.hashes for link in links])))
+        self._any = _union(link.vocabulary for link in links)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         terms, lengths = _terms(texts)
@@ -89,29 +94,41 @@ class Chain:
         return struct_of(**dict(zip(self.categories, found)))
 
 
-def _telling_terms(terms: Lists, labels: np.ndarray, used: np.ndarray, count: int) -> Vocabulary:
-    """The terms most over-represented in the positive ``used`` documents, by likelihood ratio.
+def _term_totals(terms: Lists, rows: np.ndarray) -> np.ndarray:
+    """Per term, the marked documents that hold it. A long one holds many terms by chance, so it counts for less."""
+    totals, rows = np.zeros(2**_TERM_BITS, np.float32), np.flatnonzero(rows)
+    for part in portions(terms.sizes[rows], _TERMS_AT_ONCE):
+        some = terms.take(rows[part])
+        weights = np.rint(256 / np.sqrt(some.sizes.clip(50, 2**16)))
+        totals += np.bincount(some.values, np.repeat(weights, some.sizes), len(totals))
+    return totals
 
-    A long document holds many terms by chance, so it counts for less.
-    """
-    weights = used / np.sqrt(np.maximum(terms.sizes, 50) / 300)
-    totals = np.zeros((2, 2**_TERM_BITS), np.float32)
-    for label, total in enumerate(totals):
-        rows = np.flatnonzero(used & (labels == label))
-        for part in portions(terms.sizes[rows], _TERMS_AT_ONCE):
-            some = terms.take(rows[part])
-            np.add.at(total, some.values, np.repeat(weights[rows[part]].astype(np.float32), some.sizes))
-    share = (totals[1].sum() + 1) / (totals.sum() + 2)
-    candidates = np.flatnonzero(totals[1] * (1 - share) > totals[0] * share)
-    negative, positive = totals[:, candidates]
-    rate = positive / (positive + negative)
-    ratio = positive * np.log(rate / share) + negative * np.log(np.maximum(1 - rate, 1e-9) / (1 - share))
+
+def _most_telling(positive: np.ndarray, total: np.ndarray, count: int) -> Vocabulary:
+    """The terms most over-represented in the positive documents, by likelihood ratio."""
+    share = (positive.sum(dtype=float) + 1) / (total.sum(dtype=float) + 2)
+    candidates = np.flatnonzero(positive > total * np.float32(_LEAST_ODDS * share / (1 + (_LEAST_ODDS - 1) * share)))
+    positive, total = positive[candidates], total[candidates]
+    rate = positive / total
+    ratio = positive * np.log(rate / share) + (total - positive) * np.log(np.maximum(1 - rate, 1e-9) / (1 - share))
     return Vocabulary(np.sort(candidates[np.argsort(-ratio, kind="stable")[:count]]))
 
 
-def _fit_link(terms: Lists, context: np.ndarray, labels: np.ndarray, used: np.ndarray, training: Training) -> _Link:
+def _vocabularies(terms: Lists, labels: np.ndarray, folds: np.ndarray, training: Training) -> dict[tuple, Vocabulary]:
+    """The terms of each category's model without each fold; the last fold number leaves nothing out."""
+    everything, chosen = _term_totals(terms, folds >= 0), {}
+    for fold in range(training.folds + 1):
+        seen = everything - _term_totals(terms, folds == fold)
+        for category, marks in enumerate(labels):
+            positive, unlabelled = (_term_totals(terms, (marks == mark) & (folds != fold)) for mark in (1, -1))
+            chosen[category, fold] = _most_telling(positive, seen - unlabelled, training.vocabulary)
+    return chosen
+
+
+def _fit_link(
+    terms: Lists, context: np.ndarray, labels: np.ndarray, used: np.ndarray, vocabulary: Vocabulary, training: Training
+) -> _Link:
     """Logistic regression on the ``used`` rows. Term weights stay at or above 0: no word makes abuse harmless."""
-    vocabulary = _telling_terms(terms, labels, used, training.vocabulary)
     held, context, labels = _held(terms, vocabulary).take(np.flatnonzero(used)), context[used], labels[used]
     size, owners = len(vocabulary.hashes), held.owners()
 
@@ -166,12 +183,17 @@ def train_chain(
     sample = _training_sample(docs, labels, categories, training)
     terms, lengths = Lists.from_arrow(sample["terms"]), sample["length"].to_numpy()
     folds = sample["text_hash"].to_numpy() % training.folds
+    by_category = Lists.from_arrow(sample["marks"]).values.reshape(-1, len(categories)).T
+    vocabularies = _vocabularies(terms, by_category, folds, training)
+    terms = terms.keep(_union(vocabularies.values()).find(terms.values) >= 0)
+
     links, out_of_fold = [], []
-    for marks in Lists.from_arrow(sample["marks"]).values.reshape(-1, len(categories)).T:
+    for category, marks in enumerate(by_category):
         context, unseen = _context(lengths, out_of_fold), np.zeros(len(marks))
-        links.append(_fit_link(terms, context, marks, marks >= 0, training))
+        links.append(_fit_link(terms, context, marks, marks >= 0, vocabularies[category, training.folds], training))
         for fold in range(training.folds if len(links) < len(categories) else 0):
-            link = _fit_link(terms, context, marks, (marks >= 0) & (folds != fold), training)
+            used = (marks >= 0) & (folds != fold)
+            link = _fit_link(terms, context, marks, used, vocabularies[category, fold], training)
             unseen[folds == fold] = link.predict(terms, context)[folds == fold]
         out_of_fold.append(unseen)
     return Chain(categories, links)
