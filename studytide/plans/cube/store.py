@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studytide.columns import CONTEXT_IDS, CONTEXT_NAMES, GRAIN, LEVEL, NODE_TABLES, RATE, TENANT
 from studytide.functions.periods import period_start
@@ -20,8 +21,8 @@ RUN_DATE = "data_classificacao"
 # Rows are stored by level, grain and the quarter in which their period starts.
 _QUARTER = "start_quarter"
 _PARTITIONS = (LEVEL, GRAIN, _QUARTER)
-_STORED = declare(**{field.name: field.dataType for field in CUBE}, **{_QUARTER: DATE})
 _OPEN_FILES = 32
+_SALTS = 64
 
 # Statistics slow a write down, so they are kept only for the columns that readers filter on.
 _FILTERED = (TENANT, *CONTEXT_IDS, "data_inicio", "data_fim", RUN_DATE)
@@ -75,7 +76,12 @@ def lookup(rows: DataFrame, request: Lookup) -> DataFrame:
 def lookup_many(rows: DataFrame, requests: DataFrame, request: Lookup) -> DataFrame:
     """The cube rows that match any row of ``requests``, to whose columns ``request`` refers by name."""
     small = broadcast_if_small(requests)
-    return rows.join(requests if small is None else small, request.condition(), "left_semi")
+    if small is not None:
+        return rows.join(small, request.condition(), "left_semi")
+    # One course or space may hold most rows, so its learners and periods are dealt over copies of each request.
+    salted = requests.withColumn("_salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}L))"))
+    own_salt = F.expr(f"_salt = pmod(xxhash64(user_id, data_inicio), {_SALTS})")
+    return rows.join(salted, request.condition() & own_salt, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -85,8 +91,13 @@ class Cube:
     table: Table
 
     @classmethod
-    def at(cls, workspace: Workspace, name: str) -> "Cube":
-        return cls(Table(workspace.spark, workspace.path(name), _STORED, _PARTITIONS, _WRITE_OPTIONS))
+    def at(cls, workspace: Workspace, name: str, columns: StructType = CUBE) -> "Cube":
+        stored = declare(**{field.name: field.dataType for field in columns}, **{_QUARTER: DATE})
+        return cls(Table(workspace.spark, workspace.path(name), stored, _PARTITIONS, _WRITE_OPTIONS))
+
+    @property
+    def columns(self) -> StructType:
+        return self.table.schema[:-1]
 
     def draft(self, name: str) -> "Cube":
         """A cube on the side, which readers of this one do not see until it is published."""
@@ -110,8 +121,11 @@ class Cube:
         return lookup(self.read(request.start, request.end), request)
 
     def register_lookup(self, name: str) -> None:
-        """Offer the cube as it is now to the session's SQL users, as a table function with a lookup's arguments."""
-        self.table.read().createOrReplaceTempView(f"{name}_rows")
+        """Offer the session's SQL users a table function with a lookup's arguments.
+
+        Each call answers from the cube that is published at that time, by whichever application.
+        """
+        self.table.register_view(f"{name}_rows")
         ids = ", ".join(f"p_{column} bigint default null" for column in CONTEXT_IDS)
         in_scope = " and ".join(f"(p_{column} is null or {column} = p_{column})" for column in CONTEXT_IDS)
         self.table.spark.sql(
@@ -121,7 +135,7 @@ class Cube:
                 p_start date default null, p_end date default null
             )
             returns table
-            return select {", ".join(CUBE.names)} from {name}_rows
+            return select {", ".join(self.columns.names)} from {name}_rows
             where {TENANT} = p_tenant and {LEVEL} = p_level and {GRAIN} = p_grain and {in_scope}
                 and (p_start is null or data_inicio >= p_start and {_QUARTER} >= trunc(p_start, 'quarter'))
                 and (p_end is null or data_fim <= p_end and {_QUARTER} <= p_end)
@@ -137,22 +151,29 @@ class Cube:
         self.table.append(self._stored(rows), load)
 
     def append_run(self, rows: DataFrame, run_date: date) -> None:
-        """Append one run's rows once, and publish them only if the stored rows of that date equal the rows sent."""
+        """Append one run's rows once, and publish them only if the stored rows of that date equal the rows sent.
+
+        A repeated call adds nothing, but makes the same check.
+        """
         load = Load(f"run of {run_date}")
         if self.table.has_applied(load):
+            self._check_run(rows, run_date)
             return
         trial = self.draft(f"run-{run_date}")
         trial.publish(self)
         trial.append(clustered(rows), load)
-        stored, sent = trial.read().where(F.col(RUN_DATE) == run_date), rows.select(CUBE.names)
-        digest = F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct(*CUBE.names))).cast("decimal(38,0)"))
+        trial._check_run(rows, run_date)
+        self.publish(trial)
+
+    def _check_run(self, sent: DataFrame, run_date: date) -> None:
+        stored = self.read().where(F.col(RUN_DATE) == run_date)
+        digest = F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct(*self.columns.names))).cast("decimal(38,0)"))
         found, wanted = run_together(self.table.spark, stored.select(*digest).first, sent.select(*digest).first)
         if found != wanted:
             raise LoadCheckError(f"the rows stored for {run_date} differ from the rows sent")
-        self.publish(trial)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
-        check_schema(rows.schema, CUBE, "cube rows")
+        check_schema(rows.schema, self.columns, "cube rows")
         return rows.withColumn(_QUARTER, period_start("data_inicio", "QUARTER"))
 
 

@@ -72,7 +72,7 @@ class KeyedTable:
         version, stored = self.table.version(), self.table.read()
         last_rewrite = self.table.read(version.number - len(version.folders) + 1)
         if len(version.folders) > _MAX_PARTS or source_bytes(stored) > _MAX_GROWTH * source_bytes(last_rewrite):
-            self.table.replace(self.combine(stored))
+            self.table.compact(self.combine(stored))
 
 
 def summed(key: Sequence[str], amounts: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

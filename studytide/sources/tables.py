@@ -19,12 +19,22 @@ from studytide.sources.files import Folder, scratch_path
 from studytide.sources.frames import local_frame
 from studytide.sources.schemas import check_schema
 
+_BLANK = "write=blank"
+
+
+class LostCheckpointError(RuntimeError):
+    """A stream numbers its batches anew, so a table cannot tell which of them it already holds."""
+
 
 class Load(NamedTuple):
-    """Names a change so that it is applied only once. A stream counts up ``sequence`` under one name."""
+    """Names a change so that it is applied only once.
+
+    A stream counts up ``sequence`` under one name, and gives the id of its checkpoint as ``origin``.
+    """
 
     name: str
     sequence: int = 0
+    origin: str | None = None
 
 
 @dataclass(frozen=True)
@@ -36,9 +46,14 @@ class Version:
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
+    origins: dict[str, str] = field(default_factory=dict)
 
     def includes(self, load: Load | None) -> bool:
-        return load is not None and self.loads.get(load.name, -1) >= load.sequence
+        if load is None:
+            return False
+        if self.origins.get(load.name, load.origin) != load.origin:
+            raise LostCheckpointError(f"{load.name} was loaded from another checkpoint; restore it or start anew")
+        return self.loads.get(load.name, -1) >= load.sequence
 
 
 @dataclass(frozen=True)
@@ -82,20 +97,52 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(schema.names)
 
+    def register_view(self, name: str) -> None:
+        """Make a temporary view of a table with a declared schema that always shows its newest version.
+
+        Spark resolves a view's SQL anew on every use, and skips the writes that the newest list does not name.
+        """
+        if not self.exists():
+            self.publish()
+        # A file without rows, which no version names, tells Spark the columns while there is no other.
+        blank = "/".join([_BLANK, *(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in self.partition_by)])
+        self.read(0).drop(*self.partition_by).write.mode("ignore").parquet(f"{self.path}/data/{blank}")
+        columns = ", ".join(f"cast({one.name} as {one.dataType.simpleString()}) as {one.name}" for one in self.schema)
+        newest = f"""
+            select transform(max(from_json(value, 'number long, folders array<string>')).folders,
+                folder -> substring_index(folder, '/', 1))
+            from text.`{self._versions().path}`
+        """
+        self.spark.sql(
+            f"""
+            create or replace temporary view {name} as
+            select {columns} from parquet.`{self.path}/data` where array_contains(({newest}), 'write=' || write)
+            """
+        )
+
     def replace(self, rows: DataFrame, load: Load | None = None, properties: Mapping | None = None) -> None:
-        """Make ``rows`` the whole content."""
-        self._write(self.version(), rows, [], load, properties)
+        """Make ``rows`` the whole content. Earlier loads are forgotten with their rows, and can come again."""
+        current = self.version()
+        if not current.includes(load):
+            self._write(replace(current, loads={}, origins={}), rows, [], load, properties)
+
+    def compact(self, rows: DataFrame) -> None:
+        """Store the same content as ``rows``; the loads that made it stay applied."""
+        self._write(self.version(), rows, [], None, None)
 
     def append(self, rows: DataFrame, load: Load | None = None, properties: Mapping | None = None) -> None:
         """Add ``rows``; the files of earlier rows are not touched."""
         current = self.version()
         self._write(current, rows, current.folders, load, properties)
 
-    def replace_partitions(self, rows: DataFrame, values: Collection, load: Load | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection, load: Load | None = None, properties: Mapping | None = None
+    ) -> None:
         """Swap in ``rows`` for the partitions whose first partition column has one of ``values``."""
         current = self.version()
         replaced = tuple(f"/{self.partition_by[0]}={value}" for value in values)
-        self._write(current, rows, [folder for folder in current.folders if not folder.endswith(replaced)], load, None)
+        kept = [folder for folder in current.folders if not folder.endswith(replaced)]
+        self._write(current, rows, kept, load, properties)
 
     def new_attachment(self) -> str:
         """An unused path, relative to the table, for files that its rows point to."""
@@ -111,6 +158,7 @@ class Table:
                 folders=combined.folders + part.folders,
                 loads=combined.loads | part.loads,
                 properties=combined.properties | part.properties,
+                origins=combined.origins | part.origins,
             )
         self._commit(combined)
 
@@ -121,9 +169,13 @@ class Table:
         """
         newest = self.version().number
         kept = (self.version(number) for number in range(max(newest - keep_versions, 0) + 1, newest + 1))
-        used = {folder.partition("/")[0] for version in kept for folder in version.folders}
+        used = {folder for version in kept for folder in version.folders}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
         data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+        stored = [name for name in data.names() if name not in partly_used]
+        for name in partly_used:
+            stored += [f"{name}/{part}" for part in Folder(self.spark, f"{data.path}/{name}").names()]
+        return [f"{data.path}/{folder}" for folder in sorted(set(stored) - used - {_BLANK})]
 
     def _write(
         self, current: Version, rows: DataFrame, kept: list[str], load: Load | None, properties: Mapping | None
@@ -143,8 +195,9 @@ class Table:
                 number=current.number + 1,
                 schema=rows.schema.toNullable().jsonValue(),
                 folders=kept + written,
-                loads={**current.loads, **dict([load] if load else [])},
+                loads=current.loads | ({load.name: load.sequence} if load else {}),
                 properties={**current.properties, **(properties or {})},
+                origins=current.origins | ({load.name: load.origin} if load and load.origin else {}),
             )
         )
 

@@ -2,7 +2,7 @@
 
 Rows arrive up to a year late and all of them must count, so no job uses a watermark. Totals live in
 tables that record each micro-batch in the same commit as its rows: a batch that is run again after a
-stop changes nothing.
+stop changes nothing. A table refuses the batches of any checkpoint but the one that has filled it so far.
 """
 
 from abc import ABC, abstractmethod
@@ -16,15 +16,16 @@ from studytide.columns import CATEGORY, COUNTERS, FEED_TENANT, TENANT
 from studytide.functions.periods import period_start
 from studytide.operators.joins import spread_join
 from studytide.plans.activity.hierarchy import learner_roles
-from studytide.plans.activity.metrics import counter_sums
+from studytide.plans.activity.metrics import SUBMISSION_KEY, counter_sums
 from studytide.plans.cube.classification import classify
 from studytide.plans.incremental.merging import KeyedTable, merge, summed
-from studytide.plans.incremental.submissions import FirstSubmissions
 from studytide.sources.files import materialize, scratch_scope
 from studytide.sources.replicas import Replicas
 from studytide.sources.schemas import SOURCES
 from studytide.sources.tables import Load, Workspace
 
+_QUERY_ID = "sql.streaming.queryId"  # stays the same for as long as a stream keeps its checkpoint
+
 
 def _source_schema(table: str, *without: str) -> StructType:
     return StructType([field for field in SOURCES[table] if field.name not in without])
@@ -43,9 +44,11 @@ class _MergingJob(ABC):
         return stream.writeStream.foreachBatch(self._on_batch).option("checkpointLocation", checkpoint)
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        with scratch_scope(self.workspace.spark):
+        spark = self.workspace.spark
+        load = Load(self.name, number, spark.sparkContext.getLocalProperty(_QUERY_ID))
+        with scratch_scope(spark):
             # Stored first, so that the stream's own plan runs once and the merges use the workspace's session.
-            self.apply(materialize(batch, "batch", self.workspace.spark), Load(self.name, number))
+            self.apply(materialize(batch, "batch", spark), load)
 
     @abstractmethod
     def apply(self, rows: DataFrame, load: Load) -> None:
@@ -79,31 +82,44 @@ class WeeklyInteractions(_MergingJob):
 
 
 class MonthlyFirstSubmissions(_MergingJob):
-    """Users' first submissions per exercise and month, from the results. A late earlier attempt moves its user."""
+    """Users' first submissions per exercise and month, from the results. A late earlier attempt moves its user.
+
+    The stream's state holds the months in which each user tried each exercise. A batch looks up only its own
+    keys there and appends the changes of the counts, so its cost does not grow with the history.
+    """
 
     name = "monthly_first_submissions"
     schema = _source_schema("results")
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.firsts = FirstSubmissions(workspace, name=f"state/{self.name}/first_submissions")
-        self.table = workspace.table(self.name, partition_by=["quarter"])
+        totals = summed([TENANT, "exercise_id", "month_start"], ["first_submissions"])
+        self.stored = KeyedTable(workspace.table(self.name), lambda rows: totals(rows).where("first_submissions != 0"))
 
-    def apply(self, rows: DataFrame, load: Load) -> None:
-        """The counts are committed before the first attempts that their changes are measured against."""
-        totals = summed([TENANT, "exercise_id", "month_start", "quarter"], ["first_submissions"])
-        moves = self.firsts.moves(rows).withColumns(
-            {
-                "month_start": period_start("day", "MONTH"),
-                "quarter": period_start("day", "QUARTER"),
-                "first_submissions": F.col("change"),
-            }
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # In a stream, current_timestamp() is a constant of the batch, which tells its months from the earlier ones.
+        months = (
+            stream.select(*SUBMISSION_KEY, period_start(F.col("created_at").cast("date"), "MONTH").alias("month"))
+            .dropna()
+            .dropDuplicates()
+            .withColumn("batch", F.current_timestamp())
+            .groupBy(*SUBMISSION_KEY)
+            .agg(F.expr("collect_list(struct(month, batch)) as tried"))
+            .withColumn("this_batch", F.current_timestamp())
+        )
+        firsts = months.selectExpr(
+            *SUBMISSION_KEY,
+            "array_min(tried).month as new_month",
+            "array_min(filter(tried, one -> one.batch != this_batch)).month as old_month",
         )
-        merge(self.table, totals(moves), lambda counts: totals(counts).where("first_submissions != 0"), load)
-        self.firsts.apply(rows, load)
+        return super().writer(firsts).outputMode("update")
+
+    def apply(self, rows: DataFrame, load: Load) -> None:
+        moves = "stack(2, new_month, 1L, old_month, -1L) as (month_start, first_submissions)"
+        self.stored.upsert(rows.selectExpr(TENANT, "exercise_id", moves).where("month_start is not null"), load)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("quarter")
+        return self.stored.read()
 
 
 class HelpRequests(_MergingJob):

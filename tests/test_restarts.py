@@ -5,6 +5,8 @@ from datetime import date, datetime
 import pytest
 
 from studytide.plans.activity.metrics import MetricRequest
+from studytide.plans.cube.adhoc import label_mapping
+from studytide.plans.cube.config import DEFAULT_LABELS
 from studytide.plans.incremental import sql as incremental_sql
 from studytide.plans.incremental.counters import MonthlyCounters
 from studytide.plans.incremental.engagement import SpaceEngagement
@@ -14,9 +16,10 @@ from studytide.sources.frames import local_frame
 from studytide.sources.schemas import SOURCES
 from studytide.sources.tables import Load
 from studytide.streaming import sql as streaming_sql
-from studytide.streaming.jobs import HelpRequests, MonthlyFirstSubmissions
-from studytide.streaming.landing import Landing, backfill
-from tests.support import assert_same_rows, run_sql, sorted_rows, stopped_at_commit
+from studytide.streaming.jobs import HelpRequests, MonthlyFirstSubmissions, RowClassifier, WeeklyInteractions
+from studytide.streaming.landing import Landing, backfill, catch_up
+from studytide.streaming.queries import STREAM_MODEL
+from tests.support import assert_covers, assert_same_rows, run_sql, sorted_rows, stopped_at_commit
 
 
 def test_a_late_earlier_attempt_replaces_the_stored_one_once(spark, workspace):
@@ -81,21 +84,55 @@ def test_a_refresh_stopped_between_its_two_tables_ends_like_an_unbroken_one(repl
 
 
 @pytest.mark.parametrize(
-    "job_class, table, statement",
+    "job_class, source, statement",
     [
-        (MonthlyFirstSubmissions, "first_submissions", streaming_sql.STREAM_FIRST_SUBMISSIONS),
-        (HelpRequests, "help_requests", streaming_sql.STREAM_HELP_REPLIES),
+        (WeeklyInteractions, "cubo_comentarios", streaming_sql.STREAM_WEEKLY_INTERACTIONS),
+        (MonthlyFirstSubmissions, "results", streaming_sql.STREAM_FIRST_SUBMISSIONS),
+        (HelpRequests, "statuses", streaming_sql.STREAM_HELP_REPLIES),
     ],
-    ids=["first submissions", "help requests"],
+    ids=["weekly interactions", "first submissions", "help requests"],
 )
-def test_a_stream_survives_a_crash_a_reversed_order_and_redelivery(
-    spark, replicas, workspace, awkward_dir, job_class, table, statement
+def test_a_stream_survives_a_crash_a_reversed_order_and_redelivery_and_notices_a_lost_checkpoint(
+    spark, replicas, workspace, awkward_dir, job_class, source, statement
 ):
-    source = replicas["statuses" if job_class is HelpRequests else "results"]
-    early, late = split_by_arrival(source, REPLAY_CUTS[:1])
-    landing = Landing(spark, workspace.path("landing"), job_class.schema)
-    backfill(landing, [late], job_class(workspace).writer)
-    with stopped_at_commit(f"/{table}@main"):
-        backfill(landing, [early], job_class(workspace).writer)
-    backfill(landing, [late], job_class(workspace).writer)
-    assert_same_rows(job_class(workspace).read(), run_sql(awkward_dir, statement))
+    has_keys = job_class is not WeeklyInteractions  # the feed has none, so a second delivery of it would count
+    job = job_class(workspace) if has_keys else job_class(workspace, replicas)
+    early, late = split_by_arrival(replicas[source], REPLAY_CUTS[:1])
+    landing = Landing(spark, workspace.path("landing"), job.schema)
+    backfill(landing, [late], job.writer)
+    with stopped_at_commit(f"/{job.name}@main"):
+        backfill(landing, [early], job.writer)
+    backfill(landing, [late if has_keys else late.limit(0)], job.writer)
+    assert_same_rows(job.read(), run_sql(awkward_dir, statement))
+
+    with pytest.raises(Exception, match="loaded from another checkpoint"):
+        catch_up(spark, job.writer(landing.stream()).option("checkpointLocation", workspace.path("elsewhere")))
+    assert_same_rows(job.read(), run_sql(awkward_dir, statement))
+
+
+def test_a_small_batch_of_results_only_appends_its_changes(spark, workspace):
+    def results(count: int, month: int):
+        columns = "'t' as cliente", "id", "1L as user_id", "xxhash64(id) as exercise_id"
+        day = f"timestamp_ntz'2020-{month}-01'"
+        return spark.range(count).selectExpr(*columns, f"{day} as created_at", f"{day} as synced_at")
+
+    job = MonthlyFirstSubmissions(workspace)
+    landing = Landing(spark, workspace.path("landing"), job.schema)
+    backfill(landing, [results(5000, month=6)], job.writer)
+    files = set(job.read().inputFiles())
+    backfill(landing, [results(1, month=3)], job.writer)
+    assert files < set(job.read().inputFiles()) and job.stored.table.read().count() == 5002
+    assert sorted_rows(job.read().groupBy("month_start").count()) == [(date(2020, 3, 1), 1), (date(2020, 6, 1), 4999)]
+
+
+def test_classified_rows_appear_once_after_a_crash_in_the_middle_of_a_batch(spark, replicas, workspace, awkward_dir):
+    layout = "offsets array<double>, spreads array<double>, centres array<array<double>>"
+    model = local_frame(spark, [STREAM_MODEL], layout)
+    job = RowClassifier(workspace, model, label_mapping(model, DEFAULT_LABELS))
+    landing = Landing(spark, workspace.path("landing"), job.schema)
+    landing.deliver(replicas["engagement_history"].repartition(8))
+    fails_once = f"if(row_id = {replicas['engagement_history'].first().row_id}, raise_error('stopped'), true)"
+    with pytest.raises(Exception, match="stopped"):
+        catch_up(spark, job.writer(landing.stream().where(fails_once)))
+    catch_up(spark, job.writer(landing.stream()))
+    assert_covers(job.read(), run_sql(awkward_dir, streaming_sql.STREAM_CLASSIFY_ROWS))

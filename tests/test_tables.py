@@ -48,7 +48,30 @@ def test_replacing_partitions_leaves_the_others_files_alone(table, rows):
     table.replace_partitions(rows((3, "a")), ["a"])
     assert sorted_rows(table.read()) == [(2, "ba"), (3, "a")]
     assert untouched and untouched < set(table.read().inputFiles())
-    assert table.unused_folders(keep_versions=1) == []
+    assert table.unused_folders(keep_versions=1) == [f"{table.path}/data/{table.version(1).folders[0]}"]
+    assert table.unused_folders(keep_versions=2) == []
+
+
+def test_a_replacement_forgets_the_loads_and_a_compaction_keeps_them(table, rows):
+    table.append(rows((1, "a")), Load("first"))
+    table.compact(table.read())
+    assert table.has_applied(Load("first"))
+    table.replace(rows((2, "a")))
+    assert not table.has_applied(Load("first"))
+
+
+def test_a_view_follows_the_published_version(spark, table, rows):
+    def shown() -> list[tuple]:
+        return sorted_rows(spark.sql("select * from things"))
+
+    table.register_view("things")
+    table.draft("unpublished").replace(rows((9, "a")))
+    assert shown() == []
+    table.replace(rows((1, "a")))
+    table.append(rows((2, None)))
+    assert shown() == [(1, "a"), (2, None)]
+    table.replace(rows())
+    assert shown() == []
 
 
 def test_drafts_are_unseen_until_they_are_published_together(table, rows):
