@@ -1,7 +1,7 @@
 """Array arithmetic that runs inside tasks, on one batch or cell of points at a time."""
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -76,17 +76,24 @@ def mixture_sums(points: np.ndarray, weights: np.ndarray, shares, means, covaria
     return np.concatenate([[weights @ (peak + np.log(density))], products.ravel()])
 
 
-def forest_vote(points: np.ndarray, forest: Mapping[str, np.ndarray], trees: int, depth: int) -> np.ndarray:
-    """The class with the largest summed share in the nodes that each point reaches in the first ``trees``."""
+def forest_votes(
+    points: np.ndarray, forest: Mapping[str, np.ndarray], sizes: Collection[tuple[int, int]]
+) -> dict[tuple[int, int], np.ndarray]:
+    """Per (trees, depth), the class with the largest summed share in the nodes that each point reaches.
+
+    One walk down each tree serves all the sizes.
+    """
     values, starts = points.ravel(), np.arange(len(points)) * points.shape[1]
-    votes = np.zeros((len(points), forest["shares"].shape[1]))
-    for root in forest["roots"][:trees]:
+    shares, votes = {depth: np.zeros((len(points), forest["shares"].shape[1])) for _, depth in sizes}, {}
+    for walked, root in enumerate(forest["roots"][: max(sizes)[0]], 1):
         node = np.full(len(points), root)
-        for _ in range(depth):
+        for depth in range(1, max(shares) + 1):
             goes_right = values[starts + forest["features"][node]] > forest["thresholds"][node]
             node = forest["children"][2 * node + goes_right]
-        votes += forest["shares"][node]
-    return votes.argmax(axis=1)
+            if depth in shares:
+                shares[depth] += forest["shares"][node]
+        votes |= {(trees, depth): shares[depth].argmax(axis=1) for trees, depth in sizes if trees == walked}
+    return votes
 
 
 # Tasks receive these functions with their closures, so executors need no copy of this package.

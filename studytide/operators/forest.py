@@ -7,7 +7,7 @@ and a single pass over the validation rows scores every setting of the grid.
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -22,9 +22,12 @@ from studytide.functions import kernels
 from studytide.operators.evaluation import class_code, class_name, classes_of
 from studytide.operators.points import collapse, sum_vectors
 from studytide.operators.trees import instances, tree_nodes
-from studytide.session import concurrently, task_count
+from studytide.session import concurrently, run_together, task_count
+from studytide.sources.files import materialize
 
 SEED = 42
+INSTANCES_PER_POINT = 32
+MAX_NODES = 10_000_000  # of the forests that tasks receive at once; a node takes about 60 bytes
 
 _TREES_PER_FIT = 25  # a forest is grown in blocks of trees that run side by side
 _POINTS_PER_TASK = 200_000  # every task shuffles a histogram per tree node, so tasks should not be small
@@ -49,14 +52,13 @@ class Forest(NamedTuple):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` class: the one with the largest mean share in the leaves that a row reaches."""
-        # The setting bounds the size of the broadcast, however many rows the trees were grown on.
         trees = rows.sparkSession.sparkContext.broadcast(_as_arrays(self.nodes))
-        count, depth, _ = self.setting
+        size = self.setting[:2]
 
         @F.pandas_udf("int")
         def vote(points: pd.DataFrame) -> pd.Series:
             distinct, index = np.unique(points.to_numpy(float), axis=0, return_inverse=True)
-            return pd.Series(kernels.forest_vote(distinct, trees.value, count, depth)[index])
+            return pd.Series(kernels.forest_votes(distinct, trees.value, [size])[size][index])
 
         voted = rows.withColumn("_vote", vote(F.struct(*self.features)))
         return voted.select(*rows.columns, class_name("_vote", self.classes).alias("predicted"))
@@ -75,10 +77,20 @@ def search_forests(
     label: str,
     features: Sequence[str],
     grid: Sequence[ForestSetting] = GRID,
+    instances_per_point: int | None = INSTANCES_PER_POINT,
 ) -> GridSearch:
-    """Fit every setting to the training rows and keep the most accurate; ties go to the smallest setting."""
+    """Fit every setting to the training rows and keep the most accurate; ties go to the smallest setting.
+
+    Every row counts with its full weight, but equal rows share at most ``instances_per_point`` weighted instances,
+    which the bootstrap draws as wholes. None makes each row an instance, at a cost that grows with the rows and
+    not just with the distinct ones. A setting's forest does not depend on the rest of the grid.
+    """
     spark = training.sparkSession
-    training, validation = concurrently(spark, lambda rows: collapse(rows, [label, *features]), (training, validation))
+    training, validation = run_together(
+        spark,
+        partial(_weighted_instances, training.select(label, *features), instances_per_point),
+        partial(collapse, validation, [label, *features]),
+    )
     classes = classes_of(training, label)
     if not classes:
         raise ValueError("there are no labelled rows to train on")
@@ -92,27 +104,32 @@ def search_forests(
     return GridSearch(accuracies, training_rows, validation_rows, best)
 
 
+def _weighted_instances(rows: DataFrame, per_point: int | None) -> DataFrame:
+    if per_point is None:
+        return materialize(rows.withColumn(WEIGHT, F.lit(1)), "instances")
+    parts = f"least({WEIGHT}, {per_point})"
+    shares = F.expr(f"explode(transform(sequence(0, {parts} - 1), part -> ({WEIGHT} + part) div {parts}))")
+    return collapse(rows, rows.columns).withColumn(WEIGHT, shares)
+
+
 def _grow(
     points: DataFrame, label: str, classes: Sequence[str], features: Sequence[str], grid: Sequence[ForestSetting]
 ) -> dict[int, DataFrame]:
     """Per leaf size, the nodes of a forest as large and deep as any in the grid."""
     spark = points.sparkSession
-    trees, depth, largest_leaf = map(max, zip(*grid))
-    # Equal rows share a few weighted instances: enough that the leaf sizes still hold and that a
-    # bootstrap draw thins a frequent point out instead of dropping it.
-    parts = F.least(F.col(WEIGHT), F.lit(largest_leaf)).cast("int")
-    divided = points.withColumn(WEIGHT, F.explode(F.array_repeat(F.col(WEIGHT) / parts, parts)))
-    rows = instances(divided, label, classes, features)
+    trees, depth, _ = map(max, zip(*grid))
+    rows = instances(points, label, classes, features)
 
     def fit(block: tuple[int, int]) -> DataFrame:
         leaf_rows, first_tree = block
         estimator = RandomForestClassifier(
-            numTrees=min(_TREES_PER_FIT, trees - first_tree),
+            numTrees=_TREES_PER_FIT,
             maxDepth=depth,
             minInstancesPerNode=leaf_rows,
             featureSubsetStrategy=str(math.isqrt(len(features))),
             weightCol=WEIGHT,
             cacheNodeIds=True,
+            checkpointInterval=-1,  # the depth bounds the lineage
             seed=SEED + first_tree * 1_000_003,  # MLlib adds partition numbers to it, so blocks lie far apart
         )
         return tree_nodes(spark, estimator.fit(rows)).withColumn("tree", F.col("tree") + first_tree)
@@ -129,12 +146,15 @@ def _score(
 ) -> tuple[int, dict[ForestSetting, int]]:
     """The total weight of the points, and per setting the weight of those whose ``code`` it predicts."""
     spark, features, settings = points.sparkSession, list(features), [tuple(setting) for setting in grid]
-    forests = spark.sparkContext.broadcast(dict(zip(nodes, concurrently(spark, _as_arrays, nodes.values()))))
+    arrays = concurrently(spark, partial(_as_arrays, max_nodes=MAX_NODES // len(nodes)), nodes.values())
+    forests = spark.sparkContext.broadcast(dict(zip(nodes, arrays)))
 
     def partial_sums(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
         positions, codes, weights = batch[features].to_numpy(float), batch["code"].to_numpy(), batch[WEIGHT].to_numpy()
-        votes = [kernels.forest_vote(positions, forests.value[leaf], trees, depth) for trees, depth, leaf in settings]
-        yield 0, np.array([weights.sum(), *(weights[vote == codes].sum() for vote in votes)], dtype=float)
+        sizes = {setting[:2] for setting in settings}
+        votes = {leaf: kernels.forest_votes(positions, forest, sizes) for leaf, forest in forests.value.items()}
+        hits = (weights[votes[leaf][trees, depth] == codes].sum() for trees, depth, leaf in settings)
+        yield 0, np.array([weights.sum(), *hits], dtype=float)
 
     spread_out = points.select(*features, "code", WEIGHT).repartition(task_count(spark), *features)
     total, *hits = sum_vectors(spread_out, partial_sums).get(0, np.zeros(len(grid) + 1)).astype(int).tolist()
@@ -142,8 +162,10 @@ def _score(
     return total, dict(zip(grid, hits))
 
 
-def _as_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
-    """All trees in the flat arrays that ``kernels.forest_vote`` walks; a leaf is its own child."""
+def _as_arrays(nodes: DataFrame, max_nodes: int = MAX_NODES) -> dict[str, np.ndarray]:
+    """All trees in the flat arrays that ``kernels.forest_votes`` walks; a leaf is its own child."""
+    if nodes.count() > max_nodes:
+        raise ValueError(f"a forest of over {max_nodes} nodes is too large to send to tasks; choose larger leaves")
     table = nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
     node, left, right = (table[name].to_numpy() for name in ("node", "left", "right"))
     root = np.arange(len(node)) - node

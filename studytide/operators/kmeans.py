@@ -30,6 +30,10 @@ _RESOLUTION = 1e-9  # points closer than this are the same point
 Centres = Mapping[tuple, np.ndarray]
 
 
+class ConvergenceError(ArithmeticError):
+    """An iterative fit was still moving when it ran out of rounds."""
+
+
 class Clustering(NamedTuple):
     """Centres, and what the points nearest to each add up to."""
 
@@ -98,11 +102,11 @@ def lloyd_round(
 
 
 def converge(
-    points: DataFrame, groups: Sequence[str], coordinates: Sequence[str], seeds: Centres
+    points: DataFrame, groups: Sequence[str], coordinates: Sequence[str], seeds: Centres, max_rounds: int = MAX_ROUNDS
 ) -> dict[tuple, Clustering]:
-    """Run Lloyd's rounds from ``seeds`` until each model stands still. No returned cluster is empty."""
+    """Run Lloyd's rounds from ``seeds`` until each model stands still, or raise. No returned cluster is empty."""
     moving, fitted = dict(seeds), {}
-    for _ in range(MAX_ROUNDS):
+    for _ in range(max_rounds):
         if not moving:
             break
         found, moving = lloyd_round(points, groups, coordinates, moving), {}
@@ -114,6 +118,8 @@ def converge(
                 moving[key][used.argmin()] = _farthest_point(points, groups, coordinates, key, fit.means[used])
             elif fit.shift > TOLERANCE * fit.deviation + _RESOLUTION:
                 moving[key] = fit.means
+    if moving:
+        raise ConvergenceError(f"the centres of {sorted(moving)} had not settled after {max_rounds} rounds")
     return fitted
 
 

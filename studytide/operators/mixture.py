@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from studytide.columns import WEIGHT
 from studytide.functions import kernels
-from studytide.operators.kmeans import seed_centres
+from studytide.operators.kmeans import ConvergenceError, seed_centres
 from studytide.operators.points import Sample, importance_sample, sum_vectors
 from studytide.sources.frames import local_frame
 
@@ -72,13 +72,15 @@ def _expectations(points: DataFrame, coordinates: list[str], mixtures: Mapping[i
     return sum_vectors(points.select(*coordinates, WEIGHT), partial_sums)
 
 
-def mixture_sweep(points: DataFrame, coordinates: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+def mixture_sweep(
+    points: DataFrame, coordinates: Sequence[str], sizes: Sequence[int], max_rounds: int = MAX_ROUNDS
+) -> DataFrame:
     """One full-covariance mixture per size ``k``, with its log-likelihood over all points and its BIC."""
     coordinates = list(coordinates)
     sample = importance_sample(points, (), coordinates, _SEED_SAMPLE).get(())
     moving = {k: _start(sample, k) for k in sizes} if sample else {}
     best: dict[int, tuple[float, Mixture]] = {}
-    for _ in range(MAX_ROUNDS):
+    for _ in range(max_rounds):
         if not moving:
             break
         for k, sums in _expectations(points, coordinates, moving).items():
@@ -89,6 +91,8 @@ def mixture_sweep(points: DataFrame, coordinates: Sequence[str], sizes: Sequence
                 best[k] = sums[0], mixture
             if sums[0] - previous > TOLERANCE * count:
                 moving[k] = _maximised(products)
+    if moving:
+        raise ConvergenceError(f"the mixtures of sizes {sorted(moving)} had not settled after {max_rounds} rounds")
 
     dimensions, records = len(coordinates), []
     for k, (log_likelihood, mixture) in best.items():

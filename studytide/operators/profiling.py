@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytide.columns import WEIGHT
 from studytide.functions.features import finite
-from studytide.operators.evaluation import class_code, classes_of
 from studytide.operators.joins import attach_summary
 from studytide.operators.quantiles import QUARTILES, exact_quantiles, value_counts
+from studytide.operators.ranking import with_global_position
 from studytide.sources.files import materialize
 
 _WHISKER_REACH = 1.5
@@ -129,23 +129,22 @@ def class_profiles(rows: DataFrame, groups: Sequence[str], label: str, features:
         .withColumn("size_rank", F.row_number().over(by_size))
         .unpivot([*groups, label, "category_rows", "size_rank"], list(features), "feature", "mean_value")
     )
+    scaled = scaled_across_classes("mean_value", groups).alias("scaled_mean")
+    return means.select(*groups, label, "feature", "category_rows", "size_rank", "mean_value", scaled)
+
+
+def scaled_across_classes(value: str, groups: Sequence[str]) -> Column:
+    """A class's value from 0, the lowest of its group and ``feature``, to 1, the highest; 0 if all are equal."""
     across = Window.partitionBy(*groups, "feature")
-    lowest, highest = F.min("mean_value").over(across), F.max("mean_value").over(across)
-    scaled = F.when(highest - lowest < _SLACK, 0.0).otherwise((F.col("mean_value") - lowest) / (highest - lowest))
-    return means.select(
-        *groups,
-        label,
-        "feature",
-        "category_rows",
-        "size_rank",
-        "mean_value",
-        F.when(F.col("mean_value").isNotNull(), scaled).alias("scaled_mean"),
-    )
+    lowest, highest = F.min(value).over(across), F.max(value).over(across)
+    scaled = F.when(highest - lowest < _SLACK, 0.0).otherwise((F.col(value) - lowest) / (highest - lowest))
+    return F.when(F.col(value).isNotNull(), scaled)
 
 
 def class_correlations(rows: DataFrame, groups: Sequence[str], label: str, features: Sequence[str]) -> DataFrame:
     """The Pearson correlation of each feature with the class code; null where either is constant."""
-    coded = rows.where(F.col(label).isNotNull()).withColumn("code", class_code(label, classes_of(rows, label)))
+    labelled = rows.where(F.col(label).isNotNull())
+    coded = attach_summary(labelled, with_global_position(labelled.select(label).distinct(), [label], "code"), [label])
     values = feature_values(coded, [*groups, "code"], features)
     pairs = values.withColumn("code", F.expr("if(value is null, null, code)"))
     both_vary = "min(value) < max(value) and min(code) < max(code)"

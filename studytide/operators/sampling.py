@@ -6,20 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytide.functions.features import suffixed
-from studytide.functions.literals import constant
-from studytide.operators.evaluation import MAX_CLASSES
 from studytide.operators.joins import spread_join
 from studytide.operators.neighbours import nearest_neighbours
 from studytide.operators.points import uniform
 from studytide.operators.ranking import with_shuffled_position
-from studytide.session import run_together
+from studytide.session import run_together, tasks_for
 from studytide.sources.files import materialize
-from studytide.sources.frames import collect_small
 
 SEED = 42
 SPLITS = ("train", "validation", "test")
 NEIGHBOURS = 5
 
+_SAMPLES_PER_RUN = 10_000  # synthetic rows are numbered in runs of this length, so one class fills many tasks
+
 
 def stratified_split(rows: DataFrame, label: str, key: str, seed: int = SEED) -> DataFrame:
     """Add ``split`` and ``category_rows`` to the labelled rows.
@@ -47,25 +46,25 @@ def synthesize_minorities(
     spark, axes = rows.sparkSession, suffixed(features, "at")
     sizes, spreads = run_together(
         spark,
-        lambda: dict(collect_small(rows.groupBy(label).count(), "classes", MAX_CLASSES)),
+        lambda: materialize(rows.groupBy(label).agg(F.count("*").alias("size")), "classes"),
         rows.select(*(F.expr(f"if(min({x}) < max({x}), stddev_pop({x}), 1d)") for x in features)).first,
     )
-    largest = max(sizes.values(), default=0)
-    minorities = {name: size for name, size in sizes.items() if 1 < size < largest}
+    largest, lacking = sizes.selectExpr("max(size)", "max(size) * count(*) - sum(size)").fillna(0).first()
+    minorities = sizes.where(f"size > 1 and size < {largest}")
 
     # Twelve digits, so that the order in which tasks add up a deviation cannot change a tie between neighbours.
     scaled = ((F.col(x) / float(f"{spread:.12g}")).alias(axis) for x, spread, axis in zip(features, spreads, axes))
-    members = rows.where(F.col(label).isin(list(minorities))).select(label, F.col(key).alias("id"), *features, *scaled)
+    members = spread_join(rows.select(label, F.col(key).alias("id"), *features, *scaled), minorities, [label], "semi")
     members = materialize(with_shuffled_position(members, [label], ["id"], seed).drop("_total"), "minorities")
 
     def draw(purpose: str) -> Column:
         return uniform(F.lit(f"{purpose}:{seed}"), label, "sample_no")
 
-    classes = [{label: name, "size": size} for name, size in minorities.items()]
+    missing = f"{largest} - size"
     samples = (
-        spark.range(1, largest + 1)
-        .select(F.col("id").alias("sample_no"), F.inline(constant(classes, f"array<struct<{label}:string,size:long>>")))
-        .where(F.col("sample_no") <= largest - F.col("size"))
+        minorities.withColumn("first", F.expr(f"explode(sequence(1L, {missing}, {_SAMPLES_PER_RUN}))"))
+        .repartition(tasks_for(spark, lacking, _SAMPLES_PER_RUN, 200 * _SAMPLES_PER_RUN), label, "first")
+        .withColumn("sample_no", F.expr(f"explode(sequence(first, least(first + {_SAMPLES_PER_RUN - 1}, {missing})))"))
         .select(label, "sample_no", (F.floor(draw("base") * F.col("size")) + 1).alias("_position"))
     )
     based, neighbours = run_together(

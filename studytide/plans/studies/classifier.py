@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from studytide.columns import CATEGORY, FEATURES, WEIGHT
 from studytide.operators import kmeans
 from studytide.operators.evaluation import class_name, classification_report, confusion_matrix
-from studytide.operators.forest import GRID, Forest, ForestSetting, GridSearch, search_forests
+from studytide.operators.forest import GRID, INSTANCES_PER_POINT, Forest, ForestSetting, GridSearch, search_forests
 from studytide.operators.points import weighted_mean
 from studytide.operators.sampling import balanced, stratified_split
 from studytide.plans.studies.preparation import Standardiser, damped_features
@@ -69,11 +69,16 @@ def _grid_report(workspace: Workspace, search: GridSearch) -> DataFrame:
 
 
 def tune_forest(
-    training: DataFrame, validation: DataFrame, workspace: Workspace, grid: Sequence[ForestSetting] = GRID
+    training: DataFrame,
+    validation: DataFrame,
+    workspace: Workspace,
+    grid: Sequence[ForestSetting] = GRID,
+    instances_per_point: int | None = INSTANCES_PER_POINT,
 ) -> DataFrame:
     """Compare forests on the validation rows; store the best and its predictions, and return the comparison."""
     preparation = Standardiser.fit(training)
-    search = search_forests(*map(preparation.transform, (training, validation)), CATEGORY, FEATURES, grid)
+    prepared = map(preparation.transform, (training, validation))
+    search = search_forests(*prepared, CATEGORY, FEATURES, grid, instances_per_point)
     classifier = Classifier(preparation, search.best)
     return run_together(
         workspace.spark,
@@ -84,7 +89,11 @@ def tune_forest(
 
 
 def train_classifier(
-    rows: DataFrame, key: str, workspace: Workspace, grid: Sequence[ForestSetting] = GRID
+    rows: DataFrame,
+    key: str,
+    workspace: Workspace,
+    grid: Sequence[ForestSetting] = GRID,
+    instances_per_point: int | None = INSTANCES_PER_POINT,
 ) -> DataFrame:
     """Split, prepare, balance, tune and test; returns every row with its ``split`` and ``predicted`` category.
 
@@ -98,7 +107,7 @@ def train_classifier(
 
     preparation = Standardiser.fit(training)
     topped_up = balanced(preparation.transform(training), CATEGORY, key, FEATURES)
-    search = search_forests(topped_up, preparation.transform(validation), CATEGORY, FEATURES, grid)
+    search = search_forests(topped_up, preparation.transform(validation), CATEGORY, FEATURES, grid, instances_per_point)
     classifier = Classifier(preparation, search.best)
 
     def score_and_test() -> DataFrame:

@@ -7,11 +7,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from studytide.columns import COUNTERS, RATE
 from studytide.operators.ancestry import find_roots, subtree_totals
 from studytide.operators.joins import attach_summary, broadcast_if_small, fan_out_join, salt_hot_keys, spread_join
+from studytide.operators.kmeans import ConvergenceError, converge
+from studytide.operators.mixture import mixture_sweep
 from studytide.operators.neighbours import nearest_neighbours
 from studytide.operators.quantiles import exact_quantiles, value_counts
 from studytide.operators.ranking import with_global_position, with_shuffled_position
+from studytide.plans.studies.queries import approx_feature_quartiles
 from studytide.sources.frames import SMALL_ROWS, local_frame
 from tests.support import as_pandas, assert_same_rows, sorted_rows
 
@@ -126,3 +130,27 @@ def test_neighbours_equal_a_search_of_all_pairs(spark, salted, cell_points):
 
     expected = {query: brute_force(*query) for query in asked if query[0] != "none"}
     assert {row[:3]: [neighbour.id for neighbour in row.neighbours] for row in found.collect()} == expected
+
+
+def test_estimated_quartiles_keep_their_rank_tolerance(spark, tmp_path):
+    count = 60_000
+    features = (f"xxhash64(id, {step}) % {10**step} as {name}" for step, name in enumerate(COUNTERS, 1))
+    rate = f"case id % 9 when 0 then null when 1 then double('nan') else sin(id) end as {RATE}"
+    history = spark.range(count).selectExpr("'t' as cliente", "'ENV' as nivel_agregacao", *features, rate)
+    history.write.parquet(f"{tmp_path}/engagement_history.parquet")
+    rows, estimates = as_pandas(history), as_pandas(approx_feature_quartiles(spark, str(tmp_path)))
+    assert len(estimates) == 5 * 4
+    for feature, found in estimates.sort_values("percent").groupby("feature"):
+        values = np.sort(rows[feature].dropna())
+        wanted, slack = len(values) * found.percent.to_numpy() / 100, 0.001 * len(values) + 1
+        first, last = (np.searchsorted(values, found.estimate, side) for side in ("left", "right"))
+        assert list(found.percent) == [25, 50, 75, 99] and set(found.value_count) == {len(values)}
+        assert all(first < last) and all(first + 1 <= wanted + slack) and all(last >= wanted - slack)
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    points = spark.range(50).selectExpr("double(id * id) as x", "1L as weight")
+    with pytest.raises(ConvergenceError, match="after 1 rounds"):
+        converge(points, (), ["x"], {(): np.array([[0.0], [1.0]])}, max_rounds=1)
+    with pytest.raises(ConvergenceError, match="after 1 rounds"):
+        mixture_sweep(points, ["x"], [2], max_rounds=1)

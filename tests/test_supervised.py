@@ -6,15 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
 from studytide.columns import CATEGORY, FEATURES, RATE
 from studytide.operators import sampling
-from studytide.operators.evaluation import class_name
-from studytide.operators.forest import GRID, Forest, ForestSetting
+from studytide.operators.evaluation import class_name, confusion_matrix
+from studytide.operators.forest import GRID, Forest, ForestSetting, search_forests
+from studytide.operators.profiling import class_correlations
 from studytide.operators.rules import explain_with_rules
 from studytide.operators.trees import instances, tree_nodes
 from studytide.plans.studies import queries, sql
-from studytide.plans.studies.classifier import Classifier, train_classifier
+from studytide.plans.studies.classifier import Classifier, train_classifier, tune_forest
 from studytide.plans.studies.preparation import restore_features, unit_points
 from tests.support import as_pandas, assert_same_rows, distances, group_means, run_sql, sorted_rows
 
@@ -126,6 +128,39 @@ def test_the_grid_search_chooses_the_first_best_forest(spark, awkward_dir, label
     assert best.validation_accuracy >= nearest_mean_accuracy(labelled[early], labelled[~early]) - 0.03
 
 
+def test_a_settings_forest_does_not_depend_on_the_grid_and_may_see_every_row(spark, workspace):
+    features = (f"double(id * {step} % 7) as {name}" for step, name in enumerate(AXES))
+    rows = spark.range(600).selectExpr("id as row_id", *features)
+    rows = rows.withColumn(CATEGORY, F.expr("string(int(post_replies_amount > 2) + int(row_id % 5 = 0))"))
+    small, large = ForestSetting(5, 2, 3), ForestSetting(30, 6, 40)
+
+    def top_of_trees(grid: list[ForestSetting]) -> list[tuple]:
+        nodes = search_forests(rows, rows.limit(0), CATEGORY, AXES, grid).best.nodes
+        return sorted_rows(nodes.where("node <= 1").select("tree", "node", "class_weights"))
+
+    assert top_of_trees([small]) == top_of_trees([small, large])
+    (report,) = tune_forest(rows, rows, workspace, [large], instances_per_point=None).collect()
+    stored = as_pandas(workspace.table("validation_predictions").read())
+    assert sorted(stored.row_id) == list(range(600)) and report.training_rows == 600
+    assert report.validation_accuracy == pytest.approx((stored.predicted == stored[CATEGORY]).mean())
+
+
+def test_correlation_and_balancing_take_any_number_of_categories(spark):
+    rows = spark.range(604).selectExpr("id", "format_string('c%03d', least(id div 2, 300)) as name", "double(id) as x")
+    found = class_correlations(rows, (), "name", ["x"]).first()
+    assert found.correlation == pytest.approx(np.corrcoef(np.arange(604), np.minimum(np.arange(604) // 2, 300))[0, 1])
+    topped_up = as_pandas(sampling.balanced(rows, "name", "id", ["x"]))
+    assert list(topped_up.name.value_counts()) == [4] * 301
+    originals = topped_up[~topped_up.synthetic].sort_values("id")
+    assert list(originals.id) == list(originals.x) == list(range(604))
+
+
+def test_a_confusion_matrix_lists_its_empty_cells(spark):
+    rows = spark.createDataFrame([("a", "a"), ("a", "b"), ("a", "b")], "name string, guess string")
+    expected = [("a", "a", 1), ("a", "b", 2), ("b", "a", 0), ("b", "b", 0)]
+    assert sorted_rows(confusion_matrix(rows, "name", "guess")) == expected
+
+
 def test_the_classifier_holds_up_on_test_rows_and_survives_storage(replicas, workspace, labelled):
     history = replicas["engagement_history"].select("row_id", CATEGORY, *AXES)
     result = train_classifier(history, "row_id", workspace)
