@@ -43,13 +43,11 @@ def with_running_total(
     )
 
 
-def with_shuffled_position(
-    rows: DataFrame, groups: Sequence[str], key: Sequence[str], seed: int = 0, counted: str = "true"
-) -> DataFrame:
-    """Number each group's ``counted`` rows from 1, in a pseudo-random order that depends only on the unique ``key``."""
+def with_shuffled_position(rows: DataFrame, groups: Sequence[str], key: Sequence[str], seed: int = 0) -> DataFrame:
+    """Number each group's rows from 1, in a pseudo-random order that depends only on the unique ``key``."""
     draw = F.xxhash64(F.lit(seed), *key)
     bucket = F.shiftright(draw, 64 - _HASH_BUCKET_BITS)
-    return with_running_total(rows, groups, bucket, [draw, *key], F.expr(f"if({counted}, 1, 0)"))
+    return with_running_total(rows, groups, bucket, [draw, *key], F.lit(1))
 
 
 def with_global_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studytide.columns import FEED_TENANT, TENANT
 from studytide.session import concurrently, setting
+from studytide.sources.files import materialize
 from studytide.sources.replicas import Replicas, read_source, source_path
 from studytide.sources.schemas import REPLICAS, check_schema
 from studytide.sources.tables import Workspace
@@ -33,6 +34,14 @@ def ingested(workspace: Workspace) -> Replicas:
     return Replicas(lambda table: workspace.table(f"checked/{table}").read())
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """One row per tenant and id. The repeated keys are found first, so that only their rows have to be grouped."""
+    key = [TENANT, "id"]
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key), "repeated")
+    copies = rows.join(repeated, key, "left_semi").dropDuplicates(key)
+    return rows.join(repeated, key, "left_anti").unionByName(copies).select(rows.columns)
+
+
 def ingest(data_dir: str, workspace: Workspace) -> DataFrame:
     """Replace ``checked/<table>`` and ``quarantine/<table>`` for every source, and account for every row.
 
@@ -49,7 +58,7 @@ def ingest(data_dir: str, workspace: Workspace) -> DataFrame:
         unusable = F.expr(" or ".join(f"{name} is null" for name in needed) or "false")
         passing = rows.where(~unusable)
         parts = {"read": rows}
-        parts["loaded"] = workspace.save(f"checked/{table}", passing.distinct() if table in REDELIVERED else passing)
+        parts["loaded"] = workspace.save(f"checked/{table}", _once(passing) if table in REDELIVERED else passing)
         if needed:
             reason = F.concat_ws(", ", *(F.when(F.isnull(name), f"{name} is null") for name in needed))
             set_aside = rows.where(unusable).withColumn("reason", reason)

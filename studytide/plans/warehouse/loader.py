@@ -11,13 +11,15 @@ from studytide.operators.ranking import with_shuffled_position
 from studytide.plans.warehouse.entities import ENTITIES, KEY, ORIGIN, Entity
 from studytide.session import run_together
 from studytide.sources.files import materialize
-from studytide.sources.schemas import SchemaError
+from studytide.sources.frames import collect_small
+from studytide.sources.schemas import LONG, SchemaError
 from studytide.sources.tables import Table, Workspace
 
 LOADED = "loaded"
 
 _IDENTITY = [TENANT, ORIGIN]
 _LAST_KEY = "last_key"
+_KEY_RANGE = "key_range"
 
 
 class IntegrityError(RuntimeError):
@@ -30,13 +32,16 @@ def origin_of(foreign_key: str) -> str:
 
 
 class Warehouse:
-    """The warehouse tables of a workspace, and the rows that the last load of each rejected."""
+    """The warehouse tables of a workspace, and the rows that the last load of each rejected.
 
-    def __init__(self, workspace: Workspace):
-        self.workspace = workspace
+    A table is stored in ranges of ``keys_per_range`` keys, and an update rewrites only its own range.
+    """
+
+    def __init__(self, workspace: Workspace, keys_per_range: int = 5_000_000):
+        self.workspace, self.keys_per_range = workspace, keys_per_range
 
     def table(self, entity: Entity) -> Table:
-        return self.workspace.table(f"warehouse/{entity.name}", entity.schema)
+        return self.workspace.table(f"warehouse/{entity.name}", entity.schema.add(_KEY_RANGE, LONG), [_KEY_RANGE])
 
     def rejects(self, entity: Entity) -> Table:
         return self.workspace.table(f"rejected/{entity.name}")
@@ -68,9 +73,10 @@ class Warehouse:
         rows = rows.withColumn("action", _action(entity)).drop("_stored")
         rows = materialize(rows.observe(counts, *tallies), "checked")
         rejected = rows.where(F.col("outcome") != LOADED).drop(KEY, "action", *entity.foreign_keys)
+        ranged = rows.withColumn(_KEY_RANGE, F.expr(f"{KEY} div {self.keys_per_range}"))
         run_together(
             table.spark,
-            partial(_merge, table, rows, last_key, **counts.get),
+            partial(_merge, table, ranged, last_key, **counts.get),
             partial(self.rejects(entity).replace, rejected.withColumnRenamed("outcome", "reason")),
         )
         return rows
@@ -123,9 +129,10 @@ def _content(entity: Entity) -> Column:
 def _keyed(entity: Entity, rows: DataFrame, stored: DataFrame, last_key: int) -> DataFrame:
     """Give each loadable row its known key or a new one, and the ``_stored`` content that it has so far."""
     known = rows.join(stored.select(*_IDENTITY, KEY, _content(entity).alias("_stored")), _IDENTITY, "left")
-    numbered = with_shuffled_position(known, (), _IDENTITY, counted=f"outcome = '{LOADED}' and {KEY} is null")
-    key = f"if(outcome = '{LOADED}', coalesce({KEY}, {last_key} + _position), null)"
-    return numbered.withColumn(KEY, F.expr(key)).drop("_position", "_total")
+    known = materialize(known.withColumn(KEY, F.expr(f"if(outcome = '{LOADED}', {KEY}, null)")), "known")
+    is_new = F.expr(f"outcome = '{LOADED}' and {KEY} is null")
+    numbered = with_shuffled_position(known.where(is_new), (), _IDENTITY).withColumn(KEY, F.col("_position") + last_key)
+    return known.where(~is_new).union(numbered.select(known.columns))
 
 
 def _action(entity: Entity) -> Column:
@@ -134,10 +141,14 @@ def _action(entity: Entity) -> Column:
 
 
 def _merge(table: Table, rows: DataFrame, last_key: int, inserted: int, updated: int) -> None:
-    """Append if all changes are new rows, and rewrite the table only if some are updates."""
-    changed = rows.where("action != 'unchanged'").select(table.schema.names)
-    properties = {_LAST_KEY: last_key + inserted}
+    """Add the new rows, and rewrite just the key ranges that hold an updated one."""
+    if not inserted and not updated:
+        return
+    changed, touched = rows.where("action != 'unchanged'").select(table.schema.names), []
     if updated:
-        table.replace(table.read().join(changed, KEY, "left_anti").unionByName(changed), properties=properties)
-    elif inserted:
-        table.append(changed, properties=properties)
+        stored, updates = table.read(), rows.where("action = 'updated'").select(KEY)
+        ranges = stored.join(updates, KEY, "left_semi").select(_KEY_RANGE).distinct()
+        touched = [row[0] for row in collect_small(ranges, "key ranges")]
+        changed = changed.unionByName(stored.where(F.col(_KEY_RANGE).isin(touched)).join(updates, KEY, "left_anti"))
+    properties = {_LAST_KEY: last_key + inserted}
+    table.replace_partitions(changed.hint("rebalance", _KEY_RANGE), touched, properties=properties)

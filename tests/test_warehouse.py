@@ -10,7 +10,7 @@ from studytide.plans.warehouse.ingest import ingest, ingested
 from studytide.plans.warehouse.loader import IntegrityError, Warehouse
 from studytide.sources.schemas import SchemaError
 from tests.awkward import write_tables
-from tests.support import as_pandas, assert_covers, run_sql, sorted_rows
+from tests.support import as_pandas, assert_covers, assert_same_rows, run_sql, sorted_rows
 
 
 @pytest.fixture
@@ -36,6 +36,22 @@ def test_the_hierarchy_rejects_downwards_and_links_parents_by_their_new_keys(war
         assert stored == sorted(key for (table, *_), (key, _) in keys.items() if table == entity.name and key)
         assert stored == list(range(1, len(stored) + 1))
 
+    versions = [warehouse.table(entity).version() for entity in entities.HIERARCHY]
+    assert_same_rows(loads.load_hierarchy(warehouse, replicas), report)
+    assert [warehouse.table(entity).version() for entity in entities.HIERARCHY] == versions
+
+
+def test_a_late_parent_rewrites_only_the_key_range_of_its_reply(spark, workspace):
+    warehouse = Warehouse(workspace, keys_per_range=10)
+    posts = spark.range(50).selectExpr("'t' as cliente", "id as id_origem", "if(id = 7, 0L, null) as in_response_to_id")
+    warehouse.load(entities.INTERACTIONS, posts.where("id_origem > 0"))
+    before = set(warehouse.table(entities.INTERACTIONS).read().inputFiles())
+    warehouse.load(entities.INTERACTIONS, posts)
+    after = warehouse.table(entities.INTERACTIONS).read()
+    assert (len(before), len(before - set(after.inputFiles()))) == (5, 1)
+    assert sorted(as_pandas(after)[KEY]) == list(range(1, 51))
+    assert sorted_rows(after.select("id_origem", "in_response_to_id").dropna()) == [(7, 50)]
+
 
 def test_known_users_keep_their_keys_and_a_repeated_merge_changes_nothing(warehouse, replicas, awkward_dir):
     users, identity = replicas["users"], ["cliente", "id_origem", KEY]
