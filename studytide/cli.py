@@ -11,6 +11,7 @@ from studytide import commands
 from studytide.columns import CONTEXT_IDS, LEVELS
 from studytide.functions.periods import GRAINS
 from studytide.plans.activity.metrics import DEFAULT_END, DEFAULT_START
+from studytide.plans.cube.inputs import SOURCES
 from studytide.session import build_session
 from studytide.sources.files import scratch_scope
 from studytide.sources.tables import Workspace
@@ -55,11 +56,13 @@ def _add_cube_commands(add: _AddCommand) -> None:
     for switch in ("--switch-on", "--switch-off"):
         edit.add_argument(switch, nargs="+", choices=LEVELS, default=[])
     edit.add_argument("--change-grain", nargs=2, choices=GRAINS, metavar=("OLD", "NEW"))
+    edit.add_argument("--change-source", nargs=2, metavar=("LEVEL", "SOURCE"), help=", ".join(SOURCES))
     edit.add_argument("--range", nargs=2, type=date.fromisoformat, metavar=("START", "END"))
     for change in ("--rename-label", "--add-label"):
         edit.add_argument(change, nargs=2, action="append", default=[], metavar=("RANKING", "LABEL"))
 
     add(commands.retrain)
+    _add_range(add(commands.preview_retraining))
     add(commands.relabel)
     _add_run_date(add(commands.classify))
 
@@ -105,6 +108,11 @@ def _add_loading_commands(add: _AddCommand) -> None:
     stream.add_argument("name", choices=commands.STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the job's Parquet files arrive")
 
+    unused = add(commands.unused, reads_sources=False)
+    unused.set_defaults(truncate=False)
+    unused.add_argument("table", help="name of a table in the workspace")
+    unused.add_argument("--keep-versions", type=int, default=2, help="default: %(default)s")
+
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="studytide", description=__doc__)
@@ -112,7 +120,7 @@ def _parser() -> ArgumentParser:
 
     def add(job: Callable[[Workspace, Namespace], DataFrame], reads_sources: bool = True) -> ArgumentParser:
         command = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, truncate=True)
         command.add_argument("--workspace", required=True, help="folder of the settings, models and results")
         command.add_argument("--save-as", metavar="TABLE", help="store the whole result in the workspace")
         if reads_sources:
@@ -135,4 +143,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = options.job(workspace, options)
         if options.save_as:
             result = workspace.save(options.save_as, result)
-        result.show(_SHOWN_ROWS)
+        result.show(_SHOWN_ROWS, options.truncate)

@@ -25,6 +25,7 @@ from studytide.plans.warehouse import ingest as ingestion
 from studytide.plans.warehouse import loads
 from studytide.plans.warehouse import queries as warehouse_reports
 from studytide.plans.warehouse.loader import Warehouse
+from studytide.sources.frames import local_frame
 from studytide.sources.replicas import Replicas
 from studytide.sources.tables import Load, Workspace
 from studytide.streaming import queries as streaming_reports
@@ -95,6 +96,8 @@ def edit(workspace: Workspace, options: Namespace) -> DataFrame:
         configuration.switch_level(level, active=level not in options.switch_off)
     if options.change_grain:
         configuration.change_grain(*options.change_grain)
+    if options.change_source:
+        configuration.change_source(*options.change_source)
     if options.range:
         configuration.set_range(*options.range)
     for ranking, label in options.rename_label:
@@ -110,6 +113,12 @@ def retrain(workspace: Workspace, options: Namespace) -> DataFrame:
     return CubeJobs(workspace, _replicas(workspace, options)).retrain()
 
 
+def preview_retraining(workspace: Workspace, options: Namespace) -> DataFrame:
+    """Count the rows whose label a retraining, by default on the configured range, would change."""
+    jobs = CubeJobs(workspace, _replicas(workspace, options))
+    return jobs.preview_retraining(options.start or jobs.settings.start, options.end or jobs.settings.end)
+
+
 def relabel(workspace: Workspace, options: Namespace) -> DataFrame:
     """Name the stored models' clusters anew from the label table, without training."""
     return CubeJobs(workspace, _replicas(workspace, options)).generate_labels()
@@ -186,6 +195,12 @@ def load_warehouse(workspace: Workspace, options: Namespace) -> DataFrame:
     return nodes.groupBy("source_table", "outcome").count()
 
 
+def unused(workspace: Workspace, options: Namespace) -> DataFrame:
+    """List the folders of a table that its newest versions no longer read, for a retention policy to expire."""
+    folders = workspace.table(options.table).unused_folders(options.keep_versions)
+    return local_frame(workspace.spark, ({"folder": folder} for folder in folders), "folder string")
+
+
 def report(workspace: Workspace, options: Namespace) -> DataFrame:
     """Run one of the standard reports from scratch. Only its result is kept, and only with --save-as."""
     return REPORTS[options.name](workspace.spark, options.sources)

@@ -18,8 +18,12 @@ from studytide.sources.frames import collect_small, collect_up_to, local_frame
 # Session settings: inputs below the first are joined plainly; a key gets one task per so many rows.
 MIN_BYTES_SETTING = "spark.studytide.skew.minInputBytes"
 SLICE_ROWS_SETTING = "spark.studytide.skew.rowsPerSlice"
-_DEFAULTS = {MIN_BYTES_SETTING: 32 * 2**20, SLICE_ROWS_SETTING: 200_000}
+# A stage that multiplies its rows gets one task per so many bytes of input.
+WIDE_BYTES_SETTING = "spark.studytide.wideStage.inputBytesPerTask"
+_DEFAULTS = {MIN_BYTES_SETTING: 32 * 2**20, SLICE_ROWS_SETTING: 200_000, WIDE_BYTES_SETTING: 8 * 2**20}
 
+_MAX_TASKS = 200_000
+_UNKNOWN_BYTES = 2**62  # the planner takes an input of unknown size to be larger than this
 _HOT_KEYS = 10_000  # only the heaviest keys are split, which bounds the broadcast; the rest join as usual
 _SAMPLED_PER_SLICE = 200  # the census reads a sample that shows a full slice as this many rows
 _FAN_OUT = 32  # a join that multiplies its rows is salted from inputs this many times smaller
@@ -30,6 +34,13 @@ def _configured(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def wide_stage_tasks(*inputs: DataFrame) -> int:
+    """Partitions for a stage that multiplies the rows of ``inputs``: at least ``task_count``, and more as they grow."""
+    size = sum(size for size in map(source_bytes, inputs) if size < _UNKNOWN_BYTES)
+    by_size = min(math.ceil(size / _configured(inputs[0], WIDE_BYTES_SETTING)), _MAX_TASKS)
+    return max(task_count(inputs[0].sparkSession), by_size)
+
+
 def _needs_census(rows: DataFrame, dimension: DataFrame | None) -> bool:
     """No key can hurt if the rows are few, or if Spark can broadcast the ``dimension`` to them."""
     broadcast_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -113,15 +124,13 @@ def counted_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], count:
     return _salted_join(rows, summary.drop(count), on, how, hot)
 
 
-def fan_out_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], census: DataFrame | None = None, tasks: int | None = None
-) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], census: DataFrame | None = None) -> DataFrame:
     """An inner join with many rows per key on both sides, so that its output is far larger than its input.
 
-    A frequent key is cut into a grid, slices of its left rows against slices of its right rows. The stage
-    has ``tasks`` partitions, because Spark would size it by the input. ``census`` stands for ``left``.
+    A frequent key is cut into a grid, slices of its left rows against slices of its right rows. The width
+    of the stage is set explicitly, because Spark would size it by the input. ``census`` stands for ``left``.
     """
-    on, tasks, grid = list(on), tasks or task_count(left.sparkSession), []
+    on, tasks, grid = list(on), wide_stage_tasks(left, right), []
     if (source_bytes(left) + source_bytes(right)) * _FAN_OUT >= _configured(left, MIN_BYTES_SETTING):
         limits = math.isqrt(_configured(left, SLICE_ROWS_SETTING)), tasks * _SLICES_PER_TASK
         hot_left, hot_right = _hot_keys(left if census is None else census, on, *limits), _hot_keys(right, on, *limits)

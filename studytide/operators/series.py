@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from studytide.functions.literals import constant
 from studytide.functions.periods import Calendar
-from studytide.session import task_count
+from studytide.operators.joins import wide_stage_tasks
 
 
 def _entries(facts: DataFrame, key: Sequence[str], per_period: Sequence[str], overall: Sequence[str]) -> DataFrame:
@@ -47,7 +47,7 @@ def with_activity(
     packed = {"activity": F.collect_list("entry"), **{name: F.sum(name) for name in overall}}
     return (
         # The periods are unpacked in the stage that starts here, so its width is set explicitly.
-        rows.repartition(task_count(rows.sparkSession), *key)
+        rows.repartition(wide_stage_tasks(holders, facts), *key)
         .withColumns({name: total.over(same_key) for name, total in packed.items()})
         .where("is_holder")
         .select(*holders.columns, F.map_from_entries("activity").alias("activity"), *overall)

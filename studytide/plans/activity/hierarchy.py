@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from studytide.columns import CONTEXT, CONTEXT_IDS, CONTEXT_NAMES, LEVEL, LEVELS, NODE_TABLES, STAFF_ROLES, TENANT
 from studytide.functions.literals import constant
 from studytide.operators.joins import fan_out_join, spread_join
+from studytide.sources.files import materialize
 from studytide.sources.replicas import Replicas
 
 # What identifies a path cut to a level within its tenant: the id and depth of its last node, and the level's
@@ -33,6 +34,9 @@ class Scope:
     subject_id: int | None = None
     lecture_id: int | None = None
 
+    def names_nodes(self) -> bool:
+        return any(getattr(self, name) is not None for name in CONTEXT_IDS)
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Filter on those of the scope's columns that ``rows`` has."""
         for column, value in zip(_SCOPE_COLUMNS, astuple(self)):
@@ -47,6 +51,9 @@ class ScopeTable:
 
     scopes: DataFrame
 
+    def names_nodes(self) -> bool:
+        return any(name in self.scopes.columns for name in CONTEXT_IDS)
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         shared = [column for column in _SCOPE_COLUMNS if column in rows.columns and column in self.scopes.columns]
         return spread_join(rows, self.scopes.select(shared).distinct(), shared)
@@ -91,7 +98,8 @@ def enrolments(replicas: Replicas) -> DataFrame:
     """One row per existing user and space they are enrolled in, counting the ``enrolment_rows``."""
     source = replicas["user_space_associations"]
     counted = source.groupBy(TENANT, "user_id", "space_id").agg(F.count("*").alias("enrolment_rows"))
-    users = replicas["users"].selectExpr(TENANT, "id as user_id", "name as user_name")
+    weight = ["copies"] if "copies" in replicas["users"].columns else []
+    users = replicas["users"].selectExpr(TENANT, "id as user_id", "name as user_name", *weight)
     return spread_join(counted, users, [TENANT, "user_id"], census=source)
 
 
@@ -118,14 +126,22 @@ def learner_enrolments(replicas: Replicas) -> DataFrame:
     return spread_join(members_of(replicas, spaces), learner_roles(replicas), [TENANT, "user_id", "environment_id"])
 
 
-def with_copies(replicas: Replicas, rows: DataFrame, count_once: bool = False) -> DataFrame:
-    """Keep the rows of learners and add ``copies``, the weight they have in models and the cube.
+def learners_only(replicas: Replicas, count_once: bool = False) -> Replicas:
+    """The sources with only learners as users. Their enrolments and series then carry ``copies``.
 
-    That weight is the user's number of learner roles anywhere in the tenant, or 1 with ``count_once``.
+    That is a row's weight in models and the cube: the user's number of learner roles anywhere in the tenant, or 1
+    with ``count_once``. It is attached here, once per user, so the far larger series need no join for it.
     """
-    copies = F.lit(1).cast("long") if count_once else F.col("role_rows")
-    learners = learner_roles(replicas, per_environment=False).select(TENANT, "user_id", copies.alias("copies"))
-    return spread_join(rows, learners, [TENANT, "user_id"], census=replicas["user_space_associations"])
+    copies = "1L" if count_once else "role_rows"
+    learners = learner_roles(replicas, per_environment=False).selectExpr(TENANT, "user_id as id", f"{copies} as copies")
+    users = replicas["users"].select(TENANT, "id", "name").join(learners, [TENANT, "id"])
+    return replicas.replace(users=materialize(users, "learners"))
+
+
+def without_names(replicas: Replicas) -> Replicas:
+    """The sources with all names null, so that a job which shows none neither reads nor shuffles them."""
+    blank = F.lit(None).cast("string")
+    return replicas.replace(**{table: replicas[table].withColumn("name", blank) for table in ("users", *NODE_TABLES)})
 
 
 def leaf_key() -> Column:

@@ -83,7 +83,7 @@ class MetricRequest:
 
 def interactions(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Learners' posts, replies, help requests and help replies, with a row for every node and period."""
-    paths = requested_paths(replicas, request)
+    replicas, paths = in_scope(replicas, request)
     facts = social_facts(replicas, request, paths)
     series = with_activity(_holders(replicas, request, paths), facts, request.series_key, COUNTERS)
     return _report(unpack_activity(series, request.calendar), request, COUNTERS)
@@ -91,7 +91,8 @@ def interactions(replicas: Replicas, request: MetricRequest) -> DataFrame:
 
 def performance(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Assigned and submitted exercises and their ratio, for every period of the nodes with assignments."""
-    paths = requested_paths(replicas, request).where("is_exercise")
+    replicas, paths = in_scope(replicas, request)
+    paths = paths.where("is_exercise")
     facts = academic_facts(replicas, request, paths)
     series = with_activity(_holders(replicas, request, paths), facts, request.series_key, [SUBMITTED], [ASSIGNED])
     rows = unpack_series(series.where(F.col(ASSIGNED).isNotNull()), request.calendar)
@@ -105,7 +106,7 @@ def engagement(replicas: Replicas, request: MetricRequest) -> DataFrame:
 
 def engagement_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """``engagement`` in its compact form: one row per owner and node, with an ``activity`` map by slot."""
-    paths = requested_paths(replicas, request)
+    replicas, paths = in_scope(replicas, request)
     social, academic = social_facts(replicas, request, paths), academic_facts(replicas, request, paths)
     holders, facts = _holders(replicas, request, paths), social.unionByName(academic, allowMissingColumns=True)
     return with_activity(holders, facts, request.series_key, (*COUNTERS, SUBMITTED), [ASSIGNED]).drop(*NODE_KEY)
@@ -117,6 +118,18 @@ def requested_paths(replicas: Replicas, request: MetricRequest) -> DataFrame:
     return materialize(request.scope.restrict(paths), "paths")
 
 
+def in_scope(replicas: Replicas, request: MetricRequest) -> tuple[Replicas, DataFrame]:
+    """The sources without the enrolments and results that lie outside the ``requested_paths``, and those paths."""
+    paths = requested_paths(replicas, request)
+    if not request.scope.names_nodes():
+        return replicas, paths
+    narrowed = {
+        table: spread_join(request.scope.restrict(replicas[table]), paths.select(key).distinct(), key, "semi")
+        for table, key in (("user_space_associations", [TENANT, "space_id"]), ("results", [TENANT, "exercise_id"]))
+    }
+    return replicas.replace(**{table: materialize(rows, table) for table, rows in narrowed.items()}), paths
+
+
 def unpack_series(series: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per series and period, with the completion rate."""
     return with_rate(unpack_activity(series, calendar))

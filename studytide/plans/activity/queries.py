@@ -9,6 +9,7 @@ from studytide.functions.periods import GRAINS, Calendar
 from studytide.plans.activity import audits, hierarchy, reach, reports
 from studytide.plans.activity.metrics import MetricRequest, engagement, interactions, performance
 from studytide.plans.activity.subjects import subject_rollup
+from studytide.plans.activity.table_functions import register_metric_functions
 from studytide.sources.files import materialize
 from studytide.sources.replicas import Replicas, read_source
 from studytide.sources.tables import Workspace
@@ -48,6 +49,32 @@ def engagement_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(TENANT, "period_start_date", "period_end_date", *CONTEXT[:4], *METRICS, RATE)
 
 
+def sql_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's quarter in a space beside the totals of their course and space, from calls in SQL."""
+    register_metric_functions(Replicas.from_folder(spark, data_dir))
+    years = "date'2020-01-01', date'2021-12-31'"
+    return spark.sql(
+        f"""
+        select cliente, own.user_id, own.user_name, own.environment_id, course_id, space_id, own.space_name,
+            period_start_date, {", ".join(METRICS)}, {RATE},
+            course_posts, course_post_replies, course_help_requests, course_help_replies,
+            space_assigned, space_submitted, space_rate
+        from engagement({years}, true, p_level => 'SPA', p_grain => 'QUARTER') as own
+        left join (
+            select cliente, course_id, period_start_date,
+                posts_amount as course_posts, post_replies_amount as course_post_replies,
+                help_requests_amount as course_help_requests, help_request_replies_amount as course_help_replies
+            from interactions({years}, false, p_level => 'CRS', p_grain => 'QUARTER')
+        ) using (cliente, course_id, period_start_date)
+        left join (
+            select cliente, space_id,
+                assigned_exercises as space_assigned, submitted_exercises as space_submitted, {RATE} as space_rate
+            from performance({years}, false, p_level => 'SPA', p_grain => 'RANGE')
+        ) using (cliente, space_id)
+        """
+    )
+
+
 def engagement_scoped_to_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement by subject and fortnight in each tenant's largest class."""
     replicas = Replicas.from_folder(spark, data_dir)

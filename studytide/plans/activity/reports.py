@@ -5,19 +5,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytide.columns import CONTEXT_IDS, COUNTERS, FEED_TENANT, GRAIN, LEVEL, METRICS, RATE, TENANT
+from studytide.columns import CONTEXT, CONTEXT_IDS, COUNTERS, FEED_TENANT, GRAIN, LEVEL, METRICS, RATE, TENANT
 from studytide.functions.periods import WHOLE_RANGE, Calendar
 from studytide.operators.joins import spread_join
 from studytide.operators.ranking import with_global_position
 from studytide.operators.series import pack_activity, unpack_activity, with_activity
-from studytide.plans.activity.hierarchy import (
-    chains,
-    enrolled_in,
-    exercise_lectures,
-    learner_enrolments,
-    learner_roles,
-    members_of,
-)
+from studytide.plans.activity.hierarchy import chains, enrolled_in, exercise_lectures, learner_roles, members_of
 from studytide.plans.activity.metrics import (
     ASSIGNED,
     SUBMISSION_KEY,
@@ -50,21 +43,28 @@ def period_totals(replicas: Replicas, calendar: Calendar) -> DataFrame:
     return unpack_activity(pack_activity(facts, key, COUNTERS), calendar)
 
 
-def learner_space_activity(replicas: Replicas, request: MetricRequest) -> DataFrame:
-    """Engagement per learner, space and period in which every feed row of the space counts exactly once.
+def learner_space_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
+    """Engagement series per learner and space in which every feed row of the space counts exactly once.
 
-    Unlike in ``engagement``, comments on the space's wall count, and staff have no rows.
+    Unlike in ``engagement_series``, comments on the space's wall count, and staff have no rows.
     """
     request = replace(request, by_user=True, level="SPA")
     key = ["user_id", TENANT, "space_id"]
-    learners = request.scope.restrict(learner_enrolments(replicas)).select(key)
+    members = members_of(replicas, request.scope.restrict(chains(replicas, "SPA")))
+    learners = spread_join(members, learner_roles(replicas), [TENANT, "user_id", "environment_id"], "semi")
+    below = (f"{'bigint' if name in CONTEXT_IDS else 'string'}(null) as {name}" for name in CONTEXT[6:])
+    learners = learners.drop("enrolment_rows").selectExpr("*", *below, f"'SPA' as {LEVEL}")
     social = request.scope.restrict(dated_feed(replicas, request.calendar)).select(*key, "slot", *COUNTERS)
     exercises = request.scope.restrict(exercise_lectures(replicas))
     academic = academic_facts(replicas, request, exercises).withColumnRenamed("node_id", "space_id")
     facts = social.unionByName(academic, allowMissingColumns=True)
-    series = with_activity(learners, facts, key, (*COUNTERS, SUBMITTED), [ASSIGNED])
+    return with_activity(learners, facts, key, (*COUNTERS, SUBMITTED), [ASSIGNED])
+
+
+def learner_space_activity(replicas: Replicas, request: MetricRequest) -> DataFrame:
+    """One row per period of the ``learner_space_series``."""
     return (
-        unpack_activity(series.fillna(0, [ASSIGNED]), request.calendar)
+        unpack_activity(learner_space_series(replicas, request).fillna(0, [ASSIGNED]), request.calendar)
         .withColumn(RATE, F.try_divide(SUBMITTED, ASSIGNED))
         .select(TENANT, "user_id", "space_id", "period_start_date", *METRICS, RATE)
     )

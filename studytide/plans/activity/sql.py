@@ -359,3 +359,17 @@ EXACT_ACTIVE_USERS = """
     where user_id is not null and environment_id is not null and interaction_date is not null
     group by all
 """
+
+SQL_ENGAGEMENT_REPORT = f"""
+    select own.cliente, own.user_id, own.user_name, own.environment_id, own.course_id, own.space_id, own.space_name,
+        own.period_start_date, {each("own.{}", METRICS)}, own.performance_rate,
+        course.posts_amount as course_posts, course.post_replies_amount as course_post_replies,
+        course.help_requests_amount as course_help_requests, course.help_request_replies_amount as course_help_replies,
+        class.assigned_exercises as space_assigned, class.submitted_exercises as space_submitted,
+        class.performance_rate as space_rate
+    from {metric_rows("QUARTER", ["SPA"])} own
+    join {metric_rows("QUARTER", ["CRS"], by_user=False)} course on course.cliente = own.cliente
+        and course.course_id = own.course_id and course.period_start_date = own.period_start_date
+    left join (from {metric_rows("RANGE", ["SPA"], by_user=False)} where performance_rate is not null) class
+        on class.cliente = own.cliente and class.space_id = own.space_id
+"""

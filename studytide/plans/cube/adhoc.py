@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -102,12 +103,21 @@ def train_and_classify(
     A level that fails is logged, noted in the ``level_report`` table and left out; the others go on.
     """
     spark, calendar, cube = workspace.spark, request.calendar, default_cube(workspace)
-    series = learner_series(replicas, request)
-    points = training_points(series, calendar)
     failures: dict[str, Exception] = {}
 
+    def measure(levels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        series = learner_series(replicas, replace(request, level=levels))
+        return series, training_points(series, calendar)
+
+    try:
+        shared = measure(request.levels)
+    except Exception:
+        log.exception("the shared pass failed; measuring each level on its own")
+        shared = None
+
     def run_level(level: str) -> _LevelResult | None:
         try:
+            series, points = shared or measure([level])
             models = cluster_models.train(points.where(F.col(LEVEL) == level), MODEL_KEY, METRICS, k)
             centres = localize(ranked_centres(models, dict(enumerate(labels, 1))), "centres")
             mapping = centres.select(*MODEL_KEY, "centroid_id", "engagement_score", CATEGORY)

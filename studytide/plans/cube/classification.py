@@ -1,20 +1,21 @@
 """From learners' activity to training points, from centres to labels, and from both to cube rows."""
 
-import math
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytide.columns import CATEGORY, CONTEXT_IDS, COUNTERS, GRAIN, LEVEL, METRICS, TENANT, UNDEFINED_CATEGORY
+from studytide.columns import CATEGORY, CONTEXT_IDS, COUNTERS, GRAIN, LEVEL, METRICS, TENANT, UNDEFINED_CATEGORY, WEIGHT
 from studytide.functions.periods import Calendar
 from studytide.operators import models as cluster_models
 from studytide.operators.joins import attach_summary
 from studytide.operators.points import collapse
 from studytide.operators.series import activity_states, repeat_per_period
-from studytide.plans.activity.hierarchy import with_copies
-from studytide.plans.activity.metrics import ASSIGNED, SUBMITTED, MetricRequest, engagement_series, with_rate
+from studytide.plans.activity.metrics import ASSIGNED, SUBMITTED, MetricRequest, with_rate
+from studytide.plans.cube.inputs import from_feed
+from studytide.session import tasks_for
 from studytide.sources.files import materialize
 from studytide.sources.frames import local_frame
 from studytide.sources.replicas import Replicas
@@ -37,9 +38,16 @@ SCORE_WEIGHTS = {**dict.fromkeys(COUNTERS, 1.0), SUBMITTED: 1.5}
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 100_000, 20_000_000
 
 
+class Labelling(NamedTuple):
+    """Models, and the mapping that names their centres."""
+
+    models: DataFrame
+    mapping: DataFrame
+
+
 def learner_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """The learners' engagement series with their ``copies``, stored for both training and classification."""
-    return materialize(with_copies(replicas, engagement_series(replicas, request), request.count_once), "series")
+    return materialize(from_feed(replicas, request), "series")
 
 
 def learner_states(series: DataFrame, calendar: Calendar) -> DataFrame:
@@ -74,9 +82,7 @@ def states_to_write(series: DataFrame, calendar: Calendar) -> DataFrame:
 
     Each task gets one range of tenants and nodes, so lookups can skip most files by their statistics.
     """
-    rows = series.count() * len(calendar.periods)
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
+    tasks = tasks_for(series.sparkSession, series.count() * len(calendar.periods), _MIN_TASK_ROWS, _MAX_TASK_ROWS)
     order = [LEVEL, TENANT, *CONTEXT_IDS, "user_id"]
     return learner_states(series.repartitionByRange(tasks, *order).sortWithinPartitions(*order), calendar)
 
@@ -87,6 +93,29 @@ def classify(rows: DataFrame, models: DataFrame, mapping: DataFrame, groups: Seq
     return attach_summary(nearest, mapping, [*groups, "centroid_id"]).fillna(UNDEFINED_CATEGORY, [CATEGORY])
 
 
+def label_changes(points: DataFrame, current: Labelling, candidate: Labelling) -> DataFrame:
+    """Per model and pair of a current and a candidate label, the ``pair_rows`` behind the points that get these two."""
+    key, pairs = list(MODEL_KEY), []
+    for side, (models, mapping) in (("current", current), ("candidate", candidate)):
+        points = classify(points, models, mapping).withColumnRenamed(CATEGORY, f"{side}_label")
+        points = points.drop("centroid_id", "distance")
+        described = f"training_rows as {side}_training_rows", f"centres[centroid_id - 1] as {side}_centre"
+        pairs.append(models.join(mapping, key).selectExpr(*key, f"{CATEGORY} as {side}_label", *described))
+    labels = [*key, "current_label", "candidate_label"]
+    counts = points.groupBy(labels).agg(F.sum(WEIGHT).alias("pair_rows"))
+    # A model has as many centres as there are labels, so their pairs are few.
+    every_pair = pairs[0].join(pairs[1], key)
+    return every_pair.join(counts, labels, "left").selectExpr(
+        *labels,
+        "current_label != candidate_label as changed",
+        "current_training_rows",
+        "candidate_training_rows as scored_rows",
+        "coalesce(pair_rows, 0) as pair_rows",
+        "current_centre",
+        "candidate_centre",
+    )
+
+
 def period_rows(states: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per state and period, under the cube's names for the dates."""
     dates = {"period_start_date": "data_inicio", "period_end_date": "data_fim"}

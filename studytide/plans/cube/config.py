@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from studytide.columns import GRAIN, LEVEL, LEVELS
 from studytide.plans.activity.metrics import DEFAULT_END, DEFAULT_START
+from studytide.plans.cube.inputs import SOURCES
 from studytide.session import concurrently
 from studytide.sources.frames import collect_small, local_frame
 from studytide.sources.schemas import BOOL, DATE, LONG, TEXT, declare
@@ -32,9 +33,6 @@ START, END = "data_inicio_processamento", "data_fim_processamento"
 CUBE_TABLE, MAPPING_TABLE = "tabela_destino_classificacao", "tabela_mapeamento_labels"
 TENANT_FILTER = "cliente"
 
-# The sources that a job can name, and whether each counts a comment and a learner only once.
-SOURCES = {"engagement": False, "engagement_once": True}
-
 # Cluster names from the most to the least engaged.
 DEFAULT_LABELS = ("engajamento excelente", "engajamento consistente", "desempenho crítico", "não interagem")
 
@@ -57,11 +55,11 @@ class Job(NamedTuple):
     level: str
     grain: str
     model_id: str
-    source: str = "engagement"
+    source: str = "feed"
 
     @classmethod
-    def of(cls, level: str, grain: str) -> "Job":
-        return cls(level, grain, f"modelo_engajamento_{level}_{grain}")
+    def of(cls, level: str, grain: str, source: str = "feed") -> "Job":
+        return cls(level, grain, f"modelo_engajamento_{level}_{grain}", source)
 
 
 def jobs_for(levels: Iterable[str], grains: Iterable[str]) -> tuple[Job, ...]:
@@ -79,7 +77,6 @@ class Settings:
     start: date
     end: date
     tenant: str | None
-    count_once: bool
     cube_table: str
     mapping_table: str
     labels: Mapping[int, str]
@@ -146,15 +143,14 @@ class Configuration:
         _require_unique([job[:2] for job in jobs], "the level and grain of active jobs")
         _require_unique([job.model_id for job in jobs], "model ids")
         _require_unique([row.ranking for row in labels], "label rankings")
-        sources = {job.source for job in jobs}
-        if len(sources) > 1 or not sources <= SOURCES.keys():
-            raise ConfigurationError(f"active jobs must share one source among {', '.join(SOURCES)}")
+        for job in jobs:
+            if job.source not in SOURCES or SOURCES[job.source].only_level not in (None, job.level):
+                raise ConfigurationError(f"there is no source {job.source!r} for level {job.level}")
         return Settings(
             jobs=jobs,
             start=_parameter(parameters, START, "valor_date"),
             end=_parameter(parameters, END, "valor_date"),
             tenant=_parameter(parameters, TENANT_FILTER, "valor_string", optional=True),
-            count_once=any(SOURCES[source] for source in sources),
             cube_table=_parameter(parameters, CUBE_TABLE, "valor_string"),
             mapping_table=_parameter(parameters, MAPPING_TABLE, "valor_string"),
             labels=dict(sorted((row.ranking, row.label) for row in labels)),
@@ -169,6 +165,11 @@ class Configuration:
         model_id = F.replace("modelo_id", F.lit(old), F.lit(new))
         self._update(self.jobs, F.col(GRAIN) == old, {GRAIN: new, "modelo_id": model_id})
 
+    def change_source(self, level: str, source: str) -> None:
+        """Feed the jobs of a level from another source. They get new model ids, so the next refresh trains them."""
+        model_id = F.concat(F.substring_index("modelo_id", "@", 1), F.lit(f"@{source}"))
+        self._update(self.jobs, F.col(LEVEL) == level, {"tabela_fonte": source, "modelo_id": model_id})
+
     def add_job(self, job: Job) -> None:
         self._insert(self.jobs, dict(zip(JOBS.names, (*job, True))))
 

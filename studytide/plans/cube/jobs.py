@@ -5,35 +5,55 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import cached_property
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytide.columns import CATEGORY, GRAIN, LEVEL, LEVELS, METRICS
 from studytide.functions.literals import constant
+from studytide.functions.periods import Calendar
 from studytide.operators import models as cluster_models
-from studytide.plans.activity.hierarchy import Scope
+from studytide.plans.activity.hierarchy import Scope, without_names
 from studytide.plans.activity.metrics import MetricRequest
 from studytide.plans.cube.classification import (
     MAPPING,
     MODEL_KEY,
+    Labelling,
     classify,
     cube_rows,
-    learner_series,
+    label_changes,
     ranked_centres,
     states_to_write,
     training_points,
 )
-from studytide.plans.cube.config import Configuration, ConfigurationError
+from studytide.plans.cube.config import Configuration, ConfigurationError, Job, Settings
+from studytide.plans.cube.inputs import SOURCES
 from studytide.plans.cube.store import Cube, unsorted_writes
 from studytide.session import concurrently
+from studytide.sources.files import materialize
 from studytide.sources.frames import local_frame, localize
 from studytide.sources.replicas import Replicas
 from studytide.sources.tables import Workspace
 
 log = logging.getLogger(__name__)
 
+# What ``label_usage`` calls the totals of the six metrics.
+JOB_TOTALS = ("job_posts", "job_post_replies", "job_help_requests", "job_help_replies", "job_assigned", "job_submitted")
+
+
+class _Input(NamedTuple):
+    """The series of one source, at all levels and grains of the jobs that name it."""
+
+    jobs: Sequence[Job]
+    series: DataFrame
+    calendar: Calendar
+
+
+def _levels(jobs: Sequence[Job]) -> list[str]:
+    return [level for level in LEVELS if any(job.level == level for job in jobs)]
+
 
 class CubeJobs:
     """One run against a workspace. Its settings are read once, so an edit takes effect with the next run.
@@ -42,43 +62,32 @@ class CubeJobs:
     uses that version. New models therefore come into use only together with their labels.
     """
 
-    def __init__(self, workspace: Workspace, replicas: Replicas):
-        self.spark, self.replicas = workspace.spark, replicas
-        self.settings = settings = Configuration(workspace).load()
+    def __init__(self, workspace: Workspace, replicas: Replicas, settings: Settings | None = None):
+        self.spark, self.workspace, self.replicas = workspace.spark, workspace, replicas
+        self.settings = settings = settings or Configuration(workspace).load()
         self.models = workspace.table("models")
         self.mapping = workspace.table(settings.mapping_table, MAPPING)
         self.cube = Cube.at(workspace, settings.cube_table)
-        self.request = MetricRequest(
-            settings.start,
-            settings.end,
-            scope=Scope(settings.tenant),
-            level=[level for level in LEVELS if any(job.level == level for job in settings.jobs)],
-            grain=sorted({job.grain for job in settings.jobs}),
-            count_once=settings.count_once,
-        )
         self._model_ids = {job.model_id for job in settings.jobs}
-        self._series: dict[tuple[str, ...], DataFrame] = {}
-
-    def train_models(self) -> None:
-        """Fit one model per active job, with one centre per label, and store it under the job's model id."""
-        if not self.settings.labels:
-            raise ConfigurationError("the label table is empty")
-        points = training_points(self._learners(self.request.levels), self.request.calendar)
-        active = points.join(self._job_keys, list(MODEL_KEY), "left_semi")
-        self.store_models(cluster_models.train(active, MODEL_KEY, METRICS, len(self.settings.labels)))
-
-    def store_models(self, models: DataFrame) -> None:
-        """Replace the models of the active jobs, given by level and grain; all other stored models stay."""
-        named = self._job_keys.join(models, list(MODEL_KEY))
+
+    def train_models(self) -> DataFrame:
+        """Fit and store one model per active job, with one centre per label; returns the weighted training points."""
+        return self._train(self.settings.jobs, self._inputs(self.settings.jobs, for_cube=False))
+
+    def store_models(self, models: DataFrame, jobs: Sequence[Job] | None = None) -> None:
+        """Replace the models of ``jobs``, by default the active ones, given by level and grain; all others stay."""
+        jobs = self.settings.jobs if jobs is None else jobs
+        named = self._keys(jobs).join(models, list(MODEL_KEY))
         if self.models.exists():
-            named = named.unionByName(self.models.read().join(self._job_keys, "modelo_id", "left_anti"))
-        trained = {*self.models.version().properties.get("model_ids", ()), *self._model_ids}
+            named = named.unionByName(self.models.read().join(self._keys(jobs), "modelo_id", "left_anti"))
+        trained = {*self.models.version().properties.get("model_ids", ()), *(job.model_id for job in jobs)}
         self.models.replace(named.coalesce(1), properties={"model_ids": sorted(trained)})
-        log.info("stored the models of %d jobs in %s", len(self.settings.jobs), self.models.path)
+        log.info("stored the models of %d jobs in %s", len(jobs), self.models.path)
 
     def active_models(self, version: int | None = None) -> DataFrame:
         """The stored models of the active jobs."""
-        return localize(self._job_keys.join(self.models.read(version).drop(*MODEL_KEY), "modelo_id"), "models")
+        stored = self.models.read(version).drop(*MODEL_KEY)
+        return localize(self._keys(self.settings.jobs).join(stored, "modelo_id"), "models")
 
     def generate_labels(self) -> DataFrame:
         """Rank the stored models' centres, replace the label mapping, and return the labelled centres."""
@@ -90,36 +99,62 @@ class CubeJobs:
         self.mapping.replace(centres.select(MAPPING.names).coalesce(1), properties=origin)
         return centres
 
+    def labelling(self) -> Labelling:
+        """The label mapping in use, and the models that it was made from."""
+        mapping = self.mapping.version()
+        if not mapping.number:
+            raise FileNotFoundError(f"no labels have been published at {self.mapping.path}; retrain first")
+        models = self.active_models(mapping.properties["models_version"])
+        return Labelling(models, localize(self.mapping.read(mapping.number), "labels"))
+
     def retrain(self) -> DataFrame:
         """Train, then label; returns the labelled centres."""
         self.train_models()
         return self.generate_labels()
 
+    def preview_retraining(self, start: date, end: date) -> DataFrame:
+        """The ``label_changes`` that a retraining on this range would bring. The models in use stay in use.
+
+        The candidate models and their labels are stored apart, under ``candidates``.
+        """
+        current, apart = self.labelling(), Workspace(self.spark, self.workspace.path("candidates"))
+        candidates = CubeJobs(apart, self.replicas, replace(self.settings, start=start, end=end))
+        points = candidates.train_models()
+        candidates.generate_labels()
+        return label_changes(points, current, candidates.labelling())
+
     def classify_cube(self, run_date: date, max_levels: int | None = None) -> bool:
-        """Replace the cube with freshly classified rows; trains first only if a job has never been trained.
+        """Replace the cube with freshly classified rows. Only jobs that have no stored model are trained first.
 
         Every level is written to a draft of its own, and the drafts are published together. A run that was
         stopped, or limited by ``max_levels``, is continued by the next one with the same date, settings and
         labels, which skips the finished levels. Returns whether the new cube has been published.
         """
-        trained = self.mapping.version().properties.get("model_ids")
-        if trained is None or not self._model_ids.issubset(trained):
-            self.retrain()
-        labelling = self.mapping.version()
-        models = self.active_models(labelling.properties["models_version"])
-        mapping = localize(self.mapping.read(labelling.number), "labels")
-
-        identity = repr((self.cube.table.version().number, labelling.number, run_date, self.settings))
+        jobs, inputs = self.settings.jobs, None
+        stored = self.models.version().properties.get("model_ids", ())
+        untrained = [job for job in jobs if job.model_id not in stored]
+        if untrained or not self.models.exists():
+            inputs = self._inputs(jobs, for_cube=True)
+            self._train(untrained, inputs)
+        if not self.mapping.exists() or not self._model_ids.issubset(self.mapping.version().properties["model_ids"]):
+            self.generate_labels()
+        labelling = self.labelling()
+
+        identity = repr((self.cube.table.version().number, self.mapping.version().number, run_date, self.settings))
         refresh = hashlib.sha256(identity.encode()).hexdigest()[:16]
-        drafts = {level: self.cube.draft(f"{refresh}-{level}") for level in self.request.levels}
+        drafts = {level: self.cube.draft(f"{refresh}-{level}") for level in _levels(jobs)}
         pending = [level for level, draft in drafts.items() if not draft.table.exists()]
-        due, calendar = pending[:max_levels], self.request.calendar
-        series = self._learners(due) if due else None
+        due = pending[:max_levels]
+        inputs = inputs or self._inputs([job for job in jobs if job.level in due], for_cube=True)
 
         def classify_level(level: str) -> None:
-            grains = [job.grain for job in self.settings.jobs if job.level == level]
-            states = states_to_write(series.where(F.col(LEVEL) == level), calendar).where(F.col(GRAIN).isin(grains))
-            drafts[level].replace(cube_rows(classify(states, models, mapping), calendar, run_date))
+            parts = []
+            for own_jobs, series, calendar in inputs:
+                if grains := [job.grain for job in own_jobs if job.level == level]:
+                    states = states_to_write(series.where(F.col(LEVEL) == level), calendar)
+                    classified = classify(states.where(F.col(GRAIN).isin(grains)), *labelling)
+                    parts.append(cube_rows(classified, calendar, run_date))
+            drafts[level].replace(reduce(DataFrame.union, parts))
             log.info("level %s is finished", level)
 
         with unsorted_writes(self.spark):
@@ -130,29 +165,47 @@ class CubeJobs:
         return due == pending
 
     def label_usage(self) -> DataFrame:
-        """Per active job and label: the job's cube rows, posts and submissions, and the rows with that label."""
+        """Per active job and label: the job's cube rows and ``JOB_TOTALS``, and the rows with that label."""
         labels = [{"ranking": ranking, "label": label} for ranking, label in self.settings.labels.items()]
-        totals = {"rows": F.count("*"), "posts": F.sum("posts_amount"), "submitted": F.sum("submitted_exercises")}
+        totals = {"job_rows": F.count("*"), **dict(zip(JOB_TOTALS, map(F.sum, METRICS)))}
         categories = self.cube.read().groupBy(*MODEL_KEY, CATEGORY)
         return (
-            self._job_keys.select(*MODEL_KEY, F.inline(constant(labels, "array<struct<ranking:int,label:string>>")))
+            self._keys(self.settings.jobs)
+            .select(*MODEL_KEY, F.inline(constant(labels, "array<struct<ranking:int,label:string>>")))
             .join(categories.agg(*(total.alias(name) for name, total in totals.items())), list(MODEL_KEY), "left")
             .groupBy(*MODEL_KEY, "ranking", "label")
             .agg(
-                *(F.expr(f"coalesce(sum({name}), 0) as job_{name}") for name in totals),
-                F.expr(f"sum(if({CATEGORY} = label, rows, 0)) as label_rows"),
+                *(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in totals),
+                F.expr(f"sum(if({CATEGORY} = label, job_rows, 0)) as label_rows"),
             )
         )
 
-    @cached_property
-    def _job_keys(self) -> DataFrame:
-        records = ({LEVEL: job.level, GRAIN: job.grain, "modelo_id": job.model_id} for job in self.settings.jobs)
+    def _keys(self, jobs: Sequence[Job]) -> DataFrame:
+        records = ({LEVEL: job.level, GRAIN: job.grain, "modelo_id": job.model_id} for job in jobs)
         return local_frame(self.spark, records, f"{LEVEL} string, {GRAIN} string, modelo_id string")
 
-    def _learners(self, levels: Sequence[str]) -> DataFrame:
-        """Series that cover ``levels``. Classification reuses those of a training in the same run."""
-        for covered, series in self._series.items():
-            if set(levels) <= set(covered):
-                return series
-        self._series[tuple(levels)] = learner_series(self.replicas, replace(self.request, level=levels))
-        return self._series[tuple(levels)]
+    def _inputs(self, jobs: Sequence[Job], for_cube: bool) -> list[_Input]:
+        """Series for the cube carry names and are stored; those for training alone flow straight into its points."""
+        settings, replicas = self.settings, self.replicas if for_cube else without_names(self.replicas)
+
+        def read(source: str) -> _Input:
+            own = [job for job in jobs if job.source == source]
+            covered = {"level": _levels(own), "grain": sorted({job.grain for job in own})}
+            request = MetricRequest(settings.start, settings.end, scope=Scope(settings.tenant), **covered)
+            series = SOURCES[source].series(replicas, request)
+            return _Input(own, materialize(series, "series") if for_cube else series, request.calendar)
+
+        return concurrently(self.spark, read, sorted({job.source for job in jobs}))
+
+    def _train(self, jobs: Sequence[Job], inputs: Sequence[_Input]) -> DataFrame:
+        if not jobs or not self.settings.labels:
+            raise ConfigurationError("training needs an active job and a label")
+        needed = [one for one in inputs if set(one.jobs) & set(jobs)]
+
+        def points_of(one: _Input) -> DataFrame:
+            wanted = self._keys([job for job in one.jobs if job in jobs])
+            return training_points(one.series, one.calendar).join(wanted, list(MODEL_KEY), "left_semi")
+
+        points = reduce(DataFrame.union, concurrently(self.spark, points_of, needed))
+        self.store_models(cluster_models.train(points, MODEL_KEY, METRICS, len(self.settings.labels)), jobs)
+        return points

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from studytide.columns import CATEGORY, CONTEXT_IDS, LEVEL, METRICS, TENANT
 from studytide.operators.models import centre_coordinates
-from studytide.plans.activity.metrics import MetricRequest
+from studytide.plans.activity.metrics import DEFAULT_END, DEFAULT_START, MetricRequest
 from studytide.plans.activity.reports import most_frequent
 from studytide.plans.cube import adhoc, store, trends
 from studytide.plans.cube.classification import MODEL_KEY, SCORE_WEIGHTS, learner_series, training_points
-from studytide.plans.cube.config import DEFAULT_LABELS, Configuration
-from studytide.plans.cube.jobs import CubeJobs
+from studytide.plans.cube.config import DEFAULT_LABELS, END, Configuration, Job
+from studytide.plans.cube.jobs import JOB_TOTALS, CubeJobs
+from studytide.sources.files import materialize
 from studytide.sources.frames import localize
 from studytide.sources.replicas import Replicas, read_history, read_source
 from studytide.sources.tables import Workspace
@@ -23,6 +24,8 @@ from studytide.sources.tables import Workspace
 RUN_DATE = date(2022, 4, 1)
 BASELINE_UNTIL = date(2018, 1, 1)
 
+MIXED_JOBS = (Job.of("ENV", "WEEK", "feed"), Job.of("CRS", "MONTH", "posts"), Job.of("SPA", "MONTH", "counted_once"))
+
 # Hand-set centres of the four default labels, in standard deviations of the six damped metrics.
 TEMPLATE_CENTRES = ((2, 2, 2, 2, 0.5, 3), (0, 0, 0, 0, 0.5, 3), (2, 2, 2, 2, 0, 0), (0, 0, 0, 0, 0, 0))
 
@@ -70,7 +73,30 @@ def config_edit_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = CubeJobs(workspace, Replicas.from_folder(spark, data_dir))
     jobs.retrain()
     jobs.classify_cube(RUN_DATE)
-    return jobs.label_usage()
+    shown = "ranking", "label", "job_rows", "job_posts", "job_submitted", "label_rows"
+    return jobs.label_usage().select(*MODEL_KEY, *shown)
+
+
+def cube_from_job_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one cube from three jobs with different sources, and describe each job's rows and labelled centres."""
+    workspace = Workspace.scratch(spark, "cube")
+    configuration = Configuration(workspace).create(MIXED_JOBS)
+    jobs = CubeJobs(workspace, Replicas.from_folder(spark, data_dir))
+    jobs.classify_cube(RUN_DATE)
+    (models, mapping), key = jobs.labelling(), list(MODEL_KEY)
+    centres = configuration.jobs.read().join(models, key).join(mapping, key)
+    usage = jobs.label_usage().withColumnRenamed("label", CATEGORY).join(centres, [*key, CATEGORY])
+    described = "ranking", "tabela_fonte as source_name", CATEGORY, "job_rows", *JOB_TOTALS
+    return usage.selectExpr(*key, *described, "centres[centroid_id - 1] as centre", "label_rows")
+
+
+def retraining_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows would change label if the models of the first year were retrained on both years."""
+    workspace = Workspace.scratch(spark, "cube")
+    Configuration(workspace).create(parameters={END: date(2020, 12, 31)})
+    jobs = CubeJobs(workspace, Replicas.from_folder(spark, data_dir))
+    jobs.retrain()
+    return jobs.preview_retraining(DEFAULT_START, DEFAULT_END)
 
 
 def classify_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +153,27 @@ def cube_lookup_space_half_year(spark: SparkSession, data_dir: str) -> DataFrame
     return store.lookup_many(cube, requests, request)
 
 
+def sql_current_cube_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tenant's monthly space rows from one SQL lookup: at first, after a full refresh, and after an append."""
+    history = store.history_as_cube(read_history(spark, data_dir))
+    is_early = F.col("data_inicio") < BASELINE_UNTIL
+    is_latest = F.col(store.RUN_DATE) == history.select(F.max(store.RUN_DATE)).first()[0]
+    tenants = materialize(history.select(F.col(TENANT).alias("tenant")).distinct(), "tenants")
+
+    def look_up(stage: int) -> DataFrame:
+        asked = "select :stage as stage, found.* from {tenants}, lateral history_cube(tenant, 'SPA', 'MONTH') as found"
+        return materialize(spark.sql(asked, {"stage": stage}, tenants=tenants), "found")
+
+    cube = store.Cube.at(Workspace.scratch(spark, "cube"), "history", history.schema)
+    cube.replace(store.clustered(history.where(is_early)))
+    cube.register_lookup("history_cube")
+    at_first = look_up(1)
+    cube.replace(store.clustered(history.where(~is_early & ~is_latest)))
+    refreshed = look_up(2)
+    cube.append(store.clustered(history.where(~is_early & is_latest)))
+    return at_first.union(refreshed).union(look_up(3))
+
+
 def cube_append_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history up to its last classification, append that run with a check, and summarise the cube."""
     replicas, history = Replicas.from_folder(spark, data_dir), store.history_as_cube(read_history(spark, data_dir))

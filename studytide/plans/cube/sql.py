@@ -88,6 +88,13 @@ CUBE_LOOKUP_SPACE_HALF_YEAR = _busiest(
     "'MONTH'",
 )
 
+SQL_CURRENT_CUBE_LOOKUP = """
+    select stage, history.* rename (performance_rate as conclusion_percent)
+    from (values (1), (2), (3)) stages(stage), engagement_history history
+    where nivel_agregacao = 'SPA' and tipo_agregacao_data = 'MONTH' and (stage = 1) = (data_inicio < '2018-01-01')
+        and (stage != 2 or data_classificacao < (select max(data_classificacao) from engagement_history))
+"""
+
 CUBE_APPEND_AND_VERIFY = """
     select h.cliente, data_classificacao, count(*) as total_rows, count(categoria_engajamento) as labelled_rows,
         count(u.name) as named_users, count(s.name) as named_spaces,

@@ -259,6 +259,13 @@ def per_level_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segments(spark, data_dir, UPPER_LEVELS, keys, scores=())
 
 
+def per_level_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and mean features of each segment of the three upper levels, also scaled for comparing them."""
+    workspace = Workspace.scratch(spark, "segments")
+    segment(Replicas.from_folder(spark, data_dir), UPPER_LEVELS, workspace, RUN_DATE)
+    return workspace.table("segment_centres").read()
+
+
 def per_level_cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many segments the current activity supports at each of the three upper levels."""
     return sweep_cluster_counts(Replicas.from_folder(spark, data_dir), UPPER_LEVELS)

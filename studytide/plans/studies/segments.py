@@ -6,7 +6,7 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytide.columns import CATEGORY, CONTEXT_IDS, COUNTERS, FEATURES, LEVEL, RATE, TENANT
@@ -14,12 +14,14 @@ from studytide.functions.features import damped_or_zero, suffixed
 from studytide.operators import components, kmeans, naming
 from studytide.operators.imputation import fill_from_neighbours
 from studytide.operators.joins import attach_summary
+from studytide.operators.mixture import mixture_sweep
 from studytide.operators.points import collapse
+from studytide.operators.profiling import scaled_across_classes
 from studytide.operators.rules import explain_with_rules
 from studytide.operators.scaling import fit_min_max, scale
-from studytide.plans.activity.hierarchy import with_copies
+from studytide.plans.activity.hierarchy import learners_only, without_names
 from studytide.plans.activity.metrics import MetricRequest, engagement_series, unpack_series
-from studytide.plans.studies.clusters import kmeans_sweep
+from studytide.plans.studies.clusters import CLUSTER_COUNTS, kmeans_sweep
 from studytide.session import concurrently, run_together
 from studytide.sources.files import materialize
 from studytide.sources.frames import localize
@@ -75,7 +77,7 @@ def segment(replicas: Replicas, study: Study, workspace: Workspace, run_date: da
     """Run a study and return its labelled rows as stored in ``segments``.
 
     The workspace also gets the fitted ``segment_models`` and, to read the clusters by, ``segment_profiles``,
-    ``segment_loadings`` and ``segment_rules``.
+    ``segment_centres``, ``segment_loadings`` and ``segment_rules``.
     """
     rows = _filled_rows(replicas, study)
     points = collapse(rows, [LEVEL, *_INPUTS], "copies")
@@ -88,7 +90,8 @@ def segment(replicas: Replicas, study: Study, workspace: Workspace, run_date: da
 
     def label_rows() -> DataFrame:
         profiles = localize(_named_profiles(clustered, study).withColumnRenamed("cluster", "cluster_id"), "clusters")
-        workspace.save("segment_profiles", profiles.coalesce(1))
+        workspace.save("segment_profiles", profiles.drop(*_SCALED).coalesce(1))
+        workspace.save("segment_centres", _compared_centres(profiles.coalesce(1)))
         assigned = kmeans.assign(projection.locate(rows), _LEVEL, coordinates, centres)
         assigned = assigned.selectExpr(*rows.columns, *components.SCORES, "cluster as cluster_id")
         labelled = attach_summary(assigned, profiles.select(LEVEL, "cluster_id", CATEGORY), [LEVEL, "cluster_id"])
@@ -108,13 +111,26 @@ def segment(replicas: Replicas, study: Study, workspace: Workspace, run_date: da
 def sweep_cluster_counts(replicas: Replicas, study: Study) -> DataFrame:
     """Per level, how well two to ten clusters fit the study's prepared rows: the evidence for its ``clusters``."""
     points = collapse(_filled_rows(replicas, study), [LEVEL, *_INPUTS], "copies")
-    return kmeans_sweep(_Projection.fit(points, study).locate(points), _LEVEL, study.coordinates)
+    points, spark = materialize(_Projection.fit(points, study).locate(points), "points"), points.sparkSession
+
+    def mixture_criteria(level: str) -> DataFrame:
+        mixtures = mixture_sweep(points.where(F.col(LEVEL) == level), study.coordinates, CLUSTER_COUNTS)
+        return mixtures.select(F.lit(level).alias(LEVEL), "k", "bic")
+
+    clusterings, criteria = run_together(
+        spark,
+        lambda: kmeans_sweep(points, _LEVEL, study.coordinates),
+        lambda: concurrently(spark, mixture_criteria, study.request.levels),
+    )
+    return clusterings.join(reduce(DataFrame.union, criteria), [LEVEL, "k"])
 
 
 def _filled_rows(replicas: Replicas, study: Study) -> DataFrame:
     """The study's rows with their weight and a rate borrowed from the most similar rows where they have none."""
-    series = engagement_series(replicas, study.request)
-    series = with_copies(replicas, series) if study.learners_only else series.selectExpr("*", "1L as copies")
+    if study.learners_only:
+        series = engagement_series(learners_only(without_names(replicas)), study.request)
+    else:
+        series = engagement_series(without_names(replicas), study.request).selectExpr("*", "1L as copies")
     rows = materialize(unpack_series(series, study.request.calendar).select(*ROW_KEY, "copies", *FEATURES), "rows")
     filled = fill_from_neighbours(rows, _LEVEL, COUNTERS, RATE, F.xxhash64(*ROW_KEY), copies="copies")
     return filled.withColumnRenamed("filled", FILLED_RATE).drop("donors")
@@ -126,10 +142,21 @@ def _unscaled(frame: DataFrame, study: Study) -> DataFrame:
 
 
 def _named_profiles(clustered: DataFrame, study: Study) -> DataFrame:
-    """Each cluster's size, mean features in original units, and name."""
-    means = naming.cluster_means(clustered, _LEVEL, "cluster", _INPUTS)
+    """Each cluster's size, mean features in original units and as scaled, and name."""
+    means = naming.cluster_means(clustered, _LEVEL, "cluster", [*_INPUTS, *_SCALED])
     named = study.name_clusters(means.withColumnRenamed(FILLED_RATE, RATE), _LEVEL, "cluster")
-    return named.select(LEVEL, "cluster", "cluster_rows", *FEATURES, F.col("label").alias(CATEGORY))
+    return named.select(LEVEL, "cluster", "cluster_rows", *FEATURES, *_SCALED, F.col("label").alias(CATEGORY))
+
+
+def _compared_centres(profiles: DataFrame) -> DataFrame:
+    """One row per cluster and feature, with the cluster's centre also scaled across the clusters of its level."""
+    values = ", ".join(f"'{feature}', {feature}, {scaled}" for feature, scaled in zip(FEATURES, _SCALED))
+    return (
+        profiles.withColumn("level_rows", F.sum("cluster_rows").over(Window.partitionBy(LEVEL)))
+        .selectExpr("*", f"stack({len(FEATURES)}, {values}) as (feature, mean_value, centre_value)")
+        .select(LEVEL, "cluster_id", "feature", CATEGORY, "level_rows", "cluster_rows", "mean_value", "centre_value")
+        .withColumn("scaled_mean", scaled_across_classes("centre_value", _LEVEL))
+    )
 
 
 def _rules(clustered: DataFrame, study: Study) -> DataFrame:

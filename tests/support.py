@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from studytide.sources.replicas import source_path
 from studytide.sources.schemas import SOURCES
@@ -123,3 +124,11 @@ def standardise(values: np.ndarray) -> np.ndarray:
 
 def damp(values) -> np.ndarray:
     return np.log1p(np.asarray(values, float).clip(min=0))
+
+
+def assert_layout(rows: DataFrame, columns: str, key: str) -> pd.DataFrame:
+    """The rows, after checking that they have exactly these typed ``columns`` and no ``key`` twice."""
+    assert rows.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    table = as_pandas(rows)
+    assert len(table) and not table.duplicated(key.split()).any()
+    return table

@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 from studytide.columns import CATEGORY, COUNTERS, FEATURES, GRAIN, LEVEL, LEVELS, METRICS, UNDEFINED_CATEGORY
 from studytide.operators import models as cluster_models
 from studytide.plans.activity.metrics import MetricRequest
-from studytide.plans.activity.sql import IDS, METRIC_LIST, learner_rows
+from studytide.plans.activity.sql import (
+    ENGAGEMENT_COUNTED_ONCE,
+    IDS,
+    LEARNER_ROLES,
+    METRIC_LIST,
+    learner_rows,
+    metric_rows,
+)
 from studytide.plans.cube import adhoc, queries, sql, store
 from studytide.plans.cube.classification import MODEL_KEY
 from studytide.plans.cube.config import DEFAULT_LABELS, START, Configuration, ConfigurationError, Job, jobs_for
-from studytide.plans.cube.jobs import CubeJobs
+from studytide.plans.cube.jobs import JOB_TOTALS, CubeJobs
 from studytide.plans.cube.store import LoadCheckError, Lookup
+from studytide.plans.discussions.sql import BUILD_COMMENT_COUNTERS
+from studytide.sources.replicas import Replicas
 from studytide.sources.schemas import CUBE, SchemaError
 from studytide.sources.tables import Workspace
+from tests.awkward import write_tables
 from tests.support import (
     as_pandas,
     assert_covers,
@@ -130,6 +140,75 @@ def test_an_append_is_checked_and_applied_once(daily, workspace):
     for _ in range(2):
         cube.append_run(newer, TOMORROW)
     assert_same_rows(cube.read(), rows.union(newer))
+    with pytest.raises(LoadCheckError):
+        cube.append_run(newer.union(newer), TOMORROW)
+
+    cube.replace(rows)
+    cube.append_run(newer, TOMORROW)
+    assert_same_rows(cube.read(), rows.union(newer))
+
+
+def test_more_requests_than_can_be_broadcast_give_the_same_rows(spark, awkward_dir):
+    with patch.object(store, "broadcast_if_small", return_value=None):
+        found = queries.cube_lookup_course(spark, awkward_dir)
+    assert_same_rows(found, run_sql(awkward_dir, sql.CUBE_LOOKUP_COURSE))
+
+
+def test_the_daily_job_trains_only_the_jobs_that_have_no_model(workspace, replicas):
+    configuration = Configuration(workspace).create(jobs_for(["ENV", "CRS"], ["YEAR"]))
+    CubeJobs(workspace, replicas).train_models()
+    trained = workspace.table("models").read()
+    configuration.switch_level("CRS", active=False)
+    CubeJobs(workspace, replicas).generate_labels()
+    configuration.switch_level("CRS", active=True)
+    configuration.set_range(date(2020, 1, 1), date(2020, 12, 31))
+    configuration.add_job(Job.of("SPA", "YEAR"))
+
+    jobs = CubeJobs(workspace, replicas)
+    jobs.classify_cube(TODAY)
+    assert_same_rows(jobs.models.read().where(F.col(LEVEL) != "SPA"), trained)
+    cube = as_pandas(jobs.cube.read())
+    assert set(cube[LEVEL]) == {"ENV", "CRS", "SPA"} and UNDEFINED_CATEGORY not in set(cube[CATEGORY])
+
+
+def test_each_job_is_trained_and_classified_on_its_own_source(spark, awkward_dir):
+    sources = {
+        "feed": metric_rows("WEEK", ["ENV"]),
+        "posts": metric_rows("MONTH", ["CRS"], feed=f"({BUILD_COMMENT_COUNTERS})"),
+        "counted_once": f"({ENGAGEMENT_COUNTED_ONCE})",
+    }
+    found = as_pandas(queries.cube_from_job_sources(spark, awkward_dir)).sort_values("ranking")
+    for source, rows in sources.items():
+        repeated = f"select {METRIC_LIST} from {rows} join {LEARNER_ROLES} using (cliente, user_id)"
+        metrics, job = as_pandas(run_sql(awkward_dir, repeated)), found[found.source_name == source]
+        assert job[["job_rows", *JOB_TOTALS]].to_numpy().tolist() == [[len(metrics), *metrics.sum()]] * 4
+        nearest = distances(standardise(damp(metrics)), job.centre.tolist()).argmin(axis=1)
+        assert (tuple(job[CATEGORY]), list(job.label_rows)) == (DEFAULT_LABELS, list(np.bincount(nearest)))
+
+
+@pytest.mark.parametrize("source", ["unknown", "counted_once"])
+def test_a_source_that_cannot_serve_an_active_job_is_an_error(workspace, source):
+    configuration = Configuration(workspace).create()
+    configuration.change_source("LEC", source)
+    with pytest.raises(ConfigurationError, match="no source"):
+        configuration.load()
+    configuration.switch_level("LEC", active=False)
+    assert len(configuration.load().jobs) == 8
+
+
+def test_the_impact_of_a_retraining_follows_from_both_sets_of_centres(spark, awkward_dir):
+    impact = as_pandas(queries.retraining_impact(spark, awkward_dir)).sort_values(["current_label", "candidate_label"])
+    assert len(impact) == 10 * 16 and impact.changed.equals(impact.current_label != impact.candidate_label)
+    for (level, grain), pairs in impact.groupby(list(MODEL_KEY)):
+        old, new = (
+            damp(as_pandas(run_sql(awkward_dir, f"from {sql.cube_input(grain, [level], end=end)}"))[list(METRICS)])
+            for end in ("2020-12-31", "2021-12-31")
+        )
+        as_stored = (new - old.mean(axis=0)) / old.std(axis=0, ddof=1)
+        current = distances(as_stored, pairs.current_centre.tolist()[::4]).argmin(axis=1)
+        candidate = distances(standardise(new), pairs.candidate_centre.tolist()[:4]).argmin(axis=1)
+        assert set(zip(pairs.current_training_rows, pairs.scored_rows)) == {(len(old), len(new))}
+        assert list(pairs.pair_rows) == list(np.bincount(4 * current + candidate, minlength=16))
 
 
 def test_stops_leave_the_old_models_and_cube_in_use_and_a_restart_skips_finished_levels(workspace, replicas):
@@ -183,6 +262,26 @@ def test_a_failing_level_is_reported_and_a_centre_without_a_label_keeps_its_rows
     assert set(COUNTERS) < set(workspace.table("centres").read().columns)
 
 
+def test_a_sum_that_overflows_at_one_level_leaves_the_others_standing(spark, workspace, tmp_path):
+    # Made up for the test: one learner whose posts in two courses do not fit in one number.
+    comment = {"user_id": 1, "environment_id": 1, "interaction_date": date(2020, 5, 1), "posts_amount": 2**62}
+    tables = {
+        "environments": [{"id": 1}],
+        "courses": [{"id": course, "environment_id": 1} for course in (1, 2)],
+        "spaces": [{"id": space, "course_id": space} for space in (1, 2)],
+        "users": [{"id": 1}],
+        "user_space_associations": [{"user_id": 1, "space_id": space} for space in (1, 2)],
+        "user_environment_associations": [{"user_id": 1, "environment_id": 1, "role": "member"}],
+        "cubo_comentarios": [{**comment, "course_id": node, "space_id": node} for node in (1, 2)],
+    }
+    of_tenant = {name: [{"cliente": "t", "client": "t", **row} for row in rows] for name, rows in tables.items()}
+    replicas = Replicas.from_folder(spark, write_tables(tmp_path, of_tenant))
+    adhoc.train_and_classify(replicas, MetricRequest(level=["ENV", "CRS"], grain="YEAR"), workspace, TODAY)
+    report = dict(sorted_rows(workspace.table("level_report").read()))
+    assert report["CRS"] is None and "ArithmeticException" in report["ENV"]
+    assert list(as_pandas(adhoc.default_cube(workspace).read())[LEVEL]) == ["CRS"] * 4
+
+
 def test_a_rerun_follows_the_edited_configuration(spark, awkward_dir):
     usage = as_pandas(queries.config_edit_and_rerun(spark, awkward_dir))
     assert len(usage) == 4 * 2 * 5

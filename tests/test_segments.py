@@ -1,5 +1,7 @@
 """The segmentation studies, step by step against plain NumPy."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,16 @@ from studytide.operators import naming
 from studytide.plans.activity.sql import learner_rows, metric_rows
 from studytide.plans.studies import queries
 from studytide.plans.studies.segments import FILLED_RATE, ROW_KEY, segment
-from tests.support import as_pandas, assert_covers, damp, distances, exact_silhouettes, run_sql, share_nearest_own_mean
+from tests.support import (
+    as_pandas,
+    assert_covers,
+    damp,
+    distances,
+    exact_silhouettes,
+    group_means,
+    run_sql,
+    share_nearest_own_mean,
+)
 
 
 def assert_filled_from_nearest(rows: pd.DataFrame) -> None:
@@ -22,19 +33,46 @@ def assert_filled_from_nearest(rows: pd.DataFrame) -> None:
         assert lowest - 1e-9 <= filled <= highest + 1e-9
 
 
+def by_extremes(means: pd.DataFrame, lowest_rate: str, weaker: str) -> list[str]:
+    """The names of clusters 0 to 3 under the rule of most posts and lowest rate; empty for none."""
+    names = {means.posts_amount.idxmax(): "Engajamento consistente", means[FILLED_RATE].idxmin(): lowest_rate}
+    first, second = [cluster for cluster in means.index if cluster not in names][:2]
+    pair = (first, second) if means[FILLED_RATE][first] > means[FILLED_RATE][second] else (second, first)
+    names |= dict(zip(pair, ("Engajamento excelente", weaker)))
+    return [names.get(cluster, "") for cluster in means.index]
+
+
+def by_rank_sum(means: pd.DataFrame) -> list[str]:
+    posts, rate = (means[name].rank(method="first", ascending=False) for name in ("posts_amount", FILLED_RATE))
+    names = {(posts + rate).idxmin(): "Engajamento excelente", (posts + rate).idxmax(): "Não interagem"}
+    first, second = [cluster for cluster in means.index if cluster not in names][:2]
+    pair = (first, second) if rate[first] < posts[first] else (second, first)
+    names |= dict(zip(pair, ("Engajamento consistente", "Desempenho crítico")))
+    return [names.get(cluster, "") for cluster in means.index]
+
+
 @pytest.mark.parametrize(
-    "study, source",
+    "study, source, rule",
     [
-        (queries.YEARLY_SPACES, f"(select *, 1::bigint as copies from {metric_rows('YEAR', ['SPA'])})"),
-        (queries.ENVIRONMENTS, learner_rows("RANGE", ["ENV"], end="2024-12-31")),
-        (queries.UPPER_LEVELS, learner_rows("QUARTER", ["ENV", "CRS", "SPA"])),
+        (
+            queries.YEARLY_SPACES,
+            f"(select *, 1::bigint as copies from {metric_rows('YEAR', ['SPA'])})",
+            partial(by_extremes, lowest_rate="Desempenho Crítico", weaker="Alerta de Desengajamento"),
+        ),
+        (
+            queries.ENVIRONMENTS,
+            learner_rows("RANGE", ["ENV"], end="2024-12-31"),
+            partial(by_extremes, lowest_rate="não interagem", weaker="Desempenho crítico"),
+        ),
+        (queries.UPPER_LEVELS, learner_rows("QUARTER", ["ENV", "CRS", "SPA"]), by_rank_sum),
     ],
     ids=["spaces", "environments", "upper levels"],
 )
-def test_a_study(replicas, awkward_dir, workspace, study, source):
+def test_a_study(replicas, awkward_dir, workspace, study, source, rule):
     result = segment(replicas, study, workspace, queries.RUN_DATE).toArrow()
     assert_covers(result, run_sql(awkward_dir, f"select {', '.join(ROW_KEY + FEATURES)}, copies from {source}"))
-    profiles, rules = (as_pandas(workspace.table(f"segment_{name}").read()) for name in ("profiles", "rules"))
+    stored = "segment_profiles", "segment_rules", "segment_centres"
+    profiles, rules, centres = (as_pandas(workspace.table(name).read()) for name in stored)
     for level, rows in as_pandas(result).groupby(LEVEL):
         rows = rows.loc[rows.index.repeat(rows.copies)].reset_index()
         assert_filled_from_nearest(rows)
@@ -52,7 +90,16 @@ def test_a_study(replicas, awkward_dir, workspace, study, source):
         assert list(own.cluster_rows) == list(clusters.size())
         assert own[list(FEATURES)].to_numpy() == pytest.approx(clusters[[*COUNTERS, FILLED_RATE]].mean().to_numpy())
         assert list(own[CATEGORY].fillna("")) == list(clusters[CATEGORY].first().fillna(""))
+        assert list(own[CATEGORY].fillna("")) == rule(clusters[["posts_amount", FILLED_RATE]].mean().round(9))
         assert rules[rules[LEVEL] == level].leaf_rows.sum() == len(rows)
+
+        described = centres[centres[LEVEL] == level].pivot(index="cluster_id", columns="feature")
+        means = group_means(scaled, rows.cluster_id.to_numpy())
+        across = (means - means.min(axis=0)) / np.ptp(means, axis=0)
+        assert set(described.level_rows.to_numpy().flat) == {len(rows)}
+        expected = {"mean_value": own[list(FEATURES)].to_numpy(), "centre_value": means, "scaled_mean": across}
+        for column, values in expected.items():
+            assert described[column][list(FEATURES)].to_numpy() == pytest.approx(values)
     assert workspace.table("segment_models").read().count() == len(study.request.levels)
     assert workspace.table("segment_loadings").read().count() == 10 * len(study.request.levels)
 
@@ -67,6 +114,7 @@ def test_the_sweep_measures_each_level_on_its_own_rows(spark, replicas, awkward_
         points = (values - values.min(axis=0)) / np.ptp(values, axis=0)
         apart = distances(points, fit.centres)
         assert (fit.points, fit.wcss) == (len(points), pytest.approx(np.square(apart.min(axis=1)).sum()))
+        assert np.isfinite(fit.bic)
         assert fit.silhouette == pytest.approx(exact_silhouettes(points, apart.argmin(axis=1)).mean(), abs=0.005)
 
 
