@@ -199,9 +199,10 @@ def train_chain(
     return Chain(categories, links)
 
 
-def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.3) -> DataFrame:
     """Per row of (doc_id, text): ``<category>_score`` for each category, and ``flagged`` if any reaches the threshold.
 
+    The default threshold leans towards flagging, as a toxic text that stays costs more than a clean one that goes.
     A null or wordless text scores 0. Long texts are read whole. Repeated rows and null ids each get their row,
     equal texts get equal scores, an empty table gives no rows, and other columns are ignored.
     """

@@ -45,7 +45,7 @@ def test_overlapping_markers_are_refused():
 def test_odd_rows_are_read_back(spark):
     in_order = {
         1: [(turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)],
-        2: [(-1, "tool", "a"), (0, None, "b"), (0, "user", "c"), (0, "user", "d"), (0, "user", "d"), (None, "user", "a")],
+        2: [(-1, "tool", "a"), (0, None, "b"), (0, "user", "c"), *[(0, "user", "d")] * 2, (None, "user", "a")],
         None: [(0, "assistant", "\\" * 300_000 + "</s>" * 100_000)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]

@@ -39,7 +39,7 @@ def test_held_out_documents_and_odd_rows(spark):
 def test_later_models_are_trained_on_out_of_fold_predictions(spark, monkeypatch):
     """The first category is noise that a model can only learn by heart, which the second must not get to see."""
     noise = np.random.default_rng(0).integers(0, 2, len(DOCS)).tolist()
-    labels = frame(spark, [(doc_id, mark, mark) for doc_id, mark in enumerate(noise)], "doc_id long, first int, second int")
+    labels = frame(spark, zip(range(len(DOCS)), noise, noise), "doc_id long, first int, second int")
     fits, fit = [], toxicity._fit_link
     monkeypatch.setattr(toxicity, "_fit_link", lambda *given: fits.append(given) or fit(*given))
     chain = train_chain(frame(spark, DOCS), labels, ["first", "second"])
