@@ -6,12 +6,13 @@ majority, come into being in the final projection.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytide.functions.literals import constant
-from studytide.functions.periods import Calendar
+from studytide.functions.periods import Calendar, period_bounds
 from studytide.operators.joins import wide_stage_tasks
 
 
@@ -97,6 +98,21 @@ def activity_states(series: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def quarter_by_quarter(states: DataFrame, calendar: Calendar) -> DataFrame:
+    """Split the states by the grain and quarter in which their periods start, and sort each task's share by these."""
+    by_quarter = groupby(calendar.periods, lambda one: (one.grain, period_bounds(one.period_start_date, "QUARTER")))
+    quarters = [[period.slot for period in periods] for _, periods in by_quarter]
+    quarter_of = constant([number for number, slots in enumerate(quarters) for _ in slots], "array<int>")
+    touched = F.array_distinct(F.transform("slots", lambda slot: F.get(quarter_of, slot)))
+    return (
+        states.withColumn("_quarter", F.explode(touched))
+        .withColumn("slots", F.array_intersect("slots", F.get(constant(quarters, "array<array<int>>"), "_quarter")))
+        .withColumn("periods", F.size("slots"))
+        .sortWithinPartitions("_quarter")
+        .drop("_quarter")
+    )
+
+
 def repeat_per_period(states: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per state and slot, with the period's dates."""
     kept = [name for name in states.columns if name not in ("slots", "periods")]

@@ -12,7 +12,7 @@ from studytide.functions.periods import Calendar
 from studytide.operators import models as cluster_models
 from studytide.operators.joins import attach_summary
 from studytide.operators.points import collapse
-from studytide.operators.series import activity_states, repeat_per_period
+from studytide.operators.series import activity_states, quarter_by_quarter, repeat_per_period
 from studytide.plans.activity.metrics import ASSIGNED, SUBMITTED, MetricRequest, with_rate
 from studytide.plans.cube.inputs import from_feed
 from studytide.session import tasks_for
@@ -125,5 +125,7 @@ def period_rows(states: DataFrame, calendar: Calendar) -> DataFrame:
 def cube_rows(classified: DataFrame, calendar: Calendar, run_date: date) -> DataFrame:
     """The cube's 26 columns for classified states, each period's row repeated ``copies`` times."""
     added = {"conclusion_percent": F.try_divide(SUBMITTED, ASSIGNED), "data_classificacao": F.lit(run_date)}
-    repeated = classified.withColumns(added).withColumn("_copy", F.expr("explode(sequence(1L, copies))"))
+    # The cube is stored by quarter, and a writer that changes files every few rows is far slower.
+    in_file_order = quarter_by_quarter(classified, calendar)
+    repeated = in_file_order.withColumns(added).withColumn("_copy", F.expr("explode(sequence(1L, copies))"))
     return period_rows(repeated, calendar).select(CUBE.names)
