@@ -4,9 +4,10 @@ from itertools import combinations, pairwise
 
 import numpy as np
 
-from studytide.llm.arrays import spans
+from studytide.llm.arrays import portions, spans
 
 BITS = 64
+_CANDIDATES_AT_ONCE = 2**20
 
 
 def bit_totals(words: np.ndarray) -> np.ndarray:
@@ -51,9 +52,13 @@ class HammingIndex:
         keys = self._block_keys(probes).ravel()
         first = np.searchsorted(self._keys, keys)
         hits = np.searchsorted(self._keys, keys, "right") - first
-        probe, entry = np.repeat(np.arange(len(keys)) // len(self._shifts), hits), self._entries[spans(first, hits)]
-        close = np.bitwise_count(probes[probe] ^ self._stored[entry]) <= self._radius
-        probe, entry = np.divmod(np.unique(probe[close] * len(self._stored) + entry[close]), len(self._stored))
+        pairs = [np.empty(0, np.int64)]
+        for part in portions(hits, _CANDIDATES_AT_ONCE):
+            probe = np.repeat(np.arange(part.start, part.stop) // len(self._shifts), hits[part])
+            entry = self._entries[spans(first[part], hits[part])]
+            close = np.bitwise_count(probes[probe] ^ self._stored[entry]) <= self._radius
+            pairs.append(probe[close] * len(self._stored) + entry[close])
+        probe, entry = np.divmod(np.unique(np.concatenate(pairs)), len(self._stored))
         return probe, entry, np.bitwise_count(probes[probe] ^ self._stored[entry])
 
     def _block_keys(self, values: np.ndarray) -> np.ndarray:
