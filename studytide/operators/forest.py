@@ -144,10 +144,18 @@ def _grow(
 def _score(
     points: DataFrame, features: Sequence[str], nodes: Mapping[int, DataFrame], grid: Sequence[ForestSetting]
 ) -> tuple[int, dict[ForestSetting, int]]:
-    """The total weight of the points, and per setting the weight of those whose ``code`` it predicts."""
+    """The total weight of the points, and per setting the weight of those whose ``code`` it predicts.
+
+    Forests that are too large to be broadcast together take one pass each.
+    """
     spark, features, settings = points.sparkSession, list(features), [tuple(setting) for setting in grid]
-    arrays = concurrently(spark, partial(_as_arrays, max_nodes=MAX_NODES // len(nodes)), nodes.values())
-    forests = spark.sparkContext.broadcast(dict(zip(nodes, arrays)))
+    if len(nodes) > 1 and reduce(DataFrame.union, nodes.values()).count() > MAX_NODES:
+        passes = [
+            _score(points, features, {leaf: own}, [setting for setting in grid if setting.min_leaf_rows == leaf])
+            for leaf, own in nodes.items()
+        ]
+        return passes[0][0], {setting: weight for _, hits in passes for setting, weight in hits.items()}
+    forests = spark.sparkContext.broadcast(dict(zip(nodes, concurrently(spark, _as_arrays, nodes.values()))))
 
     def partial_sums(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
         positions, codes, weights = batch[features].to_numpy(float), batch["code"].to_numpy(), batch[WEIGHT].to_numpy()
@@ -162,10 +170,10 @@ def _score(
     return total, dict(zip(grid, hits))
 
 
-def _as_arrays(nodes: DataFrame, max_nodes: int = MAX_NODES) -> dict[str, np.ndarray]:
+def _as_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
     """All trees in the flat arrays that ``kernels.forest_votes`` walks; a leaf is its own child."""
-    if nodes.count() > max_nodes:
-        raise ValueError(f"a forest of over {max_nodes} nodes is too large to send to tasks; choose larger leaves")
+    if nodes.count() > MAX_NODES:
+        raise ValueError(f"a forest of over {MAX_NODES} nodes is too large to send to tasks; choose larger leaves")
     table = nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
     node, left, right = (table[name].to_numpy() for name in ("node", "left", "right"))
     root = np.arange(len(node)) - node

@@ -145,6 +145,15 @@ def test_a_settings_forest_does_not_depend_on_the_grid_and_may_see_every_row(spa
     assert report.validation_accuracy == pytest.approx((stored.predicted == stored[CATEGORY]).mean())
 
 
+def test_forests_too_large_to_broadcast_together_are_scored_in_turn(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("double(id % 20) as x", "string(int(id % 20 > 2)) as name")
+    grid = [ForestSetting(25, 1, 1), ForestSetting(25, 1, 70)]
+    together = search_forests(rows, rows, "name", ["x"], grid).accuracies
+    monkeypatch.setattr("studytide.operators.forest.MAX_NODES", 25 * 3)
+    assert search_forests(rows, rows, "name", ["x"], grid).accuracies == together
+    assert together[grid[0]] == 1 > together[grid[1]]
+
+
 def test_correlation_and_balancing_take_any_number_of_categories(spark):
     rows = spark.range(604).selectExpr("id", "format_string('c%03d', least(id div 2, 300)) as name", "double(id) as x")
     found = class_correlations(rows, (), "name", ["x"]).first()
