@@ -49,6 +49,20 @@ def test_a_renamed_label_needs_no_training_but_a_new_level_gets_one(run, workspa
     assert set(cube[LEVEL]) == {"ENV", "CRS"} and UNDEFINED_CATEGORY not in set(cube[CATEGORY])
 
 
+def test_a_preview_leaves_the_models_in_use_and_old_folders_are_listed(run, workspace, awkward_dir):
+    run("configure --level SPA --grain YEAR")
+    run("edit --change-source SPA counted_once")
+    run(f"retrain --sources {awkward_dir}")
+    run(f"preview-retraining --sources {awkward_dir} --save-as impact")
+    impact = as_pandas(workspace.table("impact").read())
+    assert impact.pair_rows.sum() > 0 == impact.pair_rows[impact.changed].sum()
+    assert workspace.table("models").version().number == 1
+
+    run("unused config/jobs --keep-versions 1 --save-as old")
+    (folder,) = as_pandas(workspace.table("old").read()).folder
+    assert folder.endswith(workspace.table("config/jobs").version(1).folders[0])
+
+
 def test_a_merge_and_a_stream_of_the_same_results_share_a_workspace(run, workspace, replicas, awkward_dir, tmp_path):
     replicas["results"].write.parquet(str(tmp_path / "landing"))
     run(f"merge first-submissions --load 1 --sources {awkward_dir}")
