@@ -18,6 +18,7 @@ PART_CHARS = 2**22
 _TURN_CHARS = 32  # what a turn counts for besides its text, which bounds the turns of a part
 _TURNS_PER_BUCKET = 2**12
 
+_PART = ("conv_id", "part", "whole")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _FORMATTED = "struct<formatted: string, loss_spans: array<struct<start: long, end: long>>>"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -29,9 +30,9 @@ def format_conversations(
     trained_role: str = "assistant",
     part_chars: int = PART_CHARS,
 ) -> DataFrame:
-    """From rows (conv_id, turn, role, text): (conv_id, part, formatted, loss_spans).
+    """From rows (conv_id, turn, role, text): (conv_id, part, whole, formatted, loss_spans).
 
-    ``loss_spans`` holds the code point range of each text of ``trained_role``. A conversation is one row, part 0,
+    ``loss_spans`` holds the code point range of each text of ``trained_role``. A conversation is one ``whole`` row,
     unless it is longer than ``part_chars``: then it is cut between turns, and its parts in order form its text.
     Rows follow ``turn``, nulls last, with ties by role and text; repeated rows are repeated turns. A null text is
     empty. Null and unknown roles come back as they were. The null id is a conversation. Other columns are ignored.
@@ -50,27 +51,30 @@ def format_conversations(
     entries = turns.selectExpr("conv_id", entry, f"coalesce(length(text), 0) + {_TURN_CHARS}L as chars")
     in_order = F.sort_array(F.collect_list("entry")).alias("rows")
     parts = _in_parts(entries, part_chars).groupBy("conv_id", "part").agg(in_order)
-    return parts.select("conv_id", "part", render("rows", "part").alias("out")).select("conv_id", "part", "out.*")
+    parts = parts.selectExpr("conv_id", "coalesce(part, 0) as part", "part is null as whole", "rows")
+    return parts.select(*_PART, render("rows", "part").alias("out")).select(*_PART, "out.*")
 
 
 def _in_parts(entries: DataFrame, part_chars: int) -> DataFrame:
-    """Number the parts. Only overlong conversations are put in order for that, and never in one task."""
+    """Number the parts of overlong conversations, never in one task. All others have a null ``part``."""
     sizes = entries.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("chars").alias("total"))
     overlong, count = materialize_counted(sizes.where(F.col("total") > part_chars), "overlong")
+    uncut = "conv_id", "bigint(null) as part", "entry"
     if not count:
-        return entries.selectExpr("conv_id", "0L as part", "entry")
+        return entries.selectExpr(*uncut)
     whole, cut = (entries.join(overlong, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
     bucket = F.expr(f"coalesce(entry.turn div {_TURNS_PER_BUCKET}, {2**63 - 1})")
     cut = with_running_total(cut, ["conv_id"], bucket, ["entry"], F.col("chars"))
     cut = cut.selectExpr("conv_id", f"(_position - chars) div {part_chars} as part", "entry")
-    return whole.selectExpr("conv_id", "0L as part", "entry").union(cut)
+    return whole.selectExpr(*uncut).union(cut)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, what its formatted text and mask hold, as counts and digests to compare with the source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn, a null role as empty.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. Parts are streamed one by one.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. Whole conversations are read where
+    they lie. Only the parts of cut ones are brought together, and streamed one by one, as a digest is sequential.
     """
 
     def digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
@@ -89,5 +93,6 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     def digests(parts: Iterator[dict]) -> Iterator[tuple]:
         return starmap(digest, groupby(parts, lambda part: part["conv_id"]))
 
-    together = formatted.select("conv_id", "part", "formatted", "loss_spans").repartition("conv_id")
-    return map_rows(together.sortWithinPartitions("conv_id", "part"), digests, _DIGESTS)
+    parts = formatted.select(*_PART, "formatted", "loss_spans")
+    cut = parts.where("not whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_rows(parts.where("whole"), digests, _DIGESTS).union(map_rows(cut, digests, _DIGESTS))

@@ -69,5 +69,20 @@ def test_the_parts_of_an_overlong_conversation_form_its_whole_text(spark):
     assert bag(read_back(cut)) == bag(read_back(whole))
 
 
+def test_stored_parts_are_read_back_from_any_files(spark, tmp_path):
+    rows = [(conv_id, turn, "assistant", f"say {turn}") for conv_id in range(6) for turn in range(1 + 20 * conv_id)]
+    turns = frame(spark, rows, TURNS)
+    format_conversations(turns, part_chars=1000).repartition(5).write.parquet(str(tmp_path / "parts"))
+    stored = spark.read.parquet(str(tmp_path / "parts"))
+    assert bag(stored.where("whole").select("conv_id")) == bag([(0,), (1,)])
+    assert bag(read_back(stored)) == bag(read_back(format_conversations(turns)))
+
+
+def test_a_round_trip_shuffles_whole_conversations_once(spark, capsys):
+    turns = spark.range(0, 40, 1, 4).selectExpr("id % 7 as conv_id", "id as turn", "'user' as role", "'hi' as text")
+    read_back(format_conversations(turns)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table(spark):
     assert read_back(format_conversations(frame(spark, [], TURNS))).count() == 0
