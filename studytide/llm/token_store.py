@@ -30,8 +30,9 @@ from studytide.llm.storage import map_file, open_buffered, open_ranged, publish
 from studytide.llm.text import chunks
 from studytide.llm.tokenizing import Encoder
 from studytide.operators.joins import attach_summary
+from studytide.operators.ranking import with_running_total
 from studytide.session import tasks_for
-from studytide.sources.files import Folder
+from studytide.sources.files import Folder, materialize
 
 ENTRY = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4"), ("offset", "<i8"), ("start", "<i8")])
 
@@ -88,9 +89,10 @@ def write_tokens(
 ) -> TokenStore:
     """Encode every whole text of (doc_id, text), append ``end_id``, and write a store into the new folder ``path``.
 
-    A null or empty text is just the end id. Rows that share an id follow each other in the order of their texts,
-    as copies 0, 1 and so on; null ids come first. An empty table gives an empty store. Other columns are ignored.
+    A null or empty text is just the end id. Rows that share an id follow each other as copies 0, 1 and so on, shorter
+    texts first and ties by a hash; null ids come first. An empty table gives an empty store. Other columns are ignored.
     A shard takes about ``shard_bytes`` of text and is written as a stream; an index file takes about ``index_keys``.
+    The rows of a frequent id run over several shards. Only rows equal in both id and text stay in one.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     if Folder(spark, path).names():
@@ -103,7 +105,8 @@ def write_tokens(
         shards=tasks_for(spark, size, _LEAST_SHARD_BYTES, shard_bytes),
         index_files=max(math.ceil(rows / index_keys), 1),
     )
-    _write_shards(docs.select("doc_id", "text"), store, definition).write.parquet(f"{path}/keys")
+    placed = materialize(_write_shards(docs.select("doc_id", "text"), store, definition), "placed")
+    _with_copies(placed).write.parquet(f"{path}/keys")
     _write_index(spark.read.parquet(f"{path}/keys"), store)
     manifest = {name: value for name, value in asdict(store).items() if name != "path"}
     Folder(spark, path).create_text(_MANIFEST, json.dumps(manifest))
@@ -170,7 +173,7 @@ def _with_hashes(keys: DataFrame, store: TokenStore) -> DataFrame:
 
 
 def _write_shards(docs: DataFrame, store: TokenStore, definition: str) -> DataFrame:
-    """One shard per range of ids; the result tells where each document went."""
+    """One shard per range of rows; the result tells where each document went."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, encoder, written = TaskContext.get().partitionId(), Encoder(definition), 0
@@ -182,14 +185,20 @@ def _write_shards(docs: DataFrame, store: TokenStore, definition: str) -> DataFr
                     sizes.append(ids.sizes + 1)
                 bounds = written + running_total(np.concatenate(sizes))
                 places = {"shard": np.full(len(batch), shard), "offset": bounds[:-1], "n_tokens": np.diff(bounds)}
-                yield pa.record_batch({name: batch[name] for name in ("doc_id", "copy")} | places)
+                yield pa.record_batch({"doc_id": batch["doc_id"]} | places)
                 written = bounds[-1]
 
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
-    ordered = docs.repartitionByRange(store.shards, "doc_id").withColumn("copy", copy)
-    ordered = ordered.sortWithinPartitions("doc_id", "text")
-    key = ordered.select("doc_id", "copy").schema.toNullable().toDDL()
-    return ordered.mapInArrow(write, f"{key}, shard long, offset long, n_tokens long")
+    order = "doc_id", "size", "text_hash"
+    ordered = docs.withColumns({"size": F.octet_length("text"), "text_hash": F.xxhash64("text")})
+    ordered = ordered.repartitionByRange(store.shards, *order).sortWithinPartitions(*order)
+    key = ordered.select("doc_id").schema.toNullable().toDDL()
+    return ordered.select("doc_id", "text").mapInArrow(write, f"{key}, shard long, offset long, n_tokens long")
+
+
+def _with_copies(placed: DataFrame) -> DataFrame:
+    """Count the rows of each id in their stored order, shard by shard."""
+    counted = with_running_total(placed, ["doc_id"], F.col("shard"), ["offset"], F.lit(1))
+    return counted.selectExpr("doc_id", "_position - 1 as copy", "shard", "offset", "n_tokens")
 
 
 def _write_index(keys: DataFrame, store: TokenStore) -> None:

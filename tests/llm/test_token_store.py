@@ -83,6 +83,21 @@ def test_odd_rows_in_many_shards_and_index_files(spark, tmp_path, tokenizer_file
     assert [row.ids for row in read_tokens(spark, store, asked).collect()] == [ids[8]] * 2
 
 
+def test_the_rows_of_a_frequent_id_run_over_several_shards(spark, tmp_path, tokenizer_file):
+    rows = [((None, 7, 100 + seed)[seed % 3], prose(seed, 30)) for seed in range(300)]
+    store = write_tokens(frame(spark, rows), str(tmp_path), tokenizer_file, 2, shard_bytes=4000)
+    sizes = [shard.stat().st_size for shard in tmp_path.glob("tokens/*.bin")]
+    assert max(sizes) < sum(sizes) / 8
+
+    stored = read_tokens(spark, store).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == [None] * 100 + [7] * 100 + list(range(102, 400, 3))
+    assert [row.copy for row in stored] == [*range(100), *range(100)] + [0] * 100
+    doc_ids, texts = zip(*rows)
+    expected = zip(doc_ids, map(tuple, plain_ids(tokenizer_file, texts, 2)))
+    assert bag((row.doc_id, tuple(row.ids)) for row in stored) == bag(expected)
+    assert all(store.get(row.doc_id, row.copy).tolist() == row.ids for row in stored)
+
+
 def test_an_empty_store_is_readable_and_never_overwritten(spark, tmp_path, tokenizer_file):
     store = write_tokens(frame(spark, []), str(tmp_path), tokenizer_file, 2)
     assert read_tokens(spark, store).count() == 0 and store.get(1) is None
