@@ -17,7 +17,7 @@ from studytide.columns import WEIGHT
 from studytide.functions import kernels
 from studytide.functions.geometry import centre_distances
 from studytide.operators.joins import attach_summary
-from studytide.operators.points import Sample, importance_sample, sum_vectors
+from studytide.operators.points import Sample, cached, importance_sample, sum_vectors
 from studytide.sources.frames import keyed_frame
 
 SEED_SAMPLE = 4096
@@ -106,18 +106,19 @@ def converge(
 ) -> dict[tuple, Clustering]:
     """Run Lloyd's rounds from ``seeds`` until each model stands still, or raise. No returned cluster is empty."""
     moving, fitted = dict(seeds), {}
-    for _ in range(max_rounds):
-        if not moving:
-            break
-        found, moving = lloyd_round(points, groups, coordinates, moving), {}
-        for key, fit in found.items():
-            used = fit.sizes > 0
-            fitted[key] = Clustering(*(part[used] for part in fit))
-            if not used.all() and fit.costs.sum() > _RESOLUTION**2 * fit.sizes.sum():
-                moving[key] = fit.means
-                moving[key][used.argmin()] = _farthest_point(points, groups, coordinates, key, fit.means[used])
-            elif fit.shift > TOLERANCE * fit.deviation + _RESOLUTION:
-                moving[key] = fit.means
+    with cached(points.select(*groups, *coordinates, WEIGHT)) as held:
+        for _ in range(max_rounds):
+            if not moving:
+                break
+            found, moving = lloyd_round(held, groups, coordinates, moving), {}
+            for key, fit in found.items():
+                used = fit.sizes > 0
+                fitted[key] = Clustering(*(part[used] for part in fit))
+                if not used.all() and fit.costs.sum() > _RESOLUTION**2 * fit.sizes.sum():
+                    moving[key] = fit.means
+                    moving[key][used.argmin()] = _farthest_point(held, groups, coordinates, key, fit.means[used])
+                elif fit.shift > TOLERANCE * fit.deviation + _RESOLUTION:
+                    moving[key] = fit.means
     if moving:
         raise ConvergenceError(f"the centres of {sorted(moving)} had not settled after {max_rounds} rounds")
     return fitted

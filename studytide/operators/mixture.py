@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from studytide.columns import WEIGHT
 from studytide.functions import kernels
 from studytide.operators.kmeans import ConvergenceError, seed_centres
-from studytide.operators.points import Sample, importance_sample, sum_vectors
+from studytide.operators.points import Sample, cached, importance_sample, sum_vectors
 from studytide.sources.frames import local_frame
 
 VARIANCE_FLOOR = 1e-6
@@ -80,17 +80,18 @@ def mixture_sweep(
     sample = importance_sample(points, (), coordinates, _SEED_SAMPLE).get(())
     moving = {k: _start(sample, k) for k in sizes} if sample else {}
     best: dict[int, tuple[float, Mixture]] = {}
-    for _ in range(max_rounds):
-        if not moving:
-            break
-        for k, sums in _expectations(points, coordinates, moving).items():
-            mixture, previous = moving.pop(k), best.get(k, (-np.inf,))[0]
-            products = _products(sums, mixture)
-            count = round(products[:, 0, 0].sum())
-            if sums[0] > previous:
-                best[k] = sums[0], mixture
-            if sums[0] - previous > TOLERANCE * count:
-                moving[k] = _maximised(products)
+    with cached(points.select(*coordinates, WEIGHT)) as held:
+        for _ in range(max_rounds):
+            if not moving:
+                break
+            for k, sums in _expectations(held, coordinates, moving).items():
+                mixture, previous = moving.pop(k), best.get(k, (-np.inf,))[0]
+                products = _products(sums, mixture)
+                count = round(products[:, 0, 0].sum())
+                if sums[0] > previous:
+                    best[k] = sums[0], mixture
+                if sums[0] - previous > TOLERANCE * count:
+                    moving[k] = _maximised(products)
     if moving:
         raise ConvergenceError(f"the mixtures of sizes {sorted(moving)} had not settled after {max_rounds} rounds")
 

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,26 +61,27 @@ def nearest_neighbours(
     return found.groupBy(point).agg(ranked.alias("neighbours"))
 
 
-def _pivots(distinct: DataFrame, groups: Sequence[str], coordinates: list[str], cell_points: int) -> dict:
-    """Sampled candidates of the groups that need more than one cell."""
+def _pivots(distinct: DataFrame, groups: Sequence[str], coordinates: list[str], cell_points: int) -> Broadcast | None:
+    """Sampled candidates, by group, of the groups that need more than one cell; None if no group does."""
     sizes = distinct.groupBy(*groups).agg(F.count("*").alias("_points"))
     is_drawn = uniform(*coordinates) * F.greatest(F.lit(cell_points), F.sqrt("_points")) < 1
     chosen = attach_summary(distinct, sizes, groups).where((F.col("_points") > cell_points) & is_drawn)
     pivots = {}
     for row in sorted(collect_small(chosen.select(*groups, *coordinates), "pivots", _MAX_PIVOTS)):
         pivots.setdefault(tuple(row[: len(groups)]), []).append(row[len(groups) :])
-    return {key: np.array(points) for key, points in pivots.items() if len(points) > 1}
+    divided = {key: np.array(points) for key, points in pivots.items() if len(points) > 1}
+    return distinct.sparkSession.sparkContext.broadcast(divided) if divided else None
 
 
-def _in_cells(rows: DataFrame, groups: Sequence[str], coordinates: list[str], pivots: dict) -> DataFrame:
+def _in_cells(rows: DataFrame, groups: Sequence[str], coordinates: list[str], pivots: Broadcast | None) -> DataFrame:
     if not pivots:
         return rows.withColumn("cell", F.lit(0).cast("long"))
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, members in kernels.by_group(batch, groups):
-                points = members[coordinates].to_numpy()
-                yield members.assign(cell=kernels.nearest(points, pivots[key])[0][:, 0] if key in pivots else 0)
+                points, centres = members[coordinates].to_numpy(), pivots.value.get(key)
+                yield members.assign(cell=0 if centres is None else kernels.nearest(points, centres)[0][:, 0])
 
     return rows.mapInPandas(locate, StructType(list(rows.schema)).add("cell", "long"))
 
@@ -113,7 +115,7 @@ def _search(
     return asking.groupBy(key).cogroup(offered.groupBy(key)).applyInPandas(search_cell, schema)
 
 
-def _visits(home: DataFrame, groups: Sequence[str], coordinates: list[str], pivots: dict, count: int) -> DataFrame:
+def _visits(home: DataFrame, groups: Sequence[str], coordinates: list[str], pivots: Broadcast, count: int) -> DataFrame:
     """The other cells whose border is no farther from a query than its last neighbour at home."""
     asked = [*groups, *coordinates, "cell"]
 
@@ -133,8 +135,8 @@ def _visits(home: DataFrame, groups: Sequence[str], coordinates: list[str], pivo
     def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, members in kernels.by_group(batch, groups):
-                if key in pivots:
-                    for block, squares in kernels.distance_blocks(members[coordinates].to_numpy(), pivots[key]):
-                        yield cells_in_reach(members.iloc[block], pivots[key], squares)
+                if (centres := pivots.value.get(key)) is not None:
+                    for block, squares in kernels.distance_blocks(members[coordinates].to_numpy(), centres):
+                        yield cells_in_reach(members.iloc[block], centres, squares)
 
     return home.mapInPandas(reach, home.select(asked).schema)

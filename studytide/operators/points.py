@@ -5,10 +5,12 @@ Models fitted to the weighted points equal those fitted to all rows, at a fracti
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ from studytide.functions.geometry import squared_distance
 from studytide.functions.kernels import by_group
 from studytide.operators.joins import attach_summary
 from studytide.sources.files import materialize
+from studytide.sources.frames import collect_small
 
 _MAX_SAMPLE_ROWS = 5_000_000
+_MAX_SUMS = 1_000_000
 
 
 class Sample(NamedTuple):
@@ -31,6 +35,18 @@ def collapse(rows: DataFrame, columns: Sequence[Column | str], weight: str = "1"
     return materialize(rows.groupBy(*columns).agg(F.expr(f"sum({weight})").alias(WEIGHT)), "points")
 
 
+@contextmanager
+def cached(points: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``points`` on the executors during the rounds of a fit. What a lost executor held is read again."""
+    if points.storageLevel != StorageLevel.NONE:
+        yield points
+        return
+    try:
+        yield points.persist()
+    finally:
+        points.unpersist()
+
+
 def weighted_mean(coordinates: Sequence[str]) -> Column:
     """The aggregate mean point, as an array."""
     return F.expr(f"array({', '.join(f'sum({WEIGHT} * {name}) / sum({WEIGHT})' for name in coordinates)})")
@@ -39,7 +55,10 @@ def weighted_mean(coordinates: Sequence[str]) -> Column:
 def sum_vectors(
     points: DataFrame, partial_sums: Callable[[pd.DataFrame], Iterable[tuple[int, np.ndarray]]]
 ) -> dict[int, np.ndarray]:
-    """Add up, number by number, the vectors that ``partial_sums`` makes of every batch of points."""
+    """Add up, number by number, the vectors that ``partial_sums`` makes of every batch of points.
+
+    The totals are model parameters and come to the caller, so too many of them are refused.
+    """
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = {}
@@ -50,8 +69,8 @@ def sum_vectors(
             yield pd.DataFrame({"number": number, "place": np.arange(len(sums)), "part": sums})
 
     parts = points.mapInPandas(per_task, "number int, place int, part double")
-    totals = {}
-    for number, _, total in sorted(parts.groupBy("number", "place").sum("part").collect()):
+    added, totals = parts.groupBy("number", "place").sum("part"), {}
+    for number, _, total in sorted(collect_small(added, "model sums", _MAX_SUMS)):
         totals.setdefault(number, []).append(total)
     return {number: np.array(sums) for number, sums in totals.items()}
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +18,7 @@ from studytide.session import task_count
 
 _NEGLIGIBLE = 1e-12
 _SILHOUETTE_PIVOTS = 192
+_MAX_CELLS = 1_000_000
 
 
 def _total(values: Column) -> Column:
@@ -76,16 +78,21 @@ def silhouettes(points: DataFrame, groups: Sequence[str], cluster: str, coordina
 
     The exact value needs all pairs of points. Instead each cluster is cut into a few hundred cells, and
     every point is scored against the cells' exact sizes, means and variances. The error is of second
-    order in the cell width, and vanishes for clusters with few distinct points.
+    order in the cell width, and vanishes for clusters with few distinct points. Every task needs the cells,
+    so a run with too many clusters is refused.
     """
     key, coordinates = [*groups, cluster], list(coordinates)
     points = points.select(*key, *coordinates, WEIGHT)
     spread_out = points.repartition(task_count(points.sparkSession), *key, *coordinates)
     samples = importance_sample(points, key, coordinates, _SILHOUETTE_PIVOTS)
-    cells = _cell_summaries(spread_out, key, coordinates, {own: sample.points for own, sample in samples.items()})
+    pivots = {own: sample.points for own, sample in samples.items()}
+    if sum(map(len, pivots.values())) > _MAX_CELLS:
+        raise ValueError("too many clusters to score in one run")
+    broadcast = points.sparkSession.sparkContext.broadcast
+    cells = broadcast(_cell_summaries(spread_out, key, coordinates, broadcast(pivots)))
 
     def mean_distance(positions: np.ndarray, target: tuple) -> np.ndarray:
-        sizes, means, variances = cells[target]
+        sizes, means, variances = cells.value[target]
         # Only the variance across the line of sight lengthens the mean distance to a cell.
         across = variances * (1 - 1 / len(coordinates))
         blocks = kernels.distance_blocks(positions, means)
@@ -94,8 +101,9 @@ def silhouettes(points: DataFrame, groups: Sequence[str], cluster: str, coordina
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for own, members in kernels.by_group(batch, key):
-                positions, size = members[coordinates].to_numpy(), cells[own][0].sum()
-                others = [mean_distance(positions, other) for other in cells if other != own and other[:-1] == own[:-1]]
+                positions, size = members[coordinates].to_numpy(), cells.value[own][0].sum()
+                rivals = (other for other in cells.value if other != own and other[:-1] == own[:-1])
+                others = [mean_distance(positions, other) for other in rivals]
                 scores = np.full(len(members), 0.0 if others else np.nan)
                 if others and size > 1:
                     inside, outside = mean_distance(positions, own) * size / (size - 1), np.min(others, axis=0)
@@ -109,13 +117,13 @@ def silhouettes(points: DataFrame, groups: Sequence[str], cluster: str, coordina
     )
 
 
-def _cell_summaries(points: DataFrame, key: list[str], coordinates: list[str], pivots: dict) -> dict[tuple, tuple]:
+def _cell_summaries(points: DataFrame, key: list[str], coordinates: list[str], pivots: Broadcast) -> dict[tuple, tuple]:
     """Per cluster, the size, mean and total variance of the points nearest to each of its pivots."""
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for own, members in kernels.by_group(batch, key):
-                indexes, squares = kernels.nearest(members[coordinates].to_numpy(), pivots[own])
+                indexes, squares = kernels.nearest(members[coordinates].to_numpy(), pivots.value[own])
                 yield members.assign(cell=indexes[:, 0], square=squares[:, 0])
 
     located = points.mapInPandas(locate, StructType(list(points.schema)).add("cell", "long").add("square", "double"))
@@ -125,7 +133,7 @@ def _cell_summaries(points: DataFrame, key: list[str], coordinates: list[str], p
     cells = {}
     for own, found in kernels.by_group(summaries.toArrow().to_pandas(), key):
         moments = np.stack(found["moments"])
-        means, off_pivot = moments[:, :-1], moments[:, :-1] - pivots[own][found["cell"]]
+        means, off_pivot = moments[:, :-1], moments[:, :-1] - pivots.value[own][found["cell"]]
         variances = (moments[:, -1] - np.square(off_pivot).sum(axis=1)).clip(min=0)
         cells[own] = found["size"].to_numpy(float), means, variances
     return cells
