@@ -5,14 +5,15 @@
    not once per band. Documents that are alone in all their buckets are done.
 3. A task confirms the links of a neighbourhood and returns a spanning forest, never the pairs.
 4. A *crowd* is a neighbourhood larger than one block. It is dealt into random blocks twice, which connects
-   the bulk of a large group at linear cost. Only the strays outside that bulk then meet all blocks.
+   the bulk of a large group at linear cost. The strays outside that bulk then meet the blocks
+   that could hold a partner, judging by the shingles that each document has to itself.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytide.llm.arrays import Lists
@@ -24,6 +25,7 @@ from studytide.sources.files import materialize, materialize_counted
 
 BLOCK_BYTES = 2**22
 _LEAST_LOAD = 2**11  # bytes that even the shortest text counts for, which bounds the documents of a block
+_TIERS = 32  # finer tiers spare more comparisons; the result is the same
 _ROWS = "count(*) as rows"
 
 
@@ -107,17 +109,18 @@ def _components(seats: DataFrame, copies: DataFrame, hasher: MinMaxHash, block_b
     parents = connected_components(_confirmed(dealt, ["home", "deal", "block"], hasher).union(copies))
     if not crowd_count:
         return parents
-    crowded = _without_loners(counted_join(seats, crowds.drop("blocks"), ["home"], "rows"), hasher)
+    crowded = _with_tiers(counted_join(seats, crowds.drop("blocks"), ["home"], "rows"), hasher)
     crowded = crowded.join(parents.toDF("doc_id", "parent"), "doc_id", "left")
     crowded = materialize(crowded.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent"), "crowded")
     rest = _confirmed(_stray_cells(crowded, block_bytes), ["home", "low_block", "high_block"], hasher)
     return connected_components(rest.union(parents))
 
 
-def _without_loners(seats: DataFrame, hasher: MinMaxHash) -> DataFrame:
-    """Leave out documents with so many shingles that no neighbour has that no link is possible.
+def _with_tiers(seats: DataFrame, hasher: MinMaxHash) -> DataFrame:
+    """Add each document's ``tier``: how much of the difference that a link allows goes to shingles no neighbour has.
 
-    This disperses, at linear cost, the crowds that form around a passage which many different texts share.
+    The tiers of two linked documents add up to ``_TIERS`` at most. Documents that exceed the allowance alone are
+    left out. This disperses, at linear cost, the crowds that form around a shared passage or a filled-in template.
     """
 
     def signed_sets(texts: pa.Array) -> pa.Array:
@@ -125,7 +128,7 @@ def _without_loners(seats: DataFrame, hasher: MinMaxHash) -> DataFrame:
         return Lists(sets.values.view(np.int64), sets.bounds).to_arrow()
 
     seats, seat = seats.withColumn("text_hash", F.xxhash64("text")), ["home", "doc_id", "text_hash"]
-    loners = (
+    unshared = (
         seats.select(*seat, text_function(signed_sets, "array<long>")("text").alias("shingles"))
         .selectExpr(*seat, "size(shingles) as total", "explode_outer(shingles) as shingle")
         .groupBy("home", "shingle")
@@ -133,25 +136,46 @@ def _without_loners(seats: DataFrame, hasher: MinMaxHash) -> DataFrame:
         .where("rows = 1")
         .groupBy(*seat, "total")
         .agg(F.count("*").alias("own"))
-        .where(f"100 * (total - own) < {hasher.percent}L * total")
+        .selectExpr(*seat, f"{hasher.percent} * own as used", f"{100 - hasher.percent} * (total - own) as allowed")
+    )
+    return (
+        seats.join(unshared, seat, "left")
+        .where("used is null or used <= allowed")
+        .withColumn("tier", F.expr(f"int(coalesce({_TIERS} * used div allowed, 0))"))
+        .drop("text_hash", "used", "allowed")
     )
-    return seats.join(loners, seat, "left_anti").drop("text_hash")
 
 
 def _stray_cells(crowded: DataFrame, block_bytes: int) -> DataFrame:
-    """Cells of two blocks in which every document outside a crowd's largest component meets all the others."""
-    loads = crowded.groupBy("home", "component").agg(F.sum("load").alias("load"), F.expr(_ROWS))
+    """Cells of two blocks in which every document outside a crowd's largest component meets all it could link with.
+
+    The strays and the bulk each fill their blocks in the order of the tiers, so the possible partners of a document
+    lie in the first blocks of both. The strays' blocks are numbered 1, 2, ... and those of the bulk -1, -2, ...
+    """
+    edges = range(_TIERS + 2)
+    below = F.array(*(F.expr(f"sum(if(tier < {edge}, load, 0))") for edge in edges)).alias("below")
+    loads = crowded.groupBy("home", "component").agg(F.sum("load").alias("load"), below, F.expr(_ROWS))
     grids = loads.groupBy("home").agg(
-        F.expr("max_by(component, struct(load, component)) as bulk"),
-        F.expr(f"ceil(max(load) / {block_bytes}) as bulk_blocks"),
-        F.expr(f"ceil((sum(load) - max(load)) / {block_bytes}) as stray_blocks"),
+        F.expr("max(struct(load, component, below)) as bulk"),
+        F.array(*(F.expr(f"sum(below[{edge}])") for edge in edges)).alias("below"),
         F.expr("sum(rows) as rows"),
     )
-    draw = "xxhash64(doc_id)"
-    own = f"if(component = bulk, stray_blocks + pmod({draw}, bulk_blocks), pmod({draw}, stray_blocks))"
-    met = "sequence(0, stray_blocks + if(component = bulk, 0, bulk_blocks) - 1)"
+    strays = F.expr("zip_with(below, bulk.below, (whole, part) -> whole - part) as strays")
+    grids = materialize(grids.where("below != bulk.below").select("home", "rows", "bulk", strays), "grids")
+
+    def within_reach(side: str, sign: int) -> Column:
+        blocks = f"int(({side}[{_TIERS} - tier + 1] + {block_bytes - 1}) div {block_bytes})"
+        return F.expr(f"slice(sequence(0, {sign} * {blocks}), 2, {blocks})")
+
+    def own_block(side: str) -> Column:
+        place = f"{side}[tier] + pmod(xxhash64(doc_id), {side}[tier + 1] - {side}[tier])"
+        return F.expr(f"({place}) div {block_bytes} + 1")
+
+    in_bulk = F.expr("component = bulk.component")
+    own = F.when(in_bulk, -own_block("bulk.below")).otherwise(own_block("strays"))
+    met = F.concat(within_reach("strays", 1), F.when(in_bulk, F.array()).otherwise(within_reach("bulk.below", -1)))
     return (
-        counted_join(crowded, materialize(grids.where("stray_blocks > 0"), "grids"), ["home"], "rows")
-        .selectExpr("*", f"{own} as own", f"explode({met}) as met")
+        counted_join(crowded, grids, ["home"], "rows")
+        .select("*", own.alias("own"), F.explode(met).alias("met"))
         .selectExpr("*", "least(own, met) as low_block", "greatest(own, met) as high_block")
     )

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from studytide.llm import near_duplicates as search
 from studytide.llm import queries
 from studytide.llm.components import connected_components
 from studytide.llm.minhash import MinMaxHash
@@ -73,6 +75,18 @@ def test_crowds_lose_no_link_and_get_no_false_one(spark, salted):
     assert bag(found) == bag(near_duplicates(docs, 3, 85))
 
 
+def test_near_misses_of_one_template_meet_only_those_they_could_link_with(spark):
+    def filled_in(doc_id: int, words: int) -> tuple[int, str]:
+        return doc_id, " ".join([*(f"w{place}" for place in range(104)), *(f"d{doc_id}x{n}" for n in range(words))])
+
+    # All share 100 shingles, so two are linked if they have at most 25 more between them.
+    docs = [filled_in(doc_id, 23 + doc_id % 3) for doc_id in range(300)] + [filled_in(300, 1)]
+    with patch.object(search, "_confirmed", wraps=search._confirmed) as confirmed:
+        found = find_near_duplicates(frame(spark, docs), block_bytes=20_000)
+    assert bag(found) == bag(near_duplicates(docs, 5, 80)) and found.where("kept").count() == 101
+    assert confirmed.call_args.args[0].count() < len(docs)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long, words = prose(3, 120_000), [f"w{place}" for place in range(24)]
     at_and_below_the_threshold = [" ".join(words), " ".join(words[:20]), " ".join(words[5:])]
