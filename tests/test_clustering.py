@@ -6,8 +6,10 @@ import pytest
 
 from studytide.columns import CATEGORY, FEATURES, LEVEL, METRICS
 from studytide.operators import kmeans
+from studytide.operators.points import cached, sum_vectors
 from studytide.operators.validity import silhouettes
 from studytide.plans.studies import queries, sql
+from tests.layouts import run_report
 from tests.support import as_pandas, damp, distances, exact_silhouettes, group_means, run_sql, standardise
 
 AXES = list(FEATURES)
@@ -35,9 +37,29 @@ def test_a_centre_without_points_starts_again(spark):
     assert fit.centres.ravel().tolist() == [0.5, 9.0]
 
 
+def test_points_stay_cached_until_the_fit_that_cached_them_ends_or_fails(spark):
+    points = spark.range(5)
+    with pytest.raises(kmeans.ConvergenceError), cached(points):
+        with cached(points):
+            assert points.storageLevel.useDisk
+        assert points.storageLevel.useDisk
+        raise kmeans.ConvergenceError
+    assert not points.storageLevel.useDisk
+
+
+def test_too_many_sums_or_cells_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("studytide.operators.points._MAX_SUMS", 3)
+    monkeypatch.setattr("studytide.operators.validity._MAX_CELLS", 3)
+    points = spark.range(4).selectExpr("id as cluster", "double(id) as x", "1L as weight")
+    with pytest.raises(ValueError, match="model sums"):
+        sum_vectors(points, lambda batch: [(0, np.ones(4))])
+    with pytest.raises(ValueError, match="too many clusters"):
+        silhouettes(points, (), "cluster", ["x"])
+
+
 def test_the_sweep_reports_true_measures_of_its_centres(spark, awkward_dir, unit_rows):
     points = unit_rows[AXES].to_numpy()
-    sweep = sorted(queries.cluster_count_sweep(spark, awkward_dir).collect())
+    sweep = sorted(run_report(queries.cluster_count_sweep, spark, awkward_dir).collect())
     assert [row.k for row in sweep] == list(range(2, 11))
     for row in sweep:
         apart = distances(points, row.centres)
@@ -69,7 +91,7 @@ def log_likelihood(points: np.ndarray, weights, means, covariances) -> float:
 def test_mixtures_report_their_true_likelihood_and_beat_a_single_gaussian(spark, awkward_dir, unit_rows):
     points = unit_rows[AXES].to_numpy()
     single = log_likelihood(points, [1], [points.mean(axis=0)], [np.cov(points.T, bias=True) + 1e-6 * np.eye(5)])
-    sweep = sorted(queries.mixture_bic_sweep(spark, awkward_dir).collect())
+    sweep = sorted(run_report(queries.mixture_bic_sweep, spark, awkward_dir).collect())
     assert [(row.k, row.free_parameters) for row in sweep] == [(k, 21 * k - 1) for k in range(2, 11)]
     for row in sweep:
         assert (len(row.weights), sum(row.weights)) == (row.k, pytest.approx(1))
@@ -84,7 +106,7 @@ def test_a_sweep_over_no_rows_has_no_rows(spark, empty_dir, sweep):
 
 
 def test_category_silhouettes(spark, awkward_dir, unit_rows):
-    found = {row[:2]: row[2:] for row in queries.category_silhouette(spark, awkward_dir).collect()}
+    found = {row[:2]: row[2:] for row in run_report(queries.category_silhouette, spark, awkward_dir).collect()}
     expected = {}
     for level, rows in unit_rows.dropna(subset=CATEGORY).groupby(LEVEL):
         names = rows[CATEGORY].to_numpy()
@@ -105,8 +127,8 @@ def test_silhouettes_stay_close_when_cells_hold_many_points(spark):
 
 
 def test_components_and_scores_equal_an_eigendecomposition(spark, awkward_dir, unit_rows):
-    loadings = as_pandas(queries.principal_component_loadings(spark, awkward_dir))
-    scores = as_pandas(queries.principal_component_scores(spark, awkward_dir)).set_index("row_id")
+    loadings = as_pandas(run_report(queries.principal_component_loadings, spark, awkward_dir))
+    scores = as_pandas(run_report(queries.principal_component_scores, spark, awkward_dir)).set_index("row_id")
     assert len(scores) == len(unit_rows)
     for level, rows in unit_rows.groupby(LEVEL):
         points, own = rows[AXES].to_numpy(), loadings[loadings[LEVEL] == level]
@@ -123,7 +145,7 @@ def test_components_and_scores_equal_an_eigendecomposition(spark, awkward_dir, u
 
 
 def test_refined_centroids_equal_ten_plain_rounds(spark, awkward_dir):
-    found = {row[:2]: list(row[2:]) for row in queries.refine_centroids(spark, awkward_dir).collect()}
+    found = {row[:2]: list(row[2:]) for row in run_report(queries.refine_centroids, spark, awkward_dir).collect()}
     expected = {}
     for level, rows in as_pandas(run_sql(awkward_dir, "from engagement_history")).groupby(LEVEL):
         points, names = standardise(damp(rows[list(METRICS)])), sorted(set(rows[CATEGORY].dropna()))

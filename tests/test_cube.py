@@ -28,6 +28,7 @@ from studytide.sources.replicas import Replicas
 from studytide.sources.schemas import CUBE, SchemaError
 from studytide.sources.tables import Workspace
 from tests.awkward import write_tables
+from tests.layouts import run_report
 from tests.support import (
     as_pandas,
     assert_covers,
@@ -79,7 +80,7 @@ def test_every_model_is_a_standing_solution_for_its_rows(daily, awkward_dir):
 
 
 def test_the_rate_model_fills_missing_rates_with_the_mean(spark, awkward_dir):
-    model = as_pandas(queries.mean_imputed_space_model(spark, awkward_dir))
+    model = as_pandas(run_report(queries.mean_imputed_space_model, spark, awkward_dir))
     logged = damp(as_pandas(run_sql(awkward_dir, f"from {sql.cube_input('QUARTER', ['SPA'])}"))[list(FEATURES)])
     missing = np.isnan(logged)
     assert missing.any()
@@ -100,7 +101,7 @@ def test_every_cube_row_has_the_label_of_its_nearest_centre_in_score_order(daily
 
 
 def test_the_daily_summary_accounts_for_every_learner_row(spark, sample_dir):
-    summary = queries.classify_engagement_cube(spark, sample_dir).toArrow()
+    summary = run_report(queries.classify_engagement_cube, spark, sample_dir).toArrow()
     assert_covers(summary, run_sql(sample_dir, sql.CUBE_PERIOD_TOTALS))
     totals = as_pandas(summary)
     assert totals.filter(like="rank").sum(axis=1).equals(totals.cube_rows)
@@ -177,7 +178,7 @@ def test_each_job_is_trained_and_classified_on_its_own_source(spark, awkward_dir
         "posts": metric_rows("MONTH", ["CRS"], feed=f"({BUILD_COMMENT_COUNTERS})"),
         "counted_once": f"({ENGAGEMENT_COUNTED_ONCE})",
     }
-    found = as_pandas(queries.cube_from_job_sources(spark, awkward_dir)).sort_values("ranking")
+    found = as_pandas(run_report(queries.cube_from_job_sources, spark, awkward_dir)).sort_values("ranking")
     for source, rows in sources.items():
         repeated = f"select {METRIC_LIST} from {rows} join {LEARNER_ROLES} using (cliente, user_id)"
         metrics, job = as_pandas(run_sql(awkward_dir, repeated)), found[found.source_name == source]
@@ -197,7 +198,8 @@ def test_a_source_that_cannot_serve_an_active_job_is_an_error(workspace, source)
 
 
 def test_the_impact_of_a_retraining_follows_from_both_sets_of_centres(spark, awkward_dir):
-    impact = as_pandas(queries.retraining_impact(spark, awkward_dir)).sort_values(["current_label", "candidate_label"])
+    impact = as_pandas(run_report(queries.retraining_impact, spark, awkward_dir))
+    impact = impact.sort_values(["current_label", "candidate_label"])
     assert len(impact) == 10 * 16 and impact.changed.equals(impact.current_label != impact.candidate_label)
     for (level, grain), pairs in impact.groupby(list(MODEL_KEY)):
         old, new = (
@@ -232,7 +234,7 @@ def test_stops_leave_the_old_models_and_cube_in_use_and_a_restart_skips_finished
 
 
 def test_a_single_run_classifies_every_learner_row(spark, awkward_dir):
-    result = queries.quarterly_train_and_classify(spark, awkward_dir).toArrow()
+    result = run_report(queries.quarterly_train_and_classify, spark, awkward_dir).toArrow()
     columns = f"cliente, user_id, {IDS}, {LEVEL}, period_start_date as data_inicio, {METRIC_LIST}, copies"
     assert_covers(result, run_sql(awkward_dir, f"select {columns} from {learner_rows('QUARTER')}"))
     for _, rows in as_pandas(result).groupby(LEVEL):
@@ -283,7 +285,7 @@ def test_a_sum_that_overflows_at_one_level_leaves_the_others_standing(spark, wor
 
 
 def test_a_rerun_follows_the_edited_configuration(spark, awkward_dir):
-    usage = as_pandas(queries.config_edit_and_rerun(spark, awkward_dir))
+    usage = as_pandas(run_report(queries.config_edit_and_rerun, spark, awkward_dir))
     assert len(usage) == 4 * 2 * 5
     for (level, grain), job in usage.sort_values("ranking").groupby(list(MODEL_KEY)):
         rows = as_pandas(run_sql(awkward_dir, f"from {sql.cube_input(grain, [level], '2021-01-01', '2021-06-30')}"))

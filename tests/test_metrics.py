@@ -14,6 +14,7 @@ from studytide.plans.discussions.threads import comment_counters
 from studytide.session import setting
 from studytide.sources.replicas import Replicas
 from tests.awkward import write_tables
+from tests.layouts import run_report
 from tests.support import assert_same_rows, plan_of, run_sql, sorted_rows
 
 LEARNER, TEACHER, VISITOR = 1, 2, 3
@@ -125,7 +126,8 @@ def test_the_exported_files_are_in_report_order(spark, sample_dir):
 
 
 def test_few_active_users_are_counted_exactly(spark, awkward_dir):
-    assert_same_rows(queries.approx_active_users(spark, awkward_dir), run_sql(awkward_dir, sql.EXACT_ACTIVE_USERS))
+    estimates = run_report(queries.approx_active_users, spark, awkward_dir)
+    assert_same_rows(estimates, run_sql(awkward_dir, sql.EXACT_ACTIVE_USERS))
 
 
 def test_many_active_users_are_estimated_over_any_span_of_months(spark):

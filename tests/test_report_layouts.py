@@ -9,92 +9,26 @@ from studytide.plans.cube import queries as cube
 from studytide.plans.studies import queries as studies
 from studytide.plans.warehouse import queries as warehouse
 from studytide.sources.tables import Workspace
-from tests.support import assert_covers, assert_layout, run_sql
-
-LAYOUTS = {
-    cube.train_engagement_models: (
-        """
-        nivel_agregacao string, tipo_agregacao_data string, centroid_id int, feature string, training_rows bigint,
-        feature_mean double, feature_stddev double, numerical_value double, cluster_rows bigint
-        """,
-        "nivel_agregacao tipo_agregacao_data centroid_id feature",
-    ),
-    cube.retrain_and_relabel: (
-        """
-        nivel_agregacao string, tipo_agregacao_data string, ranking int, categoria_engajamento string,
-        training_rows bigint, centroid_id int, cluster_rows bigint, posts_amount double, post_replies_amount double,
-        help_requests_amount double, help_request_replies_amount double, submitted_exercises double,
-        engagement_score double
-        """,
-        "nivel_agregacao tipo_agregacao_data ranking",
-    ),
-    studies.category_classifier: (
-        """
-        row_id bigint, categoria_engajamento string, split string, predicted string
-        """,
-        "row_id",
-    ),
-    studies.yearly_space_segments: (
-        """
-        cliente string, user_id bigint, space_id bigint, period_start_date date, posts_amount bigint,
-        post_replies_amount bigint, help_requests_amount bigint, help_request_replies_amount bigint,
-        performance_rate double, filled_rate double, pc1 double, pc2 double, cluster_id int,
-        categoria_engajamento string
-        """,
-        "cliente user_id space_id period_start_date",
-    ),
-    studies.environment_segments: (
-        """
-        cliente string, user_id bigint, environment_id bigint, copies bigint, posts_amount bigint,
-        post_replies_amount bigint, help_requests_amount bigint, help_request_replies_amount bigint,
-        performance_rate double, filled_rate double, pc1 double, pc2 double, cluster_id int,
-        categoria_engajamento string
-        """,
-        "cliente user_id environment_id",
-    ),
-    studies.per_level_segments: (
-        """
-        cliente string, nivel_agregacao string, user_id bigint, environment_id bigint, course_id bigint,
-        space_id bigint, period_start_date date, copies bigint, posts_amount bigint, post_replies_amount bigint,
-        help_requests_amount bigint, help_request_replies_amount bigint, performance_rate double,
-        filled_rate double, cluster_id int, categoria_engajamento string
-        """,
-        "cliente nivel_agregacao user_id environment_id course_id space_id period_start_date",
-    ),
-    studies.per_level_segment_profiles: (
-        """
-        nivel_agregacao string, cluster_id int, feature string, categoria_engajamento string, level_rows bigint,
-        cluster_rows bigint, mean_value double, centre_value double, scaled_mean double
-        """,
-        "nivel_agregacao cluster_id feature",
-    ),
-    studies.approx_feature_quartiles: (
-        """
-        cliente string, nivel_agregacao string, feature string, percent int, value_count bigint, estimate double
-        """,
-        "cliente nivel_agregacao feature percent",
-    ),
-    warehouse.warehouse_hierarchy_load: (
-        """
-        source_table string, cliente string, id_origem bigint, outcome string, warehouse_id bigint,
-        parent_warehouse_id bigint
-        """,
-        "source_table cliente id_origem",
-    ),
-    warehouse.warehouse_interaction_load: (
-        """
-        cliente string, id_origem bigint, interaction_type string, struct_interaction_type string,
-        struct_interaction_id bigint, parent_state string, author_state string, warehouse_id bigint,
-        parent_warehouse_id bigint, user_warehouse_id bigint, type_interaction_id bigint
-        """,
-        "cliente id_origem",
-    ),
-}
-
-
-@pytest.mark.parametrize("report", LAYOUTS)
+from tests.layouts import run_report
+from tests.support import assert_covers, run_sql
+
+REPORTS = [
+    cube.train_engagement_models,
+    cube.retrain_and_relabel,
+    studies.category_classifier,
+    studies.yearly_space_segments,
+    studies.environment_segments,
+    studies.per_level_segments,
+    studies.per_level_segment_profiles,
+    studies.approx_feature_quartiles,
+    warehouse.warehouse_hierarchy_load,
+    warehouse.warehouse_interaction_load,
+]
+
+
+@pytest.mark.parametrize("report", REPORTS)
 def test_a_report_has_its_layout(spark, awkward_dir, report):
-    assert_layout(report(spark, awkward_dir), *LAYOUTS[report])
+    run_report(report, spark, awkward_dir)
 
 
 def test_relabelled_rows_are_stored_with_their_clusters_names(spark, awkward_dir, workspace):

@@ -18,6 +18,7 @@ from studytide.operators.trees import instances, tree_nodes
 from studytide.plans.studies import queries, sql
 from studytide.plans.studies.classifier import Classifier, train_classifier, tune_forest
 from studytide.plans.studies.preparation import restore_features, unit_points
+from tests.layouts import run_report
 from tests.support import as_pandas, assert_same_rows, distances, group_means, run_sql, sorted_rows
 
 AXES = list(FEATURES)
@@ -37,7 +38,7 @@ def nearest_mean_accuracy(training: pd.DataFrame, testing: pd.DataFrame) -> floa
 
 
 def test_the_split_has_exact_sizes_and_ignores_row_order(spark, awkward_dir, replicas, labelled):
-    result = queries.stratified_split(spark, awkward_dir)
+    result = run_report(queries.stratified_split, spark, awkward_dir)
     split = as_pandas(result)
     assert sorted(split.row_id) == sorted(labelled.index)
     for _, rows in split.groupby(CATEGORY):
@@ -51,7 +52,7 @@ def test_the_split_has_exact_sizes_and_ignores_row_order(spark, awkward_dir, rep
 
 
 def test_synthetic_rows_lie_between_near_neighbours_and_are_repeatable(spark, awkward_dir, labelled):
-    result = queries.minority_oversampling(spark, awkward_dir)
+    result = run_report(queries.minority_oversampling, spark, awkward_dir)
     points, sizes = labelled[AXES].fillna(labelled[RATE].median()), labelled[CATEGORY].value_counts()
     scaled, synthetic = points / points.std(ddof=0), as_pandas(result)
     assert set(synthetic[CATEGORY]) == set(sizes[sizes.between(2, sizes.max() - 1)].index)
@@ -88,7 +89,7 @@ def greedy_tree_hits(points: np.ndarray, codes: np.ndarray, depth: int) -> int:
 
 def test_the_rules_partition_the_rows_and_match_a_greedy_tree(spark, awkward_dir, labelled):
     points, covered = labelled[AXES].fillna(0), np.zeros(len(labelled))
-    leaves = sorted(queries.category_rule_tree(spark, awkward_dir).collect())
+    leaves = sorted(run_report(queries.category_rule_tree, spark, awkward_dir).collect())
     assert [leaf.leaf for leaf in leaves] == list(range(1, len(leaves) + 1)) and len(leaves) <= 8
     for leaf in leaves:
         lower, upper = np.array(leaf.lower_bounds, float), np.array(leaf.upper_bounds, float)
@@ -120,7 +121,7 @@ def test_stored_nodes_vote_as_the_fitted_forest_does(spark):
 
 
 def test_the_grid_search_chooses_the_first_best_forest(spark, awkward_dir, labelled):
-    grid = sorted(queries.forest_grid_search(spark, awkward_dir).collect())
+    grid = sorted(run_report(queries.forest_grid_search, spark, awkward_dir).collect())
     early = labelled.data_inicio < queries.FOREST_CUTOFF
     assert [row[:5] for row in grid] == [(*setting, early.sum(), (~early).sum()) for setting in GRID]
     best = max(grid, key=lambda row: row.validation_accuracy)
