@@ -5,12 +5,10 @@ Models fitted to the weighted points equal those fitted to all rows, at a fracti
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +33,6 @@ def collapse(rows: DataFrame, columns: Sequence[Column | str], weight: str = "1"
     return materialize(rows.groupBy(*columns).agg(F.expr(f"sum({weight})").alias(WEIGHT)), "points")
 
 
-@contextmanager
-def cached(points: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``points`` on the executors during the rounds of a fit. What a lost executor held is read again."""
-    if points.storageLevel != StorageLevel.NONE:
-        yield points
-        return
-    try:
-        yield points.persist()
-    finally:
-        points.unpersist()
-
-
 def weighted_mean(coordinates: Sequence[str]) -> Column:
     """The aggregate mean point, as an array."""
     return F.expr(f"array({', '.join(f'sum({WEIGHT} * {name}) / sum({WEIGHT})' for name in coordinates)})")

@@ -6,7 +6,7 @@ import pytest
 
 from studytide.columns import CATEGORY, FEATURES, LEVEL, METRICS
 from studytide.operators import kmeans
-from studytide.operators.points import cached, sum_vectors
+from studytide.operators.points import sum_vectors
 from studytide.operators.validity import silhouettes
 from studytide.plans.studies import queries, sql
 from tests.layouts import run_report
@@ -37,16 +37,6 @@ def test_a_centre_without_points_starts_again(spark):
     assert fit.centres.ravel().tolist() == [0.5, 9.0]
 
 
-def test_points_stay_cached_until_the_fit_that_cached_them_ends_or_fails(spark):
-    points = spark.range(5)
-    with pytest.raises(kmeans.ConvergenceError), cached(points):
-        with cached(points):
-            assert points.storageLevel.useDisk
-        assert points.storageLevel.useDisk
-        raise kmeans.ConvergenceError
-    assert not points.storageLevel.useDisk
-
-
 def test_too_many_sums_or_cells_are_refused(spark, monkeypatch):
     monkeypatch.setattr("studytide.operators.points._MAX_SUMS", 3)
     monkeypatch.setattr("studytide.operators.validity._MAX_CELLS", 3)
