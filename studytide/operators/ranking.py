@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytide.functions.literals import constant
-from studytide.sources.files import shared_folder
+from studytide.sources.files import materialize, shared_folder
 
 _HASH_BUCKET_BITS = 14
 _ROW_BITS = 33  # monotonically_increasing_id keeps a row's index in this many bits, its partition above
@@ -50,6 +50,11 @@ def with_shuffled_position(rows: DataFrame, groups: Sequence[str], key: Sequence
     return with_running_total(rows, groups, bucket, [draw, *key], F.lit(1))
 
 
+def with_serial(rows: DataFrame, name: str) -> DataFrame:
+    """Tell even equal rows apart by a unique number. They are stored with it, so a retried task sees the same."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def with_global_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort all rows and number them from 1. The result's partitions are in that order too."""
     context = rows.sparkSession.sparkContext
