@@ -7,7 +7,7 @@ Consecutive ranges then form the shards. Rows are numbered range by range, so no
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from studytide.functions.literals import constant
 from studytide.operators.points import uniform
+from studytide.operators.ranking import with_serial
 from studytide.sources.files import materialize
 
 _SMALLEST, _LARGEST = -(2**63), 2**63 - 1
@@ -42,46 +43,50 @@ class Layout:
 
 
 class _Range(NamedTuple):
-    """The rows from one point to another. A point is a key and, within a key too heavy to stay whole, an id."""
+    """The rows from one point to another. A point is a key and, within a key too heavy to stay whole, tie-breakers."""
 
-    first: tuple[int, int]
-    last: tuple[int, int]
+    first: tuple[int, ...]
+    last: tuple[int, ...]
     size: int
     rows: int
 
 
+class _Division(NamedTuple):
+    """Each row's ``point``, the ranges of the points, and whether some point has too many rows to stay whole."""
+
+    point: Column
+    ranges: list[_Range]
+    has_lump: bool
+
+
 def assign_shards(docs: DataFrame, layout: Layout, key: Column | None = None) -> DataFrame:
     """``docs`` (doc_id, text) with ``size``, ``shard`` and a ``slot`` that counts each shard's rows from 0.
 
     A row's size is the UTF-8 bytes of its whole text plus 1, so 1 for a null or empty text. Rows follow the integer
     ``key``, nulls first, then id and text. The default key is a hash of the text, which shuffles the corpus and keeps
-    equal texts together unless they are too many. Repeated rows get consecutive slots. Shards may be empty if rows
-    are few or huge. Columns named like the three new ones are replaced; all others stay. Reruns agree.
+    equal texts together unless they are too many. Repeated rows follow each other, over several shards if need
+    be. Shards may be empty if rows are few or huge. Columns named like the three new ones are replaced; all others
+    stay. Reruns agree; only where repeated rows have to be divided do the cuts depend on the input's partitioning.
     """
     key = F.xxhash64(F.lit(layout.seed), "text") if key is None else key
-    sizing = (
+    sized = docs.select(
+        F.struct("*").alias("row"),
         F.coalesce(key.cast("long"), F.lit(_SMALLEST)).alias("key"),
         F.coalesce("doc_id", F.lit(_SMALLEST)).alias("id"),
+        F.xxhash64("text").alias("text_hash"),
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
     )
-    records = materialize(docs.select(*sizing), "records")
-    size, rows = records.selectExpr("coalesce(sum(size), 1)", "count(*)").first()
-    max_size, max_rows = max(layout.range_bytes, size / _MAX_RANGES), max(layout.range_rows, rows / _MAX_RANGES)
-
-    # A heavy key exceeds a fixed share of the whole, so there are only so many.
-    weights = records.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    too_heavy = (F.col("size") > min(max_size, _WHOLE_GROUP_SHARE * size / layout.shards)) | (F.col("rows") > max_rows)
-    heavy = [row.key for row in weights.where(too_heavy).select("key").collect()]
-    point = F.struct("key", F.when(F.col("key").isin(heavy), F.col("id")).otherwise(0).alias("id")).alias("point")
-    ranges = _balanced_ranges(records.select(point, "id", "size"), layout, max_size, max_rows)
+    # The row travels as separate columns, so that Spark leaves behind those that no one reads afterwards.
+    carried = {f"column_{index}": name for index, name in enumerate(docs.drop("size", "shard", "slot").columns)}
+    sized = sized.withColumns({alias: F.col("row")[name] for alias, name in carried.items()}).drop("row")
+    point, ranges, has_lump = _divide(sized, ["id"], layout)
+    if has_lump:
+        sized = with_serial(sized, "serial")
+        point, ranges, _ = _divide(sized, ["id", "text_hash", "serial"], layout)
 
-    placed = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"), *sizing)
-    placed = placed.withColumn("range", _range_of(point, [one.first for one in ranges[1:]]))
+    placed = _with_range(sized.withColumn("point", point), [one.first for one in ranges[1:]])
     place = F.get(constant(_places(ranges, layout.shards), "array<struct<shard: int, slot: long>>"), "range")
     number = F.row_number().over(Window.partitionBy("range").orderBy("key", "id", "text_hash"))
-    # The row travels as separate columns, so that Spark leaves behind those that no one reads afterwards.
-    carried = {f"column_{index}": name for index, name in enumerate(docs.drop("size", "shard", "slot").columns)}
-    placed = placed.withColumns({alias: F.col("row")[name] for alias, name in carried.items()})
     added = "size", place["shard"].alias("shard"), (place["slot"] + number - 1).alias("slot")
     return placed.select(*carried, *added).toDF(*carried.values(), "size", "shard", "slot")
 
@@ -91,19 +96,38 @@ def write_shards(docs: DataFrame, path: str, layout: Layout, key: Column | None
     assign_shards(docs, layout, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _range_of(point: Column, splitters: list[tuple[int, int]]) -> Column:
-    """How many of the ascending splitters are at or before the point, by binary search."""
-    bounds = constant([{"key": key, "id": id_} for key, id_ in splitters], "array<struct<key: long, id: long>>")
+def _divide(sized: DataFrame, tie_breakers: Sequence[str], layout: Layout) -> _Division:
+    """Cut the rows into ranges of whole keys, and the heavy keys further along the ``tie_breakers``."""
+    records = materialize(sized.select("key", *tie_breakers, "size"), "records")
+    size, rows = records.selectExpr("coalesce(sum(size), 1)", "count(*)").first()
+    max_size, max_rows = max(layout.range_bytes, size / _MAX_RANGES), max(layout.range_rows, rows / _MAX_RANGES)
+    whole_size = min(max_size, _WHOLE_GROUP_SHARE * size / layout.shards)
+
+    # A heavy key exceeds a fixed share of the whole, so there are only so many.
+    weights = records.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    too_heavy = weights.where((F.col("size") > whole_size) | (F.col("rows") > max_rows))
+    is_heavy = F.col("key").isin([row.key for row in too_heavy.select("key").collect()])
+    point = F.struct("key", *(F.when(is_heavy, F.col(name)).otherwise(0).alias(name) for name in tie_breakers))
+    ranges = _balanced_ranges(records.select(point.alias("point"), "id", "size"), layout, max_size, max_rows)
+    tied = (one for one in ranges if one.first == one.last and one.rows > 1)
+    return _Division(point, ranges, any(one.size > whole_size or one.rows > max_rows for one in tied))
+
+
+def _with_range(rows: DataFrame, splitters: list[tuple[int, ...]]) -> DataFrame:
+    """Add ``range``: how many of the ascending splitters are at or before the row's ``point``, by binary search."""
+    point, kind = F.col("point"), rows.schema["point"].dataType
+    bounds = constant([dict(zip(kind.names, splitter)) for splitter in splitters], f"array<{kind.simpleString()}>")
     steps = F.lit([2**power for power in range(len(splitters).bit_length(), -1, -1)])
-    return F.aggregate(
+    passed = F.aggregate(
         steps, F.lit(0), lambda found, step: found + F.when(F.get(bounds, found + step - 1) <= point, step).otherwise(0)
     )
+    return rows.withColumn("range", passed)
 
 
 def _balanced_ranges(records: DataFrame, layout: Layout, max_size: float, max_rows: float) -> list[_Range]:
     splitters = []
     while True:
-        weighed = records.groupBy(_range_of(F.col("point"), splitters).alias("range"))
+        weighed = _with_range(records, splitters).groupBy("range")
         weighed = weighed.agg(F.min("point"), F.max("point"), F.sum("size"), F.count("*")).collect()
         ranges = sorted(_Range(tuple(first), tuple(last), size, rows) for _, first, last, size, rows in weighed)
         pieces = _pieces(ranges, layout, max_size, max_rows)
@@ -127,11 +151,11 @@ def _pieces(ranges: list[_Range], layout: Layout, max_size: float, max_rows: flo
 
 def _sampled_splitters(
     records: DataFrame, ranges: list[_Range], pieces: list[int], seed: int
-) -> Iterator[tuple[int, int]]:
+) -> Iterator[tuple[int, ...]]:
     """Size quantiles of the ranges to be cut, from one record drawn per so many bytes of each."""
     spacings = [one.size / (count * _SAMPLES_PER_RANGE) if count > 1 else None for one, count in zip(ranges, pieces)]
     sample = (
-        records.withColumn("range", _range_of(F.col("point"), [one.first for one in ranges[1:]]))
+        _with_range(records, [one.first for one in ranges[1:]])
         .withColumn("spacing", F.get(constant(spacings, "array<double>"), "range"))
         .where(uniform(F.lit(seed), F.lit(len(ranges)), "point", "id") * F.col("spacing") < F.col("size"))
         .groupBy("range", "point")
@@ -139,12 +163,12 @@ def _sampled_splitters(
     )
     for index, drawn in groupby(sorted(sample.collect()), lambda row: row.range):
         step, filled = ranges[index].size / pieces[index], 0
-        for _, (key, id_), weight in drawn:
+        for _, (*coarse, finest), weight in drawn:
             if filled + weight > step:
-                yield key, id_
+                yield *coarse, finest
                 filled = 0
             if weight > step:  # a heavy point gets a range to itself
-                yield key, min(id_ + 1, _LARGEST)
+                yield *coarse, min(finest + 1, _LARGEST)
             filled += weight
     # Whatever the draw, a range that is cut loses its last point, so the cutting ends.
     yield from (one.last for one, count in zip(ranges, pieces) if count > 1)

@@ -17,7 +17,9 @@ from studytide.sources.frames import local_frame
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "a\x00b \x00 c\u00a0d e\u2003f", "É é 😀 漢字 ß\n\n\nß"]
 
 # Names that the operators use for their own columns.
-CLASHING = "size shard slot copies lot key row range score counts kept count place matches text_hash sketch".split()
+CLASHING = """
+    size shard slot copies lot key row range score counts kept count place matches text_hash sketch point serial votes
+""".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -1,6 +1,7 @@
 import zlib
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from studytide.llm import queries
@@ -38,6 +39,21 @@ def test_a_third_of_the_rows_may_be_copies(spark):
     assert bag(assign_shards(docs.repartition(5), layout)) == bag(placed.itertuples(index=False))
 
 
+@pytest.mark.parametrize(
+    "hot_id, hot_text, key", [("7", "repeat('hot', 40)", None), ("null", "repeat(string(id), 30)", "doc_id")]
+)
+def test_a_third_of_the_rows_may_share_both_key_and_id(spark, hot_id, hot_text, key):
+    docs = spark.range(9000).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) as doc_id", f"if(id % 3 = 0, {hot_text}, repeat(string(id), 30)) as text", "id"
+    )
+    layout = Layout(8, range_rows=200)
+    placed = as_pandas(assign_shards(docs, layout, F.col(key) if key else None))
+    assert sorted(placed.id) == list(range(9000))
+    assert_gapless(placed)
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and (sizes / sizes.mean() - 1).abs().max() <= 2 * layout.tolerance
+
+
 def test_written_shards_follow_a_given_key(spark, tmp_path):
     docs = spark.range(500).selectExpr("id as doc_id", "repeat('x', int(id % 9)) as text")
     write_shards(docs, f"{tmp_path}/shards", Layout(4), key=-F.col("doc_id"))
