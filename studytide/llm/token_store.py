@@ -30,13 +30,14 @@ from studytide.llm.storage import map_file, open_buffered, open_ranged, publish
 from studytide.llm.text import chunks
 from studytide.llm.tokenizing import Encoder
 from studytide.operators.joins import attach_summary
-from studytide.operators.ranking import with_running_total
+from studytide.operators.ranking import with_running_total, with_serial
 from studytide.session import tasks_for
 from studytide.sources.files import Folder, materialize
 
 ENTRY = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4"), ("offset", "<i8"), ("start", "<i8")])
 
 _MANIFEST = "manifest.json"
+_ORDER = ("doc_id", "size", "text_hash")
 _XXH64_SEED = 42  # the seed of Spark's xxhash64
 _LEAST_SHARD_BYTES = 2**21
 _READ_TOKENS = 2**19
@@ -92,12 +93,14 @@ def write_tokens(
     A null or empty text is just the end id. Rows that share an id follow each other as copies 0, 1 and so on, shorter
     texts first and ties by a hash; null ids come first. An empty table gives an empty store. Other columns are ignored.
     A shard takes about ``shard_bytes`` of text and is written as a stream; an index file takes about ``index_keys``.
-    The rows of a frequent id run over several shards. Only rows equal in both id and text stay in one.
+    The rows of a frequent id run over several shards, also if their texts are equal.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     if Folder(spark, path).names():
         raise FileExistsError(f"{path} is not empty")
-    rows, size = docs.selectExpr("count(*)", "count(*) + coalesce(sum(octet_length(text)), 0)").first()
+    docs = docs.selectExpr("doc_id", "coalesce(octet_length(text), 0) + 1 size", "xxhash64(text) text_hash", "text")
+    totals = "sum(count)", "sum(count * size)", "max((count - 1) * size)"
+    rows, size, most_repeated = (total or 0 for total in docs.groupBy(*_ORDER).count().selectExpr(*totals).first())
     store = TokenStore(
         path=path,
         id_type="<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4",
@@ -105,7 +108,9 @@ def write_tokens(
         shards=tasks_for(spark, size, _LEAST_SHARD_BYTES, shard_bytes),
         index_files=max(math.ceil(rows / index_keys), 1),
     )
-    placed = materialize(_write_shards(docs.select("doc_id", "text"), store, definition), "placed")
+    if most_repeated > size / store.shards:
+        docs = with_serial(docs, "serial")
+    placed = materialize(_write_shards(docs, store, definition), "placed")
     _with_copies(placed).write.parquet(f"{path}/keys")
     _write_index(spark.read.parquet(f"{path}/keys"), store)
     manifest = {name: value for name, value in asdict(store).items() if name != "path"}
@@ -173,7 +178,7 @@ def _with_hashes(keys: DataFrame, store: TokenStore) -> DataFrame:
 
 
 def _write_shards(docs: DataFrame, store: TokenStore, definition: str) -> DataFrame:
-    """One shard per range of rows; the result tells where each document went."""
+    """One shard per range of the columns other than ``text``; the result tells where each document went."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, encoder, written = TaskContext.get().partitionId(), Encoder(definition), 0
@@ -188,9 +193,8 @@ def _write_shards(docs: DataFrame, store: TokenStore, definition: str) -> DataFr
                 yield pa.record_batch({"doc_id": batch["doc_id"]} | places)
                 written = bounds[-1]
 
-    order = "doc_id", "size", "text_hash"
-    ordered = docs.withColumns({"size": F.octet_length("text"), "text_hash": F.xxhash64("text")})
-    ordered = ordered.repartitionByRange(store.shards, *order).sortWithinPartitions(*order)
+    order = docs.drop("text").columns
+    ordered = docs.repartitionByRange(store.shards, *order).sortWithinPartitions(*order)
     key = ordered.select("doc_id").schema.toNullable().toDDL()
     return ordered.select("doc_id", "text").mapInArrow(write, f"{key}, shard long, offset long, n_tokens long")
 

@@ -83,8 +83,11 @@ def test_odd_rows_in_many_shards_and_index_files(spark, tmp_path, tokenizer_file
     assert [row.ids for row in read_tokens(spark, store, asked).collect()] == [ids[8]] * 2
 
 
-def test_the_rows_of_a_frequent_id_run_over_several_shards(spark, tmp_path, tokenizer_file):
+@pytest.mark.parametrize("same_text", [False, True])
+def test_the_rows_of_a_frequent_id_run_over_several_shards(spark, tmp_path, tokenizer_file, same_text):
     rows = [((None, 7, 100 + seed)[seed % 3], prose(seed, 30)) for seed in range(300)]
+    if same_text:
+        rows[1::3] = [rows[1]] * 100
     store = write_tokens(frame(spark, rows), str(tmp_path), tokenizer_file, 2, shard_bytes=4000)
     sizes = [shard.stat().st_size for shard in tmp_path.glob("tokens/*.bin")]
     assert max(sizes) < sum(sizes) / 8
