@@ -78,8 +78,8 @@ class LabelModel:
         return 1 / (1 + F.exp(-log_odds) * (1 - self.good_share) / self.good_share)
 
 
-def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Per row of (doc_id, text): the ``BASE_COUNTS`` of the whole text and one of the ``votes`` per rule."""
+def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES, carried: str = "doc_id") -> DataFrame:
+    """Per row: its ``carried`` column, the ``BASE_COUNTS`` of its whole text and one of the ``votes`` per rule."""
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"give 1 to {MAX_RULES} rules")
     measures = (measure.alias(name) for name, measure in text_measures(F.col("counts")).items())
@@ -90,8 +90,8 @@ def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         .otherwise(ABSTAIN)
         for rule in rules
     )
-    counted = docs.select("doc_id", text_counts("text").alias("counts")).select("doc_id", "counts.*", *measures)
-    return counted.select("doc_id", *BASE_COUNTS, F.array(*votes).alias("votes"))
+    counted = docs.select(carried, text_counts("text").alias("counts")).select(carried, "counts.*", *measures)
+    return counted.select(carried, *BASE_COUNTS, F.array(*votes).alias("votes"))
 
 
 def fit_label_model(voted: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
@@ -129,3 +129,10 @@ def judge_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabili
     probability, failed = model.posterior(F.col("votes")), F.expr(BASE_FAILS)
     verdict = failed.alias("base_failed"), (~failed & (probability >= min_probability)).alias("kept")
     return voted.select("doc_id", *BASE_COUNTS, *verdict, probability.alias("quality_probability"))
+
+
+def drop_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_by_rules`` keeps. No text is shuffled."""
+    voted = cast_votes(docs.select(F.struct("*").alias("row"), "text"), rules, carried="row")
+    probability = fit_label_model(voted, rules).posterior(F.col("votes"))
+    return voted.where(~F.expr(BASE_FAILS) & (probability >= min_probability)).select("row.*")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytide.llm.arrays import Lists, Vocabulary, portions, sigmoid, struct_of
@@ -20,6 +20,8 @@ from studytide.llm.text import Texts, text_function
 from studytide.operators.points import uniform
 from studytide.sources.files import materialize
 
+THRESHOLD = 0.3  # leans towards flagging, as a toxic text that stays costs more than a clean one that goes
+
 _TERM_BITS = 22
 _STEM_BYTES = (4, 6)  # a word also counts under these first bytes of its own, which its other forms share
 _TERMS_AT_ONCE = 2**21
@@ -93,6 +95,12 @@ class Chain:
             found.append(link.predict(terms, _context(lengths, found)) * worded)
         return struct_of(**dict(zip(self.categories, found)))
 
+    def scores(self, text: Column | str) -> list[Column]:
+        """The probability of each category for a text column. Spark reads the text once for all of them."""
+        returns = f"struct<{', '.join(f'`{name}`: double' for name in self.categories)}>"
+        found = text_function(self.probabilities, returns)(text)
+        return [found[name] for name in self.categories]
+
 
 def _term_totals(terms: Lists, rows: np.ndarray) -> np.ndarray:
     """Per term, the marked documents that hold it. A long one holds many terms by chance, so it counts for less."""
@@ -199,15 +207,17 @@ def train_chain(
     return Chain(categories, links)
 
 
-def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.3) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """Per row of (doc_id, text): ``<category>_score`` for each category, and ``flagged`` if any reaches the threshold.
 
-    The default threshold leans towards flagging, as a toxic text that stays costs more than a clean one that goes.
     A null or wordless text scores 0. Long texts are read whole. Repeated rows and null ids each get their row,
     equal texts get equal scores, an empty table gives no rows, and other columns are ignored.
     """
-    returns = f"struct<{', '.join(f'`{name}`: double' for name in chain.categories)}>"
-    scored = docs.select("doc_id", text_function(chain.probabilities, returns)("text").alias("scores"))
-    scores = {f"{name}_score": F.col("scores")[name] for name in chain.categories}
-    flagged = F.array_max(F.array(*scores.values())) >= threshold
-    return scored.select("doc_id", flagged.alias("flagged"), *(score.alias(name) for name, score in scores.items()))
+    scores = chain.scores("text")
+    named = (score.alias(f"{name}_score") for name, score in zip(chain.categories, scores))
+    return docs.select("doc_id", (F.array_max(F.array(*scores)) >= threshold).alias("flagged"), *named)
+
+
+def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``score_toxicity`` does not flag. Nothing is shuffled."""
+    return docs.where(F.array_max(F.array(*chain.scores(docs["text"]))) < threshold)

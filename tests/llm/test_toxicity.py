@@ -1,8 +1,8 @@
 import numpy as np
 
 from studytide.llm import toxicity
-from studytide.llm.toxicity import Training, score_toxicity, train_chain
-from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes
+from studytide.llm.toxicity import Training, drop_toxic, score_toxicity, train_chain
+from tests.llm.support import ODD_TEXTS, bag, frame, prose, with_clashes
 from tests.support import as_pandas
 
 CATEGORIES = ["insult", "threat", "toxic"]
@@ -34,6 +34,9 @@ def test_held_out_documents_and_odd_rows(spark):
     scored = score_toxicity(frame(spark, odd), chain).collect()
     assert [row.flagged for row in scored] == [False] * len(ODD_TEXTS) + [True] * 3
     assert [row.toxic_score for row in scored[:3]] == [0, 0, 0]
+    clean = [*enumerate(ODD_TEXTS), (50, DOCS[1][1]), (None, DOCS[1][1])]
+    kept = drop_toxic(with_clashes(frame(spark, [*clean, *odd[-3:]])), chain)
+    assert bag(kept) == bag(with_clashes(frame(spark, clean)))
 
 
 def test_later_models_are_trained_on_out_of_fold_predictions(spark, monkeypatch):
@@ -52,3 +55,4 @@ def test_empty_tables(spark):
     chain = train_chain(frame(spark, DOCS), frame(spark, [], LABELS), CATEGORIES)
     assert score_toxicity(frame(spark, DOCS), chain).where("flagged").count() == 0
     assert score_toxicity(frame(spark, []), chain).count() == 0
+    assert drop_toxic(frame(spark, []), chain).count() == 0
