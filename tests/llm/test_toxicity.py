@@ -3,7 +3,7 @@ import numpy as np
 from studytide.llm import toxicity
 from studytide.llm.toxicity import Training, drop_toxic, score_toxicity, train_chain
 from tests.llm.support import ODD_TEXTS, bag, frame, prose, with_clashes
-from tests.support import as_pandas
+from tests.support import as_pandas, plan_of
 
 CATEGORIES = ["insult", "threat", "toxic"]
 LABELS = "doc_id long, insult int, threat int, toxic int"
@@ -51,6 +51,13 @@ def test_later_models_are_trained_on_out_of_fold_predictions(spark, monkeypatch)
     assert abs(np.corrcoef(context[:, 2], marks)[0, 1]) < 0.15
 
 
+def test_each_text_is_read_once_for_all_categories(spark):
+    docs = spark.range(9).selectExpr("id as doc_id", "string(id) as text")
+    chain = train_chain(docs, frame(spark, [], LABELS), CATEGORIES, Training(folds=2, steps=1))
+    for plan in (plan_of(job(docs, chain)) for job in (score_toxicity, drop_toxic)):
+        assert plan.count("per_text(") == 1 and "Exchange" not in plan
+
+
 def test_empty_tables(spark):
     chain = train_chain(frame(spark, DOCS), frame(spark, [], LABELS), CATEGORIES)
     assert score_toxicity(frame(spark, DOCS), chain).where("flagged").count() == 0
