@@ -4,7 +4,16 @@ from pyspark.sql import functions as F
 
 from studytide.llm import queries
 from studytide.llm.quality_ranking import Training, drop_low_quality, measure, model_from_preferences, score_quality
-from studytide.llm.quality_rules import ABSTAIN, BAD, BASE_COUNTS, Rule, cast_votes, fit_label_model, judge_by_rules
+from studytide.llm.quality_rules import (
+    ABSTAIN,
+    BAD,
+    BASE_COUNTS,
+    Rule,
+    cast_votes,
+    drop_by_rules,
+    fit_label_model,
+    judge_by_rules,
+)
 from tests.llm.support import ODD_TEXTS, bag, base_counts, frame, prose, table_rows, with_clashes
 from tests.support import as_pandas
 
@@ -82,6 +91,15 @@ def test_one_objection_does_not_reject_a_good_document(spark, bad):
     assert {row.doc_id for row in kept.collect()} == {900, *dict(GOOD)}
 
 
+def test_filtering_by_rules_keeps_whole_rows_whatever_their_ids(spark):
+    good = [*((seed, prose(seed, 200)) for seed in range(60)), *[(None, prose(0, 200))] * 2, (1, prose(99, 20_000))]
+    # Made up for the test: junk that shares its ids with good documents.
+    spam = [(doc_id, " ".join(f"$$$BUY{number}!!!" for number in range(80))) for doc_id in [None, *range(8)]]
+    kept = drop_by_rules(with_clashes(frame(spark, [*good, *spam, *enumerate(ODD_TEXTS)])))
+    assert bag(kept) == bag(with_clashes(frame(spark, good)))
+    assert drop_by_rules(frame(spark, [])).count() == 0
+
+
 def test_accuracies_are_recovered_without_labels(spark):
     accuracies = [0.95, 0.9, 0.8, 0.7, 0.55]
     truth = (F.rand(0) < 0.7).cast("int")
