@@ -58,7 +58,7 @@ def replace_cube(
     """Classify the learners' series with the given models and labels, and make the result the cube."""
     classified = classify(states_to_write(series, request.calendar), models, mapping)
     with unsorted_writes(series.sparkSession):
-        cube.replace(cube_rows(classified, request.calendar, run_date))
+        cube.replace([cube_rows(classified, request.calendar, run_date)])
 
 
 def undamped_label_changes(points: DataFrame, models: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def train_and_classify(
             mapping = centres.select(*MODEL_KEY, "centroid_id", "engagement_score", CATEGORY)
             classified = classify(states_to_write(series.where(F.col(LEVEL) == level), calendar), models, mapping)
             draft = cube.draft(f"single-run-{level}")
-            draft.replace(cube_rows(classified, calendar, run_date))
+            draft.replace([cube_rows(classified, calendar, run_date)])
         except Exception as error:
             log.exception("skipping level %s", level)
             failures[level] = error

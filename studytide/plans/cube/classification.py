@@ -12,9 +12,10 @@ from studytide.functions.periods import Calendar
 from studytide.operators import models as cluster_models
 from studytide.operators.joins import attach_summary
 from studytide.operators.points import collapse
-from studytide.operators.series import activity_states, quarter_by_quarter, repeat_per_period
+from studytide.operators.series import activity_states, repeat_per_period
 from studytide.plans.activity.metrics import ASSIGNED, SUBMITTED, MetricRequest, with_rate
 from studytide.plans.cube.inputs import from_feed
+from studytide.plans.cube.writer import PERIOD_DATES, CubeStates
 from studytide.session import tasks_for
 from studytide.sources.files import materialize
 from studytide.sources.frames import local_frame
@@ -118,14 +119,11 @@ def label_changes(points: DataFrame, current: Labelling, candidate: Labelling) -
 
 def period_rows(states: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per state and period, under the cube's names for the dates."""
-    dates = {"period_start_date": "data_inicio", "period_end_date": "data_fim"}
-    return repeat_per_period(states, calendar).withColumnsRenamed(dates)
+    return repeat_per_period(states, calendar).withColumnsRenamed(PERIOD_DATES)
 
 
-def cube_rows(classified: DataFrame, calendar: Calendar, run_date: date) -> DataFrame:
-    """The cube's 26 columns for classified states, each period's row repeated ``copies`` times."""
+def cube_rows(classified: DataFrame, calendar: Calendar, run_date: date) -> CubeStates:
+    """The cube's 26 columns for classified states, to be repeated per period and copy as they are written."""
     added = {"conclusion_percent": F.try_divide(SUBMITTED, ASSIGNED), "data_classificacao": F.lit(run_date)}
-    # The cube is stored by quarter, and a writer that changes files every few rows is far slower.
-    in_file_order = quarter_by_quarter(classified, calendar)
-    repeated = in_file_order.withColumns(added).withColumn("_copy", F.expr("explode(sequence(1L, copies))"))
-    return period_rows(repeated, calendar).select(CUBE.names)
+    shared = (name for name in CUBE.names if name not in PERIOD_DATES.values())
+    return CubeStates(classified.withColumns(added).select(*shared, "slots", "copies"), calendar)

@@ -154,7 +154,7 @@ class CubeJobs:
                     states = states_to_write(series.where(F.col(LEVEL) == level), calendar)
                     classified = classify(states.where(F.col(GRAIN).isin(grains)), *labelling)
                     parts.append(cube_rows(classified, calendar, run_date))
-            drafts[level].replace(reduce(DataFrame.union, parts))
+            drafts[level].replace(parts)
             log.info("level %s is finished", level)
 
         with unsorted_writes(self.spark):

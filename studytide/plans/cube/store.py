@@ -1,8 +1,10 @@
 """The stored cube: writing it, checking a load and looking rows up."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,9 @@ from pyspark.sql.types import StructType
 from studytide.columns import CONTEXT_IDS, CONTEXT_NAMES, GRAIN, LEVEL, NODE_TABLES, RATE, TENANT
 from studytide.functions.periods import period_start
 from studytide.operators.joins import broadcast_if_small, spread_join
+from studytide.plans.cube.writer import START_QUARTER, CubeStates
 from studytide.session import run_together, setting
+from studytide.sources.files import Folder
 from studytide.sources.replicas import Replicas
 from studytide.sources.schemas import CUBE, DATE, check_schema, declare
 from studytide.sources.tables import Load, Table, Workspace
@@ -19,8 +23,7 @@ from studytide.sources.tables import Load, Table, Workspace
 RUN_DATE = "data_classificacao"
 
 # Rows are stored by level, grain and the quarter in which their period starts.
-_QUARTER = "start_quarter"
-_PARTITIONS = (LEVEL, GRAIN, _QUARTER)
+_PARTITIONS = (LEVEL, GRAIN, START_QUARTER)
 _OPEN_FILES = 32
 _SALTS = 64
 
@@ -92,7 +95,7 @@ class Cube:
 
     @classmethod
     def at(cls, workspace: Workspace, name: str, columns: StructType = CUBE) -> "Cube":
-        stored = declare(**{field.name: field.dataType for field in columns}, **{_QUARTER: DATE})
+        stored = declare(**{field.name: field.dataType for field in columns}, **{START_QUARTER: DATE})
         return cls(Table(workspace.spark, workspace.path(name), stored, _PARTITIONS, _WRITE_OPTIONS))
 
     @property
@@ -111,10 +114,10 @@ class Cube:
         """The 26 columns, optionally of the periods within two dates; other quarters' files are not opened."""
         rows = self.table.read().where(within(start, end))
         if start is not None:
-            rows = rows.where(F.col(_QUARTER) >= period_start(F.lit(start), "QUARTER"))
+            rows = rows.where(F.col(START_QUARTER) >= period_start(F.lit(start), "QUARTER"))
         if end is not None:
-            rows = rows.where(F.col(_QUARTER) <= end)
-        return rows.drop(_QUARTER)
+            rows = rows.where(F.col(START_QUARTER) <= end)
+        return rows.drop(START_QUARTER)
 
     def lookup(self, request: Lookup) -> DataFrame:
         """The rows that match a request; only the files of its level, grain and quarters are read."""
@@ -137,14 +140,17 @@ class Cube:
             returns table
             return select {", ".join(self.columns.names)} from {name}_rows
             where {TENANT} = p_tenant and {LEVEL} = p_level and {GRAIN} = p_grain and {in_scope}
-                and (p_start is null or data_inicio >= p_start and {_QUARTER} >= trunc(p_start, 'quarter'))
-                and (p_end is null or data_fim <= p_end and {_QUARTER} <= p_end)
+                and (p_start is null or data_inicio >= p_start and {START_QUARTER} >= trunc(p_start, 'quarter'))
+                and (p_end is null or data_fim <= p_end and {START_QUARTER} <= p_end)
             """
         )
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make rows that have exactly the cube's columns and types its whole content."""
-        self.table.replace(self._stored(rows))
+    def replace(self, rows: DataFrame | Sequence[CubeStates]) -> None:
+        """Make rows that have exactly the cube's columns and types its whole content. States are written in full."""
+        if isinstance(rows, DataFrame):
+            self.table.replace(self._stored(rows))
+        else:
+            self.table.replace_files(partial(self._write_states, rows))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows that have exactly the cube's columns and types; any other batch is refused."""
@@ -172,9 +178,18 @@ class Cube:
         if found != wanted:
             raise LoadCheckError(f"the rows stored for {run_date} differ from the rows sent")
 
+    def _write_states(self, parts: Sequence[CubeStates], path: str) -> None:
+        target = Folder(self.table.spark, path).create_for_arrow()
+        for part in parts:
+            checked = self._stored(part.rows())
+            if target:
+                part.write(*target, _FILTERED)
+            else:
+                checked.write.options(**_WRITE_OPTIONS).parquet(path, "append", list(_PARTITIONS))
+
     def _stored(self, rows: DataFrame) -> DataFrame:
         check_schema(rows.schema, self.columns, "cube rows")
-        return rows.withColumn(_QUARTER, period_start("data_inicio", "QUARTER"))
+        return rows.withColumn(START_QUARTER, period_start("data_inicio", "QUARTER"))
 
 
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
@@ -185,8 +200,8 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
 def clustered(rows: DataFrame) -> DataFrame:
     """Cube rows in evenly sized tasks that each touch few partitions and few tenants, however many are equal."""
     together = [*_PARTITIONS, TENANT]
-    balanced = rows.withColumn(_QUARTER, period_start("data_inicio", "QUARTER")).hint("rebalance", *together)
-    return balanced.sortWithinPartitions(*together, *CONTEXT_IDS, "user_id", "data_inicio").drop(_QUARTER)
+    balanced = rows.withColumn(START_QUARTER, period_start("data_inicio", "QUARTER")).hint("rebalance", *together)
+    return balanced.sortWithinPartitions(*together, *CONTEXT_IDS, "user_id", "data_inicio").drop(START_QUARTER)
 
 
 def history_as_cube(history: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The cluster's shared folder, and the few file operations that DataFrames do not offer."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyarrow import ArrowException, fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +93,18 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def create_for_arrow(self) -> tuple[fs.FileSystem, str] | None:
+        """Make the folder, and return PyArrow's file system and path for it; None if PyArrow cannot see it."""
+        self._system.mkdirs(self._root)
+        uri = self._system.makeQualified(self._root).toUri()
+        if uri.getScheme() == "file":
+            return fs.LocalFileSystem(), uri.getPath()
+        try:
+            system, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri.toString()))
+            return (system, path) if system.get_file_info(path).type == fs.FileType.Directory else None
+        except (ArrowException, ImportError, OSError, ValueError):
+            return None
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._root.suffix(f"/{name}"))
         try:

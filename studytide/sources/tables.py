@@ -7,7 +7,7 @@ nothing is ever overwritten or deleted. One job writes to a table at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -126,6 +126,10 @@ class Table:
         if not current.includes(load):
             self._write(replace(current, loads={}, origins={}), rows, [], load, properties)
 
+    def replace_files(self, write: Callable[[str], None]) -> None:
+        """Make the files that ``write`` puts in a new folder the whole content. They must have the declared layout."""
+        self._add_folder(replace(self.version(), loads={}, origins={}), write, self.schema, [], None, None)
+
     def compact(self, rows: DataFrame) -> None:
         """Store the same content as ``rows``; the loads that made it stay applied."""
         self._write(self.version(), rows, [], None, None)
@@ -185,15 +189,27 @@ class Table:
         schema = self.schema or (StructType.fromJson(current.schema) if kept else None)
         if schema is not None:
             rows = self._conformed(rows, schema)
+        writer = rows.write.options(**self.write_options).partitionBy(*self.partition_by)
+        self._add_folder(current, writer.parquet, rows.schema, kept, load, properties)
+
+    def _add_folder(
+        self,
+        current: Version,
+        write: Callable[[str], None],
+        schema: StructType,
+        kept: list[str],
+        load: Load | None,
+        properties: Mapping | None,
+    ) -> None:
         folder = f"write=w{uuid.uuid4().hex}"
-        rows.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
+        write(f"{self.path}/data/{folder}")
         written = [folder]
         if self.partition_by:
             written = [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/data/{folder}").names()]
         self._commit(
             Version(
                 number=current.number + 1,
-                schema=rows.schema.toNullable().jsonValue(),
+                schema=schema.toNullable().jsonValue(),
                 folders=kept + written,
                 loads=current.loads | ({load.name: load.sequence} if load else {}),
                 properties={**current.properties, **(properties or {})},
