@@ -30,6 +30,7 @@ INSTANCES_PER_POINT = 32
 MAX_NODES = 10_000_000  # of the forests that tasks receive at once; a node takes about 60 bytes
 
 _TREES_PER_FIT = 25  # a forest is grown in blocks of trees that run side by side
+_MAX_FITS = 12
 _POINTS_PER_TASK = 200_000  # every task shuffles a histogram per tree node, so tasks should not be small
 
 
@@ -96,7 +97,7 @@ def search_forests(
         raise ValueError("there are no labelled rows to train on")
     points, training_rows = training.select(F.count("*"), F.sum(WEIGHT)).first()
 
-    nodes = _grow(training.coalesce(math.ceil(points / _POINTS_PER_TASK)), label, classes, features, grid)
+    nodes = _grow(training, math.ceil(points / _POINTS_PER_TASK), label, classes, features, grid)
     validation_rows, hits = _score(validation.withColumn("code", class_code(label, classes)), features, nodes, grid)
     accuracies = {setting: hits[setting] / validation_rows if validation_rows else None for setting in sorted(grid)}
     chosen = max(sorted(grid), key=hits.get)
@@ -113,12 +114,21 @@ def _weighted_instances(rows: DataFrame, per_point: int | None) -> DataFrame:
 
 
 def _grow(
-    points: DataFrame, label: str, classes: Sequence[str], features: Sequence[str], grid: Sequence[ForestSetting]
+    points: DataFrame,
+    tasks: int,
+    label: str,
+    classes: Sequence[str],
+    features: Sequence[str],
+    grid: Sequence[ForestSetting],
 ) -> dict[int, DataFrame]:
-    """Per leaf size, the nodes of a forest as large and deep as any in the grid."""
+    """Per leaf size, the nodes of a forest as large and deep as any in the grid.
+
+    MLlib keeps growing trees in the calling process, so only as many blocks grow at once as keep the cores busy.
+    """
     spark = points.sparkSession
     trees, depth, _ = map(max, zip(*grid))
-    rows = instances(points, label, classes, features)
+    rows = instances(points.coalesce(tasks), label, classes, features)
+    side_by_side = min(math.ceil(spark.sparkContext.defaultParallelism / tasks) + 1, _MAX_FITS)
 
     def fit(block: tuple[int, int]) -> DataFrame:
         leaf_rows, first_tree = block
@@ -136,7 +146,7 @@ def _grow(
 
     blocks = list(product(sorted({setting.min_leaf_rows for setting in grid}), range(0, trees, _TREES_PER_FIT)))
     grown: dict[int, list[DataFrame]] = {}
-    for (leaf_rows, _), nodes in zip(blocks, concurrently(spark, fit, blocks)):
+    for (leaf_rows, _), nodes in zip(blocks, concurrently(spark, fit, blocks, side_by_side)):
         grown.setdefault(leaf_rows, []).append(nodes)
     return {leaf_rows: reduce(DataFrame.unionByName, nodes) for leaf_rows, nodes in grown.items()}
 

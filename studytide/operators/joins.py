@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from studytide.session import task_count
-from studytide.sources.files import source_bytes
-from studytide.sources.frames import collect_small, collect_up_to, local_frame
+from studytide.sources.files import materialize, source_bytes
+from studytide.sources.frames import SMALL_ROWS, collect_small, collect_up_to, local_frame
 
 # Session settings: inputs below the first are joined plainly; a key gets one task per so many rows.
 MIN_BYTES_SETTING = "spark.studytide.skew.minInputBytes"
@@ -124,6 +124,23 @@ def counted_join(rows: DataFrame, summary: DataFrame, on: Sequence[str], count:
     return _salted_join(rows, summary.drop(count), on, how, hot)
 
 
+def sized_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], most_rows: int) -> DataFrame:
+    """An inner ``spread_join`` of sides with up to ``most_rows`` each, which broadcasts by row count.
+
+    Spark goes by the size of files, and a few megabytes of them can hold, or explode into, many millions of rows.
+    """
+    on = list(on)
+    if most_rows <= SMALL_ROWS:
+        return spread_join(rows, dimension, on)
+    dimension = materialize(dimension, "dimension")
+    if dimension.count() <= SMALL_ROWS:
+        return rows.join(F.broadcast(dimension), on)
+    hot = _hot_keys(rows, on, _configured(rows, SLICE_ROWS_SETTING))
+    if hot is not None:
+        rows, dimension, on = _dealt(rows, hot, on, "_slice"), _repeated(dimension, hot, on, "_slice"), [*on, "_slice"]
+    return rows.join(dimension.hint("merge"), on).drop("_slice", "_slices")
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], census: DataFrame | None = None) -> DataFrame:
     """An inner join with many rows per key on both sides, so that its output is far larger than its input.
 

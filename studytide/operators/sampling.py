@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytide.functions.features import suffixed
-from studytide.operators.joins import spread_join
+from studytide.operators.joins import sized_join, spread_join
 from studytide.operators.neighbours import nearest_neighbours
 from studytide.operators.points import uniform
 from studytide.operators.ranking import with_shuffled_position
@@ -49,7 +49,9 @@ def synthesize_minorities(
         lambda: materialize(rows.groupBy(label).agg(F.count("*").alias("size")), "classes"),
         rows.select(*(F.expr(f"if(min({x}) < max({x}), stddev_pop({x}), 1d)") for x in features)).first,
     )
-    largest, lacking = sizes.selectExpr("max(size)", "max(size) * count(*) - sum(size)").fillna(0).first()
+    totals = sizes.selectExpr("max(size)", "max(size) * count(*) - sum(size)", "sum(size) - max(size)")
+    largest, lacking, outnumbered = totals.fillna(0).first()
+    most_rows = max(lacking, outnumbered)
     minorities = sizes.where(f"size > 1 and size < {largest}")
 
     # Twelve digits, so that the order in which tasks add up a deviation cannot change a tie between neighbours.
@@ -69,12 +71,12 @@ def synthesize_minorities(
     )
     based, neighbours = run_together(
         spark,
-        lambda: materialize(spread_join(samples, members, [label, "_position"]), "bases"),
+        lambda: materialize(sized_join(samples, members, [label, "_position"], most_rows), "bases"),
         # One more than needed, since a row may be among its own nearest.
         lambda: nearest_neighbours(members, members.drop("_position"), [label], axes, NEIGHBOURS + 1),
     )
     return (
-        spread_join(based, neighbours, [label, *axes])
+        sized_join(based, neighbours, [label, *axes], most_rows)
         .withColumn("neighbours", F.expr(f"slice(filter(neighbours, other -> other.id != id), 1, {NEIGHBOURS})"))
         .withColumn("other", F.get("neighbours", (draw("neighbour") * F.size("neighbours")).cast("int")))
         .withColumn("gap", draw("gap"))
