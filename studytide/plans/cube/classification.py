@@ -37,6 +37,8 @@ SCORE_WEIGHTS = {**dict.fromkeys(COUNTERS, 1.0), SUBMITTED: 1.5}
 
 # Bounds on the rows that one task unpacks and writes, once the cluster's cores are all in use.
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 100_000, 20_000_000
+# A task also sorts its series with their names, so their number is bounded however few periods they have.
+_MAX_TASK_SERIES = 200_000
 
 
 class Labelling(NamedTuple):
@@ -83,7 +85,9 @@ def states_to_write(series: DataFrame, calendar: Calendar) -> DataFrame:
 
     Each task gets one range of tenants and nodes, so lookups can skip most files by their statistics.
     """
-    tasks = tasks_for(series.sparkSession, series.count() * len(calendar.periods), _MIN_TASK_ROWS, _MAX_TASK_ROWS)
+    periods = max(len(calendar.periods), 1)
+    most = min(_MAX_TASK_ROWS, _MAX_TASK_SERIES * periods)
+    tasks = tasks_for(series.sparkSession, series.count() * periods, _MIN_TASK_ROWS, most)
     order = [LEVEL, TENANT, *CONTEXT_IDS, "user_id"]
     return learner_states(series.repartitionByRange(tasks, *order).sortWithinPartitions(*order), calendar)
 

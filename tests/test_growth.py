@@ -1,9 +1,13 @@
 """Work and memory that must stay in bounds as the tables grow."""
 
+import math
+
 import pytest
 
 from studytide.operators import sampling
 from studytide.operators.joins import SLICE_ROWS_SETTING
+from studytide.plans.activity.metrics import MetricRequest
+from studytide.plans.cube.classification import learner_series, states_to_write
 from studytide.session import setting
 from tests.support import assert_same_rows, plan_of
 
@@ -18,3 +22,10 @@ def test_synthetic_rows_are_never_broadcast_however_well_they_compress(spark, mo
     plan = plan_of(found)
     assert "BuildLeft" not in plan and ("SortMergeJoin" in plan) == merged
     assert_same_rows(found, expected)
+
+
+def test_a_task_sorts_a_bounded_number_of_series_however_short_the_calendar(replicas, monkeypatch):
+    request = MetricRequest(level="ENV", grain="YEAR")
+    series = learner_series(replicas, request)
+    monkeypatch.setattr("studytide.plans.cube.classification._MAX_TASK_SERIES", 5)
+    assert states_to_write(series, request.calendar).rdd.getNumPartitions() == math.ceil(series.count() / 5) > 1
