@@ -19,6 +19,7 @@ from studytide.plans.cube.classification import (
     classify,
     cube_rows,
     learner_series,
+    learner_states,
     period_rows,
     ranked_centres,
     states_to_write,
@@ -121,9 +122,10 @@ def train_and_classify(
             models = cluster_models.train(points.where(F.col(LEVEL) == level), MODEL_KEY, METRICS, k)
             centres = localize(ranked_centres(models, dict(enumerate(labels, 1))), "centres")
             mapping = centres.select(*MODEL_KEY, "centroid_id", "engagement_score", CATEGORY)
-            classified = classify(states_to_write(series.where(F.col(LEVEL) == level), calendar), models, mapping)
-            draft = cube.draft(f"single-run-{level}")
-            draft.replace([cube_rows(classified, calendar, run_date)])
+            own, draft = series.where(F.col(LEVEL) == level), cube.draft(f"single-run-{level}")
+            draft.replace([cube_rows(classify(states_to_write(own, calendar), models, mapping), calendar, run_date)])
+            # Only the files need an order, so the returned rows come straight from the stored series.
+            classified = classify(learner_states(own, calendar), models, mapping)
         except Exception as error:
             log.exception("skipping level %s", level)
             failures[level] = error

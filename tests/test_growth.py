@@ -1,12 +1,14 @@
 """Work and memory that must stay in bounds as the tables grow."""
 
 import math
+from datetime import date
 
 import pytest
 
 from studytide.operators import sampling
 from studytide.operators.joins import SLICE_ROWS_SETTING
 from studytide.plans.activity.metrics import MetricRequest
+from studytide.plans.cube.adhoc import train_and_classify
 from studytide.plans.cube.classification import learner_series, states_to_write
 from studytide.session import setting
 from tests.support import assert_same_rows, plan_of
@@ -29,3 +31,8 @@ def test_a_task_sorts_a_bounded_number_of_series_however_short_the_calendar(repl
     series = learner_series(replicas, request)
     monkeypatch.setattr("studytide.plans.cube.classification._MAX_TASK_SERIES", 5)
     assert states_to_write(series, request.calendar).rdd.getNumPartitions() == math.ceil(series.count() / 5) > 1
+
+
+def test_a_single_run_returns_its_rows_without_shuffling_them_again(workspace, replicas):
+    rows = train_and_classify(replicas, MetricRequest(level="ENV", grain="YEAR"), workspace, date(2022, 4, 1))
+    assert "partitioning" not in plan_of(rows)
