@@ -5,13 +5,14 @@ constant of the plan; where it finds none, the join is a plain one.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from studytide.session import task_count
+from studytide.session import setting, task_count
 from studytide.sources.files import materialize, source_bytes
 from studytide.sources.frames import SMALL_ROWS, collect_small, collect_up_to, local_frame
 
@@ -27,6 +28,7 @@ _UNKNOWN_BYTES = 2**62  # the planner takes an input of unknown size to be large
 _HOT_KEYS = 10_000  # only the heaviest keys are split, which bounds the broadcast; the rest join as usual
 _SAMPLED_PER_SLICE = 200  # the census reads a sample that shows a full slice as this many rows
 _FAN_OUT = 32  # a join that multiplies its rows is salted from inputs this many times smaller
+_UNPACKED = 4  # shuffled rows take about this many times the room of their files
 _SLICES_PER_TASK = 4  # enough for the slices of one key to fall evenly on the tasks
 
 
@@ -34,13 +36,31 @@ def _configured(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def wide_stage_tasks(*inputs: DataFrame) -> int:
+def wide_stage_tasks(*inputs: DataFrame, growth: int = 1) -> int:
     """Partitions for a stage that multiplies the rows of ``inputs``: at least ``task_count``, and more as they grow."""
-    size = sum(size for size in map(source_bytes, inputs) if size < _UNKNOWN_BYTES)
+    size = growth * sum(size for size in map(source_bytes, inputs) if size < _UNKNOWN_BYTES)
     by_size = min(math.ceil(size / _configured(inputs[0], WIDE_BYTES_SETTING)), _MAX_TASKS)
     return max(task_count(inputs[0].sparkSession), by_size)
 
 
+@contextmanager
+def small_tasks(*inputs: DataFrame) -> Iterator[None]:
+    """A block in which plain SQL over ``inputs`` gets more tasks as they grow, instead of larger ones.
+
+    Broadcasts are left to adaptive execution, which knows the size of rows and not just that of their files.
+    """
+    spark, share = inputs[0].sparkSession, _configured(inputs[0], WIDE_BYTES_SETTING)
+    planned, adaptive = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", wide_stage_tasks(*inputs, growth=_UNPACKED)),
+        setting(spark, "spark.sql.files.maxPartitionBytes", share),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", share),
+        setting(spark, adaptive, spark.conf.get(adaptive, None) or spark.conf.get(planned)),
+        setting(spark, planned, -1),
+    ):
+        yield
+
+
 def _needs_census(rows: DataFrame, dimension: DataFrame | None) -> bool:
     """No key can hurt if the rows are few, or if Spark can broadcast the ``dimension`` to them."""
     broadcast_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -9,7 +9,7 @@ from studytide.functions.periods import GRAINS, Calendar
 from studytide.plans.activity import audits, hierarchy, reach, reports
 from studytide.plans.activity.metrics import MetricRequest, engagement, interactions, performance
 from studytide.plans.activity.subjects import subject_rollup
-from studytide.plans.activity.table_functions import register_metric_functions
+from studytide.plans.activity.table_functions import register_metric_functions, run_in_small_tasks
 from studytide.sources.files import materialize
 from studytide.sources.replicas import Replicas, read_source
 from studytide.sources.tables import Workspace
@@ -51,9 +51,10 @@ def engagement_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's quarter in a space beside the totals of their course and space, from calls in SQL."""
-    register_metric_functions(Replicas.from_folder(spark, data_dir))
+    replicas = Replicas.from_folder(spark, data_dir)
+    register_metric_functions(replicas)
     years = "date'2020-01-01', date'2021-12-31'"
-    return spark.sql(
+    report = spark.sql(
         f"""
         select cliente, own.user_id, own.user_name, own.environment_id, course_id, space_id, own.space_name,
             period_start_date, {", ".join(METRICS)}, {RATE},
@@ -73,6 +74,7 @@ def sql_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ) using (cliente, space_id)
         """
     )
+    return run_in_small_tasks(replicas, report)
 
 
 def engagement_scoped_to_space(spark: SparkSession, data_dir: str) -> DataFrame:

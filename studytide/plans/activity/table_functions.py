@@ -8,9 +8,13 @@ building blocks. It is as sparse: facts are summed per holder and period, and si
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from studytide.columns import CONTEXT, CONTEXT_IDS, CONTEXT_NAMES, COUNTERS, FEED_TENANT, LEVEL, LEVELS, RATE, TENANT
+from studytide.operators.joins import small_tasks
 from studytide.plans.activity.hierarchy import enrolments, leaf_paths, learner_roles
 from studytide.plans.activity.metrics import ALL_USERS, ASSIGNED, SUBMITTED
+from studytide.sources.files import materialize
 from studytide.sources.replicas import Replicas
 
 _PARAMETERS = f"""
@@ -81,7 +85,7 @@ def _holders(paths: str) -> list[str]:
         join (select {TENANT}, space_id as class_id, user_id, user_name from studytide_enrolments)
             using ({TENANT}, class_id)
         """,
-        f"select {_event(_IDS, 'null', everyone)} from (select {nodes} from {paths} where not p_by_user)",
+        f"select {_event(_IDS, 'null', everyone)} from (select distinct {nodes} from {paths} where not p_by_user)",
     ]
 
 
@@ -132,7 +136,7 @@ def _exercises() -> list[str]:
 
 
 def _body(social: bool, academic: bool) -> str:
-    events = _holders(_PATHS if social else _EXERCISES) + _comments() * social + _exercises() * academic
+    holders, facts = _holders(_PATHS if social else _EXERCISES), _comments() * social + _exercises() * academic
     dated = [*COUNTERS] * social + [SUBMITTED] * academic
     value = {name: f"coalesce(try_element_at(activity, period).{name}, 0)" for name in dated}
     measures = [f"{value[name]} as {name}" for name in COUNTERS if social]
@@ -152,10 +156,12 @@ def _body(social: bool, academic: bool) -> str:
                     select {_SERIES}, max(names) as names, sum(assigned) as assigned,
                         map_from_entries(collect_list(if(period is null, null, struct(period, sums)))) as activity
                     from (
-                        select {_SERIES}, period, max(names) as names, sum({ASSIGNED}) as assigned,
+                        select {_SERIES}, period, null as names, sum({ASSIGNED}) as assigned,
                             struct({", ".join(f"sum({name}) as {name}" for name in dated)}) as sums
-                        from ({" union all ".join(events)})
+                        from ({" union all ".join(facts)})
                         group by {_SERIES}, period
+                        union all
+                        select {_SERIES}, period, names, null, null from ({" union all ".join(holders)})
                     )
                     group by {_SERIES}
                 )
@@ -184,3 +190,9 @@ def register_metric_functions(replicas: Replicas) -> None:
     for name, body in bodies.items():
         definition = f"create or replace temporary function {name}({_PARAMETERS}) returns table return {body}"
         views["paths"].sparkSession.sql(definition)
+
+
+def run_in_small_tasks(replicas: Replicas, report: DataFrame) -> DataFrame:
+    """Compute and store a query on the three functions, in tasks whose size does not grow with the sources."""
+    with small_tasks(*(replicas[name] for name in ("cubo_comentarios", "results", "user_space_associations"))):
+        return materialize(report, "report")

@@ -3,8 +3,10 @@
 import pytest
 
 from studytide.columns import COUNTERS, METRICS, RATE
+from studytide.operators.joins import WIDE_BYTES_SETTING, small_tasks
 from studytide.plans.activity.sql import CUT_END, CUT_START, metric_rows
 from studytide.plans.activity.table_functions import register_metric_functions
+from studytide.session import setting
 from tests.support import assert_same_rows, run_sql
 
 RANGE = f"date'{CUT_START}', date'{CUT_END}'"
@@ -46,3 +48,14 @@ def test_every_mode_level_and_grain(spark, awkward_dir, function, by_user, level
 @pytest.mark.parametrize("arguments", [f"{RANGE}, p_level => 'WORLD'", "date'2021-01-01', date'2020-01-01'"])
 def test_an_unknown_level_or_a_reversed_range_gives_no_rows(spark, arguments):
     assert spark.sql(f"select * from interactions({arguments})").isEmpty()
+
+
+def test_larger_sources_get_more_tasks_and_the_session_keeps_its_settings(spark):
+    def tasks(size: int) -> int:
+        rows = spark.range(size)
+        with setting(spark, WIDE_BYTES_SETTING, 2**20), small_tasks(rows):
+            return rows.selectExpr("xxhash64(id)", "xxhash64(id, 1)").distinct().rdd.getNumPartitions()
+
+    before = spark.conf.getAll
+    assert 2 * tasks(200_000) <= tasks(800_000)
+    assert spark.conf.getAll == before
