@@ -69,10 +69,16 @@ class CubeJobs:
         self.mapping = workspace.table(settings.mapping_table, MAPPING)
         self.cube = Cube.at(workspace, settings.cube_table)
         self._model_ids = {job.model_id for job in settings.jobs}
+        self._kept: list[_Input] | None = None
 
-    def train_models(self) -> DataFrame:
-        """Fit and store one model per active job, with one centre per label; returns the weighted training points."""
-        return self._train(self.settings.jobs, self._inputs(self.settings.jobs, for_cube=False))
+    def train_models(self, for_cube: bool = False) -> DataFrame:
+        """Fit and store one model per active job, with one centre per label; returns the weighted training points.
+
+        With ``for_cube`` the series are kept for this run's next ``classify_cube``, which then need not measure again.
+        """
+        inputs = self._inputs(self.settings.jobs, for_cube)
+        self._kept = inputs if for_cube else None
+        return self._train(self.settings.jobs, inputs)
 
     def store_models(self, models: DataFrame, jobs: Sequence[Job] | None = None) -> None:
         """Replace the models of ``jobs``, by default the active ones, given by level and grain; all others stay."""
@@ -107,9 +113,9 @@ class CubeJobs:
         models = self.active_models(mapping.properties["models_version"])
         return Labelling(models, localize(self.mapping.read(mapping.number), "labels"))
 
-    def retrain(self) -> DataFrame:
+    def retrain(self, for_cube: bool = False) -> DataFrame:
         """Train, then label; returns the labelled centres."""
-        self.train_models()
+        self.train_models(for_cube)
         return self.generate_labels()
 
     def preview_retraining(self, start: date, end: date) -> DataFrame:
@@ -130,7 +136,7 @@ class CubeJobs:
         stopped, or limited by ``max_levels``, is continued by the next one with the same date, settings and
         labels, which skips the finished levels. Returns whether the new cube has been published.
         """
-        jobs, inputs = self.settings.jobs, None
+        jobs, inputs, self._kept = self.settings.jobs, self._kept, None
         stored = self.models.version().properties.get("model_ids", ())
         untrained = [job for job in jobs if job.model_id not in stored]
         if untrained or not self.models.exists():

@@ -71,7 +71,7 @@ def config_edit_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     configuration.add_label(5, "observação")
 
     jobs = CubeJobs(workspace, Replicas.from_folder(spark, data_dir))
-    jobs.retrain()
+    jobs.retrain(for_cube=True)
     jobs.classify_cube(RUN_DATE)
     shown = "ranking", "label", "job_rows", "job_posts", "job_submitted", "label_rows"
     return jobs.label_usage().select(*MODEL_KEY, *shown)

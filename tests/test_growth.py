@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +11,8 @@ from studytide.operators.joins import SLICE_ROWS_SETTING
 from studytide.plans.activity.metrics import MetricRequest
 from studytide.plans.cube.adhoc import train_and_classify
 from studytide.plans.cube.classification import learner_series, states_to_write
+from studytide.plans.cube.config import Configuration, jobs_for
+from studytide.plans.cube.jobs import CubeJobs
 from studytide.session import setting
 from tests.support import assert_same_rows, plan_of
 
@@ -36,3 +39,12 @@ def test_a_task_sorts_a_bounded_number_of_series_however_short_the_calendar(repl
 def test_a_single_run_returns_its_rows_without_shuffling_them_again(workspace, replicas):
     rows = train_and_classify(replicas, MetricRequest(level="ENV", grain="YEAR"), workspace, date(2022, 4, 1))
     assert "partitioning" not in plan_of(rows)
+
+
+def test_a_refresh_uses_the_series_that_its_retraining_kept(workspace, replicas):
+    Configuration(workspace).create(jobs_for(["ENV"], ["YEAR"]))
+    jobs = CubeJobs(workspace, replicas)
+    centres = jobs.retrain(for_cube=True)
+    with patch("studytide.plans.cube.inputs.engagement_series", side_effect=AssertionError):
+        assert jobs.classify_cube(date(2022, 4, 1))
+    assert jobs.cube.read().count() == centres.first().training_rows
