@@ -83,6 +83,18 @@ def _hot_keys(census: DataFrame, on: list[str], slice_rows: int, max_slices: int
     return _heaviest(counts, on, F.least(F.ceil(F.col("_rows") / (share * slice_rows)), F.lit(max_slices)))
 
 
+def grows_large(*inputs: DataFrame, growth: int) -> bool:
+    """Whether ``inputs`` are too large for a plain plan once they are repeated ``growth`` times."""
+    return growth * sum(map(source_bytes, inputs)) >= _configured(inputs[0], MIN_BYTES_SETTING)
+
+
+def fans_out_evenly(rows: DataFrame, on: Sequence[str]) -> bool:
+    """Whether one task can take the rows of any key, even after a join has multiplied them."""
+    if not grows_large(rows, growth=_FAN_OUT):
+        return True
+    return _hot_keys(rows, list(on), math.ceil(_configured(rows, SLICE_ROWS_SETTING) / _FAN_OUT)) is None
+
+
 def _dealt(rows: DataFrame, hot: DataFrame, on: list[str], name: str) -> DataFrame:
     """Put each row in one slice of its key. Rows with a null key match nothing, so they may go anywhere."""
     # Text and collections stay out of the hash, so that those which no one asks for are never read.

@@ -5,7 +5,7 @@ bounds in size. Only these rows are shuffled; the periods without activity, usua
 majority, come into being in the final projection.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +15,9 @@ from studytide.functions.literals import constant
 from studytide.functions.periods import Calendar, period_bounds
 from studytide.operators.joins import wide_stage_tasks
 
+# Brings rows to their tasks, the same way for every input of a series.
+Placement = Callable[[DataFrame], DataFrame]
+
 
 def _entries(facts: DataFrame, key: Sequence[str], per_period: Sequence[str], overall: Sequence[str]) -> DataFrame:
     """The facts summed per key and slot, the ``per_period`` sums as one map ``entry``."""
@@ -36,20 +39,28 @@ def pack_activity(
 
 
 def with_activity(
-    holders: DataFrame, facts: DataFrame, key: Sequence[str], per_period: Sequence[str], overall: Sequence[str] = ()
+    holders: DataFrame,
+    facts: DataFrame,
+    key: Sequence[str],
+    per_period: Sequence[str],
+    overall: Sequence[str] = (),
+    place: Placement | None = None,
 ) -> DataFrame:
     """The ``holders``, which are unique by key, with their facts packed as by ``pack_activity``.
 
     One sort stands in for both the grouping and the left join. A window holds at most one row per slot.
+    Facts that ``place`` has divided by a part of the key stay in their tasks, and the holders are sent there.
     """
     entries = _entries(facts, key, per_period, overall)
-    rows = holders.withColumn("is_holder", F.lit(True)).unionByName(entries, allowMissingColumns=True)
+    marked = (place(holders) if place else holders).withColumn("is_holder", F.lit(True))
+    rows = marked.unionByName(entries, allowMissingColumns=True)
+    if not place:
+        # The periods are unpacked in the stage that starts here, so its width is set explicitly.
+        rows = rows.repartition(wide_stage_tasks(holders, facts), *key)
     same_key = Window.partitionBy(*key)
     packed = {"activity": F.collect_list("entry"), **{name: F.sum(name) for name in overall}}
     return (
-        # The periods are unpacked in the stage that starts here, so its width is set explicitly.
-        rows.repartition(wide_stage_tasks(holders, facts), *key)
-        .withColumns({name: total.over(same_key) for name, total in packed.items()})
+        rows.withColumns({name: total.over(same_key) for name, total in packed.items()})
         .where("is_holder")
         .select(*holders.columns, F.map_from_entries("activity").alias("activity"), *overall)
     )

@@ -25,8 +25,8 @@ from studytide.columns import (
     TENANT,
 )
 from studytide.functions.periods import Calendar
-from studytide.operators.joins import spread_join
-from studytide.operators.series import unpack_activity, with_activity
+from studytide.operators.joins import fans_out_evenly, grows_large, spread_join, wide_stage_tasks
+from studytide.operators.series import Placement, unpack_activity, with_activity
 from studytide.plans.activity.hierarchy import (
     NODE_KEY,
     Scope,
@@ -107,9 +107,24 @@ def engagement(replicas: Replicas, request: MetricRequest) -> DataFrame:
 def engagement_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """``engagement`` in its compact form: one row per owner and node, with an ``activity`` map by slot."""
     replicas, paths = in_scope(replicas, request)
-    social, academic = social_facts(replicas, request, paths), academic_facts(replicas, request, paths)
+    place = _by_owner(replicas, request, paths)
+    social, academic = social_facts(replicas, request, paths, place), academic_facts(replicas, request, paths, place)
     holders, facts = _holders(replicas, request, paths), social.unionByName(academic, allowMissingColumns=True)
-    return with_activity(holders, facts, request.series_key, (*COUNTERS, SUBMITTED), [ASSIGNED]).drop(*NODE_KEY)
+    return with_activity(holders, facts, request.series_key, (*COUNTERS, SUBMITTED), [ASSIGNED], place).drop(*NODE_KEY)
+
+
+def _by_owner(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> Placement | None:
+    """A placement by user, under which facts are shuffled once before they are repeated per level, and never after.
+
+    None if little is repeated, or if a user is enrolled in more spaces than one task should take.
+    """
+    owner, enrolled = ["user_id", TENANT], replicas["user_space_associations"]
+    sources, levels = (replicas["cubo_comentarios"], replicas["results"], enrolled, paths), len(request.levels)
+    repeats_much = request.by_user and levels > 1 and grows_large(*sources, growth=levels)
+    if not repeats_much or not fans_out_evenly(enrolled.dropna(subset=owner), owner):
+        return None
+    tasks = wide_stage_tasks(*sources, growth=levels)
+    return lambda rows: rows.repartition(tasks, *owner)
 
 
 def requested_paths(replicas: Replicas, request: MetricRequest) -> DataFrame:
@@ -153,11 +168,14 @@ def counter_sums(factor: str = "1") -> list[Column]:
     return [F.expr(f"coalesce(sum({name} * {factor}), 0) as {name}") for name in COUNTERS]
 
 
-def social_facts(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> DataFrame:
+def social_facts(
+    replicas: Replicas, request: MetricRequest, paths: DataFrame, place: Placement | None = None
+) -> DataFrame:
     """Counters per series and slot, from learners' feed rows whose context is one of the leaf ``paths``."""
     feed = request.scope.restrict(dated_feed(replicas, request.calendar))
     on_leaves = _own_comments if request.by_user else _all_comments
-    facts = cut_to_levels(on_leaves(replicas, request, feed, paths), request.levels)
+    comments = on_leaves(replicas, request, feed, paths)
+    facts = cut_to_levels(place(comments) if place else comments, request.levels)
     return facts.select(*request.series_key, "slot", *COUNTERS)
 
 
@@ -194,7 +212,12 @@ def first_submissions(results: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def assigned_pairs(
-    replicas: Replicas, request: MetricRequest, paths: DataFrame, outcomes: DataFrame, how: str
+    replicas: Replicas,
+    request: MetricRequest,
+    paths: DataFrame,
+    outcomes: DataFrame,
+    how: str,
+    place: Placement | None = None,
 ) -> DataFrame:
     """The distinct (user, exercise) pairs under each node of ``paths``, joined to ``outcomes`` on the pair.
 
@@ -206,18 +229,21 @@ def assigned_pairs(
     shared = " + ".join(f"int({name} <=> before.{name})" for name in CONTEXT_IDS)
     pairs = pairs.withColumn("before", F.lag(leaf_key()).over(in_path_order))
     pairs = pairs.selectExpr(*SUBMISSION_KEY, *CONTEXT_IDS, f"{shared} as shared_levels")
-    under_nodes = cut_to_levels(pairs.join(outcomes, list(SUBMISSION_KEY), how), request.levels)
+    pairs = pairs.join(outcomes, list(SUBMISSION_KEY), how)
+    under_nodes = cut_to_levels(place(pairs) if place else pairs, request.levels)
     return under_nodes.where("level_depth >= shared_levels")
 
 
-def academic_facts(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> DataFrame:
+def academic_facts(
+    replicas: Replicas, request: MetricRequest, paths: DataFrame, place: Placement | None = None
+) -> DataFrame:
     """Per series, a slotless fact for each assigned pair and a dated one for each submitted pair.
 
     A lecture without an exercise id counts as assigned for all users together, but not per user.
     """
     firsts = first_submissions(request.scope.restrict(replicas["results"]), request.calendar)
     firsts = firsts.select(*SUBMISSION_KEY, request.calendar.slots("submitted_on").alias("slots"))
-    pairs = assigned_pairs(replicas, request, paths, firsts, "left")
+    pairs = assigned_pairs(replicas, request, paths, firsts, "left", place)
     countable = "exercise_id is not null" if request.by_user else "true"
     return pairs.withColumn("slot", F.expr("explode(array_append(coalesce(slots, array()), int(null)))")).selectExpr(
         *request.series_key,

@@ -1,14 +1,15 @@
 """Work and memory that must stay in bounds as the tables grow."""
 
 import math
+import re
 from datetime import date
 from unittest.mock import patch
 
 import pytest
 
 from studytide.operators import sampling
-from studytide.operators.joins import SLICE_ROWS_SETTING
-from studytide.plans.activity.metrics import MetricRequest
+from studytide.operators.joins import MIN_BYTES_SETTING, SLICE_ROWS_SETTING
+from studytide.plans.activity.metrics import MetricRequest, engagement
 from studytide.plans.cube.adhoc import train_and_classify
 from studytide.plans.cube.classification import learner_series, states_to_write
 from studytide.plans.cube.config import Configuration, jobs_for
@@ -48,3 +49,13 @@ def test_a_refresh_uses_the_series_that_its_retraining_kept(workspace, replicas)
     with patch("studytide.plans.cube.inputs.engagement_series", side_effect=AssertionError):
         assert jobs.classify_cube(date(2022, 4, 1))
     assert jobs.cube.read().count() == centres.first().training_rows
+
+
+def test_facts_are_shuffled_before_they_are_repeated_per_level_unless_a_user_is_too_large(spark, replicas):
+    request, per_series = MetricRequest(grain="YEAR"), r"hashpartitioning\(user_id#\w+, node_id"
+    with setting(spark, MIN_BYTES_SETTING, 0):
+        by_user = engagement(replicas, request)
+        with setting(spark, SLICE_ROWS_SETTING, 30):
+            by_series = engagement(replicas, request)
+    assert re.search(per_series, plan_of(by_series)) and not re.search(per_series, plan_of(by_user))
+    assert_same_rows(by_user, by_series)
