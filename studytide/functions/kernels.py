@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark import cloudpickle
 
 _BLOCK_CELLS = 2**18  # size of one distance matrix, small enough to stay in the processor's cache
+_PRODUCT_CELLS = 2**15
+_ROUNDING = 1e-12  # bounds the error of a squared distance from a matrix product, as a share of the squared lengths
 
 
 def by_group(batch: pd.DataFrame, groups: Sequence[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
@@ -47,6 +49,48 @@ def nearest(points: np.ndarray, others: np.ndarray, count: int = 1) -> tuple[np.
     return indexes, squares
 
 
+def _product_blocks(
+    points: np.ndarray, others: np.ndarray, added: np.ndarray | float = 0.0
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Squared distances plus ``added`` from one matrix product per block, and a bound on each row's error.
+
+    Every block overwrites the one before.
+    """
+    middle = others.mean(axis=0)
+    points, others = points - middle, others - middle
+    mine, theirs = np.square(points).sum(axis=1), np.square(others).sum(axis=1) + added
+    left = np.ascontiguousarray(np.column_stack([points, mine, np.ones(len(points))]))
+    right = np.vstack([-2 * others.T, np.ones(len(others)), theirs])
+    step, errors = max(1, _PRODUCT_CELLS // len(others)), _ROUNDING * (mine + theirs.max())
+    matrix = np.empty((min(step, len(points)), len(others)))
+    for start in range(0, len(points), step):
+        block = slice(start, start + step)
+        yield block, np.matmul(left[block], right, out=matrix[: len(points) - start]), errors[block]
+
+
+def closest(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The index of each point's ``nearest`` other. Plain differences are taken only where two come close to a tie."""
+    indexes, clear = np.empty(len(points), dtype=np.int64), np.empty(len(points), dtype=bool)
+    for block, matrix, errors in _product_blocks(points, others):
+        rows, best = np.arange(len(matrix)), matrix.argmin(axis=1)
+        least = matrix[rows, best]
+        matrix[rows, best] = np.inf
+        indexes[block], clear[block] = best, matrix.min(axis=1) - least > 2 * errors
+    indexes[~clear] = nearest(points[~clear], others)[0][:, 0]
+    return indexes
+
+
+def distance_sums(points: np.ndarray, others: np.ndarray, weights: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """Each point's weighted sum of distances to the ``others``, whose squares are lengthened by ``added``."""
+    sums = np.empty(len(points))
+    for block, matrix, _ in _product_blocks(points, others, added):
+        # The root magnifies the error of a square near zero, so the smallest comes from plain differences.
+        best = matrix.argmin(axis=1)
+        matrix[np.arange(len(matrix)), best] = np.square(points[block] - others[best]).sum(axis=1) + added[best]
+        sums[block] = np.sqrt(np.abs(matrix, out=matrix), out=matrix) @ weights
+    return sums
+
+
 def cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The assignment step of k-means, as one vector that adds up across batches.
 

@@ -83,7 +83,7 @@ def silhouettes(points: DataFrame, groups: Sequence[str], cluster: str, coordina
     """
     key, coordinates = [*groups, cluster], list(coordinates)
     points = points.select(*key, *coordinates, WEIGHT)
-    spread_out = points.repartition(task_count(points.sparkSession), *key, *coordinates)
+    spread_out = points.repartition(task_count(points.sparkSession), *key, *coordinates).sortWithinPartitions(*key)
     samples = importance_sample(points, key, coordinates, _SILHOUETTE_PIVOTS)
     pivots = {own: sample.points for own, sample in samples.items()}
     if sum(map(len, pivots.values())) > _MAX_CELLS:
@@ -95,8 +95,7 @@ def silhouettes(points: DataFrame, groups: Sequence[str], cluster: str, coordina
         sizes, means, variances = cells.value[target]
         # Only the variance across the line of sight lengthens the mean distance to a cell.
         across = variances * (1 - 1 / len(coordinates))
-        blocks = kernels.distance_blocks(positions, means)
-        return np.concatenate([np.sqrt(squares + across) @ sizes for _, squares in blocks]) / sizes.sum()
+        return kernels.distance_sums(positions, means, sizes, across) / sizes.sum()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,8 +122,9 @@ def _cell_summaries(points: DataFrame, key: list[str], coordinates: list[str], p
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for own, members in kernels.by_group(batch, key):
-                indexes, squares = kernels.nearest(members[coordinates].to_numpy(), pivots.value[own])
-                yield members.assign(cell=indexes[:, 0], square=squares[:, 0])
+                positions, centres = members[coordinates].to_numpy(), pivots.value[own]
+                cell = kernels.closest(positions, centres)
+                yield members.assign(cell=cell, square=np.square(positions - centres[cell]).sum(axis=1))
 
     located = points.mapInPandas(locate, StructType(list(points.schema)).add("cell", "long").add("square", "double"))
     summaries = located.groupBy(*key, "cell").agg(
