@@ -65,3 +65,11 @@ def test_no_states_leave_an_empty_cube(workspace, states):
     cube.replace([states])
     cube.replace([states._replace(states=states.states.where("user_id < 0"))])
     assert cube.read().isEmpty()
+
+
+def test_sources_with_their_own_calendars_share_one_version(workspace, states):
+    cube = default_cube(workspace)
+    later = states._replace(calendar=Calendar(date(2020, 4, 1), date(2020, 9, 30), ["MONTH", "WEEK"]))
+    cube.replace([states, later])
+    assert cube.table.version().number == 1
+    assert_same_rows(cube.read(), states.rows().union(later.rows()))
