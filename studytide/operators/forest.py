@@ -1,8 +1,9 @@
 """Random forests tuned by a grid search on validation rows.
 
 Trees are independent and grow from the top, so the first trees of a forest, cut off at some depth, are
-themselves a forest of that size and depth. MLlib therefore grows only the largest forest per leaf size,
-and a single pass over the validation rows scores every setting of the grid.
+themselves a forest of that size and depth. Only the largest forest per leaf size is therefore grown,
+and a single pass over the validation rows scores every setting of the grid. MLlib grows it while the instances
+fit one task; beyond that, ``binned_forest`` grows it by the same rules from their counts.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from studytide.columns import WEIGHT
 from studytide.functions import kernels
+from studytide.operators.binned_forest import grow_forests
 from studytide.operators.evaluation import class_code, class_name, classes_of
 from studytide.operators.points import collapse, sum_vectors
 from studytide.operators.trees import instances, tree_nodes
@@ -31,7 +33,7 @@ MAX_NODES = 10_000_000  # of the forests that tasks receive at once; a node take
 
 _TREES_PER_FIT = 25  # a forest is grown in blocks of trees that run side by side
 _MAX_FITS = 12
-_POINTS_PER_TASK = 200_000  # every task shuffles a histogram per tree node, so tasks should not be small
+_POINTS_PER_TASK = 200_000  # MLlib visits each of them for every tree and level
 
 
 class ForestSetting(NamedTuple):
@@ -97,7 +99,7 @@ def search_forests(
         raise ValueError("there are no labelled rows to train on")
     points, training_rows = training.select(F.count("*"), F.sum(WEIGHT)).first()
 
-    nodes = _grow(training, math.ceil(points / _POINTS_PER_TASK), label, classes, features, grid)
+    nodes = _grow(training, points, label, classes, features, grid)
     validation_rows, hits = _score(validation.withColumn("code", class_code(label, classes)), features, nodes, grid)
     accuracies = {setting: hits[setting] / validation_rows if validation_rows else None for setting in sorted(grid)}
     chosen = max(sorted(grid), key=hits.get)
@@ -115,7 +117,7 @@ def _weighted_instances(rows: DataFrame, per_point: int | None) -> DataFrame:
 
 def _grow(
     points: DataFrame,
-    tasks: int,
+    count: int,
     label: str,
     classes: Sequence[str],
     features: Sequence[str],
@@ -127,8 +129,12 @@ def _grow(
     """
     spark = points.sparkSession
     trees, depth, _ = map(max, zip(*grid))
-    rows = instances(points.coalesce(tasks), label, classes, features)
-    side_by_side = min(math.ceil(spark.sparkContext.defaultParallelism / tasks) + 1, _MAX_FITS)
+    leaf_sizes, per_node = sorted({setting.min_leaf_rows for setting in grid}), math.isqrt(len(features))
+    if count > _POINTS_PER_TASK:
+        shape = {"trees": trees, "depth": depth, "leaf_sizes": leaf_sizes, "features_per_node": per_node}
+        return grow_forests(points, class_code(label, classes), len(classes), features, **shape, seed=SEED)
+    rows = instances(points.coalesce(1), label, classes, features)
+    side_by_side = min(spark.sparkContext.defaultParallelism + 1, _MAX_FITS)
 
     def fit(block: tuple[int, int]) -> DataFrame:
         leaf_rows, first_tree = block
@@ -136,7 +142,7 @@ def _grow(
             numTrees=_TREES_PER_FIT,
             maxDepth=depth,
             minInstancesPerNode=leaf_rows,
-            featureSubsetStrategy=str(math.isqrt(len(features))),
+            featureSubsetStrategy=str(per_node),
             weightCol=WEIGHT,
             cacheNodeIds=True,
             checkpointInterval=-1,  # the depth bounds the lineage
@@ -144,7 +150,7 @@ def _grow(
         )
         return tree_nodes(spark, estimator.fit(rows)).withColumn("tree", F.col("tree") + first_tree)
 
-    blocks = list(product(sorted({setting.min_leaf_rows for setting in grid}), range(0, trees, _TREES_PER_FIT)))
+    blocks = list(product(leaf_sizes, range(0, trees, _TREES_PER_FIT)))
     grown: dict[int, list[DataFrame]] = {}
     for (leaf_rows, _), nodes in zip(blocks, concurrently(spark, fit, blocks, side_by_side)):
         grown.setdefault(leaf_rows, []).append(nodes)
