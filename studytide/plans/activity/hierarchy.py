@@ -5,6 +5,7 @@ Ids are unique only within a tenant, so every join includes the tenant.
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,7 +101,8 @@ def enrolments(replicas: Replicas) -> DataFrame:
     counted = source.groupBy(TENANT, "user_id", "space_id").agg(F.count("*").alias("enrolment_rows"))
     weight = ["copies"] if "copies" in replicas["users"].columns else []
     users = replicas["users"].selectExpr(TENANT, "id as user_id", "name as user_name", *weight)
-    return spread_join(counted, users, [TENANT, "user_id"], census=source)
+    joined = partial(spread_join, counted, users, [TENANT, "user_id"], census=source)
+    return replicas.common("enrolments", joined, source, replicas["users"])
 
 
 def members_of(replicas: Replicas, spaces: DataFrame) -> DataFrame:
@@ -135,7 +137,8 @@ def learners_only(replicas: Replicas, count_once: bool = False) -> Replicas:
     copies = "1L" if count_once else "role_rows"
     learners = learner_roles(replicas, per_environment=False).selectExpr(TENANT, "user_id as id", f"{copies} as copies")
     users = replicas["users"].select(TENANT, "id", "name").join(learners, [TENANT, "id"])
-    return replicas.replace(users=materialize(users, "learners"))
+    inputs = replicas["users"], replicas["user_environment_associations"], count_once
+    return replicas.replace(users=replicas.once("learners", partial(materialize, users, "learners"), *inputs))
 
 
 def without_names(replicas: Replicas) -> Replicas:

@@ -21,6 +21,7 @@ from studytide.columns import (
     LEVEL,
     LEVELS,
     METRICS,
+    NODE_TABLES,
     RATE,
     TENANT,
 )
@@ -129,8 +130,12 @@ def _by_owner(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> P
 
 def requested_paths(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """The leaf paths in the request's scope, per user only those with a space. Stored, as every step reads them."""
-    paths = leaf_paths(replicas, reaching="SPA" if request.by_user else "ENV")
-    return materialize(request.scope.restrict(paths), "paths")
+
+    def stored() -> DataFrame:
+        paths = leaf_paths(replicas, reaching="SPA" if request.by_user else "ENV")
+        return materialize(request.scope.restrict(paths), "paths")
+
+    return replicas.once("paths", stored, request.scope, request.by_user, *(replicas[name] for name in NODE_TABLES))
 
 
 def in_scope(replicas: Replicas, request: MetricRequest) -> tuple[Replicas, DataFrame]:
@@ -180,12 +185,18 @@ def social_facts(
 
 
 def _own_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame, paths: DataFrame) -> DataFrame:
-    """Counters per learner, slot and leaf path of the spaces that the learner is enrolled in."""
+    """Counters by learner, slot and leaf path of the spaces that the learner is enrolled in.
+
+    Few feed rows share all three, so summing them here pays for its shuffle only if they are then repeated per level.
+    """
     factor = "1" if request.count_once else "enrolment_rows * role_rows"
     learners = learner_enrolments(replicas).selectExpr("user_id", TENANT, "space_id", f"{factor} as factor")
     leaves = paths.select(TENANT, leaf_key())
-    sums = feed.groupBy("user_id", TENANT, *CONTEXT_IDS, "slot").agg(*counter_sums())
-    on_leaves = spread_join(sums.select("*", leaf_key()), leaves, [TENANT, "leaf"], census=feed.select("*", leaf_key()))
+    sums = feed.select("user_id", TENANT, *CONTEXT_IDS, "slot", *COUNTERS)
+    if len(request.levels) > 1:
+        sums = sums.groupBy("user_id", TENANT, *CONTEXT_IDS, "slot").agg(*counter_sums())
+    packed = sums.fillna(0, list(COUNTERS)).select("*", leaf_key()).drop(*CONTEXT_IDS)
+    on_leaves = spread_join(packed, leaves, [TENANT, "leaf"], census=feed.select("*", leaf_key())).select("*", "leaf.*")
     matched = spread_join(on_leaves.drop("leaf"), learners, ["user_id", TENANT, "space_id"], census=feed)
     return matched.withColumns({name: F.expr(f"{name} * factor") for name in COUNTERS})
 
@@ -224,12 +235,17 @@ def assigned_pairs(
     An exercise may serve several of a user's lectures. With those in path order, a lecture brings the pair
     to just the nodes that it does not share with the lecture before, so the levels need no shuffle each.
     """
-    pairs = enrolled_in(replicas, paths.where("is_exercise")).select(*SUBMISSION_KEY, *CONTEXT_IDS)
-    in_path_order = Window.partitionBy(*SUBMISSION_KEY).orderBy(*CONTEXT_IDS)
-    shared = " + ".join(f"int({name} <=> before.{name})" for name in CONTEXT_IDS)
-    pairs = pairs.withColumn("before", F.lag(leaf_key()).over(in_path_order))
-    pairs = pairs.selectExpr(*SUBMISSION_KEY, *CONTEXT_IDS, f"{shared} as shared_levels")
-    pairs = pairs.join(outcomes, list(SUBMISSION_KEY), how)
+
+    def with_outcomes() -> DataFrame:
+        pairs = enrolled_in(replicas, paths.where("is_exercise")).select(*SUBMISSION_KEY, *CONTEXT_IDS)
+        in_path_order = Window.partitionBy(*SUBMISSION_KEY).orderBy(*CONTEXT_IDS)
+        shared = " + ".join(f"int({name} <=> before.{name})" for name in CONTEXT_IDS)
+        pairs = pairs.withColumn("before", F.lag(leaf_key()).over(in_path_order))
+        pairs = pairs.selectExpr(*SUBMISSION_KEY, *CONTEXT_IDS, f"{shared} as shared_levels")
+        return pairs.join(outcomes, list(SUBMISSION_KEY), how)
+
+    members = replicas["users"], replicas["user_space_associations"]
+    pairs = replicas.common("pairs", with_outcomes, *members, paths, outcomes, how)
     under_nodes = cut_to_levels(place(pairs) if place else pairs, request.levels)
     return under_nodes.where("level_depth >= shared_levels")
 
@@ -241,9 +257,13 @@ def academic_facts(
 
     A lecture without an exercise id counts as assigned for all users together, but not per user.
     """
-    firsts = first_submissions(request.scope.restrict(replicas["results"]), request.calendar)
-    firsts = firsts.select(*SUBMISSION_KEY, request.calendar.slots("submitted_on").alias("slots"))
+
+    def submitted() -> DataFrame:
+        return first_submissions(request.scope.restrict(replicas["results"]), request.calendar).drop("result_id")
+
+    firsts = replicas.once("submitted", submitted, replicas["results"], request.scope, request.start, request.end)
     pairs = assigned_pairs(replicas, request, paths, firsts, "left", place)
+    pairs = pairs.withColumn("slots", request.calendar.slots("submitted_on"))
     countable = "exercise_id is not null" if request.by_user else "true"
     return pairs.withColumn("slot", F.expr("explode(array_append(coalesce(slots, array()), int(null)))")).selectExpr(
         *request.series_key,

@@ -21,6 +21,7 @@ from studytide.plans.activity.metrics import (
     engagement_series,
     first_submissions,
     performance,
+    requested_paths,
 )
 from studytide.sources.replicas import Replicas
 from studytide.sources.tables import Table
@@ -55,8 +56,8 @@ def learner_space_series(replicas: Replicas, request: MetricRequest) -> DataFram
     below = (f"{'bigint' if name in CONTEXT_IDS else 'string'}(null) as {name}" for name in CONTEXT[6:])
     learners = learners.drop("enrolment_rows").selectExpr("*", *below, f"'SPA' as {LEVEL}")
     social = request.scope.restrict(dated_feed(replicas, request.calendar)).select(*key, "slot", *COUNTERS)
-    exercises = request.scope.restrict(exercise_lectures(replicas))
-    academic = academic_facts(replicas, request, exercises).withColumnRenamed("node_id", "space_id")
+    paths = requested_paths(replicas, request)
+    academic = academic_facts(replicas, request, paths).withColumnRenamed("node_id", "space_id")
     facts = social.unionByName(academic, allowMissingColumns=True)
     return with_activity(learners, facts, key, (*COUNTERS, SUBMITTED), [ASSIGNED])
 

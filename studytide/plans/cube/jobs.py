@@ -193,6 +193,9 @@ class CubeJobs:
     def _inputs(self, jobs: Sequence[Job], for_cube: bool) -> list[_Input]:
         """Series for the cube carry names and are stored; those for training alone flow straight into its points."""
         settings, replicas = self.settings, self.replicas if for_cube else without_names(self.replicas)
+        sources = sorted({job.source for job in jobs})
+        if len(sources) > 1:
+            replicas = replicas.sharing()
 
         def read(source: str) -> _Input:
             own = [job for job in jobs if job.source == source]
@@ -201,7 +204,7 @@ class CubeJobs:
             series = SOURCES[source].series(replicas, request)
             return _Input(own, materialize(series, "series") if for_cube else series, request.calendar)
 
-        return concurrently(self.spark, read, sorted({job.source for job in jobs}))
+        return concurrently(self.spark, read, sources)
 
     def _train(self, jobs: Sequence[Job], inputs: Sequence[_Input]) -> DataFrame:
         if not jobs or not self.settings.labels:

@@ -1,7 +1,7 @@
 """The stored cube: writing it, checking a load and looking rows up."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -192,9 +192,17 @@ class Cube:
         return rows.withColumn(START_QUARTER, period_start("data_inicio", "QUARTER"))
 
 
-def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
-    """A block in which a task keeps a file open per partition, which spares sorting the rows it writes."""
-    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """A block in which a task keeps a file open per partition, which spares sorting the rows it writes.
+
+    Arrow batches are bounded by their rows alone, since a bound on bytes has Spark measure a batch after every row.
+    """
+    with (
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES),
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 2**31 - 1),
+    ):
+        yield
 
 
 def clustered(rows: DataFrame) -> DataFrame:

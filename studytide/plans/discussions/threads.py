@@ -149,27 +149,23 @@ def comment_counters(replicas: Replicas) -> DataFrame:
     An opening post counts by its own type and wall, a reply by those of its parent.
     """
     statuses = replicas["statuses"].withColumn("interaction_date", F.col("created_at").cast("date"))
-    author_day, place = ["user_id", "interaction_date"], [*CONTEXT_IDS, "type"]
+    author_day, place = ["user_id", "interaction_date"], [*WALL, "type"]
 
-    walls = _walls(replicas, "Space").unionByName(_walls(replicas, "Lecture"), allowMissingColumns=True)
     posts = statuses.where(F.col("statusable_type").isin(*_WALL_NODES)).where("type in ('Activity', 'Answer', 'Help')")
-    located = spread_join(
-        distinct_statuses(posts, *author_day, *WALL, PARENT, "type"),
-        walls.select(TENANT, *WALL, *CONTEXT_IDS),
-        [TENANT, *WALL],
-        census=posts,
-    )
-    openings = located.where(f"{PARENT} is null and type != 'Answer'").drop(*WALL)
+    openings = distinct_statuses(posts.where(f"{PARENT} is null and type != 'Answer'"), *author_day, *place, PARENT)
+    # One shuffle by id serves both to drop the copies and to meet the replies.
+    parents = distinct_statuses(posts.repartition(TENANT, "id"), *author_day, *place, PARENT)
     answers = statuses.where(F.col(PARENT).isNotNull())
     replies = spread_join(
         distinct_statuses(answers, *author_day, PARENT),
-        located.select(TENANT, F.col("id").alias(PARENT), *place),
+        parents.select(TENANT, F.col("id").alias(PARENT), *place),
         [TENANT, PARENT],
         census=answers,
     )
+    counted = openings.unionByName(replies).where("user_id is not null and interaction_date is not null").drop("id")
+    walls = _walls(replicas, "Space").unionByName(_walls(replicas, "Lecture"), allowMissingColumns=True)
     return (
-        openings.unionByName(replies)
-        .where("user_id is not null and interaction_date is not null")
+        spread_join(counted, walls.select(TENANT, *WALL, *CONTEXT_IDS), [TENANT, *WALL], census=posts)
         .groupBy(F.col(TENANT).alias(FEED_TENANT), "user_id", *CONTEXT_IDS, "interaction_date")
         .agg(*(F.expr(f"count_if({condition}) as {name}") for name, condition in _COUNTED.items()))
     )

@@ -1,10 +1,12 @@
 """Access to the source tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studytide.sources.files import materialize
 from studytide.sources.schemas import SOURCES
 
 
@@ -24,8 +26,8 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 class Replicas:
     """The source tables by name. ``load`` may be any lookup, such as ``spark.table``."""
 
-    def __init__(self, load: Callable[[str], DataFrame]):
-        self._load = cache(load)
+    def __init__(self, load: Callable[[str], DataFrame], steps: dict | None = None):
+        self._load, self._steps = cache(load), steps
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Replicas":
@@ -37,4 +39,20 @@ class Replicas:
 
     def replace(self, **tables: DataFrame) -> "Replicas":
         """The same sources with some tables swapped for the given rows."""
-        return Replicas(lambda table: tables[table] if table in tables else self[table])
+        return Replicas(lambda table: tables[table] if table in tables else self[table], self._steps)
+
+    def sharing(self) -> "Replicas":
+        """The same sources for several jobs of one run, which then take their common steps only once."""
+        return Replicas(self._load, {})
+
+    def once(self, name: str, build: Callable[[], DataFrame], *inputs: Hashable) -> DataFrame:
+        """What ``build`` makes of the ``inputs``. When ``sharing``, all jobs with these inputs get the same frame."""
+        if self._steps is None:
+            return build()
+        lock, step = self._steps.setdefault((name, *inputs), (Lock(), cache(build)))
+        with lock:
+            return step()
+
+    def common(self, name: str, build: Callable[[], DataFrame], *inputs: Hashable) -> DataFrame:
+        """``once``, for rows that are worth storing only when ``sharing``."""
+        return build() if self._steps is None else self.once(name, lambda: materialize(build(), name), *inputs)

@@ -6,6 +6,7 @@ from datetime import date
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from studytide.operators import sampling
 from studytide.operators.joins import MIN_BYTES_SETTING, SLICE_ROWS_SETTING
@@ -14,6 +15,8 @@ from studytide.plans.cube.adhoc import train_and_classify
 from studytide.plans.cube.classification import learner_series, states_to_write
 from studytide.plans.cube.config import Configuration, jobs_for
 from studytide.plans.cube.jobs import CubeJobs
+from studytide.plans.cube.queries import MIXED_JOBS
+from studytide.plans.discussions.threads import comment_counters
 from studytide.session import setting
 from tests.support import assert_same_rows, plan_of
 
@@ -59,3 +62,24 @@ def test_facts_are_shuffled_before_they_are_repeated_per_level_unless_a_user_is_
             by_series = engagement(replicas, request)
     assert re.search(per_series, plan_of(by_series)) and not re.search(per_series, plan_of(by_user))
     assert_same_rows(by_user, by_series)
+
+
+def test_jobs_with_different_sources_take_their_common_steps_once(workspace, replicas):
+    Configuration(workspace).create(MIXED_JOBS)
+    inputs, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        inputs.append(" ".join(writer._df.inputFiles()))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        CubeJobs(workspace, replicas).train_models(for_cube=True)
+    for table in ("results", "user_space_associations", "users"):
+        assert sum(f"/{table}.parquet" in files for files in inputs) == 1
+
+
+def test_posts_are_shuffled_by_id_and_by_wall_only_once(spark, replicas):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        keys = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", plan_of(comment_counters(replicas))))
+    assert keys.count("cliente, id") == 1
+    assert keys.count("cliente, statusable_type, statusable_id") == 2  # the posts and the walls
