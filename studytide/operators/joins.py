@@ -7,6 +7,7 @@ constant of the plan; where it finds none, the join is a plain one.
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,24 @@ _FAN_OUT = 32  # a join that multiplies its rows is salted from inputs this many
 _UNPACKED = 4  # shuffled rows take about this many times the room of their files
 _SLICES_PER_TASK = 4  # enough for the slices of one key to fall evenly on the tasks
 
+# Beside the key, the columns that say in which cell of a grid a row lies.
+CELL = ("_row", "_column")
+
 
 def _configured(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def wide_stage_tasks(*inputs: DataFrame, growth: int = 1) -> int:
-    """Partitions for a stage that multiplies the rows of ``inputs``: at least ``task_count``, and more as they grow."""
-    size = growth * sum(size for size in map(source_bytes, inputs) if size < _UNKNOWN_BYTES)
+def _known_bytes(inputs: Sequence[DataFrame]) -> int:
+    return sum(size for size in map(source_bytes, inputs) if size < _UNKNOWN_BYTES)
+
+
+def wide_stage_tasks(*inputs: DataFrame, growth: int = 1, paired: Sequence[DataFrame] = ()) -> int:
+    """Partitions for a stage that multiplies the rows of ``inputs``: at least ``task_count``, and more as they grow.
+
+    ``paired`` are the sides of a ``fan_out_join`` whose pairs the stage holds as well.
+    """
+    size = growth * _known_bytes(inputs) + _FAN_OUT * _known_bytes(paired)
     by_size = min(math.ceil(size / _configured(inputs[0], WIDE_BYTES_SETTING)), _MAX_TASKS)
     return max(task_count(inputs[0].sparkSession), by_size)
 
@@ -95,11 +106,14 @@ def fans_out_evenly(rows: DataFrame, on: Sequence[str]) -> bool:
     return _hot_keys(rows, list(on), math.ceil(_configured(rows, SLICE_ROWS_SETTING) / _FAN_OUT)) is None
 
 
-def _dealt(rows: DataFrame, hot: DataFrame, on: list[str], name: str) -> DataFrame:
-    """Put each row in one slice of its key. Rows with a null key match nothing, so they may go anywhere."""
+def _dealt(rows: DataFrame, hot: DataFrame, on: list[str], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Put each row in one slice of its key. Rows with a null key match nothing, so they may go anywhere.
+
+    The slice follows from the columns ``by``, or without them from the whole row.
+    """
     # Text and collections stay out of the hash, so that those which no one asks for are never read.
     light = (field.name for field in rows.schema if not isinstance(field.dataType, ArrayType | MapType | StringType))
-    draw = F.xxhash64(*on, *light)
+    draw = F.xxhash64(*on, *(by or light))
     keyless = F.expr(" or ".join(f"{column} is null" for column in on))
     own_slice = F.when(keyless, draw).otherwise(F.pmod(draw, F.coalesce("_slices", F.lit(1))))
     return rows.join(hot, on, "left").withColumn(name, own_slice).drop("_slices")
@@ -173,25 +187,73 @@ def sized_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], most_ro
     return rows.join(dimension.hint("merge"), on).drop("_slice", "_slices")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], census: DataFrame | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Grid:
+    """The tasks of a ``fan_out_join``, the keys that it cuts into slices on either side, and what picks a slice."""
+
+    on: list[str]
+    tasks: int
+    hot_left: DataFrame | None
+    hot_right: DataFrame | None
+    left_ids: Sequence[str] = ()
+    right_ids: Sequence[str] = ()
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Send rows to the task that makes the pair with their key and ids; with a null key, the ids alone decide."""
+        rows = _dealt(rows, self.hot_left, self.on, "_row", self.left_ids)
+        rows = _dealt(rows, self.hot_right, self.on, "_column", self.right_ids)
+        # Rows with a null key got whole hashes for slices, which no shuffle could compress.
+        numbered = {name: F.pmod(name, F.lit(self.tasks * _SLICES_PER_TASK)) for name in CELL}
+        return rows.withColumns(numbered).repartition(self.tasks, *self.on, *CELL)
+
+
+def _hot_sides(left: DataFrame, right: DataFrame, on: list[str], tasks: int, cell_rows: int) -> list[DataFrame | None]:
+    return [_hot_keys(side, on, math.isqrt(cell_rows), tasks * _SLICES_PER_TASK) for side in (left, right)]
+
+
+def _own_grid(left: DataFrame, right: DataFrame, on: list[str], census: DataFrame | None) -> Grid:
+    tasks, hot = wide_stage_tasks(left, right), [None, None]
+    if grows_large(left, right, growth=_FAN_OUT):
+        hot = _hot_sides(left if census is None else census, right, on, tasks, _configured(left, SLICE_ROWS_SETTING))
+    return Grid(on, tasks, *hot)
+
+
+def shared_grid(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_ids: Sequence[str], right_ids: Sequence[str], tasks: int
+) -> Grid:
+    """A grid in which other rows can meet the pairs of a ``fan_out_join``, from a census of either side.
+
+    No later shuffle evens the pairs out, so keys are cut from smaller inputs on, and into smaller cells, than usual.
+    """
+    on, hot = list(on), [None, None]
+    if grows_large(left, right, growth=_FAN_OUT * _FAN_OUT):
+        hot = _hot_sides(left, right, on, tasks, math.ceil(_configured(left, SLICE_ROWS_SETTING) / _FAN_OUT))
+    no_keys = local_frame(left.sparkSession, [], left.selectExpr(*on, "1L as _slices").schema)
+    return Grid(on, tasks, *(no_keys if keys is None else keys for keys in hot), left_ids, right_ids)
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], census: DataFrame | None = None, shared: Grid | None = None
+) -> DataFrame:
     """An inner join with many rows per key on both sides, so that its output is far larger than its input.
 
     A frequent key is cut into a grid, slices of its left rows against slices of its right rows. The width
     of the stage is set explicitly, because Spark would size it by the input. ``census`` stands for ``left``.
+    On a ``shared`` grid the pairs keep their ``CELL``, so they can be grouped with the rows that it has placed.
     """
-    on, tasks, grid = list(on), wide_stage_tasks(left, right), []
-    if (source_bytes(left) + source_bytes(right)) * _FAN_OUT >= _configured(left, MIN_BYTES_SETTING):
-        limits = math.isqrt(_configured(left, SLICE_ROWS_SETTING)), tasks * _SLICES_PER_TASK
-        hot_left, hot_right = _hot_keys(left if census is None else census, on, *limits), _hot_keys(right, on, *limits)
-        if hot_left is not None:
-            left, right = _dealt(left, hot_left, on, "_row"), _repeated(right, hot_left, on, "_row").drop("_slices")
-            grid.append("_row")
-        if hot_right is not None:
-            right = _dealt(right, hot_right, on, "_column")
-            left = _repeated(left, hot_right, on, "_column").drop("_slices")
-            grid.append("_column")
-    left, right = (side.repartition(tasks, *on, *grid) for side in (left, right))
-    return left.join(right.hint("merge"), on + grid).drop(*grid)
+    on, cell = list(on), []
+    grid = shared or _own_grid(left, right, on, census)
+    if grid.hot_left is not None:
+        left = _dealt(left, grid.hot_left, on, "_row", grid.left_ids)
+        right = _repeated(right, grid.hot_left, on, "_row").drop("_slices")
+        cell.append("_row")
+    if grid.hot_right is not None:
+        right = _dealt(right, grid.hot_right, on, "_column", grid.right_ids)
+        left = _repeated(left, grid.hot_right, on, "_column").drop("_slices")
+        cell.append("_column")
+    left, right = (side.repartition(grid.tasks, *on, *cell) for side in (left, right))
+    pairs = left.join(right.hint("merge"), on + cell)
+    return pairs if shared else pairs.drop(*cell)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from studytide.functions.literals import constant
 from studytide.functions.periods import Calendar, period_bounds
-from studytide.operators.joins import wide_stage_tasks
+from studytide.operators.joins import CELL, Grid, wide_stage_tasks
 
 # Brings rows to their tasks, the same way for every input of a series.
 Placement = Callable[[DataFrame], DataFrame]
@@ -45,24 +45,31 @@ def with_activity(
     per_period: Sequence[str],
     overall: Sequence[str] = (),
     place: Placement | None = None,
+    grid: Grid | None = None,
 ) -> DataFrame:
     """The ``holders``, which are unique by key, with their facts packed as by ``pack_activity``.
 
     One sort stands in for both the grouping and the left join. A window holds at most one row per slot.
     Facts that ``place`` has divided by a part of the key stay in their tasks, and the holders are sent there.
+    Holders that lie in the cells of a ``grid`` never move: their facts are packed first, and sent to them.
     """
-    entries = _entries(facts, key, per_period, overall)
-    marked = (place(holders) if place else holders).withColumn("is_holder", F.lit(True))
-    rows = marked.unionByName(entries, allowMissingColumns=True)
-    if not place:
+    same_key = Window.partitionBy(*key, *(CELL if grid else ()))
+    if grid:
+        sums = grid.place(pack_activity(facts, key, per_period, overall))
+        activity = F.coalesce(F.first("activity", ignorenulls=True).over(same_key), F.create_map())
+    else:
+        holders = place(holders) if place else holders
+        sums = _entries(facts, key, per_period, overall)
+        activity = F.map_from_entries(F.collect_list("entry").over(same_key))
+    rows = holders.withColumn("is_holder", F.lit(True)).unionByName(sums, allowMissingColumns=True)
+    if not (grid or place):
         # The periods are unpacked in the stage that starts here, so its width is set explicitly.
         rows = rows.repartition(wide_stage_tasks(holders, facts), *key)
-    same_key = Window.partitionBy(*key)
-    packed = {"activity": F.collect_list("entry"), **{name: F.sum(name) for name in overall}}
     return (
-        rows.withColumns({name: total.over(same_key) for name, total in packed.items()})
+        rows.withColumns({"activity": activity, **{name: F.sum(name).over(same_key) for name in overall}})
         .where("is_holder")
-        .select(*holders.columns, F.map_from_entries("activity").alias("activity"), *overall)
+        .select(*holders.columns, "activity", *overall)
+        .drop(*CELL)
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from studytide.columns import CONTEXT, CONTEXT_IDS, CONTEXT_NAMES, LEVEL, LEVELS, NODE_TABLES, STAFF_ROLES, TENANT
 from studytide.functions.literals import constant
-from studytide.operators.joins import fan_out_join, spread_join
+from studytide.operators.joins import Grid, fan_out_join, spread_join
+from studytide.operators.series import Placement
 from studytide.sources.files import materialize
 from studytide.sources.replicas import Replicas
 
@@ -20,8 +21,12 @@ from studytide.sources.replicas import Replicas
 # depth. Unlike the five context ids these are never null, and they are cheaper to hash and to sort.
 NODE_KEY = ("node_id", "node_depth", "level_depth")
 
+SPACE_KEY = ("space_id", TENANT)
+BELOW_SPACE = LEVELS[3:]
+
 _SCOPE_COLUMNS = (TENANT, *CONTEXT_IDS)
 _DOWN_TO_SPACE = LEVELS[:3]
+_INNER_CONTEXT = CONTEXT[6:]  # the ids and names below a space
 
 
 @dataclass(frozen=True)
@@ -110,9 +115,12 @@ def members_of(replicas: Replicas, spaces: DataFrame) -> DataFrame:
     return spread_join(enrolments(replicas), spaces, [TENANT, "space_id"], census=replicas["user_space_associations"])
 
 
-def enrolled_in(replicas: Replicas, paths: DataFrame) -> DataFrame:
-    """Give every enrolled user the ``paths`` of their space. A mass class is spread over many tasks."""
-    return fan_out_join(enrolments(replicas), paths, ["space_id", TENANT], replicas["user_space_associations"])
+def enrolled_in(
+    replicas: Replicas, paths: DataFrame, members: DataFrame | None = None, grid: Grid | None = None
+) -> DataFrame:
+    """Give the ``members``, by default all, the ``paths`` of their space. A mass class is spread over many tasks."""
+    members = enrolments(replicas) if members is None else members
+    return fan_out_join(members, paths, SPACE_KEY, replicas["user_space_associations"], grid)
 
 
 def learner_roles(replicas: Replicas, per_environment: bool = True) -> DataFrame:
@@ -171,18 +179,33 @@ def cut_to_levels(paths: DataFrame, levels: Sequence[str]) -> DataFrame:
     )
 
 
-def user_nodes(replicas: Replicas, paths: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """One row per enrolled user and distinct cut of their spaces' ``paths`` to one of the levels."""
+def user_nodes(
+    replicas: Replicas,
+    paths: DataFrame,
+    levels: Sequence[str],
+    place: Placement | None = None,
+    grid: Grid | None = None,
+) -> DataFrame:
+    """One row per enrolled user and distinct cut of their spaces' ``paths`` to one of the levels.
+
+    ``place`` divides the members by user before they are repeated per level. With a ``grid``, rows lie in its cells.
+    """
     upper = [level for level in levels if level in _DOWN_TO_SPACE]
-    lower = [level for level in levels if level not in _DOWN_TO_SPACE]
+    lower = [level for level in levels if level in BELOW_SPACE]
+    if lower and "SPA" in upper:  # the space is then just one more of the nodes that its members get
+        upper, lower = [level for level in upper if level != "SPA"], ["SPA", *lower]
+    spaces = cut_to_levels(paths, ["SPA"]).select(TENANT, *CONTEXT).distinct()
+    members = members_of(replicas, spaces).drop("enrolment_rows")
 
     def down_to_space() -> DataFrame:
-        spaces = cut_to_levels(paths, ["SPA"]).select(TENANT, *CONTEXT).distinct()
-        return cut_to_levels(members_of(replicas, spaces).drop("enrolment_rows"), upper).distinct()
+        nodes = cut_to_levels(place(members) if place else members, upper).distinct()
+        return grid.place(nodes) if grid else nodes
 
     def within_space() -> DataFrame:
-        return enrolled_in(replicas, cut_to_levels(paths, lower).distinct()).drop("enrolment_rows")
+        # The members bring the names down to the space, so these are not shuffled with every node.
+        nodes = cut_to_levels(paths, lower).select(*SPACE_KEY, *_INNER_CONTEXT, LEVEL, *NODE_KEY).distinct()
+        return enrolled_in(replicas, nodes, members.drop(*_INNER_CONTEXT), grid)
 
     if upper and lower:
         return down_to_space().unionByName(within_space())
-    return down_to_space() if upper else within_space()
+    return within_space() if lower else down_to_space()

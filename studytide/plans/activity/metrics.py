@@ -26,10 +26,12 @@ from studytide.columns import (
     TENANT,
 )
 from studytide.functions.periods import Calendar
-from studytide.operators.joins import fans_out_evenly, grows_large, spread_join, wide_stage_tasks
+from studytide.operators.joins import Grid, fans_out_evenly, grows_large, shared_grid, spread_join, wide_stage_tasks
 from studytide.operators.series import Placement, unpack_activity, with_activity
 from studytide.plans.activity.hierarchy import (
+    BELOW_SPACE,
     NODE_KEY,
+    SPACE_KEY,
     Scope,
     ScopeTable,
     cut_to_levels,
@@ -76,11 +78,21 @@ class MetricRequest:
         single = self.grain is None or isinstance(self.grain, str)
         return Calendar(self.start, self.end, [self.grain] if single else self.grain)
 
+    @property
+    def fans_out(self) -> bool:
+        """Whether an enrolment has a series for every subject or lecture of its space."""
+        return self.by_user and any(level in BELOW_SPACE for level in self.levels)
+
     @property
     def series_key(self) -> list[str]:
         """The columns that say whose activity in which node a row holds, the most selective first."""
         return [*(["user_id"] if self.by_user else []), *NODE_KEY, TENANT]
 
+    @property
+    def fact_key(self) -> list[str]:
+        """The ``series_key`` and, if the request fans out, the space by which a grid finds the series."""
+        return ["user_id", *NODE_KEY, *SPACE_KEY] if self.fans_out else self.series_key
+
 
 def interactions(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Learners' posts, replies, help requests and help replies, with a row for every node and period."""
@@ -102,25 +114,33 @@ def performance(replicas: Replicas, request: MetricRequest) -> DataFrame:
 
 def engagement(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """The social and academic metrics side by side; the rate is null where a node has no assignments."""
-    return _report(unpack_series(engagement_series(replicas, request), request.calendar), request, (*METRICS, RATE))
+    series = engagement_series(replicas, request, by_space=True)
+    return _report(unpack_series(series, request.calendar), request, (*METRICS, RATE))
 
 
-def engagement_series(replicas: Replicas, request: MetricRequest) -> DataFrame:
-    """``engagement`` in its compact form: one row per owner and node, with an ``activity`` map by slot."""
+def engagement_series(replicas: Replicas, request: MetricRequest, by_space: bool = False) -> DataFrame:
+    """``engagement`` in its compact form: one row per owner and node, with an ``activity`` map by slot.
+
+    ``by_space`` shuffles less for the same rows, but in another order, from which a fit draws other starting centres.
+    """
     replicas, paths = in_scope(replicas, request)
-    place = _by_owner(replicas, request, paths)
+    sources = replicas["cubo_comentarios"], replicas["results"]
+    place = _by_owner(replicas, request, paths, *sources)
+    grid = _by_space(replicas, request, paths, *sources) if by_space else None
     social, academic = social_facts(replicas, request, paths, place), academic_facts(replicas, request, paths, place)
-    holders, facts = _holders(replicas, request, paths), social.unionByName(academic, allowMissingColumns=True)
-    return with_activity(holders, facts, request.series_key, (*COUNTERS, SUBMITTED), [ASSIGNED], place).drop(*NODE_KEY)
+    holders = _holders(replicas, request, paths, place, grid)
+    facts = social.unionByName(academic, allowMissingColumns=True)
+    key = request.fact_key if grid else request.series_key
+    return with_activity(holders, facts, key, (*COUNTERS, SUBMITTED), [ASSIGNED], place, grid).drop(*NODE_KEY)
 
 
-def _by_owner(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> Placement | None:
+def _by_owner(replicas: Replicas, request: MetricRequest, paths: DataFrame, *facts: DataFrame) -> Placement | None:
     """A placement by user, under which facts are shuffled once before they are repeated per level, and never after.
 
     None if little is repeated, or if a user is enrolled in more spaces than one task should take.
     """
     owner, enrolled = ["user_id", TENANT], replicas["user_space_associations"]
-    sources, levels = (replicas["cubo_comentarios"], replicas["results"], enrolled, paths), len(request.levels)
+    sources, levels = (*facts, enrolled, paths), len(request.levels)
     repeats_much = request.by_user and levels > 1 and grows_large(*sources, growth=levels)
     if not repeats_much or not fans_out_evenly(enrolled.dropna(subset=owner), owner):
         return None
@@ -128,6 +148,18 @@ def _by_owner(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> P
     return lambda rows: rows.repartition(tasks, *owner)
 
 
+def _by_space(replicas: Replicas, request: MetricRequest, paths: DataFrame, *facts: DataFrame) -> Grid | None:
+    """A grid of each space's members and nodes, on which their series are made and then stay, with all their names.
+
+    None if the request does not fan out.
+    """
+    if not request.fans_out:
+        return None
+    enrolled = replicas["user_space_associations"]
+    tasks = wide_stage_tasks(*facts, growth=len(request.levels), paired=(enrolled, paths))
+    return shared_grid(enrolled, paths, SPACE_KEY, ["user_id"], ["node_id"], tasks)
+
+
 def requested_paths(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """The leaf paths in the request's scope, per user only those with a space. Stored, as every step reads them."""
 
@@ -181,7 +213,7 @@ def social_facts(
     on_leaves = _own_comments if request.by_user else _all_comments
     comments = on_leaves(replicas, request, feed, paths)
     facts = cut_to_levels(place(comments) if place else comments, request.levels)
-    return facts.select(*request.series_key, "slot", *COUNTERS)
+    return facts.select(*request.fact_key, "slot", *COUNTERS)
 
 
 def _own_comments(replicas: Replicas, request: MetricRequest, feed: DataFrame, paths: DataFrame) -> DataFrame:
@@ -266,18 +298,24 @@ def academic_facts(
     pairs = pairs.withColumn("slots", request.calendar.slots("submitted_on"))
     countable = "exercise_id is not null" if request.by_user else "true"
     return pairs.withColumn("slot", F.expr("explode(array_append(coalesce(slots, array()), int(null)))")).selectExpr(
-        *request.series_key,
+        *request.fact_key,
         "slot",
         f"bigint(slot is null and {countable}) as {ASSIGNED}",
         f"bigint(slot is not null) as {SUBMITTED}",
     )
 
 
-def _holders(replicas: Replicas, request: MetricRequest, paths: DataFrame) -> DataFrame:
+def _holders(
+    replicas: Replicas,
+    request: MetricRequest,
+    paths: DataFrame,
+    place: Placement | None = None,
+    grid: Grid | None = None,
+) -> DataFrame:
     """The owner, ids and names of every series along ``paths``."""
     paths = paths.select(TENANT, *CONTEXT)
     if request.by_user:
-        return user_nodes(replicas, paths, request.levels)
+        return user_nodes(replicas, paths, request.levels, place if grid else None, grid)
     everyone = {"user_id": F.lit(None).cast("long"), "user_name": F.lit(ALL_USERS)}
     return cut_to_levels(paths, request.levels).distinct().withColumns(everyone)
 
