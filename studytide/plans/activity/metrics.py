interactions_per_user: sum comments by user, keep named rows in place

Symptom: Per-user interactions shuffled about twenty times the size of their input.
Evidence: On 0.02 GB, 174 of 361 MB was one shuffle of every named user and node row together with the sums, and another 25 MB moved comments after they had been repeated per level.
Fix: Use the placement that engagement has. Comments go to their user's task before they are repeated, and the packed sums go to the task that makes the named rows. A user who is too large for one task is still spread by series.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1018 -> 1162 s, shuffle 4.34 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.45 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 289 -> 371 MB; at 6 GB of input CPU 4521 -> 4341 s, shuffle 29.00 -> 11.30 GB, spill 0.08 -> 0.00 GB, read 3.18 -> 2.86 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 889 -> 520 MB.

@@ -97,8 +97,10 @@ class MetricRequest:
 def interactions(replicas: Replicas, request: MetricRequest) -> DataFrame:
     """Learners' posts, replies, help requests and help replies, with a row for every node and period."""
     replicas, paths = in_scope(replicas, request)
-    facts = social_facts(replicas, request, paths)
-    series = with_activity(_holders(replicas, request, paths), facts, request.series_key, COUNTERS)
+    feed = replicas["cubo_comentarios"]
+    place, grid = _by_owner(replicas, request, paths, feed), _by_space(replicas, request, paths, feed)
+    holders, facts = _holders(replicas, request, paths, place, grid), social_facts(replicas, request, paths, place)
+    series = with_activity(holders, facts, request.fact_key, COUNTERS, place=place, grid=grid)
     return _report(unpack_activity(series, request.calendar), request, COUNTERS)
 
 

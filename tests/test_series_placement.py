@@ -14,7 +14,7 @@ from studytide.operators.joins import (
     shared_grid,
 )
 from studytide.plans.activity import sql
-from studytide.plans.activity.metrics import MetricRequest, engagement
+from studytide.plans.activity.metrics import MetricRequest, engagement, interactions
 from studytide.session import setting
 from studytide.sources.replicas import Replicas
 from tests.awkward import awkward_tables, write_tables
@@ -42,7 +42,7 @@ def last_stage(rows: DataFrame) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("measure", [engagement])
+@pytest.mark.parametrize("measure", [engagement, interactions])
 @pytest.mark.parametrize("min_bytes, slice_rows", [(2**30, 200_000), (0, 200_000), (0, 3)])
 def test_no_shuffle_carries_a_row_per_member_and_lecture(spark, replicas, measure, min_bytes, slice_rows):
     with setting(spark, MIN_BYTES_SETTING, min_bytes), setting(spark, SLICE_ROWS_SETTING, slice_rows):
@@ -78,7 +78,7 @@ def test_series_on_a_finely_cut_grid_match_the_sql(replicas, awkward_dir, salted
     assert_same_rows(engagement(replicas, MetricRequest(grain="YEAR")), expected)
 
 
-@pytest.mark.parametrize("measure", [engagement])
+@pytest.mark.parametrize("measure", [engagement, interactions])
 def test_nulls_and_repeated_ids_give_the_same_rows_with_and_without_a_grid(spark, damaged, monkeypatch, measure):
     request = MetricRequest(grain="YEAR")
     with setting(spark, MIN_BYTES_SETTING, 0), setting(spark, SLICE_ROWS_SETTING, 1500):
@@ -87,6 +87,17 @@ def test_nulls_and_repeated_ids_give_the_same_rows_with_and_without_a_grid(spark
     assert_same_rows(on_grid, measure(damaged, request))
 
 
-@pytest.mark.parametrize("measure", [engagement])
+@pytest.mark.parametrize("measure", [engagement, interactions])
 def test_empty_sources_give_no_series(spark, empty_dir, salted, measure):
     assert measure(Replicas.from_folder(spark, empty_dir), MetricRequest()).isEmpty()
+
+
+def test_comments_are_shuffled_before_they_are_repeated_per_level_unless_a_user_is_too_large(spark, replicas):
+    request, per_series = MetricRequest(grain="YEAR"), r"hashpartitioning\(user_id#\w+, node_id"
+    without_results = replicas.replace(results=None)
+    with setting(spark, MIN_BYTES_SETTING, 0):
+        by_user = interactions(without_results, request)
+        with setting(spark, SLICE_ROWS_SETTING, 30):
+            by_series = interactions(without_results, request)
+    assert re.search(per_series, plan_of(by_series)) and not re.search(per_series, plan_of(by_user))
+    assert_same_rows(by_user, by_series)
