@@ -80,14 +80,16 @@ def ranked_centres(models: DataFrame, labels: Mapping[int, str]) -> DataFrame:
     )
 
 
-def states_to_write(series: DataFrame, calendar: Calendar) -> DataFrame:
+def states_to_write(series: DataFrame, calendar: Calendar, count: int | None = None) -> DataFrame:
     """``learner_states`` in tasks that are sized by the number of cube rows they will become.
 
     Each task gets one range of tenants and nodes, so lookups can skip most files by their statistics.
+    Giving the ``count`` of the series spares a scan.
     """
+    count = series.count() if count is None else count
     periods = max(len(calendar.periods), 1)
     most = min(_MAX_TASK_ROWS, _MAX_TASK_SERIES * periods)
-    tasks = tasks_for(series.sparkSession, series.count() * periods, _MIN_TASK_ROWS, most)
+    tasks = tasks_for(series.sparkSession, count * periods, _MIN_TASK_ROWS, most)
     order = [LEVEL, TENANT, *CONTEXT_IDS, "user_id"]
     return learner_states(series.repartitionByRange(tasks, *order).sortWithinPartitions(*order), calendar)
 

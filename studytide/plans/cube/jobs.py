@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -32,7 +32,7 @@ from studytide.plans.cube.config import Configuration, ConfigurationError, Job,
 from studytide.plans.cube.inputs import SOURCES
 from studytide.plans.cube.store import Cube, unsorted_writes
 from studytide.session import concurrently
-from studytide.sources.files import materialize
+from studytide.sources.files import materialize, materialize_split
 from studytide.sources.frames import local_frame, localize
 from studytide.sources.replicas import Replicas
 from studytide.sources.tables import Workspace
@@ -49,6 +49,7 @@ class _Input(NamedTuple):
     jobs: Sequence[Job]
     series: DataFrame
     calendar: Calendar
+    counts: Mapping[str, int]  # the number of series by level, where it is known
 
 
 def _levels(jobs: Sequence[Job]) -> list[str]:
@@ -151,19 +152,19 @@ class CubeJobs:
         drafts = {level: self.cube.draft(f"{refresh}-{level}") for level in _levels(jobs)}
         pending = [level for level, draft in drafts.items() if not draft.table.exists()]
         due = pending[:max_levels]
-        inputs = inputs or self._inputs([job for job in jobs if job.level in due], for_cube=True)
 
         def classify_level(level: str) -> None:
             parts = []
-            for own_jobs, series, calendar in inputs:
+            for own_jobs, series, calendar, counts in inputs:
                 if grains := [job.grain for job in own_jobs if job.level == level]:
-                    states = states_to_write(series.where(F.col(LEVEL) == level), calendar)
+                    states = states_to_write(series.where(F.col(LEVEL) == level), calendar, counts.get(level))
                     classified = classify(states.where(F.col(GRAIN).isin(grains)), *labelling)
                     parts.append(cube_rows(classified, calendar, run_date))
             drafts[level].replace(parts)
             log.info("level %s is finished", level)
 
         with unsorted_writes(self.spark):
+            inputs = inputs or self._inputs([job for job in jobs if job.level in due], for_cube=True, by_level=True)
             concurrently(self.spark, classify_level, due)
         if due == pending:
             self.cube.publish(*drafts.values())
@@ -190,8 +191,11 @@ class CubeJobs:
         records = ({LEVEL: job.level, GRAIN: job.grain, "modelo_id": job.model_id} for job in jobs)
         return local_frame(self.spark, records, f"{LEVEL} string, {GRAIN} string, modelo_id string")
 
-    def _inputs(self, jobs: Sequence[Job], for_cube: bool) -> list[_Input]:
-        """Series for the cube carry names and are stored; those for training alone flow straight into its points."""
+    def _inputs(self, jobs: Sequence[Job], for_cube: bool, by_level: bool = False) -> list[_Input]:
+        """Series for the cube carry names and are stored; those for training alone flow straight into its points.
+
+        Series that are only classified are stored ``by_level``, so that no level reads the rows of the others.
+        """
         settings, replicas = self.settings, self.replicas if for_cube else without_names(self.replicas)
         sources = sorted({job.source for job in jobs})
         if len(sources) > 1:
@@ -202,7 +206,10 @@ class CubeJobs:
             covered = {"level": _levels(own), "grain": sorted({job.grain for job in own})}
             request = MetricRequest(settings.start, settings.end, scope=Scope(settings.tenant), **covered)
             series = SOURCES[source].series(replicas, request)
-            return _Input(own, materialize(series, "series") if for_cube else series, request.calendar)
+            if by_level:
+                stored, counts = materialize_split(series, "series", LEVEL, request.levels)
+                return _Input(own, stored, request.calendar, counts)
+            return _Input(own, materialize(series, "series") if for_cube else series, request.calendar, {})
 
         return concurrently(self.spark, read, sources)
 

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -49,14 +49,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(folder, True)
 
 
-def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, name: str, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back, by default in their own session.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -67,6 +69,16 @@ def materialize_counted(rows: DataFrame, name: str, counted: str = "true") -> tu
     return stored, seen.get["rows"]
 
 
+def materialize_split(
+    rows: DataFrame, name: str, column: str, values: Sequence[str]
+) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize`` with a folder per value of ``column``, and the rows of each of ``values``, counted on the way."""
+    seen = Observation()
+    counts = (F.count_if(F.col(column) == value).alias(value) for value in values)
+    stored = materialize(rows.observe(seen, *counts), name, partition_by=column)
+    return stored, seen.get
+
+
 def source_bytes(rows: DataFrame) -> int:
     """Total size of the inputs that ``rows`` is computed from, as known to the planner."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
